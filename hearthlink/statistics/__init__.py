@@ -1,0 +1 @@
+"""Estimates from the harmonized person rows: literacy rates, their errors, weights and models."""

@@ -1,0 +1,221 @@
+"""Logistic models of literacy and of response.
+
+All predictors take few values. Spark therefore reduces the rows to counts per combination of
+values, a table whose size doesn't depend on the data's, and the fit needs no further pass.
+"""
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthlink.functions.persons import (
+    has_complete_key,
+    in_module,
+    is_eligible,
+    known_residence,
+    known_schooling,
+    known_sex,
+)
+from hearthlink.settings import (
+    CLUSTER_KEY,
+    INTERVIEW_MODULES,
+    KEY_PARTS,
+    MEMBERS,
+    MEN,
+    PERSON_KEY,
+    TOWN,
+)
+from hearthlink.statistics.rates import SAMPLE, scored, with_score
+from hearthlink.storage.scratch import materialize
+
+ADULT_AGES = (15, 97)
+MIN_RESPONSE_CHANCE = 0.05
+
+FOLDS = 5
+
+# A survey's own level counts half once it rests on this many outcomes.
+PRIOR_OUTCOMES = 50
+
+
+def fit_logistic(
+    design: np.ndarray, trials: np.ndarray, successes: np.ndarray, ridge: float = 0.0
+) -> np.ndarray:
+    """The coefficients of a logistic regression on grouped outcomes, by Newton's method."""
+    coefficients = np.zeros(design.shape[1])
+    for _ in range(100):
+        chance = 0.5 + 0.5 * np.tanh(design @ coefficients / 2)
+        slope = design.T @ (successes - trials * chance) - ridge * coefficients
+        curvature = (design.T * trials * chance * (1 - chance)) @ design
+        step = np.linalg.lstsq(curvature + ridge * np.eye(len(slope)), slope)[0]
+        coefficients += step
+        if np.abs(step).max() < 1e-12:
+            break
+    return coefficients
+
+
+def literacy_coefficients(interviews: DataFrame) -> DataFrame:
+    """The maximum-likelihood logistic regression of the score on age, residence, schooling and sex."""
+    terms = {
+        "intercept": F.lit(1),
+        "age": F.when(F.col("age").between(*MEN.ages), F.col("age") / 10),
+        "town": (known_residence() == TOWN).cast("int"),
+        "schooling": known_schooling(),
+        "man": in_module(MEN).cast("int"),
+    }
+    names = list(terms)
+
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(names)
+        trials, readers = cells["n"].to_numpy(), cells["readers"].to_numpy()
+        coefficients = fit_logistic(cells[names].to_numpy(float), trials, readers)
+        return pd.DataFrame({"term": names, "coefficient": coefficients, "n_train": trials.sum()})
+
+    # 45 ages, 2 residences, 4 levels of schooling and 2 sexes make at most 720 cells.
+    return (
+        scored(interviews)
+        .select("score", *(value.alias(name) for name, value in terms.items()))
+        .dropna()
+        .groupBy(names)
+        .agg(F.count("*").alias("n"), F.sum("score").alias("readers"))
+        .groupBy()
+        .applyInPandas(fit, "term string, coefficient double, n_train bigint")
+    )
+
+
+def with_held_out_chance(
+    rows: DataFrame, outcome: Column, predictors: Mapping[str, Column], group: Sequence[str]
+) -> DataFrame:
+    """Add the ``chance`` that a 0/1 outcome is 1, learned without the row's own sample cluster.
+
+    Predictors are integer categories with few values; null is one of them. Clusters are hashed
+    into folds, and each fold is predicted from the other folds only: by one regression over all
+    surveys, shifted towards the level of the row's ``group``. Rows without an outcome are
+    predicted too.
+    """
+    levels = {f"_{name}": F.coalesce(v.cast("int"), F.lit(-1)) for name, v in predictors.items()}
+    fold = F.pmod(F.xxhash64(*CLUSTER_KEY), F.lit(FOLDS)).cast("int")
+    prepared = materialize(rows, "examples").withColumns({"_fold": fold, **levels})
+    cells = materialize(
+        prepared.where(outcome.isNotNull())
+        .groupBy(*group, "_fold", *levels)
+        .agg(F.count("*").alias("n"), F.sum(outcome.cast("int")).alias("hits")),
+        "cells",
+    )
+    pooled = cells.groupBy("_fold", *levels).agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    log_odds = _log_odds_by_fold(pooled.toPandas(), list(levels))
+
+    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("_fold"))
+    expected = F.sum(F.col("n") * _expit(log_odds)) / F.sum("n")
+    observed = (F.sum("hits") + PRIOR_OUTCOMES * expected) / (F.sum("n") + PRIOR_OUTCOMES)
+    shifts = materialize(
+        cells.withColumn("_fold", F.explode(other_folds))
+        .groupBy(*group, "_fold")
+        .agg((_logit(observed) - _logit(expected)).alias("_shift")),
+        "shifts",
+    )
+    return prepared.join(shifts, [*group, "_fold"], "left").select(
+        *rows.columns, _expit(log_odds + F.coalesce("_shift", F.lit(0.0))).alias("chance")
+    )
+
+
+def _log_odds_by_fold(cells: pd.DataFrame, levels: list[str]) -> Column:
+    """An expression that applies, for each ``_fold``, the model fitted to all other folds."""
+    cells = cells.sort_values(["_fold", *levels])
+    terms = [(name, int(value)) for name in levels for value in sorted(set(cells[name]))]
+    indicators = [(cells[name] == value).to_numpy(float) for name, value in terms]
+    design = np.column_stack([np.ones(len(cells)), *indicators])
+    trials, hits = cells["n"].to_numpy(float), cells["hits"].to_numpy(float)
+    training_sets = [(cells["_fold"] != fold).to_numpy(bool) for fold in range(FOLDS)]
+    fits = np.array([fit_logistic(design[t], trials[t], hits[t], ridge=0.5) for t in training_sets])
+
+    log_odds, *effects = (F.get(F.lit(term.tolist()), "_fold") for term in fits.T)
+    for name in levels:
+        own = [F.when(F.col(name) == v, effect) for (n, v), effect in zip(terms, effects) if n == name]
+        log_odds += F.coalesce(*own, F.lit(0.0))
+    return log_odds
+
+
+def _expit(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _logit(chance: Column) -> Column:
+    return F.log(chance / (1 - chance))
+
+
+def imputed_literacy(persons: DataFrame) -> DataFrame:
+    """Every listed adult's ``observed_score``, if any, and the predicted chance ``p_literate``."""
+    adult = in_module(MEMBERS) & F.col("age").between(*ADULT_AGES)
+    traits = {
+        "age": F.col("age"),
+        "sex": known_sex(),
+        "residence": known_residence(),
+        "schooling": known_schooling(),
+    }
+    adults = (
+        with_score(persons)
+        .where(has_complete_key() & (adult | F.col("score").isNotNull()))
+        .groupBy(PERSON_KEY)
+        .agg(
+            F.max("score").alias("observed_score"),
+            *(F.max(F.when(adult, value)).alias(name) for name, value in traits.items()),
+        )
+        .where(F.col("age").isNotNull())
+    )
+    predictors = {name: F.col(name) for name in traits}
+    # Nobody older than the men's limit is interviewed, so they borrow the last age band.
+    predictors["age"] = F.floor(F.least("age", F.lit(MEN.ages[1])) / 5)
+    return with_held_out_chance(adults, F.col("observed_score"), predictors, ["survey_id"]).select(
+        *PERSON_KEY, "observed_score", F.col("chance").alias("p_literate")
+    )
+
+
+def prediction_error(imputed: DataFrame) -> DataFrame:
+    """How well the held-out predictions fit the observed scores, in one row."""
+    score, chance = F.col("observed_score"), F.col("p_literate")
+    return imputed.where(score.isNotNull()).agg(
+        F.count("*").alias("n_observed"),
+        F.avg((chance - score) ** 2).alias("mean_squared_error"),
+        F.var_pop(score).alias("score_variance"),
+        F.avg(chance - score).alias("bias"),
+    )
+
+
+def response_weights(persons: DataFrame) -> DataFrame:
+    """Each eligible member's chance of an interview, and its inverse for those interviewed."""
+    listed = in_module(MEMBERS)
+    roles = [
+        F.struct(
+            F.lit(module.code).alias("module"),
+            F.bool_or(listed & is_eligible(module)).alias("eligible"),
+            F.bool_or(in_module(module)).alias("interviewed"),
+        )
+        for module in INTERVIEW_MODULES
+    ]
+    traits = [F.min(F.when(listed, F.col(n))).alias(n) for n in ("age", "residence", "schooling")]
+    fielded = materialize(persons.where(~listed).select(SAMPLE).distinct(), "fielded")
+    eligible = (
+        persons.where(has_complete_key())
+        .groupBy(PERSON_KEY)
+        .agg(F.array(*roles).alias("roles"), *traits)
+        .select("*", F.inline("roles"))
+        .where("eligible")
+        .drop("roles", "eligible")
+        .join(fielded, SAMPLE, "left_semi")
+    )
+    man, young = in_module(MEN).cast("int"), (F.col("age") < 25).cast("int")
+    predictors = {
+        "cell": 100 * man + 10 * young + F.coalesce(known_residence(), F.lit(0)),
+        "schooling": 10 * man + known_schooling(),
+    }
+    chance = F.greatest("chance", F.lit(MIN_RESPONSE_CHANCE))
+    return with_held_out_chance(eligible, F.col("interviewed"), predictors, SAMPLE).select(
+        *SAMPLE,
+        *KEY_PARTS,
+        "interviewed",
+        chance.alias("p_response"),
+        F.when(F.col("interviewed"), 1 / chance).alias("weight_factor"),
+    )

@@ -1,0 +1,55 @@
+"""One-pass profiles of the person tables, from sketches of fixed size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthlink.relational import all_of
+from hearthlink.settings import CLUSTER_KEY, HOUSEHOLD_KEY, PERSON_KEY
+from hearthlink.statistics.rates import SAMPLE
+
+# 2**14 HyperLogLog registers give a standard error of 0.8 percent.
+SKETCH_BITS = 14
+
+# Ranks are off by at most one part in this many.
+QUANTILE_ACCURACY = 2_000
+
+
+def estimated_sizes(persons: DataFrame) -> DataFrame:
+    """Rows and distinct clusters, households and persons per survey, and under a null id overall."""
+    units = {"n_clusters": CLUSTER_KEY, "n_households": HOUSEHOLD_KEY, "n_persons": PERSON_KEY}
+    sketches = [
+        F.hll_sketch_agg(
+            F.when(all_of(F.col(part).isNotNull() for part in key), F.xxhash64(*key)), SKETCH_BITS
+        ).alias(name)
+        for name, key in units.items()
+    ]
+    return (
+        persons.groupBy("survey_id")
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .rollup("survey_id")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in units),
+        )
+    )
+
+
+def weight_quantiles(
+    persons: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
+    """Approximate percentiles of the sampling weights of each survey and module."""
+    quantiles = F.percentile_approx("weight", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
+    return (
+        persons.where(F.col("weight").isNotNull())
+        .groupBy(SAMPLE)
+        .agg(F.count("*").alias("n_rows"), quantiles.alias("weights"))
+        .select(*SAMPLE, "n_rows", F.posexplode("weights").alias("position", "weight"))
+        .select(
+            *SAMPLE,
+            F.get(F.lit(list(percentiles)), "position").alias("percentile"),
+            "n_rows",
+            "weight",
+        )
+    )

@@ -1,0 +1,204 @@
+"""Literacy rates and their breakdowns."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hearthlink.functions.persons import (
+    has_complete_key,
+    in_module,
+    known_schooling,
+    literacy_score,
+    residence_name,
+)
+from hearthlink.functions.text import lookup
+from hearthlink.relational import cube_within
+from hearthlink.settings import COUNTRYSIDE, HOUSEHOLD_KEY, MEMBERS, MEN, PERSON_KEY, TOWN, WOMEN
+
+SAMPLE = ["survey_id", "module"]
+AGE_GROUPS = ((15, 24), (25, 34), (35, 49), (50, 59))
+YOUTH = (15, 24)
+
+
+def with_score(persons: DataFrame) -> DataFrame:
+    """Add the literacy ``score``, which only an interview with a weight above zero has."""
+    return persons.withColumn("score", F.when(F.col("weight") > 0, literacy_score()))
+
+
+def scored(interviews: DataFrame) -> DataFrame:
+    """The interviews that have a ``score``, with it."""
+    return with_score(interviews).where(F.col("score").isNotNull())
+
+
+def weight_sums(where: Column | None = None) -> tuple[Column, Column]:
+    """Aggregates for the weight of a group's scored interviews, and of its readers.
+
+    Weights are in millionths and are summed as doubles, which no table is large enough to overflow.
+    """
+    counts = F.col("score").isNotNull() if where is None else F.col("score").isNotNull() & where
+    weight = F.when(counts, F.col("weight").cast("double"))
+    return F.sum(weight), F.sum(weight * F.col("score"))
+
+
+def weighted_rate(where: Column | None = None) -> Column:
+    """An aggregate for the weighted mean score; null without a scored interview."""
+    total, readers = weight_sums(where)
+    return readers / total
+
+
+def rates_by(interviews: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the number of interviews, the number scored and the literacy rate."""
+    return (
+        with_score(interviews)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_interviews"),
+            F.count("score").alias("n_scored"),
+            weighted_rate().alias("literacy_rate"),
+        )
+    )
+
+
+def rate_cube(interviews: DataFrame) -> DataFrame:
+    """Rates by residence, age group and schooling, with ``all`` for a dimension that is summed up.
+
+    Subtotals are formed from the finest cells, so only those are copied eight times.
+    """
+    age_group = F.coalesce(*(F.when(F.col("age").between(a, b), f"{a}-{b}") for a, b in AGE_GROUPS))
+    dimensions = {
+        "residence": residence_name(),
+        "age_group": age_group,
+        "schooling": known_schooling().cast("string"),
+    }
+    total, readers = weight_sums()
+    cells = (
+        scored(interviews)
+        .withColumns({name: F.coalesce(d, F.lit("unknown")) for name, d in dimensions.items()})
+        .groupBy(*SAMPLE, *dimensions)
+        .agg(F.count("*").alias("n"), total.alias("total"), readers.alias("readers"))
+    )
+    return (
+        cube_within(cells, SAMPLE, list(dimensions))
+        .agg(
+            F.sum("n").alias("n_scored"), (F.sum("readers") / F.sum("total")).alias("literacy_rate")
+        )
+        .fillna("all", list(dimensions))
+    )
+
+
+def youth_parity(interviews: DataFrame) -> DataFrame:
+    """Young women's rate against young men's, and theirs in the countryside against in town."""
+    women, residence = in_module(WOMEN), F.col("residence")
+    women_rate, men_rate = weighted_rate(women), weighted_rate(in_module(MEN))
+    town_rate = weighted_rate(women & (residence == TOWN))
+    countryside_rate = weighted_rate(women & (residence == COUNTRYSIDE))
+    return (
+        scored(interviews)
+        .where(F.col("age").between(*YOUTH))
+        .groupBy("survey_id")
+        .agg(
+            women_rate.alias("women_rate"),
+            men_rate.alias("men_rate"),
+            F.try_divide(women_rate, men_rate).alias("gender_parity"),
+            town_rate.alias("town_rate"),
+            countryside_rate.alias("countryside_rate"),
+            F.try_divide(countryside_rate, town_rate).alias("location_parity"),
+        )
+    )
+
+
+def rate_trend(interviews: DataFrame, survey_periods: DataFrame) -> DataFrame:
+    """Each country's rate per module and start year, and its yearly change since the last one."""
+    total, readers = weight_sums()
+    over_time = Window.partitionBy("iso3", "module").orderBy("start_year")
+    change = F.col("literacy_rate") - F.lag("literacy_rate").over(over_time)
+    previous_year = F.lag("start_year").over(over_time)
+    return (
+        scored(interviews)
+        .groupBy(SAMPLE)
+        .agg(total.alias("total"), readers.alias("readers"))
+        .join(survey_periods, "survey_id")
+        .groupBy("iso3", "module", "start_year")
+        .agg(
+            F.count("*").alias("n_surveys"),
+            (F.sum("readers") / F.sum("total")).alias("literacy_rate"),
+        )
+        .select(
+            "*",
+            previous_year.alias("previous_year"),
+            (change / (F.col("start_year") - previous_year)).alias("yearly_change"),
+        )
+    )
+
+
+def households_by_readers(persons: DataFrame) -> DataFrame:
+    """Listed households and their members, by whether all, some or none of those assessed read.
+
+    A household's distinct lines are counted as bits of 64-bit words, so its rows merge before the
+    shuffle and no second pass is needed to drop repeats.
+    """
+    line_bit = F.when(in_module(MEMBERS), F.expr("shiftleft(1L, int(line_no & 63))"))
+    readers = lookup(F.min("lowest") + F.max("highest"), {2: "all", 1: "some", 0: "none"})
+    return (
+        with_score(persons)
+        .dropna(subset=HOUSEHOLD_KEY)
+        .groupBy(*HOUSEHOLD_KEY, F.shiftright("line_no", 6))
+        .agg(
+            F.bool_or(in_module(MEMBERS)).alias("listed"),
+            F.coalesce(F.bit_count(F.bit_or(line_bit)), F.lit(0)).alias("n_members"),
+            F.min("score").alias("lowest"),
+            F.max("score").alias("highest"),
+        )
+        .groupBy(HOUSEHOLD_KEY)
+        .agg(
+            F.bool_or("listed").alias("listed"),
+            F.sum("n_members").alias("n_members"),
+            F.coalesce(readers, F.lit("unassessed")).alias("readers"),
+        )
+        .where("listed")
+        .groupBy("survey_id", "readers")
+        .agg(F.count("*").alias("n_households"), F.sum("n_members").alias("n_members"))
+    )
+
+
+def weakest_clusters(interviews: DataFrame, top: int = 5, min_scored: int = 10) -> DataFrame:
+    """Each survey's clusters with the lowest unweighted share of readers."""
+    ranking = Window.partitionBy("survey_id").orderBy(
+        "literate_share", F.desc("n_scored"), "cluster_no"
+    )
+    return (
+        scored(interviews)
+        .where(F.col("cluster_no").isNotNull())
+        .groupBy("survey_id", "cluster_no")
+        .agg(F.count("*").alias("n_scored"), F.sum("score").alias("n_literate"))
+        .where(F.col("n_scored") >= min_scored)
+        .withColumn("literate_share", F.col("n_literate") / F.col("n_scored"))
+        .withColumn("rank_no", F.row_number().over(ranking))
+        .where(F.col("rank_no") <= top)
+        .select("survey_id", "rank_no", "cluster_no", "n_scored", "n_literate", "literate_share")
+    )
+
+
+def rates_by_mother(persons: DataFrame) -> DataFrame:
+    """The share of readers among members, by the score of their mother in the same household."""
+    persons = with_score(persons).where(has_complete_key())
+    siblings = (
+        persons.where(F.col("score").isNotNull() | (F.col("mother_line") > 0))
+        .groupBy(PERSON_KEY)
+        .agg(F.max("score").alias("score"), F.max("mother_line").alias("mother_line"))
+        .where(F.col("score").isNotNull() & (F.col("mother_line") != F.col("line_no")))
+        .groupBy(*HOUSEHOLD_KEY, F.col("mother_line").alias("line_no"))
+        .agg(F.count("*").alias("n"), F.sum("score").alias("n_literate"))
+    )
+    mothers = (
+        persons.where(in_module(WOMEN) & F.col("score").isNotNull())
+        .groupBy(PERSON_KEY)
+        .agg(F.max("score").alias("mother_score"))
+    )
+    return (
+        siblings.join(mothers, PERSON_KEY)
+        .groupBy("survey_id", "mother_score")
+        .agg(F.sum("n").alias("n_children"), F.sum("n_literate").alias("n_literate"))
+        .withColumn("literate_share", F.col("n_literate") / F.col("n_children"))
+    )

@@ -1,0 +1,229 @@
+"""Probabilistic links from interviews with broken keys to unclaimed members of their cluster.
+
+Agreement on sex, age and schooling is weighed as by Fellegi and Sunter (1969), with weights
+learned from the interviews whose keys are intact. Those always agree on the household, so its
+weight is learned from the broken ones, as the mixture of three cases: the member lives in the
+stated household, lives anywhere in the cluster, or isn't listed.
+
+Interviews are never paired with members. Members are counted in blocks, one for every subset of
+their values, and an interview looks up the at most 48 blocks that agree with it. The counts give
+its best candidate and the exact total weight of all candidates, however large its cluster is.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthlink.functions.persons import (
+    has_complete_key,
+    interviewed_sex,
+    known_age,
+    known_schooling,
+    known_sex,
+)
+from hearthlink.operators.modules import RECORD_KEY
+from hearthlink.relational import anti_join, cube_within, greatest_by, null_safe_join
+from hearthlink.settings import AGE_TOLERANCE, CLUSTER_KEY, INTERVIEW_MODULES, PERSON_KEY
+from hearthlink.storage.scratch import materialize
+
+# The compared traits, and the greatest gap at which each still counts as some agreement.
+TOLERANCES = {"sex": 0, "age": AGE_TOLERANCE, "schooling": 0}
+
+INTERVIEW = [*RECORD_KEY, "case_id", *TOLERANCES]
+MEMBER_PLACE = ["member_household_no", "member_line_no"]
+MEMBER = [*CLUSTER_KEY, *MEMBER_PLACE]
+
+# Above one half, no other candidate can be as likely.
+MIN_PROBABILITY = 0.5
+
+
+@dataclass(frozen=True)
+class TraitWeights:
+    """Likelihood ratios of one trait: ``by_gap[g]`` at a gap of g, ``otherwise`` beyond."""
+
+    by_gap: list[float]
+    otherwise: float
+
+
+def match_broken_keys(interviews: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per link. No interview and no member is linked twice.
+
+    ``match_weight`` is the evidence of the traits in bits, and ``match_probability`` the chance
+    that this member, and not another or nobody, is behind the interview. Where two interviews
+    want one member, the likelier gets it and the other chooses again among those left.
+    """
+    traits = {"sex": known_sex(), "age": known_age(), "schooling": known_schooling()}
+    listed = (
+        members.where(has_complete_key())
+        .groupBy(PERSON_KEY)
+        .agg(F.struct(*(F.max(value).alias(n) for n, value in traits.items())).alias("member"))
+    )
+    asked = interviews.withColumns({**traits, "sex": interviewed_sex()}).select(INTERVIEW)
+    paired = listed.join(asked.dropna(subset="cluster_no").distinct(), PERSON_KEY, "full")
+    paired = materialize(paired, "paired")
+
+    weights = _learn_weights(paired.dropna(subset=["member", "module"]))
+    seeking = paired.where(F.col("member").isNull()).select(INTERVIEW)
+    youngest = min(module.ages[0] for module in INTERVIEW_MODULES) - AGE_TOLERANCE
+    free = (
+        paired.where(F.col("module").isNull())
+        .select(*PERSON_KEY, "member.*")
+        .where(F.col("age").isNull() | (F.col("age") >= youngest))
+        .toDF(*MEMBER, *TOLERANCES)
+    )
+
+    evidence = materialize(_weigh_candidates(seeking, free, weights), "evidence")
+    shares = _learn_shares(evidence)
+    links = None
+    while True:
+        wishes = _best_candidates(evidence, *shares)
+        won = greatest_by(wishes, MEMBER, ["match_probability"])
+        links = materialize(won if links is None else links.unionByName(won), "links")
+        outbid = anti_join(wishes, links, INTERVIEW).select(INTERVIEW)
+        if outbid.isEmpty():
+            return links.drop("sex")
+        left = free.join(links, MEMBER, "left_anti")
+        evidence = materialize(_weigh_candidates(outbid, left, weights), "evidence")
+
+
+def _learn_weights(intact: DataFrame) -> dict[str, TraitWeights]:
+    """Set how often a true pair has each gap against how often two interviews agree by chance."""
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("trait"),
+            F.col(name).alias("value"),
+            F.abs(F.col(name).cast("bigint") - F.col(f"member.{name}")).alias("gap"),
+        )
+        for name in TOLERANCES
+    ]
+    gaps = range(max(TOLERANCES.values()) + 1)
+    totals = (
+        intact.select(F.inline(F.array(*comparisons)))
+        .dropna()
+        .groupBy("trait", "value")
+        .agg(F.count("*").alias("n"), *(F.count_if(F.col("gap") == g).alias(f"n{g}") for g in gaps))
+        .groupBy("trait")
+        .agg(
+            F.sum("n").alias("n"),
+            (F.sum(F.col("n") ** 2) / (F.sum("n") + 1) ** 2).alias("by_chance"),
+            F.array(*(F.sum(f"n{gap}") for gap in gaps)).alias("at_gap"),
+        )
+    )
+    weights = {name: TraitWeights([1.0] * (gap + 1), 1.0) for name, gap in TOLERANCES.items()}
+    for trait in totals.collect():
+        tolerance = TOLERANCES[trait.trait]
+        among_matches = (np.array(trait.at_gap[: tolerance + 1]) + 1) / (trait.n + tolerance + 2)
+        # Two values lie at each gap above zero.
+        by_chance = trait.by_chance * np.array([1] + [2] * tolerance)
+        otherwise = (1 - among_matches.sum()) / max(1 - by_chance.sum(), 1 - among_matches.sum())
+        by_gap = np.maximum(among_matches / by_chance, otherwise)
+        weights[trait.trait] = TraitWeights(by_gap.tolist(), float(otherwise))
+    return weights
+
+
+def _weigh_candidates(
+    seeking: DataFrame, free: DataFrame, weights: dict[str, TraitWeights]
+) -> DataFrame:
+    """Per interview, a summary of its candidates ``at_home`` and of those ``in_cluster``."""
+    block = {f"block_{name}": F.col(name).cast("bigint") for name in TOLERANCES}
+    block["block_household"] = F.col("member_household_no")
+    n_unknown = sum(F.col(name).isNull().cast("int") for name in block)
+    nearby = free.join(seeking.select(CLUSTER_KEY).distinct(), CLUSTER_KEY, "left_semi")
+    blocks = (
+        cube_within(nearby.withColumns(block), CLUSTER_KEY, list(block))
+        .agg(
+            F.count("*").alias("n"),
+            F.bit_count(F.grouping_id()).alias("n_open"),
+            *(F.min(name).alias(name) for name in MEMBER_PLACE),
+        )
+        .where(n_unknown == F.col("n_open"))
+    )
+
+    probes = seeking.withColumn("at_home", F.explode(F.lit([True, False])))
+    probes = probes.withColumn("block_household", F.when(F.col("at_home"), F.col("household_no")))
+    for name, weight in weights.items():
+        probes = probes.select("*", F.inline(_ways_to_agree(name, weight)))
+
+    # A member is in every block that it agrees with, so each adds only its gain over disagreeing.
+    ratio = math.prod(F.col(f"ratio_{name}") for name in TOLERANCES)
+    gain = math.prod(F.col(f"gain_{name}") for name in TOLERANCES)
+    summary = F.struct(
+        F.max("n").alias("n"),
+        (F.sum(F.col("n") * gain) / F.max("n")).alias("mean_ratio"),
+        F.max(F.struct(ratio.alias("ratio"), *MEMBER_PLACE)).alias("best"),
+    )
+    return (
+        null_safe_join(probes, blocks, [*CLUSTER_KEY, *block])
+        .groupBy(*INTERVIEW, "at_home")
+        .agg(summary.alias("summary"))
+        .groupBy(INTERVIEW)
+        .agg(
+            F.max(F.when(F.col("at_home"), F.col("summary"))).alias("at_home"),
+            F.max(F.when(~F.col("at_home"), F.col("summary"))).alias("in_cluster"),
+        )
+    )
+
+
+def _ways_to_agree(name: str, weight: TraitWeights) -> Column:
+    """The member values to look up for one trait, where null stands for any value."""
+
+    def way(value: Column, ratio: float, gain: float) -> Column:
+        return F.struct(
+            value.cast("bigint").alias(f"block_{name}"),
+            F.lit(ratio).alias(f"ratio_{name}"),
+            F.lit(gain).alias(f"gain_{name}"),
+        )
+
+    ways = [way(F.lit(None), weight.otherwise, weight.otherwise)]
+    for offset in range(-TOLERANCES[name], TOLERANCES[name] + 1):
+        ratio = weight.by_gap[abs(offset)]
+        ways.append(way(F.col(name).cast("bigint") + offset, ratio, ratio - weight.otherwise))
+    no_evidence = F.array(way(F.lit(None), 1.0, 1.0))
+    return F.when(F.col(name).isNull(), no_evidence).otherwise(F.array(*ways))
+
+
+def _learn_shares(evidence: DataFrame) -> list[float]:
+    """The shares of the three cases, by expectation-maximisation over a bounded histogram."""
+    means = [F.col(f"{scope}.mean_ratio") for scope in ("at_home", "in_cluster")]
+    binned = [F.coalesce(F.exp(F.rint(4 * F.log(mean)) / 4), F.lit(0.0)) for mean in means]
+    histogram = np.array(sorted(evidence.groupBy(*binned).count().collect()), float).reshape(-1, 3)
+    likelihoods = np.column_stack([histogram[:, :2], np.ones(len(histogram))])
+    shares = np.full(3, 1 / 3)
+    for _ in range(200):
+        joint = likelihoods * shares
+        counts = 1 + histogram[:, 2] @ (joint / joint.sum(axis=1, keepdims=True))
+        shares = counts / counts.sum()
+    return shares.tolist()
+
+
+def _best_candidates(
+    evidence: DataFrame, at_home: float, in_cluster: float, not_listed: float
+) -> DataFrame:
+    """The interviews that have a probable member, with it."""
+    home, cluster = F.col("at_home"), F.col("in_cluster")
+    total = (
+        at_home * F.coalesce(home["mean_ratio"], F.lit(0.0))
+        + in_cluster * cluster["mean_ratio"]
+        + not_listed
+    )
+
+    def candidate(best: Column, prior: Column) -> Column:
+        return F.struct(
+            F.bround(prior * best["ratio"] / total, 9).alias("match_probability"),
+            F.log2(best["ratio"]).alias("match_weight"),
+            *(best[name].alias(name) for name in MEMBER_PLACE),
+        )
+
+    anywhere = in_cluster / cluster["n"]
+    choice = F.greatest(
+        candidate(home["best"], at_home / home["n"] + anywhere), candidate(cluster["best"], anywhere)
+    )
+    chosen = [*MEMBER_PLACE, "match_weight", "match_probability"]
+    return (
+        evidence.withColumn("choice", choice)
+        .select(*INTERVIEW, *(F.col("choice")[name].alias(name) for name in chosen))
+        .where(F.col("match_probability") > MIN_PROBABILITY)
+    )

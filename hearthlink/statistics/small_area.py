@@ -1,0 +1,148 @@
+"""Literacy in small areas, by the area-level model of Fay and Herriot (1979).
+
+An area is one region and residence of a survey's module. Its direct rate is moved towards what
+its survey's level, its residence and its schooling predict, and the further the fewer interviews
+it has. The slopes and variances behind that are learned from all surveys together. Rates are
+modelled as arcsine angles, whose sampling variance depends on the sample size alone.
+"""
+
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthlink.functions.persons import is_eligible, known_schooling, residence_name
+from hearthlink.settings import INTERVIEW_MODULES
+from hearthlink.statistics.rates import SAMPLE, scored, weight_sums
+from hearthlink.storage.scratch import materialize
+
+AREA = [*SAMPLE, "region", "residence"]
+COVARIATES = ["town", "schooling"]
+Z_95 = 1.959964
+
+
+def area_estimates(interviews: DataFrame, members: DataFrame) -> DataFrame:
+    """A ``literacy_rate`` with a 95 percent interval for every area, even one without interviews.
+
+    ``direct_rate`` is the area's own, ``synthetic_rate`` the prediction, and ``direct_share``
+    says how far the estimate leans on the former.
+    """
+    areas = _interview_totals(interviews).join(_listed_schooling(members), AREA, "full")
+    areas = materialize(areas.withColumn("town", (F.col("residence") == "town").cast("int")), "areas")
+
+    design_effect = 1 + (F.col("cluster_size") - 1) * _intracluster_correlation(areas)
+    areas = areas.withColumns(
+        {
+            "angle": F.asin(F.sqrt("direct_rate")),
+            "precision": 4 * F.col("n_effective") / design_effect,
+        }
+    )
+    areas = materialize(_centred_on_survey(areas), "areas")
+    slopes = _slopes(areas)
+    predicted = F.col("level") + sum(slope * F.col(name) for name, slope in zip(COVARIATES, slopes))
+    areas = areas.withColumn("predicted", predicted)
+
+    spread = _area_variance(areas)
+    precision = F.coalesce("precision", F.lit(0.0))
+    share = spread * precision / (1 + spread * precision)
+    angle = F.col("predicted") + share * F.coalesce(F.col("angle") - F.col("predicted"), F.lit(0.0))
+    level_variance = spread * F.col("concentration") + 1 / F.col("survey_precision")
+    margin = Z_95 * F.sqrt((1 - share) * spread + (1 - share) ** 2 * level_variance)
+    return areas.select(
+        *AREA,
+        F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
+        "direct_rate",
+        _as_rate(F.col("predicted")).alias("synthetic_rate"),
+        share.alias("direct_share"),
+        _as_rate(angle).alias("literacy_rate"),
+        _as_rate(angle - margin).alias("ci_low"),
+        _as_rate(angle + margin).alias("ci_high"),
+    )
+
+
+def _as_rate(angle: Column) -> Column:
+    return F.sin(F.least(F.greatest(angle, F.lit(0.0)), F.lit(math.pi / 2))) ** 2
+
+
+def _in_areas(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("residence", residence_name()).dropna(subset=AREA)
+
+
+def _interview_totals(interviews: DataFrame) -> DataFrame:
+    total, readers = weight_sums()
+    clusters = (
+        _in_areas(scored(interviews))
+        .groupBy(*AREA, "cluster_no")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("score").alias("n_readers"),
+            total.alias("total"),
+            readers.alias("readers"),
+            F.sum(F.col("weight") ** 2).alias("squares"),
+        )
+    )
+    n, n_readers = F.sum("n"), F.sum("n_readers")
+    return clusters.groupBy(AREA).agg(
+        n.alias("n_scored"),
+        F.count("*").alias("n_clusters"),
+        (F.sum("readers") / F.sum("total")).alias("direct_rate"),
+        (F.sum("total") ** 2 / F.sum("squares")).alias("n_effective"),
+        (F.sum(F.col("n") ** 2) / n).alias("cluster_size"),
+        (F.sum(F.col("n_readers") ** 2 / F.col("n")) - n_readers**2 / n).alias("between_clusters"),
+        F.try_divide(n_readers - n_readers**2 / n, n - 1).alias("score_variance"),
+    )
+
+
+def _listed_schooling(members: DataFrame) -> DataFrame:
+    """The mean schooling of an area's eligible members, interviewed or not."""
+    module = F.coalesce(*(F.when(is_eligible(m), m.code) for m in INTERVIEW_MODULES))
+    eligible = _in_areas(members.withColumn("module", module))
+    return eligible.groupBy(AREA).agg(F.avg(known_schooling()).alias("schooling"))
+
+
+def _intracluster_correlation(areas: DataFrame) -> float:
+    """How alike the scores of one cluster are, by the method of moments."""
+    variance, freedom = F.col("score_variance"), F.col("n_clusters") - 1
+    excess = F.sum(F.col("between_clusters") - variance * freedom)
+    exposure = F.sum(variance * (F.col("n_scored") - F.col("cluster_size") - freedom))
+    return min(1.0, max(0.0, areas.agg(F.try_divide(excess, exposure)).first()[0] or 0.0))
+
+
+def _centred_on_survey(areas: DataFrame) -> DataFrame:
+    """Add each survey's mean angle as ``level``, and take the covariates from their means."""
+    precision = F.col("precision")
+
+    def mean(name: str) -> Column:
+        return F.sum(precision * F.col(name)) / F.sum(F.when(F.col(name).isNotNull(), precision))
+
+    surveys = (
+        areas.where(precision.isNotNull())
+        .groupBy(SAMPLE)
+        .agg(
+            mean("angle").alias("level"),
+            F.sum(precision).alias("survey_precision"),
+            (F.sum(precision**2) / F.sum(precision) ** 2).alias("concentration"),
+            *(mean(name).alias(f"mean_{name}") for name in COVARIATES),
+        )
+    )
+    return areas.join(surveys, SAMPLE).withColumns(
+        {name: F.coalesce(F.col(name) - F.col(f"mean_{name}"), F.lit(0.0)) for name in COVARIATES}
+    )
+
+
+def _slopes(areas: DataFrame) -> list[float]:
+    """Weighted least squares within surveys, from one row of cross products."""
+    factors = [*map(F.col, COVARIATES), F.col("angle") - F.col("level")]
+    sums = [F.sum(F.col("precision") * F.col(name) * other) for name in COVARIATES for other in factors]
+    products = np.nan_to_num(np.array(areas.agg(*sums).first(), float)).reshape(len(COVARIATES), -1)
+    return np.linalg.lstsq(products[:, :-1], products[:, -1])[0].tolist()
+
+
+def _area_variance(areas: DataFrame) -> float:
+    """The variance of areas about their predictions, after DerSimonian and Laird (1986)."""
+    precision = F.col("precision")
+    freedom = 1 - precision / F.col("survey_precision")
+    misfit = precision * (F.col("angle") - F.col("predicted")) ** 2
+    estimate = F.try_divide(F.sum(misfit - freedom) + len(COVARIATES), F.sum(precision * freedom))
+    return max(0.0, areas.agg(estimate).first()[0] or 0.0)

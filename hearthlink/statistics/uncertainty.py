@@ -1,0 +1,106 @@
+"""Sampling errors of literacy rates. Both methods work on cluster totals, not on interviews."""
+
+import math
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthlink.statistics.rates import SAMPLE, scored, weight_sums
+
+# Errors below this are rounding noise.
+NEGLIGIBLE_ERROR = 1e-12
+
+# The cumulative Poisson distribution with mean 1, as far as a 32-bit draw can reach.
+POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
+
+
+def _unit_totals(interviews: DataFrame, unit: list[str]) -> DataFrame:
+    total, readers = weight_sums()
+    return (
+        scored(interviews)
+        .groupBy(*SAMPLE, *unit)
+        .agg(total.alias("total"), readers.alias("readers"))
+    )
+
+
+def linearized_errors(interviews: DataFrame) -> DataFrame:
+    """Taylor-series standard errors, with clusters drawn within region-by-residence strata."""
+    stratum = ["region", "residence"]
+    units = _unit_totals(interviews, [*stratum, "cluster_no"])
+    samples = units.groupBy(SAMPLE).agg(
+        F.sum("total").alias("sample_total"),
+        (F.sum("readers") / F.sum("total")).alias("literacy_rate"),
+    )
+    z = (F.col("readers") - F.col("literacy_rate") * F.col("total")) / F.col("sample_total")
+    error = F.sqrt(F.sum("variance"))
+    return (
+        units.join(samples, SAMPLE)
+        .groupBy(*SAMPLE, *stratum)
+        .agg(
+            F.count("*").alias("n_units"),
+            F.max("literacy_rate").alias("literacy_rate"),
+            (F.count("*") * F.var_samp(z)).alias("variance"),
+        )
+        .groupBy(SAMPLE)
+        .agg(
+            F.count("*").alias("n_strata"),
+            F.sum("n_units").alias("n_units"),
+            F.max("literacy_rate").alias("literacy_rate"),
+            F.when(error >= NEGLIGIBLE_ERROR, error).otherwise(0.0).alias("std_error"),
+        )
+    )
+
+
+def _poisson_draw(*seed: Column | str) -> Column:
+    """A Poisson(1) count that depends on nothing but the seed columns."""
+    uniform = F.shiftrightunsigned(F.xxhash64(*seed), 32) / 2**32
+    count = F.when(uniform < POISSON_CDF[0], 0)
+    for k, bound in enumerate(POISSON_CDF[1:], start=1):
+        count = count.when(uniform < bound, k)
+    return count.otherwise(len(POISSON_CDF))
+
+
+def bootstrap_errors(interviews: DataFrame, resamples: int = 300, seed: int = 0) -> DataFrame:
+    """Standard errors and 95 percent intervals from a Poisson bootstrap of whole clusters.
+
+    How often a cluster enters a resample follows from a hash, so no task has to see a survey's
+    other clusters and reruns agree. A resample that draws no cluster is passed over, which even
+    with two clusters leaves well over 200 of the default number.
+    """
+    cluster = [F.col("cluster_no").isNull(), "cluster_no"]
+    is_original = F.col("resample") == 0
+    draws = F.when(is_original, 1).otherwise(_poisson_draw(F.lit(seed), "cluster", "resample"))
+    rate = F.try_divide(F.sum(F.col("draws") * F.col("readers")), F.sum(F.col("draws") * F.col("total")))
+    resampled = F.when(~is_original & (F.col("n_clusters") > 1), F.col("rate"))
+    return (
+        _unit_totals(interviews, ["cluster_no"])
+        .withColumn("cluster", F.xxhash64(*SAMPLE, *cluster))
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draws", draws)
+        .groupBy(*SAMPLE, "resample")
+        .agg(F.count("*").alias("n_clusters"), rate.alias("rate"))
+        .groupBy(SAMPLE)
+        .agg(
+            F.max("n_clusters").alias("n_clusters"),
+            F.max(F.when(is_original, F.col("rate"))).alias("literacy_rate"),
+            F.sort_array(F.collect_list(resampled)).alias("rates"),
+            F.percentile(resampled, [0.025, 0.975]).alias("interval"),
+        )
+        .select(
+            *SAMPLE,
+            "n_clusters",
+            "literacy_rate",
+            _standard_deviation(F.col("rates"), F.col("literacy_rate")).alias("std_error"),
+            F.col("interval")[0].alias("ci_low"),
+            F.col("interval")[1].alias("ci_high"),
+        )
+    )
+
+
+def _standard_deviation(values: Column, centre: Column) -> Column:
+    """Summed in array order, so that reruns agree to the last bit."""
+    n = F.size(values)
+    drift = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - centre))
+    squares = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - centre) ** 2)
+    return F.when(n > 1, F.sqrt(F.abs(squares - drift**2 / n) / (n - 1)))

@@ -1,0 +1,108 @@
+"""Adjustments to sampling weights."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hearthlink.functions.persons import in_module, is_eligible, known_residence
+from hearthlink.settings import MEMBERS, WOMEN
+from hearthlink.statistics.rates import SAMPLE
+
+AGE_BAND = 5
+
+# Distinct weights are ranked within bands of 2**16 values.
+BAND_BITS = 16
+
+
+def raking_factors(persons: DataFrame, sweeps: int = 20) -> DataFrame:
+    """Factors that bring the women's weights to the household list's totals on two margins.
+
+    Each sweep scales by residence and then by age group. A survey has at most 14 cells, so after
+    one aggregation all sweeps run inside its row.
+    """
+    margins = ["residence", "age_group"]
+    listed, interviewed = in_module(MEMBERS) & is_eligible(WOMEN), in_module(WOMEN)
+    cells = (
+        persons.where(listed | interviewed)
+        .where((F.col("weight") > 0) & F.col("age").between(*WOMEN.ages))
+        .where(known_residence().isNotNull())
+        .groupBy("survey_id", "residence", (F.col("age") - F.col("age") % AGE_BAND).alias("age_group"))
+        .agg(
+            F.sum(F.when(interviewed, F.col("weight")).otherwise(0)).alias("weight_sum"),
+            F.sum(F.when(listed, F.col("weight")).otherwise(0.0)).alias("target"),
+        )
+    )
+
+    def scale(table: Column, margin: Column) -> Column:
+        def scale_cell(cell: Column) -> Column:
+            peers = F.filter(table, lambda other: other["levels"][margin] == cell["levels"][margin])
+            target = F.aggregate(peers, F.lit(0.0), lambda total, peer: total + peer["target"])
+            reached = F.aggregate(
+                peers, F.lit(0.0), lambda total, peer: total + peer["weight_sum"] * peer["factor"]
+            )
+            ratio = F.when((target > 0) & (cell["weight_sum"] > 0), target / reached).otherwise(1.0)
+            return cell.withField("factor", cell["factor"] * ratio)
+
+        return F.transform(table, scale_cell)
+
+    start = F.struct(F.array(*margins).alias("levels"), "weight_sum", "target", F.lit(1.0).alias("factor"))
+    schedule = F.flatten(F.array_repeat(F.sequence(F.lit(0), F.lit(len(margins) - 1)), sweeps))
+    return (
+        cells.groupBy("survey_id")
+        .agg(F.sort_array(F.collect_list(start)).alias("table"))
+        .select("survey_id", F.inline(F.aggregate(schedule, "table", scale)))
+        .where(F.col("weight_sum") > 0)
+        .select(
+            "survey_id",
+            *(F.col("levels")[position].alias(name) for position, name in enumerate(margins)),
+            "weight_sum",
+            "factor",
+        )
+    )
+
+
+def trimmed_weights(interviews: DataFrame, cap_ratio: float = 3.5) -> DataFrame:
+    """Cap weights at a multiple of their mean, and scale the others up to keep the sum.
+
+    Capping and spreading over and over converges on one scale. Suppose that all weights above
+    some value are capped: the scale that then restores the sum is never too large, and for the
+    right value it is exact. So the greatest of these scales is the limit, and no loop is needed.
+    """
+    weights = (
+        interviews.where(F.col("weight") > 0)
+        .groupBy(*SAMPLE, "weight")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    banded = weights.withColumns(
+        {
+            "mass": F.col("weight").cast("double") * F.col("n_rows"),
+            "band": F.shiftright("weight", BAND_BITS),
+        }
+    )
+
+    # Running sums are taken in two steps, so that no window spans all weights of a large survey.
+    sample = Window.partitionBy(SAMPLE)
+    bands = (
+        banded.groupBy(*SAMPLE, "band")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("mass").alias("mass"))
+        .select(
+            *SAMPLE,
+            "band",
+            (F.sum("n_rows").over(sample.orderBy("band")) - F.col("n_rows")).alias("n_before"),
+            (F.sum("mass").over(sample.orderBy("band")) - F.col("mass")).alias("mass_before"),
+            F.sum("n_rows").over(sample).alias("n_total"),
+            F.sum("mass").over(sample).alias("mass_total"),
+        )
+    )
+    in_band = Window.partitionBy(*SAMPLE, "band").orderBy("weight")
+    n_capped = F.col("n_total") - F.col("n_before") - F.sum("n_rows").over(in_band)
+    uncapped_mass = F.col("mass_before") + F.sum("mass").over(in_band)
+    cap = cap_ratio * F.col("mass_total") / F.col("n_total")
+    limits = (
+        banded.join(bands, [*SAMPLE, "band"])
+        .withColumn("scale", (F.col("mass_total") - cap * n_capped) / uncapped_mass)
+        .groupBy(SAMPLE)
+        .agg(F.max(cap).alias("cap"), F.max("scale").alias("scale"))
+    )
+    return weights.join(limits, SAMPLE).select(
+        *weights.columns, F.least("cap", F.col("scale") * F.col("weight")).alias("trimmed_weight")
+    )
