@@ -51,9 +51,11 @@ def lenient_citations(submissions: DataFrame, marker: str, aliases: Mapping[str,
 def with_country_code(cited: DataFrame, countries: DataFrame) -> DataFrame:
     """Add the ``iso3`` of the country with exactly this name; unknown names stay, with null.
 
-    The country list has one row per three-letter code, which bounds the broadcast.
+    A name that two countries share gets the lesser code. The country list has one row per
+    three-letter code, which bounds both its single partition and the broadcast.
     """
-    return cited.join(F.broadcast(countries.select("country_name", "iso3")), "country_name", "left")
+    codes = countries.coalesce(1).groupBy("country_name").agg(F.min("iso3").alias("iso3"))
+    return cited.join(F.broadcast(codes), "country_name", "left")
 
 
 def cited_periods(citations: DataFrame, countries: DataFrame) -> DataFrame:

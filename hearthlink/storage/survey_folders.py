@@ -8,6 +8,8 @@ from hearthlink.relational import no_rows
 from hearthlink.storage import paths
 from hearthlink.storage.csv_files import csv_writer, read_csv
 
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class SurveyFolders:
     """Folders ``<path>/<key>=<value>/`` of UTF-8 CSV files with a header."""
@@ -29,8 +31,8 @@ class SurveyFolders:
         """Where these surveys have a folder, leave it with a file that holds only the header."""
         if not paths.exists(self.spark, self.path):
             return
-        listing = self.spark.read.format("binaryFile").schema(f"path string, {self.key} string")
-        stored = listing.load(self.path).select(self.key).distinct().join(surveys, self.key, "semi")
+        listing = self.spark.read.load(self.path, "binaryFile", f"{FILE_LISTING}, {self.key} string")
+        stored = listing.select(self.key).distinct().join(surveys, self.key, "left_semi")
         names = [F.lit(name).alias(name) for name in self.schema.names if name != self.key]
         self._writer(stored.select(self.key, *names)).option("header", False).save(self.path)
 

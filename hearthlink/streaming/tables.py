@@ -19,6 +19,7 @@ from hearthlink.settings import DEFAULTS, MODULES, PERSON_KEY, Settings
 from hearthlink.sources.catalog_pages import catalog_entries, unusable_pages
 from hearthlink.storage.csv_files import write_csv
 from hearthlink.storage.keyed_table import KeyedTable
+from hearthlink.storage.scratch import materialize
 from hearthlink.streaming.inbox import drain, read_inbox
 
 
@@ -160,13 +161,5 @@ def update_person_links(spark: SparkSession, inbox: str, out_dir: str) -> DataFr
 
 
 def _drain_changes(groups: DataFrame, checkpoint: str, store: Callable[[DataFrame], None]) -> None:
-    """Drain an aggregating stream. Batches are cached so that its state is updated only once."""
-
-    def handle(changed: DataFrame, _: int) -> None:
-        changed.persist()
-        try:
-            store(changed)
-        finally:
-            changed.unpersist()
-
-    drain(groups, checkpoint, handle)
+    """Drain an aggregating stream. Each batch is computed once, however often ``store`` reads it."""
+    drain(groups, checkpoint, lambda changed, _: store(materialize(changed, "changes")))
