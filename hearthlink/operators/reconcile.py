@@ -76,8 +76,12 @@ def uncovered(published: DataFrame, held: DataFrame, overrides: DataFrame) -> Da
 
 
 def sheet_gaps(sheet: DataFrame) -> DataFrame:
-    """The periods that a reviewed sheet leaves without a cited label."""
-    return sheet.where(F.col("held_label").isNull()).select(PERIOD)
+    """The periods that a reviewed sheet leaves without a cited label.
+
+    A note with extra blanks cites an empty label, so one counts where a country stands beside it.
+    """
+    nothing_cited = F.concat_ws("", "held_label", "held_country") == ""
+    return sheet.where(F.col("held_label").isNull() | nothing_cited).select(PERIOD)
 
 
 def override_verdicts(overrides: DataFrame, held: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def run(
     if not paths.exists(spark, reviewed):
         return reconciliation.reconciliation_report(spark, data_dir, out_dir, settings)
 
-    gaps = sheet_gaps(read_sheet(spark, reviewed, SHEET_SCHEMA))
+    gaps = sheet_gaps(read_sheet(spark, reviewed, SHEET_SCHEMA, keep_empty=["held_label"]))
     snapshot = read_csv(spark, f"{out_dir}/{SNAPSHOT_FOLDER}", CATALOG_SCHEMA)
     files = with_storage_keys(files_of_gaps(snapshot, gaps).distinct(), settings.modules)
     manifest = publish_csv(files, f"{out_dir}/manifest")

@@ -1,43 +1,50 @@
 """CSV that people and other programs hand in: submissions, country lists and reviewed sheets."""
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from hearthlink.storage.csv_files import CSV_DIALECT
+from hearthlink.storage.csv_files import read_csv
 
 
 def read_sheet(
     spark: SparkSession,
     path: str,
-    schema: StructType | str,
+    schema: str,
     headers: Mapping[str, str] | None = None,
+    keep_empty: Collection[str] = (),
 ) -> DataFrame:
-    """Read the declared columns of a CSV file, or of a folder of files with one header.
+    """Read the declared columns of a CSV file, or of a folder of files with the same header.
 
     Columns are found by name in any case, or by the name that ``headers`` gives them. Others,
     such as an unnamed index, are ignored. A byte-order mark and CRLF line ends are accepted.
-    Only empty fields are null, so ``NA`` stays text; a value of the wrong type stops the job.
+    Only empty fields are null, so ``NA`` stays text; in the ``keep_empty`` columns, so does a
+    quoted empty field. A value of the wrong type stops the job.
     """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    sheet = spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, inferSchema=False)
-    positions = {name.strip().lower(): number for number, name in enumerate(sheet.columns)}
-    cells = [F.col(f"_c{number}") for number in range(len(sheet.columns))]
-    rows = sheet.toDF(*(f"_c{number}" for number in range(len(sheet.columns))))
+    first_line = spark.read.text(path, lineSep="\n").first()
+    header_line = first_line.value if first_line else ""
+    found = [name.strip().lower() for name in next(csv.reader([header_line]))]
+    cells = [F.col(f"_c{number}") for number in range(len(found))]
 
     # Lines are split at LF only, since Spark would otherwise rewrite a CRLF inside a quoted note.
     # In a CRLF file that leaves a CR on each last field and on each blank line.
-    if sheet.columns[-1].endswith("\r"):
-        rows = rows.where(~cells[0].eqNullSafe("\r"))
+    is_blank_line = F.lit(False)
+    if header_line.endswith("\r") and cells:
+        is_blank_line = cells[0].eqNullSafe("\r")
         cells[-1] = F.regexp_replace(cells[-1], r"\r\z", "")
 
-    def declared(field: StructField):
+    def declared(field: StructField) -> Column:
         header = (headers or {}).get(field.name, field.name)
-        if header.lower() not in positions:
+        if header.lower() not in found:
             raise ValueError(f"{path} has no column {header!r}")
-        text = F.nullif(cells[positions[header.lower()]], F.lit(""))
-        return (text if field.dataType == StringType() else text.cast(field.dataType)).alias(field.name)
-
-    return rows.select(*map(declared, schema))
+        text = cells[found.index(header.lower())]
+        if field.name not in keep_empty:
+            text = F.nullif(text, F.lit(""))
+        return text.cast(field.dataType).alias(field.name)
+
+    columns = [declared(field) for field in StructType.fromDDL(schema)]
+    rows = read_csv(spark, path, ", ".join(f"_c{number} string" for number in range(len(found))))
+    return rows.where(~is_blank_line).select(columns)
