@@ -193,7 +193,7 @@ def scan_file_inventory(spark: SparkSession, data_dir: str, out_dir: str | None
     """The path and size of every archive after they are stored as files in ``landing``."""
     folder = f"{out_dir or scratch_dir(spark, 'step')}/landing"
     land_archives(Inputs(spark, data_dir).archives, folder)
-    return list_files(spark, folder)
+    return list_files(spark, folder).drop("modified_at")
 
 
 def classify_members(spark: SparkSession, data_dir: str) -> DataFrame:

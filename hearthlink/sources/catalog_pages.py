@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlink.relational import greatest_by
+
 # The fields of a catalog entry. Numbers are variants because some come in quotes.
 ENTRY_SCHEMA = """
     SurveyNum variant, SurveyId string, FileName string, FileType string, SurveyYearLabel string,
     CountryCode string, CountryName string, FileSize variant"""
 
+COUNTRY_SCHEMA = """
+    CountryCode string, CountryName string, ISO3_CountryCode string, RegionName string"""
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -47,6 +52,18 @@ def catalog_entries(pages: DataFrame) -> DataFrame:
     )
 
 
+def catalog_countries(pages: DataFrame) -> DataFrame:
+    """One row per country code in the publisher's country responses, as last fetched."""
+    elements = pages.select("fetched_at", F.explode(data_elements(F.col("body"))).alias("text"))
+    countries = (
+        elements.select("fetched_at", F.inline(F.array(F.from_json("text", COUNTRY_SCHEMA))))
+        .toDF("fetched_at", "country_code", "country_name", "iso3", "region_name")
+        .replace("", None)
+        .dropna(subset=["country_code", "country_name"])
+    )
+    return greatest_by(countries, ["country_code"], ["fetched_at"]).drop("fetched_at")
+
+
 def unusable_pages(pages: DataFrame) -> DataFrame:
     """The pages without a readable ``Data`` array: null, HTML, error and cut-off bodies."""
     return pages.where(data_elements(F.col("body")).isNull())

@@ -19,22 +19,23 @@ def land_archives(archives: DataFrame, folder: str) -> None:
 
 
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name`` and ``content`` of every file under a folder.
+    """The ``file_path``, ``modified_at`` and ``content`` of every file under a folder.
 
     Spark's binary source passes over empty files. A download that failed is often just that, so
     they are added from a listing.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     empty = list_files(spark, folder).where(F.col("n_bytes") == 0)
-    return files.select(base_name(F.col("path")).alias("name"), "content").unionByName(
-        empty.select(base_name(F.col("file_path")).alias("name"), F.lit(b"").alias("content"))
+    return empty.select("file_path", "modified_at", F.lit(b"").alias("content")).union(
+        files.select("path", "modificationTime", "content")
     )
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``archive_id``, ``archive_name`` and ``zip_bytes`` of every landed file."""
+    name = base_name(F.col("file_path"))
     return read_binary_files(spark, folder).select(
-        F.regexp_extract("name", LANDED_NAME, 1).try_cast("bigint").alias("archive_id"),
-        F.try_url_decode(F.regexp_extract("name", LANDED_NAME, 2)).alias("archive_name"),
+        F.regexp_extract(name, LANDED_NAME, 1).try_cast("bigint").alias("archive_id"),
+        F.try_url_decode(F.regexp_extract(name, LANDED_NAME, 2)).alias("archive_name"),
         F.col("content").alias("zip_bytes"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.storage import paths
-from hearthlink.tasks import flat_map, for_each
+from hearthlink.tasks import Piece, flat_map, for_each
 
 # Files are written here first and moved into place when they are whole.
 DRAFTS = "_drafts"
@@ -48,14 +48,15 @@ class FileTree:
             shutil.copyfileobj(content, stream)
         fs.move(draft, target)
 
-    def entries(self, folder: str, recursive: bool) -> dict[str, list]:
-        """The relative paths and sizes of what a folder holds; a subfolder has no size."""
+    def entries(self, folder: str, recursive: bool) -> Piece:
+        """What a folder holds, by path from the root. A subfolder has no size."""
         fs, root = self._location
         selector = pafs.FileSelector(posixpath.join(root, folder), True, recursive)
         found = fs.get_file_info(selector)
         return {
             "file_path": [entry.path[len(root) :].lstrip("/") for entry in found],
             "n_bytes": [entry.size if entry.is_file else None for entry in found],
+            "modified_at": [entry.mtime for entry in found],
         }
 
 
@@ -66,22 +67,24 @@ def write_files(files: DataFrame, root: str) -> None:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` and ``n_bytes`` of every file under the root.
+    """The ``file_path``, ``n_bytes`` and ``modified_at`` of every file under the root.
 
     The root's subfolders are walked in parallel. Unlike Spark's file sources, this also finds
     empty files and names that start with a dot or an underscore.
     """
     tree = FileTree(spark, root)
-    fields = "file_path string, n_bytes bigint"
+    fields = "file_path string, n_bytes bigint, modified_at timestamp"
 
-    def walk(path: str, n_bytes: int | None):
-        if n_bytes is None:
-            yield tree.entries(path, recursive=True)
-        else:
-            yield {"file_path": [path], "n_bytes": [n_bytes]}
+    def walk(entry: dict) -> list[Piece]:
+        if entry["n_bytes"] is None:
+            return [tree.entries(entry["file_path"], recursive=True)]
+        return [{name: [value] for name, value in entry.items()}]
 
     start = spark.range(0, 1, 1, 1).select(F.lit("").alias("folder"))
-    top = flat_map(start, ["folder"], fields, lambda top: [tree.entries(top, recursive=False)])
-    top = top.where(F.col("file_path") != DRAFTS)
-    top = top.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return flat_map(top, top.columns, fields, walk).where(F.col("n_bytes").isNotNull())
+    children = (
+        flat_map(start, ["folder"], fields, lambda folder: [tree.entries(folder, recursive=False)])
+        .where(F.col("file_path") != DRAFTS)
+        .repartition(spark.sparkContext.defaultParallelism, "file_path")
+        .select(F.struct("*").alias("entry"))
+    )
+    return flat_map(children, ["entry"], fields, walk).where(F.col("n_bytes").isNotNull())

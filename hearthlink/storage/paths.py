@@ -41,6 +41,12 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"cannot rename {source} to {destination}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    fs, target = _resolve(spark, path)
+    fs.delete(target, True)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing."""
     draft = f"{path}.draft"

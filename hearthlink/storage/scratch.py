@@ -3,9 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlink.storage import paths
+
+_tables_of_scope: ContextVar[list[str]] = ContextVar("tables_of_scope")
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir``.
@@ -30,9 +37,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_dir(spark, label)
     rows.write.parquet(path)
+    _tables_of_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` wrote inside the block, and no others.
+
+    A job's result may read such tables, so save it before the block ends.
+    """
+    written: list[str] = []
+    token = _tables_of_scope.set(written)
+    try:
+        yield
+    finally:
+        _tables_of_scope.reset(token)
+        for path in written:
+            paths.remove(spark, path)
+
+
 def join_strategy(table: DataFrame, max_rows: int) -> str:
     """The join hint for a written table: ``broadcast`` up to ``max_rows``, a shuffle beyond."""
     return "broadcast" if table.count() <= max_rows else "merge"

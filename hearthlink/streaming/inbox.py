@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthlink.concurrency import together
 from hearthlink.sources.tables import SCHEMAS, read_table
 from hearthlink.storage import paths
-from hearthlink.storage.scratch import scratch_dir
+from hearthlink.storage.scratch import scratch_dir, scratch_scope
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,9 +28,10 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     An aggregating stream hands over the groups that changed. After a failure the last batch is
     handed over again under the same id, so ``handle`` must be safe to repeat.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    with _state_on_disk(stream.sparkSession):
-        query = writer.trigger(availableNow=True).foreachBatch(handle).start()
+    with _state_on_disk(spark):
+        query = writer.trigger(availableNow=True).foreachBatch(scratch_scope(spark)(handle)).start()
     query.awaitTermination()
 
 

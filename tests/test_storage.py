@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hearthlink.concurrency import together
 from hearthlink.sources.sheets import read_sheet
 from hearthlink.storage import paths
 from hearthlink.storage.csv_files import publish_csv
 from hearthlink.storage.dictionary import merge_entries
 from hearthlink.storage.keyed_table import KeyedTable
-from hearthlink.storage.scratch import materialize, scratch_dir
+from hearthlink.storage.scratch import materialize, scratch_dir, scratch_scope
 from hearthlink.storage.survey_folders import SurveyFolders
 from tests.support.builders import frame
 from tests.support.compare import assert_rows
@@ -107,6 +108,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(pairs(spark, ("a", 1)), "x").inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    (outside,) = materialize(spark.range(1).coalesce(1), "x").inputFiles()
+    with scratch_scope(spark):
+        (inside,) = together(spark, lambda: materialize(spark.range(1), "x").inputFiles()[0])
+        assert paths.exists(spark, inside)
+    assert paths.exists(spark, outside) and not paths.exists(spark, inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
