@@ -30,6 +30,25 @@ def has_complete_key() -> Column:
     )
 
 
+def line_word() -> Column:
+    """Which of its household's 64-bit words stands for a row's line.
+
+    A set of persons held as such words has about one row per household, and rows of a household
+    lie together in the input. So they merge before a shuffle, which rows of persons never do.
+    """
+    return F.shiftright("line_no", 6).alias("line_word")
+
+
+def line_bit() -> Column:
+    """The bit that stands for a row's line in that word."""
+    return F.expr("shiftleft(1L, int(line_no & 63))")
+
+
+def lines_where(condition: Column) -> Column:
+    """An aggregate for the word of those lines that have a row which meets the condition."""
+    return F.coalesce(F.bit_or(F.when(condition, line_bit())), F.lit(0))
+
+
 def literacy_score() -> Column:
     """1 for a reader, 0 for a non-reader, null if the interview doesn't tell.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthlink.functions.names import catalog_file_name, data_format, file_role
 from hearthlink.operators.manifest import module_rows
-from hearthlink.relational import spread
+from hearthlink.relational import lookup_join, spread
 from hearthlink.sources.archives import list_members
 from hearthlink.storage.scratch import join_strategy, materialize
 
@@ -56,12 +56,9 @@ def classified_members(archives: DataFrame) -> DataFrame:
 
 def identify_data_files(members: DataFrame, files: DataFrame) -> DataFrame:
     """Each data file among the members, with the needed file that its own name points to."""
-    return (
-        members.where(F.col("data_format").isNotNull())
-        .withColumn("file_name", catalog_file_name(F.col("member_path")))
-        .join(files, "file_name", "left")
-        .withColumn("listed", F.col("module").isNotNull())
-    )
+    named = members.withColumn("file_name", catalog_file_name(F.col("member_path")))
+    found = lookup_join(named.dropna(subset="data_format"), files, ["file_name"], "left")
+    return found.withColumn("listed", F.col("module").isNotNull())
 
 
 def missing_downloads(manifest: DataFrame, archives: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthlink.functions.names import module_code
 from hearthlink.functions.periods import leading_year
-from hearthlink.relational import least_by
+from hearthlink.relational import least_by, lookup_join
 from hearthlink.settings import Module
 
 FILE_KEY = ["survey_num", "file_name"]
@@ -77,7 +77,7 @@ def lost_entries(
         .when(module_code(F.col("file_type"), modules).isNull(), "other_file_type")
     )
     return (
-        entries.join(listed, FILE_KEY, "left")
+        lookup_join(entries, listed, FILE_KEY, "left")
         .join(F.broadcast(known), "country_code", "left")
         .select("page_id", "entry_no", "survey_id", "file_name", reason.alias("reason"))
         .where(F.col("reason").isNotNull())

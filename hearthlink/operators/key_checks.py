@@ -1,7 +1,4 @@
-"""How well the modules fit together on the person key. All inputs are harmonized rows.
-
-Every check first reduces the rows to one per key, so a very frequent key costs no more than any.
-"""
+"""How well the modules fit together on the person key. All inputs are harmonized rows."""
 
 import math
 
@@ -16,9 +13,12 @@ from hearthlink.functions.persons import (
     known_age,
     known_schooling,
     known_sex,
+    line_bit,
+    line_word,
+    lines_where,
 )
 from hearthlink.operators.modules import COMMON_COLUMNS, RECORD_KEY
-from hearthlink.relational import any_of
+from hearthlink.relational import any_of, lookup_join
 from hearthlink.settings import (
     AGE_TOLERANCE,
     CLUSTER_KEY,
@@ -82,19 +82,27 @@ def repeated_keys(persons: DataFrame) -> DataFrame:
     )
 
 
-def unlisted(interviews: DataFrame, members: DataFrame) -> DataFrame:
-    """The interviews whose key is incomplete or belongs to no member."""
-    return interviews.join(members.select(PERSON_KEY).distinct(), PERSON_KEY, "left_anti")
+def outside(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose person key is incomplete or isn't that of any of the others."""
+    words = others.groupBy(*HOUSEHOLD_KEY, line_word()).agg(F.bit_or(line_bit()).alias("lines"))
+    found = lookup_join(
+        rows.select("*", line_word()), words.hint("merge"), [*HOUSEHOLD_KEY, "line_word"], "left"
+    )
+    own_bit = F.coalesce(F.col("lines").bitwiseAND(line_bit()), F.lit(0))
+    return found.where(own_bit == 0).select(rows.columns)
 
 
 def orphans(interviews: DataFrame, members: DataFrame) -> DataFrame:
-    """The unlisted interview keys, each with the level at which its match breaks."""
-    keys = unlisted(interviews.groupBy(RECORD_KEY).agg(F.count("*").alias("n_rows")), members)
+    """The interview keys that no member has, each with the level at which its match breaks."""
+    keys = outside(interviews, members).groupBy(RECORD_KEY).agg(F.count("*").alias("n_rows"))
+    levels = {
+        "no_survey": members.select("survey_id").distinct(),
+        "no_cluster": members.select(CLUSTER_KEY).distinct(),
+        "no_household": members.select(HOUSEHOLD_KEY).distinct().hint("merge"),
+    }
     reason = F.when(~has_complete_key(), "incomplete_key")
-    levels = {"no_survey": ["survey_id"], "no_cluster": CLUSTER_KEY, "no_household": HOUSEHOLD_KEY}
-    for name, level in levels.items():
-        listed = members.select(level).distinct().withColumn(name, F.lit(False))
-        keys = keys.join(listed, level, "left")
+    for name, listed in levels.items():
+        keys = lookup_join(keys, listed.withColumn(name, F.lit(False)), listed.columns, "left")
         reason = reason.when(F.col(name).isNull(), name)
     return keys.select(*RECORD_KEY, "n_rows", reason.otherwise("no_line").alias("reason"))
 
@@ -140,7 +148,7 @@ def attribute_conflicts(interviews: DataFrame, members: DataFrame) -> DataFrame:
     gap = F.abs(F.col("member_value").cast("bigint") - F.col("interview_value"))
     return (
         profiles(interviews, "interview", interviewed_sex(), "module")
-        .join(profiles(members, "member", known_sex()), PERSON_KEY)
+        .join(profiles(members, "member", known_sex()).hint("merge"), PERSON_KEY)
         .select(*RECORD_KEY, F.inline(F.array(*comparisons)))
         .where(gap > F.col("tolerance"))
         .drop("tolerance")
@@ -150,26 +158,27 @@ def attribute_conflicts(interviews: DataFrame, members: DataFrame) -> DataFrame:
 
 def response_rates(persons: DataFrame) -> DataFrame:
     """The share of eligible members that was interviewed, for each module that a survey has."""
-    flags, counts, per_module = [], [], []
-    for module in INTERVIEW_MODULES:
-        eligible, seen = f"eligible_{module.code}", f"seen_{module.code}"
-        listed = in_module(MEMBERS) & has_complete_key() & is_eligible(module)
-        flags += [F.bool_or(listed).alias(eligible), F.bool_or(in_module(module)).alias(seen)]
-        totals = F.struct(
+    listed = in_module(MEMBERS) & has_complete_key()
+    per_module = [
+        F.struct(
             F.lit(module.code).alias("module"),
-            F.count_if(eligible).alias("n_eligible"),
-            F.count_if(F.col(eligible) & F.col(seen)).alias("n_interviewed"),
-            F.bool_or(seen).alias("has_module"),
+            lines_where(listed & is_eligible(module)).alias("eligible"),
+            lines_where(in_module(module)).alias("seen"),
+            F.bool_or(in_module(module)).alias("has_rows"),
         )
-        counts.append(totals.alias(module.code))
-        per_module.append(module.code)
+        for module in INTERVIEW_MODULES
+    ]
     return (
-        persons.groupBy(PERSON_KEY)
-        .agg(*flags)
-        .groupBy("survey_id")
-        .agg(*counts)
-        .select("survey_id", F.inline(F.array(*per_module)))
-        .where(F.col("has_module") & (F.col("n_eligible") > 0))
-        .drop("has_module")
+        persons.groupBy(*HOUSEHOLD_KEY, line_word())
+        .agg(F.array(*per_module).alias("modules"))
+        .select("survey_id", F.inline("modules"))
+        .groupBy("survey_id", "module")
+        .agg(
+            F.sum(F.bit_count("eligible")).alias("n_eligible"),
+            F.sum(F.bit_count(F.col("eligible").bitwiseAND(F.col("seen")))).alias("n_interviewed"),
+            F.bool_or("has_rows").alias("has_rows"),
+        )
+        .where(F.col("has_rows") & (F.col("n_eligible") > 0))
+        .drop("has_rows")
         .withColumn("response_rate", F.col("n_interviewed") / F.col("n_eligible"))
     )

@@ -19,9 +19,11 @@ def follow_mothers(members: DataFrame) -> DataFrame:
     """
     mother = F.when(F.col("mother_line") > 0, F.col("mother_line"))
     listed = members.where(has_complete_key()).select(*PERSON_KEY, mother.alias("mother_line"))
-    chains = _walk_blocks(listed.groupBy(PERSON_KEY).agg(F.max("mother_line").alias("mother_line")))
-    if not listed.where(_block(F.col("line_no")) != _block(F.col("mother_line"))).isEmpty():
-        chains = _jump_between_blocks(materialize(chains, "chains"))
+    if listed.where(_block(F.col("line_no")) != _block(F.col("mother_line"))).isEmpty():
+        chains = _walk_blocks(listed)
+    else:
+        persons = listed.groupBy(PERSON_KEY).agg(F.max("mother_line").alias("mother_line"))
+        chains = _jump_between_blocks(materialize(_walk_blocks(persons), "chains"))
     sound = F.col("status") == "ok"
     return chains.select(
         *PERSON_KEY,
@@ -35,31 +37,39 @@ def _block(line: Column) -> Column:
     return F.shiftright(line, BLOCK_BITS)
 
 
-def _walk_blocks(persons: DataFrame) -> DataFrame:
-    """Per person, the line ``reached`` after some ``steps``; ``status`` is null if it goes on."""
+def _walk_blocks(listed: DataFrame) -> DataFrame:
+    """Per person, the line ``reached`` after some ``steps``; ``status`` is null if it goes on.
+
+    A block's links are sorted downwards, so a line is first found with its greatest mother.
+    """
+    links = F.sort_array(F.collect_set(F.struct("line_no", "mother_line")), asc=False)
     blocks = (
-        persons.groupBy(*HOUSEHOLD_KEY, _block(F.col("line_no")))
-        .agg(F.map_from_entries(F.collect_list(F.struct("line_no", "mother_line"))).alias("mothers"))
-        .withColumn("n_mothers", F.size(F.array_compact(F.array_distinct(F.map_values("mothers")))))
+        listed.groupBy(*HOUSEHOLD_KEY, _block(F.col("line_no")))
+        .agg(links.alias("links"))
+        .withColumns({"lines": F.col("links.line_no"), "mothers": F.col("links.mother_line")})
+        .withColumn("named_mothers", F.array_compact(F.array_distinct("mothers")))
     )
 
+    def mother_of(line: Column) -> Column:
+        return F.get("mothers", F.array_position("lines", line).cast("int") - 1)
+
     def step(walk: Column, _: Column) -> Column:
-        mother = F.try_element_at("mothers", walk["reached"])
+        mother = mother_of(walk["reached"])
         moved = F.struct(mother.alias("reached"), (walk["steps"] + 1).alias("steps"))
         return F.when(mother.isNull(), walk).otherwise(moved)
 
-    # A walk that can go on after visiting every mother of its block has met one of them twice.
+    # A walk that can go on after one step for each mother of its block has met one of them twice.
     start = F.struct(F.col("line_no").alias("reached"), F.lit(0).cast("bigint").alias("steps"))
-    walk = F.aggregate(F.array_repeat(F.lit(0), "n_mothers"), start, step)
+    walk = F.aggregate("named_mothers", start, step)
     status = (
         F.when(_block(F.col("reached")) != _block(F.col("line_no")), None)
-        .when(~F.array_contains(F.map_keys("mothers"), F.col("reached")), "broken")
-        .when(F.try_element_at("mothers", "reached").isNull(), "ok")
+        .when(~F.array_contains("lines", F.col("reached")), "broken")
+        .when(mother_of(F.col("reached")).isNull(), "ok")
         .otherwise("loop")
     )
     return (
-        blocks.withColumn("line_no", F.explode(F.map_keys("mothers")))
-        .select(*PERSON_KEY, "mothers", F.inline(F.array(walk)))
+        blocks.withColumn("line_no", F.explode(F.array_distinct("lines")))
+        .select(*PERSON_KEY, "lines", "mothers", F.inline(F.array(walk)))
         .select(*PERSON_KEY, status.alias("status"), "reached", "steps")
     )
 

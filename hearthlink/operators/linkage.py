@@ -50,9 +50,7 @@ def _with_distinct_names(modules: Mapping[str, DataFrame], keys: Sequence[str])
 
 
 def _outer_join(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    # Spark sorts by a prefix of the first join key, so a leading hash saves most comparisons.
-    hashed = [table.withColumn("_hash", F.xxhash64(*keys)) for table in reversed(tables)]
-    return reduce(lambda left, right: null_safe_join(left, right, ["_hash", *keys], "full"), hashed)
+    return reduce(lambda left, right: null_safe_join(left, right, keys, "full"), reversed(tables))
 
 
 def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthlink.functions import names
 from hearthlink.functions.urls import sas_url
 from hearthlink.operators.reconcile import PERIOD
-from hearthlink.relational import least_by
+from hearthlink.relational import least_by, lookup_join
 from hearthlink.settings import SAS, Module
 
 SAS_FOLDER = "sas_files"
@@ -19,7 +19,8 @@ NEEDED_FILE = ["file_name", *FILE_OWNER, "file_type", *PERIOD]
 
 def files_of_gaps(catalog: DataFrame, gaps: DataFrame) -> DataFrame:
     """The catalog rows of some periods. A period that is listed twice doesn't double them."""
-    return catalog.join(gaps, PERIOD, "left_semi").select(catalog.columns)
+    periods = gaps.select(PERIOD).distinct()
+    return lookup_join(catalog, periods, PERIOD, "left_semi").select(catalog.columns)
 
 
 def with_storage_keys(files: DataFrame, modules: Sequence[Module]) -> DataFrame:
@@ -47,7 +48,8 @@ def needed_files(manifest: DataFrame) -> DataFrame:
 
 def of_surveys(rows: DataFrame, surveys: DataFrame) -> DataFrame:
     """The rows whose ``survey_key`` is among the surveys."""
-    return rows.join(surveys.select("survey_key"), "survey_key", "left_semi").select(rows.columns)
+    keys = surveys.select("survey_key").distinct()
+    return lookup_join(rows, keys, keys.columns, "left_semi").select(rows.columns)
 
 
 def sas_downloads(manifest: DataFrame) -> DataFrame:

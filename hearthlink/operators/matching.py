@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlink.functions.persons import interviewed_sex, known_age
-from hearthlink.operators.key_checks import unlisted
+from hearthlink.operators.key_checks import outside
 from hearthlink.operators.modules import RECORD_KEY
 from hearthlink.settings import AGE_TOLERANCE, HOUSEHOLD_KEY, PERSON_KEY
 from hearthlink.storage.scratch import materialize
@@ -17,8 +17,8 @@ def propose_lines(interviews: DataFrame, members: DataFrame) -> DataFrame:
     that it accepts. So a member meets a handful of searches at most, however large the household.
     """
     aged = interviews.select(*RECORD_KEY, known_age().alias("age"))
-    orphans = unlisted(aged.dropna(subset=[*HOUSEHOLD_KEY, "age"]).distinct(), members)
-    orphans = materialize(orphans, "orphans")
+    orphans = outside(aged.dropna(subset=[*HOUSEHOLD_KEY, "age"]), members)
+    orphans = materialize(orphans.distinct(), "orphans")
 
     search = [*HOUSEHOLD_KEY, "module", "age"]
     age = F.col("age").cast("bigint")
@@ -33,10 +33,9 @@ def propose_lines(interviews: DataFrame, members: DataFrame) -> DataFrame:
         F.abs(F.col("member_age") - age).cast("int").alias("age_gap"),
         F.col("line_no").alias("proposed_line"),
     )
+    candidates = listed.dropna().join(wanted, [*HOUSEHOLD_KEY, "sex", "member_age"])
     proposals = (
-        listed.dropna()
-        .join(wanted, [*HOUSEHOLD_KEY, "sex", "member_age"])
-        .join(interviews.select(PERSON_KEY).distinct(), PERSON_KEY, "left_anti")
+        outside(candidates.distinct(), interviews)
         .groupBy(search)
         .agg(F.min(fit).alias("best"), F.count_distinct("line_no").alias("n_candidates"))
     )

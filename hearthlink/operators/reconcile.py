@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlink.functions.periods import share_a_year
-from hearthlink.relational import greatest_by
+from hearthlink.relational import greatest_by, lookup_join
 
 PERIOD = ["iso3", "period_label"]
 SHEET_COLUMNS = [
@@ -72,7 +72,8 @@ def review_sheet(
 
 def uncovered(published: DataFrame, held: DataFrame, overrides: DataFrame) -> DataFrame:
     """The published periods or files that no citation covers, also those without a country code."""
-    return published.join(relabel(held, overrides), PERIOD, "left_anti").select(published.columns)
+    covered = relabel(held, overrides).select(PERIOD)
+    return lookup_join(published, covered, PERIOD, "left_anti").select(published.columns)
 
 
 def sheet_gaps(sheet: DataFrame) -> DataFrame:
@@ -87,10 +88,13 @@ def sheet_gaps(sheet: DataFrame) -> DataFrame:
 def override_verdicts(overrides: DataFrame, held: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each override with the first ``verdict`` that keeps it from working, or ``ok``."""
 
-    def labels(periods: DataFrame, label: str, flag: str) -> DataFrame:
-        return periods.select(PERIOD).distinct().toDF("iso3", label).withColumn(flag, F.lit(True))
+    def flag(rows: DataFrame, name: str, label: str, periods: DataFrame) -> DataFrame:
+        known = periods.select(PERIOD).distinct().toDF("iso3", label)
+        return lookup_join(rows, known.withColumn(name, F.lit(True)), known.columns, "left")
 
     current = current_overrides(overrides).select("override_id", F.lit(True).alias("is_current"))
+    flagged = flag(overrides.join(current, "override_id", "left"), "is_held", "held_label", held)
+    flagged = flag(flagged, "is_published", "catalog_label", catalog)
     verdict = (
         F.when(F.col("iso3").isNull() | F.col("held_label").isNull(), "incomplete")
         .when(F.col("is_current").isNull(), "superseded")
@@ -100,12 +104,7 @@ def override_verdicts(overrides: DataFrame, held: DataFrame, catalog: DataFrame)
         .when(~share_a_year(F.col("held_label"), F.col("catalog_label")), "no_overlap")
         .otherwise("ok")
     )
-    return (
-        overrides.join(current, "override_id", "left")
-        .join(labels(held, "held_label", "is_held"), ["iso3", "held_label"], "left")
-        .join(labels(catalog, "catalog_label", "is_published"), ["iso3", "catalog_label"], "left")
-        .select("override_id", "iso3", "held_label", "catalog_label", verdict.alias("verdict"))
-    )
+    return flagged.select(*overrides.drop("reviewed_at").columns, verdict.alias("verdict"))
 
 
 def cited_gaps(manifest: DataFrame, citations: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlink.functions.text import compose_accents, lookup, squeeze_blanks
+from hearthlink.relational import lookup_join
 from hearthlink.settings import MODULES
 from hearthlink.storage.scratch import materialize
 
@@ -29,7 +30,7 @@ def drifting_labels(codebooks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), _commonest("value_label", "n_surveys").alias("commonest"))
         .where(F.col("n") > 1)
     )
-    return usage.join(drifting, ["var_name", "code"]).select(
+    return lookup_join(usage, drifting, ["var_name", "code"]).select(
         *usage.columns, (F.col("value_label") == F.col("commonest")).alias("is_commonest")
     )
 
@@ -72,7 +73,7 @@ def answer_categories(codebooks: DataFrame, min_share: float = 0.8) -> DataFrame
         .groupBy(category)
         .agg(_commonest("wording", "n").alias("category"))
     )
-    return placed.join(names, category).select(
+    return lookup_join(placed, names, category).select(
         "var_name", F.col("label").alias("value_label"), *category, "category", "n_surveys"
     )
 
@@ -82,7 +83,7 @@ def _least_connected_code(ties: DataFrame) -> DataFrame:
 
     def pass_along(rows: DataFrame, node: str) -> DataFrame:
         least = rows.groupBy("question", node).agg(F.min("category_code").alias("category_code"))
-        return rows.drop("category_code").join(least, ["question", node])
+        return lookup_join(rows.drop("category_code"), least, ["question", node])
 
     reached = materialize(ties.withColumn("category_code", F.col("code")), "ties")
     while True:

@@ -15,6 +15,7 @@ from hearthlink.operators.citations import (
 from hearthlink.operators.manifest import needed_files, with_storage_keys
 from hearthlink.operators.modules import harmonize, stack_modules
 from hearthlink.operators.reconcile import uncovered
+from hearthlink.relational import spread
 from hearthlink.settings import DEFAULTS, INTERVIEW_MODULES, MEMBERS, Settings
 from hearthlink.sources.catalog_pages import catalog_entries
 from hearthlink.sources.tables import read_table
@@ -33,10 +34,15 @@ class Inputs:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The catalog pages, spread over the cluster for parsing."""
+        return spread(self.table("catalog_pages"), "page_id")
+
     @cached_property
     def entries(self) -> DataFrame:
         """The entries of all readable catalog pages."""
-        return catalog_entries(self.table("catalog_pages").select("page_id", "body"))
+        return catalog_entries(self.pages.select("page_id", "body"))
 
     @cached_property
     def urls(self) -> DataFrame:

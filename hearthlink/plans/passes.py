@@ -10,6 +10,7 @@ from hearthlink.concurrency import together
 from hearthlink.operators import ingest, reading
 from hearthlink.operators.manifest import needed_files, of_surveys, sas_downloads
 from hearthlink.operators.reading import Reading
+from hearthlink.relational import lookup_join
 from hearthlink.settings import SAS, STATA, DataFormat, Settings
 from hearthlink.storage.csv_files import write_csv
 from hearthlink.storage.dictionary import merge_entries
@@ -47,8 +48,9 @@ class IngestFolder:
         """
         files = needed_files(manifest)
         sizes = files.groupBy("survey_key").agg(F.count("*").alias("n_files"))
-        complete = self.states.read().where(F.col("status") == "complete").join(sizes, sizes.columns)
-        unfinished = files.join(complete, "survey_key", "left_anti")
+        complete = self.states.read().where(F.col("status") == "complete")
+        finished = complete.join(sizes, sizes.columns, "left_semi")
+        unfinished = lookup_join(files, finished, ["survey_key"], "left_anti")
         read = reading.read_files(unfinished, archives, STATA, self.settings.variables)
         retry = sas_downloads(of_surveys(manifest, read.status.where(~reading.was_read())))
         states, *_ = together(
@@ -82,7 +84,7 @@ class IngestFolder:
         linkable = F.col("source_format").isNotNull()
         if clear_unlinked:
             self.persons.clear(states.where(~linkable))
-        records = of_surveys(read.records, states.where(linkable))
+        records = read.records.join(states.where(linkable), "survey_key", "left_semi")
         self.persons.replace(ingest.link_records(records, self.settings))
         return states
 

@@ -15,7 +15,7 @@ from hearthlink.operators.linkage import link
 from hearthlink.plans.codebooks import ENTRY
 from hearthlink.plans.inputs import Inputs
 from hearthlink.plans.persons import SECOND_QUARTER, two_loads
-from hearthlink.relational import union_all
+from hearthlink.relational import lookup_join, union_all
 from hearthlink.settings import DEFAULTS, KEY_PARTS, MODULES, PERSON_KEY, SAS, STATA, Settings
 from hearthlink.sources.landing import land_archives
 from hearthlink.sources.sheets import read_sheet
@@ -266,13 +266,10 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct codebook entries with their module and the catalog's country and period."""
     inputs = Inputs(spark, data_dir)
-    return (
-        inputs.table("codebooks")
-        .select(ENTRY)
-        .distinct()
-        .withColumn("module", names.module_code(F.col("file_type"), MODULES))
-        .join(catalog.survey_periods(inputs.catalog).drop("start_year"), "survey_id", "left")
-    )
+    entries = inputs.table("codebooks").select(ENTRY).distinct()
+    entries = entries.withColumn("module", names.module_code(F.col("file_type"), MODULES))
+    surveys = catalog.survey_periods(inputs.catalog).drop("start_year")
+    return lookup_join(entries, surveys, ["survey_id"], "left")
 
 
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

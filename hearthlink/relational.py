@@ -48,6 +48,18 @@ def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return null_safe_join(left, right.select(*keys), keys, "left_anti")
 
 
+def lookup_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, in which one key may be very frequent, to a summary with one row per key.
+
+    Spark splits a skewed join, or turns it into a broadcast, by the sizes of two plain shuffles.
+    An aggregate on the join keys would stand between its shuffle and the join and prevent that,
+    so the summary is given a shuffle of its own.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def greatest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest in ``order``, nulls lowest.
 

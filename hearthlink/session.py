@@ -1,6 +1,7 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions and their settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +11,27 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Survey codes compress so well that file sizes alone would let Spark broadcast large tables.
+    "spark.sql.sources.fileCompressionFactor": "10",
 }
 
 
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session; without ``master``, spark-submit decides where it runs."""
+    """A session as the jobs expect it; without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("hearthlink")
     builder = builder.config(map={**SESSION_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Use a setting inside the block, unless the session has a value of its own for it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

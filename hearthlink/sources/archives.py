@@ -43,7 +43,7 @@ FILE_FIELDS = {
 class Scan:
     """What was found in some archives. Both tables repeat the archives' other columns.
 
-    ``files`` has one row per data file, or per archive that gave none: its ``member_path``, its
+    ``files`` has one row per data file, or per archive that failed: its ``member_path``, its
     ``outcome`` (``read``, ``unreadable``, ``no_data_file`` or ``bad_archive``), the ``cause`` of
     a failure, ``n_rows`` and the descriptions of the wanted ``variables`` that it has.
     ``records`` has one row per record of a file that was read, numbered by ``record_no``.
@@ -132,15 +132,17 @@ def _data_files(
 ) -> Iterator[Piece]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
+        chosen = _choose(_files_in(archive), file_format, data_file)
+        if not chosen and data_file is None:
+            return
         for member in _files_in(archive):
             for _ in _blocks(archive, member):
                 pass
     except Exception as error:
         yield {"outcome": ["bad_archive"], "cause": [_cause(error)]}
         return
-    chosen = _choose(_files_in(archive), file_format, data_file)
     if not chosen:
-        yield {"outcome": ["no_data_file"], "cause": [f"no {data_file or file_format} file inside"]}
+        yield {"outcome": ["no_data_file"], "cause": [f"the archive holds no {data_file}"]}
     for member in chosen:
         try:
             pieces = _read_whole(partial(_decode, archive, member, file_format, variables, records))

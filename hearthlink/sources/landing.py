@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from hearthlink.functions.names import base_name
 from hearthlink.storage import paths
 from hearthlink.storage.file_tree import list_files, write_files
+from hearthlink.storage.scratch import materialize
 
 LANDED_NAME = r"^(-?[0-9]+)_(.*)\z"
 
+BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def land_archives(archives: DataFrame, folder: str) -> None:
     """Store each archive as a file. Names are URL-encoded, so none can lead out of the folder."""
@@ -22,10 +25,14 @@ def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path``, ``modified_at`` and ``content`` of every file under a folder.
 
     Spark's binary source passes over empty files. A download that failed is often just that, so
-    they are added from a listing.
+    they are added from a listing. The listing's total size also keeps many small files from
+    becoming as many small tasks.
     """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    empty = list_files(spark, folder).where(F.col("n_bytes") == 0)
+    listing = materialize(list_files(spark, folder), "listing")
+    n_bytes = listing.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).coalesce(n_tasks)
+    empty = listing.where(F.col("n_bytes") == 0)
     return empty.select("file_path", "modified_at", F.lit(b"").alias("content")).union(
         files.select("path", "modificationTime", "content")
     )

@@ -9,6 +9,8 @@ from hearthlink.functions.persons import (
     has_complete_key,
     in_module,
     known_schooling,
+    line_word,
+    lines_where,
     literacy_score,
     residence_name,
 )
@@ -133,20 +135,15 @@ def rate_trend(interviews: DataFrame, survey_periods: DataFrame) -> DataFrame:
 
 
 def households_by_readers(persons: DataFrame) -> DataFrame:
-    """Listed households and their members, by whether all, some or none of those assessed read.
-
-    A household's distinct lines are counted as bits of 64-bit words, so its rows merge before the
-    shuffle and no second pass is needed to drop repeats.
-    """
-    line_bit = F.when(in_module(MEMBERS), F.expr("shiftleft(1L, int(line_no & 63))"))
+    """Listed households and their members, by whether all, some or none of those assessed read."""
     readers = lookup(F.min("lowest") + F.max("highest"), {2: "all", 1: "some", 0: "none"})
     return (
         with_score(persons)
         .dropna(subset=HOUSEHOLD_KEY)
-        .groupBy(*HOUSEHOLD_KEY, F.shiftright("line_no", 6))
+        .groupBy(*HOUSEHOLD_KEY, line_word())
         .agg(
             F.bool_or(in_module(MEMBERS)).alias("listed"),
-            F.coalesce(F.bit_count(F.bit_or(line_bit)), F.lit(0)).alias("n_members"),
+            F.bit_count(lines_where(in_module(MEMBERS))).alias("n_members"),
             F.min("score").alias("lowest"),
             F.max("score").alias("highest"),
         )
@@ -197,7 +194,7 @@ def rates_by_mother(persons: DataFrame) -> DataFrame:
         .agg(F.max("score").alias("mother_score"))
     )
     return (
-        siblings.join(mothers, PERSON_KEY)
+        siblings.join(mothers.hint("merge"), PERSON_KEY)
         .groupBy("survey_id", "mother_score")
         .agg(F.sum("n").alias("n_children"), F.sum("n_literate").alias("n_literate"))
         .withColumn("literate_share", F.col("n_literate") / F.col("n_children"))

@@ -25,7 +25,7 @@ from hearthlink.functions.persons import (
     known_sex,
 )
 from hearthlink.operators.modules import RECORD_KEY
-from hearthlink.relational import anti_join, cube_within, greatest_by, null_safe_join
+from hearthlink.relational import anti_join, greatest_by, lookup_join
 from hearthlink.settings import AGE_TOLERANCE, CLUSTER_KEY, INTERVIEW_MODULES, PERSON_KEY
 from hearthlink.storage.scratch import materialize
 
@@ -66,7 +66,7 @@ def match_broken_keys(interviews: DataFrame, members: DataFrame) -> DataFrame:
     paired = materialize(paired, "paired")
 
     weights = _learn_weights(paired.dropna(subset=["member", "module"]))
-    seeking = paired.where(F.col("member").isNull()).select(INTERVIEW)
+    seeking = materialize(paired.where(F.col("member").isNull()).select(INTERVIEW), "seeking")
     youngest = min(module.ages[0] for module in INTERVIEW_MODULES) - AGE_TOLERANCE
     free = (
         paired.where(F.col("module").isNull())
@@ -128,18 +128,16 @@ def _weigh_candidates(
     seeking: DataFrame, free: DataFrame, weights: dict[str, TraitWeights]
 ) -> DataFrame:
     """Per interview, a summary of its candidates ``at_home`` and of those ``in_cluster``."""
-    block = {f"block_{name}": F.col(name).cast("bigint") for name in TOLERANCES}
-    block["block_household"] = F.col("member_household_no")
-    n_unknown = sum(F.col(name).isNull().cast("int") for name in block)
-    nearby = free.join(seeking.select(CLUSTER_KEY).distinct(), CLUSTER_KEY, "left_semi")
-    blocks = (
-        cube_within(nearby.withColumns(block), CLUSTER_KEY, list(block))
-        .agg(
-            F.count("*").alias("n"),
-            F.bit_count(F.grouping_id()).alias("n_open"),
-            *(F.min(name).alias(name) for name in MEMBER_PLACE),
-        )
-        .where(n_unknown == F.col("n_open"))
+    compared = {f"block_{name}": F.col(name).cast("bigint") for name in TOLERANCES}
+    compared["block_household"] = F.col("member_household_no")
+    block = F.xxhash64(*(part for name in compared for part in (F.col(name).isNull(), name)))
+
+    nearby = lookup_join(free, seeking.select(CLUSTER_KEY).distinct(), CLUSTER_KEY, "left_semi")
+    for name, value in compared.items():
+        own_or_any = F.array_distinct(F.array(value, F.lit(None)))
+        nearby = nearby.withColumn(name, F.explode(own_or_any))
+    blocks = nearby.groupBy(*CLUSTER_KEY, block.alias("block")).agg(
+        F.count("*").alias("n"), *(F.min(name).alias(name) for name in MEMBER_PLACE)
     )
 
     probes = seeking.withColumn("at_home", F.explode(F.lit([True, False])))
@@ -156,7 +154,8 @@ def _weigh_candidates(
         F.max(F.struct(ratio.alias("ratio"), *MEMBER_PLACE)).alias("best"),
     )
     return (
-        null_safe_join(probes, blocks, [*CLUSTER_KEY, *block])
+        probes.withColumn("block", block)
+        .join(blocks.hint("merge"), [*CLUSTER_KEY, "block"])
         .groupBy(*INTERVIEW, "at_home")
         .agg(summary.alias("summary"))
         .groupBy(INTERVIEW)

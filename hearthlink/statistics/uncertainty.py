@@ -1,18 +1,18 @@
 """Sampling errors of literacy rates. Both methods work on cluster totals, not on interviews."""
 
-import math
-from itertools import accumulate
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlink.relational import lookup_join
 from hearthlink.statistics.rates import SAMPLE, scored, weight_sums
 
 # Errors below this are rounding noise.
 NEGLIGIBLE_ERROR = 1e-12
 
-# The cumulative Poisson distribution with mean 1, as far as a 32-bit draw can reach.
-POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
+# A block holds up to 2**10 consecutive cluster numbers.
+BLOCK_BITS = 10
 
 
 def _unit_totals(interviews: DataFrame, unit: list[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def linearized_errors(interviews: DataFrame) -> DataFrame:
     z = (F.col("readers") - F.col("literacy_rate") * F.col("total")) / F.col("sample_total")
     error = F.sqrt(F.sum("variance"))
     return (
-        units.join(samples, SAMPLE)
+        lookup_join(units, samples, SAMPLE)
         .groupBy(*SAMPLE, *stratum)
         .agg(
             F.count("*").alias("n_units"),
@@ -52,34 +52,37 @@ def linearized_errors(interviews: DataFrame) -> DataFrame:
     )
 
 
-def _poisson_draw(*seed: Column | str) -> Column:
-    """A Poisson(1) count that depends on nothing but the seed columns."""
-    uniform = F.shiftrightunsigned(F.xxhash64(*seed), 32) / 2**32
-    count = F.when(uniform < POISSON_CDF[0], 0)
-    for k, bound in enumerate(POISSON_CDF[1:], start=1):
-        count = count.when(uniform < bound, k)
-    return count.otherwise(len(POISSON_CDF))
-
-
 def bootstrap_errors(interviews: DataFrame, resamples: int = 300, seed: int = 0) -> DataFrame:
     """Standard errors and 95 percent intervals from a Poisson bootstrap of whole clusters.
 
-    How often a cluster enters a resample follows from a hash, so no task has to see a survey's
-    other clusters and reruns agree. A resample that draws no cluster is passed over, which even
-    with two clusters leaves well over 200 of the default number.
+    Each cluster enters a resample a Poisson(1) number of times, independently of the others, so
+    a large survey is resampled block by block. Seeds follow from the data, and reruns agree. A
+    resample that draws no cluster is passed over, which even with two clusters leaves well over
+    200 of the default number.
     """
-    cluster = [F.col("cluster_no").isNull(), "cluster_no"]
-    is_original = F.col("resample") == 0
-    draws = F.when(is_original, 1).otherwise(_poisson_draw(F.lit(seed), "cluster", "resample"))
-    rate = F.try_divide(F.sum(F.col("draws") * F.col("readers")), F.sum(F.col("draws") * F.col("total")))
+
+    def resample(clusters: pa.Table) -> pa.Table:
+        """A block's sums in every resample, after those in the sample itself."""
+        clusters = clusters.sort_by("cluster_no")
+        dice = np.random.default_rng([seed, clusters["block"][0].as_py() % 2**64])
+        draws = np.vstack([np.ones(len(clusters)), dice.poisson(1, (resamples, len(clusters)))])
+        sums = {name: [(draws * clusters[name].to_numpy()).sum(1)] for name in ("total", "readers")}
+        return pa.table({**clusters.select(SAMPLE)[:1].to_pydict(), "n": [len(clusters)], **sums})
+
+    fields = "survey_id string, module string, n bigint, total array<double>, readers array<double>"
+    is_original = F.col("pos") == 0
     resampled = F.when(~is_original & (F.col("n_clusters") > 1), F.col("rate"))
     return (
         _unit_totals(interviews, ["cluster_no"])
-        .withColumn("cluster", F.xxhash64(*SAMPLE, *cluster))
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draws", draws)
-        .groupBy(*SAMPLE, "resample")
-        .agg(F.count("*").alias("n_clusters"), rate.alias("rate"))
+        .withColumn("block", F.xxhash64(*SAMPLE, F.shiftright("cluster_no", BLOCK_BITS)))
+        .groupBy(*SAMPLE, "block")
+        .applyInArrow(resample, fields)
+        .select(*SAMPLE, "n", F.posexplode(F.arrays_zip("total", "readers")))
+        .groupBy(*SAMPLE, "pos")
+        .agg(
+            F.sum("n").alias("n_clusters"),
+            F.try_divide(F.sum("col.readers"), F.sum("col.total")).alias("rate"),
+        )
         .groupBy(SAMPLE)
         .agg(
             F.max("n_clusters").alias("n_clusters"),

@@ -1,11 +1,17 @@
 """Adjustments to sampling weights."""
 
+from itertools import product
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlink.functions.persons import in_module, is_eligible, known_residence
-from hearthlink.settings import MEMBERS, WOMEN
+from hearthlink.functions.persons import in_module, is_eligible
+from hearthlink.relational import lookup_join
+from hearthlink.settings import COUNTRYSIDE, MEMBERS, TOWN, WOMEN
 from hearthlink.statistics.rates import SAMPLE
+from hearthlink.storage.scratch import materialize
 
 AGE_BAND = 5
 
@@ -16,47 +22,42 @@ BAND_BITS = 16
 def raking_factors(persons: DataFrame, sweeps: int = 20) -> DataFrame:
     """Factors that bring the women's weights to the household list's totals on two margins.
 
-    Each sweep scales by residence and then by age group. A survey has at most 14 cells, so after
-    one aggregation all sweeps run inside its row.
+    Each sweep scales by residence and then by age group. One aggregation leaves a grid of 14
+    cells per survey, and all sweeps then run on many grids at a time.
     """
-    margins = ["residence", "age_group"]
+    margins = {"residence": (TOWN, COUNTRYSIDE), "age_group": range(*WOMEN.ages, AGE_BAND)}
+    grid = list(product(*margins.values()))
+    shape = (-1, *map(len, margins.values()))
+
+    @F.pandas_udf("array<double>")
+    def rake(weight_sums: pd.Series, targets: pd.Series) -> pd.Series:
+        weights, wanted = (np.stack(column).reshape(shape) for column in (weight_sums, targets))
+        factors = np.ones(weights.shape)
+        for summed_axis in (2, 1) * sweeps:
+            target = wanted.sum(summed_axis, keepdims=True)
+            reached = (weights * factors).sum(summed_axis, keepdims=True)
+            factors *= np.divide(target, reached, np.ones(target.shape), where=target * reached > 0)
+        return pd.Series(list(factors.reshape(len(factors), -1)))
+
+    def over_grid(name: str) -> Column:
+        cells = ((F.col("residence") == r) & (F.col("age_group") == a) for r, a in grid)
+        return F.array(*(F.sum(F.when(cell, F.col(name)).otherwise(0)) for cell in cells))
+
     listed, interviewed = in_module(MEMBERS) & is_eligible(WOMEN), in_module(WOMEN)
-    cells = (
-        persons.where(listed | interviewed)
-        .where((F.col("weight") > 0) & F.col("age").between(*WOMEN.ages))
-        .where(known_residence().isNotNull())
-        .groupBy("survey_id", "residence", (F.col("age") - F.col("age") % AGE_BAND).alias("age_group"))
+    labels = [F.lit(list(values)).alias(name) for name, values in zip(margins, zip(*grid))]
+    return (
+        persons.where((listed | interviewed) & (F.col("weight") > 0))
+        .withColumn("age_group", F.col("age") - F.col("age") % AGE_BAND)
+        .groupBy("survey_id", *margins)
         .agg(
             F.sum(F.when(interviewed, F.col("weight")).otherwise(0)).alias("weight_sum"),
             F.sum(F.when(listed, F.col("weight")).otherwise(0.0)).alias("target"),
         )
-    )
-
-    def scale(table: Column, margin: Column) -> Column:
-        def scale_cell(cell: Column) -> Column:
-            peers = F.filter(table, lambda other: other["levels"][margin] == cell["levels"][margin])
-            target = F.aggregate(peers, F.lit(0.0), lambda total, peer: total + peer["target"])
-            reached = F.aggregate(
-                peers, F.lit(0.0), lambda total, peer: total + peer["weight_sum"] * peer["factor"]
-            )
-            ratio = F.when((target > 0) & (cell["weight_sum"] > 0), target / reached).otherwise(1.0)
-            return cell.withField("factor", cell["factor"] * ratio)
-
-        return F.transform(table, scale_cell)
-
-    start = F.struct(F.array(*margins).alias("levels"), "weight_sum", "target", F.lit(1.0).alias("factor"))
-    schedule = F.flatten(F.array_repeat(F.sequence(F.lit(0), F.lit(len(margins) - 1)), sweeps))
-    return (
-        cells.groupBy("survey_id")
-        .agg(F.sort_array(F.collect_list(start)).alias("table"))
-        .select("survey_id", F.inline(F.aggregate(schedule, "table", scale)))
+        .groupBy("survey_id")
+        .agg(over_grid("weight_sum").alias("weight_sum"), over_grid("target").alias("target"))
+        .select("survey_id", *labels, "weight_sum", rake("weight_sum", "target").alias("factor"))
+        .select("survey_id", F.inline(F.arrays_zip(*margins, "weight_sum", "factor")))
         .where(F.col("weight_sum") > 0)
-        .select(
-            "survey_id",
-            *(F.col("levels")[position].alias(name) for position, name in enumerate(margins)),
-            "weight_sum",
-            "factor",
-        )
     )
 
 
@@ -67,11 +68,8 @@ def trimmed_weights(interviews: DataFrame, cap_ratio: float = 3.5) -> DataFrame:
     some value are capped: the scale that then restores the sum is never too large, and for the
     right value it is exact. So the greatest of these scales is the limit, and no loop is needed.
     """
-    weights = (
-        interviews.where(F.col("weight") > 0)
-        .groupBy(*SAMPLE, "weight")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    positive = interviews.where(F.col("weight") > 0).groupBy(*SAMPLE, "weight")
+    weights = materialize(positive.agg(F.count("*").alias("n_rows")), "weights")
     banded = weights.withColumns(
         {
             "mass": F.col("weight").cast("double") * F.col("n_rows"),
@@ -103,6 +101,6 @@ def trimmed_weights(interviews: DataFrame, cap_ratio: float = 3.5) -> DataFrame:
         .groupBy(SAMPLE)
         .agg(F.max(cap).alias("cap"), F.max("scale").alias("scale"))
     )
-    return weights.join(limits, SAMPLE).select(
+    return lookup_join(weights, limits, SAMPLE).select(
         *weights.columns, F.least("cap", F.col("scale") * F.col("weight")).alias("trimmed_weight")
     )

@@ -14,6 +14,9 @@ CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Fields may hold line breaks, so a file can't be split among readers and has to stay small.
+ROWS_PER_FILE = 500_000
+
 # Spark reads a quoted empty field as null too, unless null is given a spelling of its own.
 # These two Unicode noncharacters never occur in text, and are never written.
 _NULL_SPELLING = "\ufffe\uffff"
@@ -21,7 +24,8 @@ _NULL_SPELLING = "\ufffe\uffff"
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces earlier output."""
-    return rows.write.format("csv").options(**CSV_DIALECT).mode("overwrite")
+    writer = rows.write.format("csv").mode("overwrite")
+    return writer.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

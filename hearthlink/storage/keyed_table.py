@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 from hearthlink.relational import anti_join, no_rows
 from hearthlink.storage import paths
 
+# Partitions per bucket when rows are shuffled for writing, so that few buckets share a task.
+SHUFFLE_SLACK = 4
+
+ROWS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -80,9 +85,9 @@ class KeyedTable:
             combine(self._read(commit, touched), batch)
             .select(*self.schema.names)
             .withColumns({"bucket": bucket, "slot": in_second_slot.cast("int")})
-            .hint("rebalance", "bucket")
+            .hint("rebalance", SHUFFLE_SLACK * len(touched), "bucket")
             .write.partitionBy("bucket", "slot")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
             .parquet(self.path, mode="overwrite")
         )
         last_batch_id = commit.last_batch_id if batch_id is None else batch_id

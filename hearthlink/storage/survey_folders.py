@@ -1,14 +1,19 @@
 """A CSV table with one folder per survey, in which surveys are replaced one by one."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlink.relational import no_rows
+from hearthlink.session import preferring
 from hearthlink.storage import paths
 from hearthlink.storage.csv_files import csv_writer, read_csv
 
-FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class SurveyFolders:
@@ -24,14 +29,18 @@ class SurveyFolders:
         """Replace the folders of the surveys in ``rows`` and leave all others as they are.
 
         Rebalancing gives a small survey one file and splits a large one over many tasks.
+        Each folder takes time however small it is, so even a few bytes are shared among the cores.
         """
-        self._writer(rows.select(self.schema.names).hint("rebalance", self.key)).save(self.path)
+        balanced = rows.select(self.schema.names).hint("rebalance", self.key)
+        with preferring(self.spark, SMALLEST_TASK, "64k"):
+            self._writer(balanced).save(self.path)
 
     def clear(self, surveys: DataFrame) -> None:
         """Where these surveys have a folder, leave it with a file that holds only the header."""
         if not paths.exists(self.spark, self.path):
             return
-        listing = self.spark.read.load(self.path, "binaryFile", f"{FILE_LISTING}, {self.key} string")
+        with self._listing_in_bulk():
+            listing = self.spark.read.load(self.path, "binaryFile", f"{LISTING}, {self.key} string")
         stored = listing.select(self.key).distinct().join(surveys, self.key, "left_semi")
         names = [F.lit(name).alias(name) for name in self.schema.names if name != self.key]
         self._writer(stored.select(self.key, *names)).option("header", False).save(self.path)
@@ -40,9 +49,14 @@ class SurveyFolders:
         """All stored rows."""
         if not paths.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
+        with self._listing_in_bulk():
+            rows = read_csv(self.spark, self.path, self.schema)
         # The folder of an empty key reads back as null, and keys are never null.
-        rows = read_csv(self.spark, self.path, self.schema).fillna({self.key: ""})
-        return rows.select(self.schema.names)
+        return rows.fillna({self.key: ""}).select(self.schema.names)
+
+    def _listing_in_bulk(self) -> AbstractContextManager:
+        """List the folders with one task per core, and not with one for each folder."""
+        return preferring(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return csv_writer(rows).partitionBy(self.key).option("partitionOverwriteMode", "dynamic")

@@ -1,12 +1,12 @@
 """An inbox: one folder per input table, into which new Parquet files are dropped."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.concurrency import together
+from hearthlink.session import preferring
 from hearthlink.sources.tables import SCHEMAS, read_table
 from hearthlink.storage import paths
 from hearthlink.storage.scratch import scratch_dir, scratch_scope
@@ -30,24 +30,12 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     """
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    with _state_on_disk(spark):
+    # No row is ever too late here, so state never expires and must not live on the heap.
+    with preferring(spark, STATE_STORE, ROCKSDB):
         query = writer.trigger(availableNow=True).foreachBatch(scratch_scope(spark)(handle)).start()
     query.awaitTermination()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late here, so state never expires and mustn't live on the heap."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE)
-
-
 def backfill(
     spark: SparkSession,
     data_dir: str,
