@@ -15,9 +15,10 @@ MAX_BROADCAST_WISHES = 2_000_000
 
 def latest_copies(archives: DataFrame) -> DataFrame:
     """Per upper-cased name, ``n_copies`` and the id and time of the last. Reads no bytes."""
+    last = F.max(F.struct("landed_at", "archive_id"))
     return (
         archives.groupBy(F.upper("archive_name").alias("archive_name"))
-        .agg(F.max(F.struct("landed_at", "archive_id")).alias("last"), F.count("*").alias("n_copies"))
+        .agg(last.alias("last"), F.count("*").alias("n_copies"))
         .select("archive_name", "last.*", "n_copies")
     )
 

@@ -84,10 +84,9 @@ def nearest_countries(held: DataFrame, countries: DataFrame, max_distance: int =
         "distance", F.levenshtein(F.lower("cited_name"), F.lower("suggested_name"))
     )
     close = F.col("distance") <= max_distance
+    suggestion = ["suggested_name", "iso3", "distance"]
     return least_by(compared, ["cited_name", "n_periods"], ["distance", "iso3"]).select(
-        "cited_name",
-        "n_periods",
-        *(F.when(close, F.col(name)).alias(name) for name in ("suggested_name", "iso3", "distance")),
+        "cited_name", "n_periods", *(F.when(close, F.col(name)).alias(name) for name in suggestion)
     )
 
 

@@ -20,7 +20,7 @@ def question_variable(question: str) -> Column:
 
 def current_labels(codebooks: DataFrame) -> DataFrame:
     """The least ``value_label`` of each code in the latest load of each survey's questions."""
-    file_types = {m.names[question]: m.file_type for m in INTERVIEW_MODULES for question in QUESTIONS}
+    file_types = {m.names[q]: m.file_type for m in INTERVIEW_MODULES for q in QUESTIONS}
     loads = codebooks.withColumn("var_name", F.lower("var_name"))
     loads = loads.where(F.col("file_type") == lookup(F.col("var_name"), file_types))
     latest = loads.groupBy("survey_id", "var_name").agg(F.max("loaded_at").alias("loaded_at"))

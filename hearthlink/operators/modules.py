@@ -41,9 +41,12 @@ def fold_column_names(rows: DataFrame) -> DataFrame:
 def keep_variables(rows: DataFrame, variables: Sequence[Variable], *others: str) -> DataFrame:
     """The ``others`` and the listed variables in any spelling; an absent variable is null."""
     rows = fold_column_names(rows)
-    present = set(rows.columns)
-    columns = [F.col(v.name.lower()) if v.name.lower() in present else F.lit(None) for v in variables]
-    return rows.select(*others, *(c.cast(v.dtype).alias(v.name) for c, v in zip(columns, variables)))
+    present = {name: F.col(name) for name in rows.columns}
+    columns = [
+        present.get(variable.name.lower(), F.lit(None)).cast(variable.dtype).alias(variable.name)
+        for variable in variables
+    ]
+    return rows.select(*others, *columns)
 
 
 def keyed_module(rows: DataFrame, module: Module) -> DataFrame:
@@ -73,7 +76,7 @@ def stack_modules(tables: Mapping[str, DataFrame], modules: Sequence[Module]) ->
 
 def module_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per survey, the number and the codes of the modules that have rows for it."""
-    tagged = [rows.select("survey_id", F.lit(code).alias("module")) for code, rows in tables.items()]
+    tagged = [t.select("survey_id", F.lit(code).alias("module")) for code, t in tables.items()]
     present = F.array_compact(
         F.array(*(F.when(F.bool_or(F.col("module") == code), code) for code in tables))
     )

@@ -94,7 +94,7 @@ def with_person_key(records: DataFrame, modules: Sequence[Module]) -> DataFrame:
 
 def status_report(status: DataFrame) -> DataFrame:
     """Each file's outcome, with its number of records or the cause of its failure."""
-    cause = F.when(F.col("archive_id").isNull(), "no archive of this name").otherwise(F.col("cause"))
+    cause = F.coalesce("cause", F.when(F.col("archive_id").isNull(), "no archive of this name"))
     outcome = ["archive_id", "outcome", "n_rows", cause.alias("cause")]
     return status.select("file_name", *FILE_OWNER, *outcome)
 

@@ -30,7 +30,7 @@ def unpack(files: DataFrame, archives: DataFrame, root: str, ledger_path: str) -
 
     Where members meet on one path, that of the greatest archive id and then the greatest name
     stays. The ledger is written last, so a rerun skips exactly the archives that are wholly
-    unpacked. Nothing is ever deleted: a file of an outdated copy stays until another takes its path.
+    unpacked. Nothing is deleted: a file of an outdated copy stays until another takes its path.
     """
     ledger = KeyedTable(
         files.sparkSession, ledger_path, StructType.fromDDL(ORIGIN_SCHEMA), ["file_path"]
@@ -53,8 +53,9 @@ def unpack(files: DataFrame, archives: DataFrame, root: str, ledger_path: str) -
     )
     safe = is_safe_path(F.col("file_path"))
     in_place = ledger.read().join(current, "archive_id", "left_semi")
-    rivals = [claims.where(safe).select(*ledger.schema.names, F.lit(True).alias("is_new")), in_place]
-    winners = greatest_by(union_all(rivals), ["file_path"], ["archive_id", "member_path"])
+    newcomers = claims.where(safe).select(*ledger.schema.names, F.lit(True).alias("is_new"))
+    rivals = union_all([newcomers, in_place])
+    winners = greatest_by(rivals, ["file_path"], ["archive_id", "member_path"])
     to_write = materialize(winners.where("is_new").drop("is_new"), "placements")
 
     _extract(to_write, archives, FileTree(files.sparkSession, root))
@@ -76,7 +77,8 @@ def _extract(placements: DataFrame, archives: DataFrame, tree: FileTree) -> None
         .agg(F.collect_list(F.struct("member_path", "file_path")).alias("targets"))
         .hint(join_strategy(placements, MAX_BROADCAST_WISHES))
     )
-    for_each(archive_bytes(archives).join(per_archive, "archive_id"), ["zip_bytes", "targets"], write)
+    to_extract = archive_bytes(archives).join(per_archive, "archive_id")
+    for_each(to_extract, ["zip_bytes", "targets"], write)
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlink.functions.text import compose_accents, lookup, squeeze_blanks
-from hearthlink.relational import lookup_join
+from hearthlink.relational import cube_within, lookup_join
 from hearthlink.settings import MODULES
 from hearthlink.storage.scratch import materialize
 
 
-def _commonest(wording: str, count: str) -> Column:
-    return F.min(F.struct(-F.col(count), wording))[wording]
+def _commonest(wording: str, *counts: str) -> Column:
+    return F.min(F.struct(*(-F.col(count) for count in counts), wording))[wording]
 
 
 def _labels(codebooks: DataFrame) -> DataFrame:
@@ -44,37 +44,44 @@ def answer_categories(codebooks: DataFrame, min_share: float = 0.8) -> DataFrame
     otherwise don't mix categories up, while a label such as "not tested" that regularly covers
     two codes joins them: labelled output can't tell them apart.
 
-    A category has the least of its codes as ``category_code`` and its commonest wording as its
-    name. ``n_surveys`` counts the surveys that use the row's label.
+    A category has the least of its codes as ``category_code``. It is named by the wording that
+    covers most of them, and then by the commonest. ``own_code`` keeps the finer meaning of a
+    label that stands for one code only, and ``n_surveys`` counts the surveys that use the label.
     """
-    questions = {own: common for module in MODULES for common, own in module.names.items()}
-    uses = (
-        _labels(codebooks)
-        .groupingSets(
-            [["var_name", "label", "code"], ["var_name", "label"]], "var_name", "label", "code"
-        )
-        .agg(F.count_distinct("survey_id").alias("n_surveys"))
-        .withColumn("question", F.coalesce(lookup(F.col("var_name"), questions), "var_name"))
-        .withColumn("wording", F.lower(squeeze_blanks(compose_accents(F.col("label")))))
-    )
-    uses = materialize(uses.where(F.col("wording") != ""), "label-uses")
-    labels = uses.where(F.col("code").isNull()).drop("code")
-
+    uses = materialize(_label_uses(codebooks), "label-uses")
     wording = ["question", "wording"]
     support = uses.dropna().groupBy(*wording, "code").agg(F.sum("n_surveys").alias("support"))
-    strongest = support.groupBy(wording).agg(F.max("support").alias("strongest"))
-    ties = support.join(strongest, wording).where(F.col("support") >= min_share * F.col("strongest"))
+    enough = support.groupBy(wording).agg((min_share * F.max("support")).alias("enough"))
+    ties = support.join(enough, wording).where(F.col("support") >= F.col("enough"))
+    labels = uses.where(F.col("code").isNull())
     placed = labels.join(_least_connected_code(ties.select(*wording, "code")), wording)
 
     category = ["question", "category_code"]
     names = (
-        placed.groupBy(*category, "wording")
+        placed.groupBy(*category, "wording", "n_codes")
         .agg(F.sum("n_surveys").alias("n"))
         .groupBy(category)
-        .agg(_commonest("wording", "n").alias("category"))
+        .agg(_commonest("wording", "n_codes", "n").alias("category"))
     )
     return lookup_join(placed, names, category).select(
-        "var_name", F.col("label").alias("value_label"), *category, "category", "n_surveys"
+        "var_name",
+        F.col("label").alias("value_label"),
+        *category,
+        "category",
+        "own_code",
+        "n_surveys",
+    )
+
+
+def _label_uses(codebooks: DataFrame) -> DataFrame:
+    """The surveys that put each label on each code, and under a null code on any."""
+    questions = {own: common for module in MODULES for common, own in module.names.items()}
+    return (
+        cube_within(_labels(codebooks), ["var_name", "label"], ["code"])
+        .agg(F.count_distinct("survey_id").alias("n_surveys"))
+        .withColumn("question", F.coalesce(lookup(F.col("var_name"), questions), "var_name"))
+        .withColumn("wording", F.lower(squeeze_blanks(compose_accents(F.col("label")))))
+        .where(F.col("wording") != "")
     )
 
 
@@ -88,7 +95,10 @@ def _least_connected_code(ties: DataFrame) -> DataFrame:
     reached = materialize(ties.withColumn("category_code", F.col("code")), "ties")
     while True:
         bounds = reached.groupBy("question", "wording").agg(
-            F.min("category_code").alias("category_code"), F.max("category_code").alias("greatest")
+            F.min("category_code").alias("category_code"),
+            F.max("category_code").alias("greatest"),
+            F.count("*").alias("n_codes"),
+            F.when(F.count("*") == 1, F.min("code")).alias("own_code"),
         )
         if bounds.where(F.col("category_code") < F.col("greatest")).isEmpty():
             return bounds.drop("greatest")

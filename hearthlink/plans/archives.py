@@ -11,7 +11,7 @@ from hearthlink.storage.scratch import scratch_dir
 
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member of every archive with its size, digest, role and format; bad archives flagged."""
+    """Every archive's members with size, digest, role and format; one flagged row if it is bad."""
     return archives.classified_members(Inputs(spark, data_dir).archives).select(
         "archive_id",
         "archive_name",

@@ -42,7 +42,8 @@ def decode_value_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     answers = inputs.interviews.select(*RECORD_KEY, *QUESTIONS)
     columns = [name for question in QUESTIONS for name in (question, f"{question}_label")]
-    return labels.with_answer_labels(answers, inputs.table("codebooks")).select(*RECORD_KEY, *columns)
+    labelled = labels.with_answer_labels(answers, inputs.table("codebooks"))
+    return labelled.select(*RECORD_KEY, *columns)
 
 
 def response_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ VARIABLE_AVAILABILITY = f"""
 SELECT survey_id, var_name, count(*) AS n_rows, count(code) AS n_filled,
        count(DISTINCT code) AS n_codes,
        EXISTS (
-           SELECT 1 FROM codebooks c WHERE c.survey_id = a.survey_id AND lower(c.var_name) = a.var_name
+           SELECT 1 FROM codebooks c
+           WHERE c.survey_id = a.survey_id AND lower(c.var_name) = a.var_name
        ) AS in_codebook
 FROM ({ANSWERS}) a GROUP BY survey_id, var_name"""
 

@@ -52,7 +52,10 @@ def scan_sas(
     out_dir: str | None = None,
     variables: Sequence[Variable] = tuple(DEFAULTS.variables),
 ) -> DataFrame:
-    """The chosen variables of every SAS file that has landed; failures go to ``reports/unreadable``."""
+    """The chosen variables of every SAS file that has landed.
+
+    What can't be read goes to ``reports/unreadable``.
+    """
     scan = reading.read_every_file(Inputs(spark, data_dir).archives, SAS, variables)
     return _report_and_list(scan, out_dir or scratch_dir(spark, "scan"))
 
@@ -107,7 +110,9 @@ def value_dictionary(
     return publish_csv(reading.value_entries(status, settings.variables), path)
 
 
-def format_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def format_agreement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether a file's Stata and SAS copies hold the same records, as the fallback assumes."""
     return reading.compare_formats(Inputs(spark, data_dir).archives, settings.variables)
 

@@ -55,7 +55,8 @@ LITERACY_TREND = f"""
 SELECT iso3, module, start_year, count(DISTINCT survey_id) AS n_surveys,
        sum(weight * score) / sum(weight) AS literacy_rate,
        lag(start_year) OVER years AS previous_year,
-       (literacy_rate - lag(literacy_rate) OVER years) / (start_year - previous_year) AS yearly_change
+       (literacy_rate - lag(literacy_rate) OVER years) / (start_year - previous_year)
+           AS yearly_change
 FROM ({SCORED}) JOIN ({SURVEY_PERIODS}) USING (survey_id)
 GROUP BY iso3, module, start_year
 WINDOW years AS (PARTITION BY iso3, module ORDER BY start_year)"""
@@ -65,7 +66,8 @@ WITH households AS (
     SELECT {HOUSEHOLD}, count(DISTINCT line_no) AS n FROM ({MEMBERS})
     WHERE cluster_no IS NOT NULL AND household_no IS NOT NULL GROUP BY ALL
 ), assessed AS (
-    SELECT {HOUSEHOLD}, CASE avg(score) WHEN 1 THEN 'all' WHEN 0 THEN 'none' ELSE 'some' END AS verdict
+    SELECT {HOUSEHOLD},
+           CASE avg(score) WHEN 1 THEN 'all' WHEN 0 THEN 'none' ELSE 'some' END AS verdict
     FROM ({SCORED}) GROUP BY ALL
 )
 SELECT survey_id, coalesce(verdict, 'unassessed') AS readers, count(*) AS n_households,

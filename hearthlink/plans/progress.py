@@ -31,7 +31,7 @@ def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_manifest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The SAS downloads for all files of each survey that failed in Stata, in ``retry_manifest``."""
+    """The SAS downloads for every survey that failed in Stata, written to ``retry_manifest``."""
     inputs = Inputs(spark, data_dir, settings)
     failed = attempts.failed_in_stata(inputs.table("read_log"))
     downloads = sas_downloads(of_surveys(inputs.manifest, failed))

@@ -38,7 +38,7 @@ def match_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probabilistic_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-to-one links from interviews with broken keys to unclaimed members, by learned weights."""
+    """Interviews with broken keys linked one to one to unclaimed members, by learned weights."""
     inputs = Inputs(spark, data_dir)
     return match_broken_keys(inputs.interviews, inputs.members)
 

@@ -62,6 +62,6 @@ def match_periods_overlap(
 
 
 def period_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each country's periods in chains of overlapping years, so ambiguous cases are seen together."""
+    """Each country's periods in chains of overlapping years, which shows the ambiguous cases."""
     inputs = Inputs(spark, data_dir, settings)
     return periods.overlap_groups(inputs.held, inputs.catalog)

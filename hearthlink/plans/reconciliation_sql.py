@@ -63,7 +63,8 @@ AUDIT_OVERRIDES = f"""
 WITH years AS ({LABEL_YEARS}), held AS ({HELD_PERIODS}), published AS ({PUBLISHED_PERIODS})
 SELECT override_id, iso3, held_label, catalog_label,
        CASE WHEN iso3 IS NULL OR held_label IS NULL THEN 'incomplete'
-            WHEN override_id NOT IN (SELECT override_id FROM ({CURRENT_OVERRIDES})) THEN 'superseded'
+            WHEN override_id NOT IN (SELECT override_id FROM ({CURRENT_OVERRIDES}))
+                THEN 'superseded'
             WHEN catalog_label IS NULL THEN 'withdrawn'
             WHEN NOT EXISTS (
                 SELECT 1 FROM held WHERE iso3 = o.iso3 AND period_label = o.held_label

@@ -91,7 +91,9 @@ def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return read_sheet(spark, path, "row_no bigint, note string")
 
 
-def extract_citations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extract_citations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The country and period of each note that cites a survey by the strict rule, as written."""
     notes = Inputs(spark, data_dir).table("submissions")
     cited = citations.strict_citations(notes, settings.marker, aliases={})
@@ -100,10 +102,10 @@ def extract_citations(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def recode_aliases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each country name as cited, the name that it is looked up under and its number of notes."""
-    name = F.col("country_name")
+    official = official_name(F.col("country_name"), settings.aliases)
     return (
         extract_citations(spark, data_dir, settings)
-        .groupBy(name.alias("cited_name"), official_name(name, settings.aliases).alias("country_name"))
+        .groupBy(F.col("country_name").alias("cited_name"), official.alias("country_name"))
         .agg(F.count("*").alias("n_notes"))
     )
 
@@ -189,7 +191,9 @@ def select_retry_files(
 # Opening the archives
 
 
-def scan_file_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_file_inventory(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The path and size of every archive after they are stored as files in ``landing``."""
     folder = f"{out_dir or scratch_dir(spark, 'step')}/landing"
     land_archives(Inputs(spark, data_dir).archives, folder)
@@ -209,7 +213,9 @@ def classify_members(spark: SparkSession, data_dir: str) -> DataFrame:
 # Linking the modules
 
 
-def select_variables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def select_variables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every module's rows with just the listed variables, null where the module lacks one."""
     tables = Inputs(spark, data_dir, settings).module_tables.values()
     return union_all(modules.keep_variables(t, settings.variables, "survey_id") for t in tables)
@@ -225,7 +231,9 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_keyed_modules(Inputs(spark, data_dir)).values())
 
 
-def linkable_surveys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def linkable_surveys(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The surveys that have rows in enough modules to be linked."""
     counts = modules.module_counts(Inputs(spark, data_dir, settings).module_tables)
     return counts.where(F.col("n_modules") >= settings.min_modules)

@@ -75,7 +75,8 @@ FROM ({PROJECT_COLUMNS})"""
 SELECT_RETRY_FILES = progress_sql.FILES_OF_FAILED_SURVEYS
 
 SELECT_VARIABLES = """
-SELECT survey_id, hhid, hv001, hv002, hvidx, hv005, caseid, v001, v002, v003, v005, v108, v155, v156,
+SELECT survey_id, hhid, hv001, hv002, hvidx, hv005,
+       caseid, v001, v002, v003, v005, v108, v155, v156,
        mcaseid, mv001, mv002, mv003, mv005, mv108, mv155, mv156
 FROM (FROM member_rows UNION ALL BY NAME FROM women_rows UNION ALL BY NAME FROM men_rows)"""
 
@@ -100,7 +101,8 @@ FROM codebooks GROUP BY ALL"""
 UNION_DISTINCT = "SELECT DISTINCT survey_id, file_type, var_name, var_label FROM codebooks"
 
 TAG_PROVENANCE = f"""
-SELECT survey_id, file_type, var_name, var_label, {MODULE_OF_FILE_TYPE} AS module, iso3, period_label
+SELECT survey_id, file_type, var_name, var_label, {MODULE_OF_FILE_TYPE} AS module,
+       iso3, period_label
 FROM ({UNION_DISTINCT}) LEFT JOIN ({SURVEY_PERIODS}) USING (survey_id)"""
 
 SINK_MERGE_DICTIONARY = UNION_DISTINCT

@@ -47,10 +47,12 @@ WITH cited AS (
 )
 SELECT * FROM cited LEFT JOIN LATERAL (
     SELECT country_name AS suggested_name, iso3,
-           levenshtein(coded[:length(cited_name)], coded[length(cited_name) + 1:])::INTEGER AS distance
+           levenshtein(coded[:length(cited_name)], coded[length(cited_name) + 1:])::INTEGER
+               AS distance
     FROM (
         SELECT *, array_to_string([chr(list_position(letters, c)) FOR c IN letters], '') AS coded
-        FROM (SELECT *, string_split(lower(cited_name || country_name), '') AS letters FROM country_dim)
+        FROM (SELECT *, string_split(lower(cited_name || country_name), '') AS letters
+              FROM country_dim)
     )
     WHERE distance <= 2 ORDER BY distance, iso3 LIMIT 1
 ) ON true"""

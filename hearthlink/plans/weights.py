@@ -24,5 +24,5 @@ def trim_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nonresponse_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each eligible member's learned chance of an interview, and the factor that corrects for it."""
+    """Each eligible member's learned chance of an interview, and the weight factor it implies."""
     return response_weights(Inputs(spark, data_dir).persons)

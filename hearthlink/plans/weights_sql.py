@@ -4,9 +4,11 @@ from hearthlink.plans.persons_sql import INTERVIEWS, PERSONS
 
 RAKE_WEIGHTS = f"""
 WITH RECURSIVE cells AS (
-    SELECT survey_id, module, residence, age // 5 * 5 AS age_group, sum(weight)::BIGINT AS weight_sum
+    SELECT survey_id, module, residence, age // 5 * 5 AS age_group,
+           sum(weight)::BIGINT AS weight_sum
     FROM ({PERSONS})
-    WHERE (module = 'wo' OR sex = 2) AND weight > 0 AND age BETWEEN 15 AND 49 AND residence IN (1, 2)
+    WHERE (module = 'wo' OR sex = 2) AND weight > 0
+      AND age BETWEEN 15 AND 49 AND residence IN (1, 2)
     GROUP BY ALL
 ), targets AS (
     SELECT survey_id, level, sum(weight_sum) AS target
@@ -17,7 +19,8 @@ WITH RECURSIVE cells AS (
     FROM cells WHERE module = 'wo'
     UNION ALL
     SELECT step + 1, survey_id, residence, age_group, weight_sum,
-           factor * coalesce(target / sum(weight_sum * factor) OVER (PARTITION BY survey_id, level), 1)
+           factor * coalesce(
+               target / sum(weight_sum * factor) OVER (PARTITION BY survey_id, level), 1)
     FROM (SELECT *, if(step % 2 = 0, residence, age_group) AS level FROM raked)
     LEFT JOIN targets USING (survey_id, level)
     WHERE step < 40

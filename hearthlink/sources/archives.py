@@ -35,7 +35,8 @@ FILE_FIELDS = {
     "cause": "string",
     "n_rows": "bigint",
     "variables": """array<struct<
-        var_name string, var_label string, value_labels array<struct<code bigint, label string>>>>""",
+        var_name string, var_label string,
+        value_labels array<struct<code bigint, label string>>>>""",
 }
 
 

@@ -19,6 +19,7 @@ from hearthlink.functions.persons import (
     known_schooling,
     known_sex,
 )
+from hearthlink.functions.text import lookup
 from hearthlink.settings import (
     CLUSTER_KEY,
     INTERVIEW_MODULES,
@@ -57,7 +58,7 @@ def fit_logistic(
 
 
 def literacy_coefficients(interviews: DataFrame) -> DataFrame:
-    """The maximum-likelihood logistic regression of the score on age, residence, schooling and sex."""
+    """The maximum-likelihood regression of the score on age, residence, schooling and sex."""
     terms = {
         "intercept": F.lit(1),
         "age": F.when(F.col("age").between(*MEN.ages), F.col("age") / 10),
@@ -133,8 +134,8 @@ def _log_odds_by_fold(cells: pd.DataFrame, levels: list[str]) -> Column:
 
     log_odds, *effects = (F.get(F.lit(term.tolist()), "_fold") for term in fits.T)
     for name in levels:
-        own = [F.when(F.col(name) == v, effect) for (n, v), effect in zip(terms, effects) if n == name]
-        log_odds += F.coalesce(*own, F.lit(0.0))
+        by_level = {value: effect for (own, value), effect in zip(terms, effects) if own == name}
+        log_odds += F.coalesce(lookup(F.col(name), by_level), F.lit(0.0))
     return log_odds
 
 

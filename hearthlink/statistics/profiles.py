@@ -17,7 +17,7 @@ QUANTILE_ACCURACY = 2_000
 
 
 def estimated_sizes(persons: DataFrame) -> DataFrame:
-    """Rows and distinct clusters, households and persons per survey, and under a null id overall."""
+    """Rows and distinct clusters, households and persons per survey; the total has a null id."""
     units = {"n_clusters": CLUSTER_KEY, "n_households": HOUSEHOLD_KEY, "n_persons": PERSON_KEY}
     sketches = [
         F.hll_sketch_agg(

@@ -218,7 +218,8 @@ def _best_candidates(
 
     anywhere = in_cluster / cluster["n"]
     choice = F.greatest(
-        candidate(home["best"], at_home / home["n"] + anywhere), candidate(cluster["best"], anywhere)
+        candidate(home["best"], at_home / home["n"] + anywhere),
+        candidate(cluster["best"], anywhere),
     )
     chosen = [*MEMBER_PLACE, "match_weight", "match_probability"]
     return (

@@ -21,6 +21,10 @@ AREA = [*SAMPLE, "region", "residence"]
 COVARIATES = ["town", "schooling"]
 Z_95 = 1.959964
 
+# Floors for the learned variances. At zero they would silence either an area's data or the model.
+MIN_AREA_VARIANCE = 0.01**2
+MIN_UNEXPLAINED = 0.25
+
 
 def area_estimates(interviews: DataFrame, members: DataFrame) -> DataFrame:
     """A ``literacy_rate`` with a 95 percent interval for every area, even one without interviews.
@@ -29,26 +33,30 @@ def area_estimates(interviews: DataFrame, members: DataFrame) -> DataFrame:
     says how far the estimate leans on the former.
     """
     areas = _interview_totals(interviews).join(_listed_schooling(members), AREA, "full")
-    areas = materialize(areas.withColumn("town", (F.col("residence") == "town").cast("int")), "areas")
+    areas = materialize(areas, "areas")
 
     design_effect = 1 + (F.col("cluster_size") - 1) * _intracluster_correlation(areas)
     areas = areas.withColumns(
         {
+            "town": (F.col("residence") == "town").cast("int"),
             "angle": F.asin(F.sqrt("direct_rate")),
             "precision": 4 * F.col("n_effective") / design_effect,
         }
     )
     areas = materialize(_centred_on_survey(areas), "areas")
-    slopes = _slopes(areas)
-    predicted = F.col("level") + sum(slope * F.col(name) for name, slope in zip(COVARIATES, slopes))
-    areas = areas.withColumn("predicted", predicted)
-
-    spread = _area_variance(areas)
-    precision = F.coalesce("precision", F.lit(0.0))
-    share = spread * precision / (1 + spread * precision)
-    angle = F.col("predicted") + share * F.coalesce(F.col("angle") - F.col("predicted"), F.lit(0.0))
-    level_variance = spread * F.col("concentration") + 1 / F.col("survey_precision")
-    margin = Z_95 * F.sqrt((1 - share) * spread + (1 - share) ** 2 * level_variance)
+    covariates = [F.col(name) for name in COVARIATES]
+    slopes = _least_squares(areas, covariates, F.col("angle") - F.col("level"))
+    predicted = F.col("level") + sum(slope * value for slope, value in zip(slopes, covariates))
+    areas = areas.withColumns({"predicted": predicted, "residual": F.col("angle") - predicted})
+
+    spread, unexplained = _variance_components(areas)
+    signal_to_noise = F.coalesce(spread * F.col("precision") / unexplained, F.lit(0.0))
+    share = signal_to_noise / (1 + signal_to_noise)
+    angle = F.col("predicted") + share * F.coalesce("residual", F.lit(0.0))
+    level_variance = spread * F.col("concentration") + unexplained / F.col("survey_precision")
+    covariate_variance = (1 - unexplained) / F.coalesce("precision", 4 * F.col("n_listed"))
+    variance = (1 - share) * spread + (1 - share) ** 2 * level_variance + covariate_variance
+    margin = Z_95 * F.sqrt(variance)
     return areas.select(
         *AREA,
         F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
@@ -98,7 +106,9 @@ def _listed_schooling(members: DataFrame) -> DataFrame:
     """The mean schooling of an area's eligible members, interviewed or not."""
     module = F.coalesce(*(F.when(is_eligible(m), m.code) for m in INTERVIEW_MODULES))
     eligible = _in_areas(members.withColumn("module", module))
-    return eligible.groupBy(AREA).agg(F.avg(known_schooling()).alias("schooling"))
+    return eligible.groupBy(AREA).agg(
+        F.avg(known_schooling()).alias("schooling"), F.count("*").alias("n_listed")
+    )
 
 
 def _intracluster_correlation(areas: DataFrame) -> float:
@@ -131,18 +141,21 @@ def _centred_on_survey(areas: DataFrame) -> DataFrame:
     )
 
 
-def _slopes(areas: DataFrame) -> list[float]:
-    """Weighted least squares within surveys, from one row of cross products."""
-    factors = [*map(F.col, COVARIATES), F.col("angle") - F.col("level")]
-    sums = [F.sum(F.col("precision") * F.col(name) * other) for name in COVARIATES for other in factors]
-    products = np.nan_to_num(np.array(areas.agg(*sums).first(), float)).reshape(len(COVARIATES), -1)
+def _least_squares(areas: DataFrame, predictors: list[Column], target: Column) -> list[float]:
+    """Coefficients with areas weighted by precision, from one row of cross products."""
+    sums = [F.sum(F.col("precision") * x * y) for x in predictors for y in [*predictors, target]]
+    products = np.nan_to_num(np.array(areas.agg(*sums).first(), float)).reshape(len(predictors), -1)
     return np.linalg.lstsq(products[:, :-1], products[:, -1])[0].tolist()
 
 
-def _area_variance(areas: DataFrame) -> float:
-    """The variance of areas about their predictions, after DerSimonian and Laird (1986)."""
-    precision = F.col("precision")
-    freedom = 1 - precision / F.col("survey_precision")
-    misfit = precision * (F.col("angle") - F.col("predicted")) ** 2
-    estimate = F.try_divide(F.sum(misfit - freedom) + len(COVARIATES), F.sum(precision * freedom))
-    return max(0.0, areas.agg(estimate).first()[0] or 0.0)
+def _variance_components(areas: DataFrame) -> tuple[float, float]:
+    """The true variance of areas about their predictions, and the share of noise left unexplained.
+
+    Schooling comes from the same households as the interviews, so the prediction follows part of
+    their sampling noise. The two parts of a residual can be told apart since only the noise
+    shrinks as an area's sample grows.
+    """
+    freedom = 1 - F.col("precision") / F.col("survey_precision")
+    parts = [freedom, freedom / F.col("precision")]
+    spread, unexplained = _least_squares(areas, parts, F.col("residual") ** 2)
+    return max(spread, MIN_AREA_VARIANCE), min(max(unexplained, MIN_UNEXPLAINED), 1.0)

@@ -45,7 +45,8 @@ def ingest_new_archives(
         touched = latest.where(F.col("batch_id") == batch_id)
         status = materialize(of_surveys(latest, touched), "status")
         current = status.where(reading.was_read()).select("batch_id", "archive_id")
-        folder.store_persons(reading.Reading(status, records.join(current, current.columns, "semi")))
+        records = records.join(current, current.columns, "left_semi")
+        folder.store_persons(reading.Reading(status, records))
 
     drain(read_inbox(spark, inbox, "landed_archives"), f"{out_dir}/state/archives", ingest)
     return folder.persons.read().drop("source_format")

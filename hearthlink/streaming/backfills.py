@@ -24,7 +24,9 @@ def incremental_ingest(
     return backfill(spark, data_dir, out_dir, {"landed_archives": "landed_at"}, catch_up)
 
 
-def stream_link_modules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_link_modules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each person's link state, kept current while the three modules arrive weeks apart."""
     arrivals = {module.table: "loaded_at" for module in MODULES}
     return backfill(spark, data_dir, out_dir, arrivals, tables.update_person_links)

@@ -161,5 +161,5 @@ def update_person_links(spark: SparkSession, inbox: str, out_dir: str) -> DataFr
 
 
 def _drain_changes(groups: DataFrame, checkpoint: str, store: Callable[[DataFrame], None]) -> None:
-    """Drain an aggregating stream. Each batch is computed once, however often ``store`` reads it."""
+    """Drain an aggregating stream. A batch is computed once, however often it is read."""
     drain(groups, checkpoint, lambda changed, _: store(materialize(changed, "changes")))

@@ -26,7 +26,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """Sample tables with enough rows to judge estimates by."""
+    """Sample tables with enough rows to measure the error of estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -28,6 +28,7 @@ ANSWERS = PAYLOAD["wo"][2:] + PAYLOAD["men"][2:]
 LITERACY = [name for m in KEYS for name in (PAYLOAD[m][0], *KEYS[m], *PAYLOAD[m][1:])]
 PREVIEW = "hhid hv001 hv104 hv105 caseid v012 v155 mv012 mv155 s901".split()
 ENDINGS = {"stata": ("DT.ZIP", "FL.DTA"), "sas": ("SD.ZIP", "FL.SAS7BDAT")}
+CLAIM_SCORES, TEST_SCORES = {1: 1, 2: 1, 3: 0}, {0: 0, 1: 1, 2: 1}
 
 
 @dataclass
@@ -104,7 +105,7 @@ class BruteForce:
     def __init__(self, data_dir: str):
         self.data_dir = data_dir
         self.archives = run_sql("FROM landed_archives", data_dir).to_pylist()
-        self.manifest = [row for row in run_sql(GAP_MANIFEST, data_dir).to_pylist() if row["module"]]
+        self.manifest = run_sql(f"FROM ({GAP_MANIFEST}) WHERE module NOTNULL", data_dir).to_pylist()
         by_age = sorted(self.archives, key=lambda row: (row["landed_at"], row["archive_id"]))
         self.latest = {row["archive_name"].upper(): row for row in by_age}
 
@@ -150,7 +151,8 @@ class BruteForce:
             survey_key, survey_id, module = self._owner(name)
             for record in file.records:
                 key = (survey_key, survey_id, *file.values(record, KEYS[module]))
-                persons[key][module].append((file.values(record, PAYLOAD[module]), file.file_format))
+                values = file.values(record, PAYLOAD[module])
+                persons[key][module].append((values, file.file_format))
         absent = {module: [((None,) * len(names), None)] for module, names in PAYLOAD.items()}
         return [
             (*key, *(value for values, _ in rows for value in values), *(fmt for _, fmt in rows))
@@ -179,13 +181,13 @@ class BruteForce:
         return self._scan("sas", LITERACY)
 
     def scan_file_inventory(self):
-        return [(f"{a['archive_id']}_{a['archive_name']}", len(a["zip_bytes"])) for a in self.archives]
+        for archive in self.archives:
+            yield f"{archive['archive_id']}_{archive['archive_name']}", len(archive["zip_bytes"])
 
     def expand_archives(self):
         for archive in self.archives:
-            identity, members = (archive["archive_id"], archive["archive_name"].upper()), unzip(
-                archive["zip_bytes"]
-            )
+            identity = archive["archive_id"], archive["archive_name"].upper()
+            members = unzip(archive["zip_bytes"])
             if members is None:
                 yield *identity, False, *[None] * 5
             for path, content in (members or {}).items():
@@ -203,7 +205,8 @@ class BruteForce:
         for archive_id, path, _ in self._members():
             if format_of(path):
                 name = base(path).upper().replace(ENDINGS[format_of(path)][1], "DT.ZIP")
-                yield archive_id, path, name in self.files, *map(self.files.get(name, {}).get, columns)
+                listed = self.files.get(name, {})
+                yield archive_id, path, bool(listed), *map(listed.get, columns)
 
     def pending_archives(self):
         for name in self.files:
@@ -237,7 +240,7 @@ class BruteForce:
 
     def variable_dictionary(self):
         return {
-            (row["survey_id"], row["file_type"], row["iso3"], row["period_label"], var, text or None)
+            (*map(row.get, ["survey_id", "file_type", "iso3", "period_label"]), var, text or None)
             for name, row in self.files.items()
             for var, text in self._read(name).labels.items()
             if var.lower() in LITERACY
@@ -253,11 +256,11 @@ class BruteForce:
         }
 
     def format_agreement(self):
+        def trimmed(value):
+            return value.rstrip(" ") or None if isinstance(value, str) else value
+
         def bag(file: DataFile) -> Counter:
-            return Counter(
-                tuple(v.rstrip(" ") or None if isinstance(v, str) else v for v in map(r.get, LITERACY))
-                for r in file.records
-            )
+            return Counter(tuple(trimmed(r.get(name)) for name in LITERACY) for r in file.records)
 
         for name in self.latest:
             stata, sas = self._read(name), self._read(name, "sas")
@@ -308,7 +311,7 @@ class BruteForce:
             scored = []
             for record in (record for file in files for record in file.records):
                 test, claim, weight = (record.get(v + number) for number in ("155", "108", "005"))
-                score = {1: 1, 2: 1, 3: 0}.get(claim) if test is None else {0: 0, 1: 1, 2: 1}.get(test)
+                score = CLAIM_SCORES.get(claim) if test is None else TEST_SCORES.get(test)
                 if score is not None and (weight or 0) > 0:
                     scored.append((weight, score))
             if scored:

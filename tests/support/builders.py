@@ -86,7 +86,7 @@ def stata_file(columns: Mapping[str, Iterable], version: int = 118, **options) -
 
 
 def sas_file(columns: Mapping[str, Iterable], labels: Mapping[str, str] | None = None) -> bytes:
-    """An uncompressed 32-bit SAS data set in UTF-8: a header, one page of metadata, then records."""
+    """An uncompressed 32-bit SAS data set in UTF-8: a header, a page of metadata and records."""
     table = pd.DataFrame(columns)
     is_text = [dtype == object for dtype in table.dtypes]
     widths = [16 if text else 8 for text in is_text]

@@ -41,7 +41,8 @@ def assert_rows(actual, expected) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected), f"left over: {actual[len(expected):] + expected[len(actual):]}"
+    left_over = actual[len(expected) :] + expected[len(actual) :]
+    assert not left_over, f"{len(actual)} rows instead of {len(expected)}: {left_over[:3]}"
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -36,7 +36,7 @@ CITED_NAMES = [name for _, name in COUNTRY_DIM] + [
     "Norvessa",
     "ARLAND",
     "Arlend",
-    "Bélmark",
+    "Be\u0301lmark",
     "Belmrk",
     "Nowhere",
     " Arland",
@@ -119,7 +119,8 @@ def _submission(dice: Dice, row_no: int) -> tuple:
     note = f"{dice.choice(CITED_NAMES)}{blank}HWS {dice.choice(CITED_LABELS)}{tail}"
     note = dice.choice([note] * 12 + ["", "NA", None, " Census 2001, table 4 "])
     value = dice.pick(0.1, -0.0, 1e300, float("inf"), float("nan"))
-    return row_no, dice.pick("READ", "", "NA"), dice.pick(2001), value, note, day(dice.random() * 180)
+    indicator_code, ref_year = dice.pick("READ", "", "NA"), dice.pick(2001)
+    return row_no, indicator_code, ref_year, value, note, day(dice.random() * 180)
 
 
 def _override(dice: Dice, override_id: int) -> tuple:
@@ -190,7 +191,8 @@ def _read_log(dice: Dice, entries: list[dict]) -> list[tuple]:
     attempts = []
     for entry in entries * 3:
         survey_key = f"{iso3.get(entry['CountryCode'])}_{entry['SurveyYearLabel']}"
-        file = survey_key, entry["SurveyId"], entry["Module"], dice.choice(["stata", "stata", "sas"])
+        file_format = dice.choice(["stata", "stata", "sas"])
+        file = survey_key, entry["SurveyId"], entry["Module"], file_format
         outcome = dice.pick(0, 7), dice.choice([None] * 9 + ["", "timed out", "bad\nblock"])
         attempts.append((len(attempts), *file, entry["FileName"], *outcome, dice.time()))
     return dice.choices(attempts, k=len(attempts))
@@ -203,7 +205,8 @@ def _codebook_row(dice: Dice) -> tuple:
     entry = [dice.maybe((dice.pick(0, 1, 2), dice.choice(ANSWER_LABELS))) for _ in range(4)]
     labels = dice.pick(entry, entry[:2], [])
     survey_id = dice.choice(["S1", "S2", "S3", "S4", "only a codebook"])
-    return survey_id, file_type, name, dice.pick("Age", "Age ", ""), labels, day(dice.choice([9, 120]))
+    var_label = dice.pick("Age", "Age ", "")
+    return survey_id, file_type, name, var_label, labels, day(dice.choice([9, 120]))
 
 
 def _person_rows(dice: Dice, module: Module) -> list[dict]:
@@ -212,9 +215,10 @@ def _person_rows(dice: Dice, module: Module) -> list[dict]:
     for _ in range(900 if module is MEMBERS else 700):
         key = [dice.randint(1, 7), dice.randint(1, 3), dice.choice([1, 2, 3, 4, 5, 64, 130, 300])]
         case_id = f"{key[0]:8}{key[1]:4}{key[2]:3}"[: 12 if module is MEMBERS else 15]
+        odd_ids = [case_id.strip(), f"9{case_id[1:]}", f"{case_id} ", ""]
         values = {
             **{part: dice.maybe(value, 0.04) for part, value in zip(KEY_PARTS, key)},
-            "case_id": dice.pick(*[case_id] * 6, case_id.strip(), f"9{case_id[1:]}", f"{case_id} ", ""),
+            "case_id": dice.pick(*[case_id] * 6, *odd_ids),
             "weight": dice.pick(0, -5, 1, *range(70_000, 700_000, 30_000), 1_900_000, 9_000_000),
             "region": dice.pick(1, 2),
             "residence": dice.pick(1, 1, 2, 2, 2, 7),

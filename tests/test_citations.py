@@ -24,7 +24,7 @@ NOTES = [
     ("Arland\xa0HWS 2014.", None, ("Arland", "2014")),
     ("\n Arland\tHWS 2014.", None, ("Arland", "2014")),
     ("Bélmark HWS 2010.", ("Bélmark", "2010"), ("Bélmark", "2010")),
-    ("Bélmark HWS 2010.", None, ("Bélmark", "2010")),
+    ("Be\u0301lmark HWS 2010.", None, ("Bélmark", "2010")),
     ("Upper Coria HWS 2010.", None, ("Upper Coria", "2010")),
     ("Oldland HWS 2010. Arland HWS 2011.", ("Newland", "2010"), ("Newland", "2010")),
     ("Source: Arland HWS 2010.", None, None),
@@ -61,7 +61,7 @@ def pieces(*choices: str):
 
 
 near_citations = st.tuples(
-    pieces("A", "é", "_", "²", "́"),
+    pieces("A", "é", "_", "²", "\u0301"),
     pieces(" ", " ", "\t", "\xa0", "\x1c"),
     st.sampled_from(["HWS ", "HWS\n"]),
     pieces("20", "1", "٣"),

@@ -15,7 +15,7 @@ def test_import_review_and_ingest(spark, tmp_path):
     entries = [entry(number, module) for number in (1, 2) for module in ("hhm", "wo", "men")]
     country = {"Code": "NA", "CountryName": "Arland", "ISO3_CountryCode": "XAA"}
     texts = {
-        "country_dim": '﻿ID,NAME\r\nXAA,"Arland, Republic of"\r\n',
+        "country_dim": '\ufeffID,NAME\r\nXAA,"Arland, Republic of"\r\n',
         "submissions": "VALUE,NOTE\n1,Arland MCS 2002. Table 1\n2,\n",
         "url_list": "\n".join(url_line(listed)[0] for listed in entries),
         "catalog_pages": page(*entries).replace("CountryCode", "Code"),

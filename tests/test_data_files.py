@@ -64,7 +64,8 @@ def test_stata_label_set_may_have_a_name_of_its_own():
 @pytest.mark.parametrize("version", [114, 118])
 @pytest.mark.parametrize("missing_bytes", [1, 20, 500, 1000])
 def test_stata_file_that_is_cut_short_does_not_open(version, missing_bytes):
-    content = stata_file({"a": np.arange(200, dtype=np.int32)}, version, value_labels={"a": {1: "one"}})
+    columns = {"a": np.arange(200, dtype=np.int32)}
+    content = stata_file(columns, version, value_labels={"a": {1: "one"}})
     with pytest.raises(Exception, match="ends|buffer"):
         opened(StataFile, content[:-missing_bytes])
 
@@ -104,15 +105,16 @@ def test_large_file_is_streamed_whole_or_not_at_all(spark, monkeypatch, file_for
 
 def test_one_damaged_member_spoils_its_archive(spark):
     members = {"a.dta": stata_file({"a": [1]}), "guide.pdf": b"original"}
-    stored = archives_of(spark, x=zip_of(members, zipfile.ZIP_STORED).replace(b"original", b"tampered"))
-    scan = read_every_file(stored, STATA, [Variable("a")])
+    content = zip_of(members, zipfile.ZIP_STORED).replace(b"original", b"tampered")
+    scan = read_every_file(archives_of(spark, x=content), STATA, [Variable("a")])
     (file,) = scan.files.collect()
     assert file.outcome == "bad_archive" and "CRC" in file.cause
     assert scan.records.isEmpty()
 
 
 def test_landing_folder_keeps_empty_archives_and_odd_names(spark, tmp_path):
-    stored = archives_of(spark, **{"a.zip": b"x", "../b é%.zip": b"y", "empty.zip": b"", "c.gz": b"z"})
+    contents = {"a.zip": b"x", "../b é%.zip": b"y", "empty.zip": b"", "c.gz": b"z"}
+    stored = archives_of(spark, **contents)
     folder = tmp_path / "landing é"
     land_archives(stored, str(folder))
     assert_rows(read_landing_folder(spark, str(folder)), stored.drop("landed_at"))

@@ -1,4 +1,4 @@
-"""Jobs without an exact result, judged by their error against the truth or held-out data."""
+"""Jobs without an exact result, measured by their error against the truth or held-out data."""
 
 import numpy as np
 import pandas as pd
@@ -132,7 +132,9 @@ def test_every_eligible_member_gets_a_response_chance(spark, messy_dir):
 
 
 def test_response_weights_restore_the_size_of_each_group(spark, larger_sample_dir):
-    traits = f"SELECT {PERSON}, min(residence) AS place, min(age) < 25 AS young FROM ({MEMBERS}) GROUP BY ALL"
+    traits = f"""
+        SELECT {PERSON}, min(residence) AS place, min(age) < 25 AS young
+        FROM ({MEMBERS}) GROUP BY ALL"""
     rows = weights.nonresponse_weights(spark, larger_sample_dir).toPandas()
     groups = rows.merge(truth(traits, larger_sample_dir)).groupby(["module", "place", "young"])
     large = [group for _, group in groups if len(group) >= 1000]
@@ -155,11 +157,11 @@ def test_small_areas_come_closer_to_the_truth_than_their_own_rates(spark):
             interviews.append(person("wo", cluster, **area, test=2 * int(dice.random() < rate)))
     interviews += [person("wo", region=None, residence=1, test=2), person("wo", weight=None)]
 
-    areas = area_estimates(frame(spark, interviews, PERSON_SCHEMA), frame(spark, members, PERSON_SCHEMA))
-    areas = areas.toPandas().set_index(["survey_id", "region", "residence"])
+    tables = frame(spark, interviews, PERSON_SCHEMA), frame(spark, members, PERSON_SCHEMA)
+    areas = area_estimates(*tables).toPandas().set_index(["survey_id", "region", "residence"])
     actual = pd.Series(true_rates).loc[areas.index]
     assert len(areas) == len(true_rates)
-    error = {name: ((areas[name] - actual) ** 2).mean() for name in ("literacy_rate", "direct_rate")}
+    error = (areas[["literacy_rate", "direct_rate"]].sub(actual, axis=0) ** 2).mean()
     assert error["literacy_rate"] < 0.5 * error["direct_rate"]
     assert 0.88 <= actual.between(areas["ci_low"], areas["ci_high"]).mean() <= 0.995
     assert areas.groupby("n_scored")["direct_share"].mean().is_monotonic_increasing
@@ -167,24 +169,27 @@ def test_small_areas_come_closer_to_the_truth_than_their_own_rates(spark):
 
 def test_broken_keys_are_linked_to_the_members_behind_them(spark):
     dice = np.random.default_rng(0)
+    faults = {"none": 0.5, "absent": 0.36, "line": 0.08, "household": 0.03, "unlisted": 0.03}
     members, interviews, n_findable = [], [], 0
     for cluster, household, line in np.ndindex(60, 10, 4):
         sex, age, schooling = (int(dice.integers(*span)) for span in [(1, 3), (15, 50), (0, 4)])
-        fault = dice.choice(["none", "absent", "line", "household", "unlisted"], p=[0.5, 0.36, 0.08, 0.03, 0.03])
+        member = person("hhm", cluster, household, line, sex=sex, age=age, schooling=schooling)
+        fault = dice.choice(list(faults), p=list(faults.values()))
         if fault != "unlisted":
-            members.append(person("hhm", cluster, household, line, sex=sex, age=age, schooling=schooling))
+            members.append(member)
         if fault != "absent":
-            stated = {"line": (household, 99), "household": (None, line)}.get(fault, (household, line))
-            traits = {"age": age + int(dice.choice([0] * 8 + [1, -2])), "schooling": schooling}
-            own_key = f"{household} {line}"
-            interviews.append(person(["men", "wo"][sex - 1], cluster, *stated, case_id=own_key, **traits))
+            stated = {"line": {"line_no": 99}, "household": {"household_no": None}}.get(fault, {})
+            stated["age"] = age + int(dice.choice([0] * 8 + [1, -2]))
+            origin = {"module": ["men", "wo"][sex - 1], "case_id": f"{household} {line}"}
+            interviews.append(member | stated | origin)
         n_findable += fault in ("line", "household")
 
     tables = frame(spark, interviews * 2, PERSON_SCHEMA), frame(spark, members, PERSON_SCHEMA)
     links = match_broken_keys(*tables).collect()
     n_right = sum(row.case_id == f"{row.member_household_no} {row.member_line_no}" for row in links)
     assert n_right >= 0.9 * len(links) and n_right >= 0.85 * n_findable
-    assert np.mean([row.match_probability for row in links]) == pytest.approx(n_right / len(links), abs=0.07)
+    mean_probability = np.mean([row.match_probability for row in links])
+    assert mean_probability == pytest.approx(n_right / len(links), abs=0.07)
 
 
 def test_outbid_interview_takes_the_next_member_and_twins_stay_unlinked(spark):
@@ -228,16 +233,16 @@ def test_wordings_of_one_answer_share_a_category(spark):
     rows += books(1, "v155", "ALL ", "nothing")
     categories = answer_categories(frame(spark, rows * 2, SCHEMAS["codebooks"]))
     assert_rows(
-        categories.select("value_label", "question", "category_code", "category", "n_surveys"),
+        categories.drop("var_name"),
         [
-            ("nothing", "test", 0, "nothing", 10),
-            ("rien", "test", 0, "nothing", 4),
-            ("all", "test", 1, "all", 9),
-            ("ALL ", "test", 1, "all", 1),
-            ("tout", "test", 1, "all", 4),
-            ("no card", "test", 2, "blind", 9),
-            ("blind", "test", 2, "blind", 9),
-            ("Not tested", "test", 2, "blind", 4),
+            ("nothing", "test", 0, "nothing", 0, 10),
+            ("rien", "test", 0, "nothing", 0, 4),
+            ("all", "test", 1, "all", 1, 9),
+            ("ALL ", "test", 1, "all", 1, 1),
+            ("tout", "test", 1, "all", 1, 4),
+            ("no card", "test", 2, "not tested", 2, 9),
+            ("blind", "test", 2, "not tested", 3, 9),
+            ("Not tested", "test", 2, "not tested", None, 4),
         ],
     )
 

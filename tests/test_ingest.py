@@ -90,7 +90,10 @@ def test_resume_after_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypa
         raise InterruptedError
 
     downloads = [download(number, module) for number in (1, 2) for module in ALL_MODULES]
-    log = [(n, "XAA_2001", "S1", m, "stata", "", 1, None, day(0)) for n, m in enumerate(ALL_MODULES)]
+    log = [
+        (attempt_id, "XAA_2001", "S1", module, "stata", "", 1, None, day(0))
+        for attempt_id, module in enumerate(ALL_MODULES)
+    ]
     log.append((3, "XAA_2002", "S2", "wo", "stata", "", None, "clock was wrong", day(90_000)))
     data_dir, out = write_office(tmp_path / "tables", 3, downloads, read_log=log), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -121,7 +124,8 @@ def test_variables_to_load_are_a_setting(spark, tmp_path):
 
 def test_unpacking_stays_inside_its_root_and_is_not_repeated(spark, tmp_path):
     # Member names that try to leave the tree, made up for the test.
-    members = {"../../../../../up.txt": b"up", "/abs.DOC": b"", "a/..": b"x", "a/n": b"1", "b/n": b"22"}
+    members = {"../../../../../up.txt": b"up", "/abs.DOC": b"", "a/..": b"x"}
+    members |= {"a/n": b"1", "b/n": b"22"}
     downloads = [("F1HHMDT.zip", zip_of(members)), broken(1, "men")]
     out = tmp_path / "out"
     survey = out / "stata_files" / "XAA_2001"

@@ -16,8 +16,9 @@ def test_chains_through_a_household_of_thousands(spark):
     circle = {line: line + 1 for line in range(2000, 2400)} | {2400: 2000, 2500: 2200}
     dangling = {line: line + 1 for line in range(3000, 3300)}
     rows = [person("hhm", line_no=n, mother_line=m) for n, m in (sound | circle | dangling).items()]
+    chains = follow_mothers(frame(spark, rows, PERSON_SCHEMA))
     assert_rows(
-        follow_mothers(frame(spark, rows, PERSON_SCHEMA)).drop("survey_id", "cluster_no", "household_no"),
+        chains.drop("survey_id", "cluster_no", "household_no"),
         [(line, "ok", 1, line - 1) for line in sound]
         + [(line, "loop", None, None) for line in circle]
         + [(line, "broken", None, None) for line in dangling],

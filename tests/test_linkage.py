@@ -36,11 +36,9 @@ def nested_loop_link(modules: dict[str, list[tuple]]) -> list[tuple]:
 @pytest.mark.parametrize(("rows_per_slice", "order"), [(2_000, "abc"), (2_000, "cab"), (3, "abc")])
 def test_link_equals_nested_loops(spark, rows_per_slice, order):
     dice = random.Random(0)
+    domains = [[None, None, 0, 1], [None, "", *"abcdefgh"], [None, 1, 2]]
     modules = {
-        code: [
-            (dice.choice([None, None, 0, 1]), dice.choice([None, "", *"abcdefgh"]), dice.choice([None, 1, 2]))
-            for _ in range(size)
-        ]
+        code: [tuple(map(dice.choice, domains)) for _ in range(size)]
         for code, size in {"a": 60, "b": 30, "c": 10}.items()
     }
     modules["a"] += [(None, None, 7)] * 20 + [(5, "only a", 7)] * 10
@@ -101,8 +99,8 @@ def test_rerun_redoes_unfinished_surveys_and_skips_finished_ones(spark, tmp_path
 
     linked = persons.link_surveys(spark, data_dir, str(out))
     assert_rows(linked, run_sql(persons_sql.LINK_SURVEYS, data_dir))
-    report = read_sheet(spark, f"{out}/reports/unlinked_surveys", "survey_id string, modules string")
-    assert_rows(report, [("C", "hhm")])
+    report = f"{out}/reports/unlinked_surveys"
+    assert_rows(read_sheet(spark, report, "survey_id string, modules string"), [("C", "hhm")])
 
     finished = files_under(out / "persons" / "survey_id=A")
     data_dir = write_persons(tmp_path / "second", late_women="C")

@@ -22,7 +22,13 @@ def test_years_of_a_label(spark):
 
 def test_best_overlapping_period(spark):
     held = periods_of(
-        spark, A=["2016"], B=["2000"], C=["2015-16"], D=["2016-2017"], E=["2005", "HWS"], F=["2001-03"]
+        spark,
+        A=["2016"],
+        B=["2000"],
+        C=["2015-16"],
+        D=["2016-2017"],
+        E=["2005", "HWS"],
+        F=["2001-03"],
     )
     catalog = periods_of(
         spark,

@@ -18,7 +18,8 @@ from tests.support.builders import frame
 from tests.support.compare import assert_rows
 from tests.support.office import files_under
 
-AWKWARD_TEXTS = [None, "", "NA", "007", " a ", "a\r\nb", "a\n", "\r", '"', '""', '\\"', "a,b", "#", "é\t"]
+AWKWARD_TEXTS = [None, "", "NA", "007", " a ", "a\r\nb", "a\n", "\r"]
+AWKWARD_TEXTS += ['"', '""', '\\"', "a,b", "#", "é\t"]
 
 
 def pairs(spark, *rows):
@@ -38,7 +39,7 @@ def test_csv_is_replaced_even_by_no_rows(spark, tmp_path):
 
 @pytest.mark.parametrize("quote", ["", '"'])
 def test_sheet_with_byte_order_mark_windows_line_ends_and_an_index(spark, tmp_path, quote):
-    header = f"﻿,ROW,{quote}NOTE{quote}"
+    header = f"\ufeff,ROW,{quote}NOTE{quote}"
     lines = [header, '0,1,"a\r\nb\nc"', "1,2,NA", "2,3,", '3,4,""', "4,5, x ", "", ""]
     (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode())
     sheet = read_sheet(spark, str(tmp_path / "sheet.csv"), "note string, n int", {"n": "ROW"})
@@ -46,7 +47,7 @@ def test_sheet_with_byte_order_mark_windows_line_ends_and_an_index(spark, tmp_pa
 
 
 def test_sheet_that_does_not_fit_its_schema_is_refused(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_text("﻿n\nseven\n")
+    (tmp_path / "sheet.csv").write_text("\ufeffn\nseven\n")
     with pytest.raises(ValueError, match="no column 'm'"):
         read_sheet(spark, str(tmp_path), "m int")
     with pytest.raises(PySparkException, match="seven"):

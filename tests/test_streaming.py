@@ -99,6 +99,7 @@ def test_late_attempt_does_not_undo_a_later_one(feed, monkeypatch):
 
 
 def test_attempt_counts_once_and_on_its_own_day(feed):
-    feed(tables.update_failure_rates, read_log=[attempt(1, "wo", "", 0.99), attempt(2, "wo", None, 170)])
-    days = feed(tables.update_failure_rates, read_log=[attempt(1, "wo", "", 0.99), attempt(3, "wo", None, 0)])
+    failure = attempt(1, "wo", "", 0.99)
+    feed(tables.update_failure_rates, read_log=[failure, attempt(2, "wo", None, 170)])
+    days = feed(tables.update_failure_rates, read_log=[failure, attempt(3, "wo", None, 0)])
     assert_rows(days, [(day(0), "stata", 2, 1, 0.5, 10), (day(170), "stata", 1, 0, 0.0, 10)])
