@@ -32,7 +32,8 @@ def _run_job(
     if _takes(job, "out_dir"):
         arguments["out_dir"] = options.out
     if _takes(job, "settings"):
-        arguments["settings"] = Settings(options.marker, dict(options.alias) or DEFAULTS.aliases)
+        aliases, overlaps = dict(options.alias) or DEFAULTS.aliases, options.pair_overlaps
+        arguments["settings"] = Settings(options.marker, aliases, pair_overlaps=overlaps)
     path = f"{options.out}/results/{options.command}"
     with scratch_scope(spark):
         publish_csv(job(spark, options.data, **arguments), path).show()
@@ -70,4 +71,5 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         if _takes(job, "settings"):
             command.add_argument("--marker", default=DEFAULTS.marker, help="the citation marker")
             command.add_argument("--alias", **pairs, metavar="CITED=OFFICIAL", help="a country")
+            command.add_argument("--pair-overlaps", action="store_true", help="pair by years")
     return parser

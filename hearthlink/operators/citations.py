@@ -52,9 +52,9 @@ def with_country_code(cited: DataFrame, countries: DataFrame) -> DataFrame:
     """Add the ``iso3`` of the country with exactly this name; unknown names stay, with null.
 
     A name that two countries share gets the lesser code. The country list has one row per
-    three-letter code, which bounds both its single partition and the broadcast.
+    three-letter code, which bounds the broadcast.
     """
-    codes = countries.coalesce(1).groupBy("country_name").agg(F.min("iso3").alias("iso3"))
+    codes = countries.groupBy("country_name").agg(F.min("iso3").alias("iso3"))
     return cited.join(F.broadcast(codes), "country_name", "left")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlink.functions.persons import has_complete_key
+from hearthlink.relational import lookup_join
 from hearthlink.settings import HOUSEHOLD_KEY, PERSON_KEY
 from hearthlink.storage.scratch import materialize
 
@@ -81,9 +82,11 @@ def _jump_between_blocks(chains: DataFrame) -> DataFrame:
     """
     is_open = F.col("status").isNull()
     ended, pending = chains.where(~is_open), chains.where(is_open)
+    households = pending.select(HOUSEHOLD_KEY).distinct()
+    nearby = materialize(lookup_join(ended, households, HOUSEHOLD_KEY, "left_semi"), "chains")
     n_open = pending.count()
     while n_open:
-        ahead = ended.unionByName(pending).select(
+        ahead = nearby.unionByName(pending).select(
             *HOUSEHOLD_KEY,
             F.col("line_no").alias("reached"),
             F.struct("status", "reached", "steps").alias("ahead"),

@@ -62,6 +62,12 @@ def overlapping_matches(held: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def with_proposals(overrides: DataFrame, held: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add each cited period's best overlap as an undated override, which any other outranks."""
+    proposals = overlapping_matches(held, catalog).select("iso3", "held_label", "catalog_label")
+    return overrides.unionByName(proposals.dropna(), allowMissingColumns=True)
+
+
 def overlap_groups(held: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each country's cited and published periods, grouped into chains of overlapping years.
 

@@ -13,7 +13,7 @@ from hearthlink.operators.manifest import FILE_OWNER, NEEDED_FILE
 from hearthlink.relational import union_all
 from hearthlink.settings import DATA_FORMATS, KEY_PARTS, SAS, STATA, DataFormat, Module, Variable
 from hearthlink.sources.archives import Records, Scan, scan_data_files
-from hearthlink.storage.scratch import materialize
+from hearthlink.storage.scratch import Store, materialize
 
 
 @dataclass(frozen=True)
@@ -49,16 +49,17 @@ def read_files(
     file_format: DataFormat,
     variables: Sequence[Variable],
     records: Records = "labels",
+    store: Store = materialize,
 ) -> Reading:
     """Read each needed file from the latest copy of its archive. No other archive is opened."""
     wishes = locate(_in_format(files.select(NEEDED_FILE), file_format), archives)
     provenance = ["archive_id", *FILE_OWNER, "file_format"]
     landed = fetch(wishes.select(*provenance, "file_name", "data_file"), archives)
-    scan = scan_data_files(landed, variables, records)
+    scan = scan_data_files(landed, variables, records, store)
     status = wishes.join(scan.files.drop(*provenance), "file_name", "left")
     return Reading(
-        status=materialize(status.fillna({"outcome": "not_landed"}), "status"),
-        records=scan.records.drop("file_name", "member_path", "record_no"),
+        status=store(status.fillna({"outcome": "not_landed"}), "file_status"),
+        records=scan.records.drop("file_name", "member_path"),
     )
 
 

@@ -36,11 +36,20 @@ def lookup_file_metadata(
 
 
 def pending_archives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    quota: int | None = None,
 ) -> DataFrame:
-    """The archives still to download, written to ``download_list``. Nothing is fetched."""
+    """The archives still to download, written to ``download_list``. Nothing is fetched.
+
+    Where downloads are rationed, ``quota`` asks for only that many, in order of name.
+    """
     inputs = Inputs(spark, data_dir, settings)
     missing = archives.missing_downloads(inputs.manifest, inputs.archives)
+    if quota is not None:
+        missing = missing.orderBy("file_name").limit(quota)
     return publish_csv(missing, f"{out_dir or scratch_dir(spark, 'downloads')}/download_list")
 
 

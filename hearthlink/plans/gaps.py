@@ -1,5 +1,7 @@
 """Jobs on the gaps: published periods that the submission doesn't cite."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,15 @@ def gap_manifest(
     return written
 
 
+def gaps_after_overlap_matching(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The gaps that remain if every undecided label is paired with its best overlap."""
+    inputs = Inputs(spark, data_dir, replace(settings, pair_overlaps=True))
+    coverage = reconcile.period_coverage(inputs.catalog, inputs.held, inputs.overrides)
+    return coverage.where("is_gap").drop("is_gap")
+
+
 def false_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The gaps that notes do cite, in ways that the strict rule misses: needless downloads."""
     inputs = Inputs(spark, data_dir, settings)

@@ -5,6 +5,7 @@ from hearthlink.plans.reconciliation_sql import (
     CURRENT_OVERRIDES,
     EFFECTIVE_HELD_PERIODS,
     LABEL_YEARS,
+    MATCH_PERIODS_OVERLAP,
 )
 from hearthlink.plans.submission_sql import EXTRACT_CITATIONS_LENIENT
 
@@ -15,6 +16,12 @@ FROM ({BUILD_CATALOG}) c
 ANTI JOIN ({EFFECTIVE_HELD_PERIODS}) h ON h.iso3 = c.iso3 AND h.effective_label = c.period_label
 WHERE iso3 IS NOT NULL AND period_label IS NOT NULL"""
 
+GAPS_AFTER_OVERLAP_MATCHING = f"""
+SELECT iso3, period_label FROM ({GAP_MANIFEST})
+EXCEPT
+SELECT iso3, catalog_label
+FROM ({MATCH_PERIODS_OVERLAP}) ANTI JOIN match_overrides USING (iso3, held_label)"""
+
 FALSE_GAPS = f"""
 WITH gaps AS (
     SELECT iso3, period_label, count(DISTINCT file_name) AS n_files

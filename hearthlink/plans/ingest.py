@@ -129,7 +129,7 @@ def resume_ingest(
     states, _ = together(
         spark, lambda: folder.store_persons(read), lambda: folder.merge_dictionaries(read.status)
     )
-    attempts.new_attempts(read.status, log).write.parquet(log_path, mode="append")
+    attempts.new_attempts(read.status, log).write.parquet(paths.new_part(log_path))
 
     written = of_surveys(folder.persons.read(), states).groupBy("survey_key").count()
     skipped = F.col("n_read").isNull()
@@ -150,8 +150,8 @@ def resume_ingest(
 
 def _own_copy(log: DataFrame, path: str) -> DataFrame:
     """The stored copy of the log, which the first run makes."""
-    spark = log.sparkSession
-    if not paths.exists(spark, f"{path}/_COPIED"):
-        log.write.parquet(path, mode="overwrite")
-        paths.publish_text(spark, f"{path}/_COPIED", "")
-    return spark.read.schema(log.schema).parquet(path)
+    spark, copied = log.sparkSession, f"{path}/_COPIED"
+    if not paths.exists(spark, copied):
+        log.write.parquet(f"{path}/part=earlier", mode="overwrite")
+        paths.publish_text(spark, copied, "")
+    return spark.read.schema(log.schema).parquet(path).select(log.columns)

@@ -14,6 +14,7 @@ from hearthlink.operators.citations import (
 )
 from hearthlink.operators.manifest import needed_files, with_storage_keys
 from hearthlink.operators.modules import harmonize, stack_modules
+from hearthlink.operators.periods import with_proposals
 from hearthlink.operators.reconcile import uncovered
 from hearthlink.relational import spread
 from hearthlink.settings import DEFAULTS, INTERVIEW_MODULES, MEMBERS, Settings
@@ -74,8 +75,11 @@ class Inputs:
 
     @cached_property
     def overrides(self) -> DataFrame:
-        """The analyst's pairings of labels."""
-        return self.table("match_overrides")
+        """The pairings of labels that apply."""
+        decided = self.table("match_overrides")
+        if self.settings.pair_overlaps:
+            return with_proposals(decided, self.held, self.catalog)
+        return decided
 
     @cached_property
     def uncovered_files(self) -> DataFrame:

@@ -42,7 +42,7 @@ def apply_match_overrides(
 def audit_overrides(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A verdict on every pairing, to be read before the pairings decide what is downloaded."""
     inputs = Inputs(spark, data_dir, settings)
-    return reconcile.override_verdicts(inputs.overrides, inputs.held, inputs.catalog)
+    return reconcile.override_verdicts(inputs.table("match_overrides"), inputs.held, inputs.catalog)
 
 
 def derive_period_bounds(

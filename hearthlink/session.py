@@ -1,7 +1,7 @@
 """Spark sessions and their settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Survey codes compress so well that file sizes alone would let Spark broadcast large tables.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # An ingest runs many short queries. These keep planning and compiling them cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -35,3 +39,9 @@ def preferring(spark: SparkSession, key: str, value: str | int) -> Iterator[None
         yield
     finally:
         spark.conf.unset(key)
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
+    """Have readers list many folders with one task per core, and not with one for each folder."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return preferring(spark, key, spark.sparkContext.defaultParallelism)

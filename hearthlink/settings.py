@@ -173,13 +173,15 @@ class Settings:
     """The choices that an office can change without touching the jobs.
 
     ``marker`` is the word between country and period in a citation. A survey is linked once
-    ``min_modules`` of its modules are at hand.
+    ``min_modules`` of its modules are at hand. With ``pair_overlaps``, a cited period that no
+    override decides on is paired with the published period that overlaps it best.
     """
 
     marker: str = "HWS"
     aliases: Mapping[str, str] = field(default_factory=COUNTRY_ALIASES.copy)
     modules: tuple[Module, ...] = MODULES
     min_modules: int = 2
+    pair_overlaps: bool = False
 
     @property
     def variables(self) -> list[Variable]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthlink.settings import DATA_FORMATS, Variable
 from hearthlink.sources.data_files import CHUNK_BYTES, READERS, as_number, as_text
-from hearthlink.storage.scratch import materialize
+from hearthlink.storage.scratch import Store, materialize
 from hearthlink.tasks import Piece, flat_map, piece_size
 
 # A data file up to this size is inflated in memory. A larger one is streamed from its archive.
@@ -63,7 +63,9 @@ def list_members(archives: DataFrame) -> DataFrame:
     return flat_map(archives, ["zip_bytes"], fields, _members)
 
 
-def scan_data_files(archives: DataFrame, variables: Sequence[Variable], records: Records) -> Scan:
+def scan_data_files(
+    archives: DataFrame, variables: Sequence[Variable], records: Records, store: Store = materialize
+) -> Scan:
     """Decode data files once, into a stored table with one column per variable.
 
     Beside ``zip_bytes``, each archive names a ``file_format`` and the upper-cased ``data_file``
@@ -78,7 +80,7 @@ def scan_data_files(archives: DataFrame, variables: Sequence[Variable], records:
         ", ".join(f"`{name}` {dtype}" for name, dtype in fields.items()),
         partial(_data_files, variables=tuple(variables), records=records),
     )
-    stored = materialize(decoded, "decoded")
+    stored = store(decoded, "module_rows")
     return Scan(
         files=stored.where(F.col("outcome").isNotNull()).drop(*columns),
         records=stored.where(F.col("record_no").isNotNull()).drop(*FILE_FIELDS),

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.functions.names import base_name
+from hearthlink.session import listing_in_bulk
 from hearthlink.storage import paths
 from hearthlink.storage.file_tree import list_files, write_files
 from hearthlink.storage.scratch import materialize
 
 LANDED_NAME = r"^(-?[0-9]+)_(.*)\z"
 
+# Files are dealt into subfolders so that these can be listed in parallel.
+SUBFOLDERS = 100
+
 BYTES_PER_TASK = 128 * 1024 * 1024
 
 
@@ -17,8 +21,8 @@ def land_archives(archives: DataFrame, folder: str) -> None:
     """Store each archive as a file. Names are URL-encoded, so none can lead out of the folder."""
     paths.make_folder(archives.sparkSession, folder)
     name = F.concat_ws("_", "archive_id", F.url_encode("archive_name"))
-    files = archives.select(name.alias("file_path"), F.col("zip_bytes").alias("content"))
-    write_files(files, folder)
+    path = F.concat_ws("/", F.pmod("archive_id", F.lit(SUBFOLDERS)), name)
+    write_files(archives.select(path, "zip_bytes").toDF("file_path", "content"), folder)
 
 
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +35,8 @@ def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     listing = materialize(list_files(spark, folder), "listing")
     n_bytes = listing.agg(F.sum("n_bytes")).first()[0] or 0
     n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).coalesce(n_tasks)
+    with listing_in_bulk(spark):
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).coalesce(n_tasks)
     empty = listing.where(F.col("n_bytes") == 0)
     return empty.select("file_path", "modified_at", F.lit(b"").alias("content")).union(
         files.select("path", "modificationTime", "content")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthlink.relational import anti_join
 from hearthlink.storage import paths
-from hearthlink.storage.csv_files import csv_writer, read_csv
+from hearthlink.storage.csv_files import read_csv, write_csv
 
 
 def merge_entries(entries: DataFrame, path: str, keys: Sequence[str] | None = None) -> DataFrame:
@@ -21,5 +21,5 @@ def merge_entries(entries: DataFrame, path: str, keys: Sequence[str] | None = No
     missing = entries.dropDuplicates(keys)
     if paths.exists(spark, path):
         missing = anti_join(missing, read_csv(spark, path, entries.schema), keys)
-    csv_writer(missing).mode("append").save(path)
-    return read_csv(spark, path, entries.schema)
+    write_csv(missing, paths.new_part(path))
+    return read_csv(spark, path, entries.schema).select(entries.columns)

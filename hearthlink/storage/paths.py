@@ -1,5 +1,7 @@
 """Bookkeeping on any file system that Spark can reach. No table data passes through here."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(target)
 
 
+def new_part(path: str) -> str:
+    """A folder of its own for rows that are added to the table at a path.
+
+    Appending in place isn't safe: it would also publish whatever a killed job left half done.
+    """
+    return f"{path}/part={uuid.uuid4()}"
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in one small folder; none if it doesn't exist."""
     fs, target = _resolve(spark, path)

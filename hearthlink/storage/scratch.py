@@ -1,9 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
-import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlink.storage import paths
 
+# Writes rows as a table of the given name and returns them as read from there.
+Store = Callable[[DataFrame, str], DataFrame]
+
 _tables_of_scope: ContextVar[list[str]] = ContextVar("tables_of_scope")
 
 
@@ -22,7 +24,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthlink-"))
         root = context.getCheckpointDir()

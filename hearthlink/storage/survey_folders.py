@@ -1,18 +1,15 @@
 """A CSV table with one folder per survey, in which surveys are replaced one by one."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlink.relational import no_rows
-from hearthlink.session import preferring
+from hearthlink.session import listing_in_bulk, preferring
 from hearthlink.storage import paths
 from hearthlink.storage.csv_files import csv_writer, read_csv
 
 SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -39,7 +36,7 @@ class SurveyFolders:
         """Where these surveys have a folder, leave it with a file that holds only the header."""
         if not paths.exists(self.spark, self.path):
             return
-        with self._listing_in_bulk():
+        with listing_in_bulk(self.spark):
             listing = self.spark.read.load(self.path, "binaryFile", f"{LISTING}, {self.key} string")
         stored = listing.select(self.key).distinct().join(surveys, self.key, "left_semi")
         names = [F.lit(name).alias(name) for name in self.schema.names if name != self.key]
@@ -49,14 +46,10 @@ class SurveyFolders:
         """All stored rows."""
         if not paths.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        with self._listing_in_bulk():
+        with listing_in_bulk(self.spark):
             rows = read_csv(self.spark, self.path, self.schema)
         # The folder of an empty key reads back as null, and keys are never null.
         return rows.fillna({self.key: ""}).select(self.schema.names)
 
-    def _listing_in_bulk(self) -> AbstractContextManager:
-        """List the folders with one task per core, and not with one for each folder."""
-        return preferring(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return csv_writer(rows).partitionBy(self.key).option("partitionOverwriteMode", "dynamic")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hearthlink.concurrency import together
-from hearthlink.operators import reading
 from hearthlink.operators.manifest import of_surveys
+from hearthlink.operators.reading import Reading, read_files, was_read
 from hearthlink.plans.passes import IngestFolder
 from hearthlink.relational import greatest_by
 from hearthlink.settings import DEFAULTS, STATA, Settings
@@ -25,28 +26,31 @@ def ingest_new_archives(
     """
     folder = IngestFolder(spark, out_dir, settings)
 
-    def keep(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-        rows.write.parquet(f"{out_dir}/{name}/batch_id={batch_id}", mode="overwrite")
-        schema = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).schema
+    def all_batches(name: str, rows: DataFrame) -> DataFrame:
+        schema = StructType([*rows.schema, StructField("batch_id", LongType())])
         return spark.read.schema(schema).parquet(f"{out_dir}/{name}")
 
+    def relink(read: Reading, batch_id: int) -> None:
+        copies = of_surveys(all_batches("file_status", read.status.drop("variables")), read.status)
+        latest = greatest_by(copies, ["file_name"], ["landed_at", "archive_id"])
+        touched = latest.where(F.col("batch_id") == batch_id)
+        status = materialize(of_surveys(latest, touched), "status")
+        current = status.where(was_read()).select("batch_id", "archive_id")
+        records = all_batches("module_rows", read.records).where(F.col("record_no").isNotNull())
+        folder.store_persons(Reading(status, records.join(current, current.columns, "left_semi")))
+
     def ingest(archives: DataFrame, batch_id: int) -> None:
+        def store(rows: DataFrame, name: str) -> DataFrame:
+            path = f"{out_dir}/{name}/batch_id={batch_id}"
+            rows.write.parquet(path, mode="overwrite")
+            return spark.read.schema(rows.schema).parquet(path)
+
         names = archives.select(F.upper("archive_name").alias("file_name")).distinct()
         landed = files.join(names, "file_name", "left_semi")
-        read = reading.read_files(landed, archives, STATA, settings.variables)
-        records, history, _ = together(
-            spark,
-            lambda: keep(read.records, "module_rows", batch_id),
-            lambda: keep(read.status.drop("variables"), "file_status", batch_id),
-            lambda: folder.merge_dictionaries(read.status),
+        read = read_files(landed, archives, STATA, settings.variables, store=store)
+        together(
+            spark, lambda: relink(read, batch_id), lambda: folder.merge_dictionaries(read.status)
         )
-        copies = of_surveys(history, read.status)
-        latest = greatest_by(copies, ["file_name"], ["landed_at", "archive_id"])
-        touched = latest.where(F.col("batch_id") == batch_id)
-        status = materialize(of_surveys(latest, touched), "status")
-        current = status.where(reading.was_read()).select("batch_id", "archive_id")
-        records = records.join(current, current.columns, "left_semi")
-        folder.store_persons(reading.Reading(status, records))
 
     drain(read_inbox(spark, inbox, "landed_archives"), f"{out_dir}/state/archives", ingest)
     return folder.persons.read().drop("source_format")

@@ -33,7 +33,10 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     # No row is ever too late here, so state never expires and must not live on the heap.
     with preferring(spark, STATE_STORE, ROCKSDB):
         query = writer.trigger(availableNow=True).foreachBatch(scratch_scope(spark)(handle)).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def backfill(
@@ -64,5 +67,5 @@ def backfill(
             staged = f"{folder}/{table}/delivery={delivery}"
             if paths.exists(spark, staged):
                 paths.rename(spark, staged, f"{inbox}/{table}/delivery-{delivery}")
-        current = catch_up(spark, inbox, out_dir or folder + "/output")
+        current = catch_up(spark, inbox, out_dir or f"{folder}/output")
     return current

@@ -11,6 +11,7 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = get_session("local[*]", config)
@@ -20,12 +21,6 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The smallest set of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def larger_sample_dir() -> str:
     """Sample tables with enough rows to measure the error of estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 

@@ -182,7 +182,8 @@ class BruteForce:
 
     def scan_file_inventory(self):
         for archive in self.archives:
-            yield f"{archive['archive_id']}_{archive['archive_name']}", len(archive["zip_bytes"])
+            number, name = archive["archive_id"], archive["archive_name"]
+            yield f"{number % 100}/{number}_{name}", len(archive["zip_bytes"])
 
     def expand_archives(self):
         for archive in self.archives:

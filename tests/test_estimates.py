@@ -24,7 +24,7 @@ def truth(sql: str, data_dir: str) -> pd.DataFrame:
     return run_sql(sql, data_dir).to_pandas()
 
 
-@pytest.fixture(params=["messy_dir", "larger_sample_dir"])
+@pytest.fixture(params=["messy_dir", "sample_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -52,7 +52,7 @@ def test_weight_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
         assert (values <= weight).sum() >= n_rows * (percentile - 0.5) / 100 - 1
 
 
-def test_bootstrap_agrees_with_the_linearized_error_and_with_itself(spark, larger_sample_dir):
+def test_bootstrap_agrees_with_the_linearized_error_and_with_itself(spark, sample_dir):
     linearized = f"""
         WITH clusters AS (
             SELECT survey_id, module, sum(weight) AS total, sum(weight * score) AS readers,
@@ -62,8 +62,8 @@ def test_bootstrap_agrees_with_the_linearized_error_and_with_itself(spark, large
         SELECT survey_id, module, rate, count(*) AS n,
                sqrt(sum((readers - rate * total) ^ 2)) / sum(total) AS error
         FROM clusters GROUP BY survey_id, module, rate"""
-    result = literacy.literacy_bootstrap(spark, larger_sample_dir)
-    rows = result.toPandas().merge(truth(linearized, larger_sample_dir), how="outer", on=SAMPLE)
+    result = literacy.literacy_bootstrap(spark, sample_dir)
+    rows = result.toPandas().merge(truth(linearized, sample_dir), how="outer", on=SAMPLE)
     assert np.allclose(rows["literacy_rate"], rows["rate"]) and rows["n_clusters"].equals(rows["n"])
     assert rows["std_error"].isna().equals(rows["n"] == 1)
     large = rows[rows["n"] >= 30]
@@ -72,7 +72,7 @@ def test_bootstrap_agrees_with_the_linearized_error_and_with_itself(spark, large
 
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", 3)
-    assert rows_of(literacy.literacy_bootstrap(other, larger_sample_dir)) == rows_of(result)
+    assert rows_of(literacy.literacy_bootstrap(other, sample_dir)) == rows_of(result)
 
 
 def test_model_coefficients_maximise_the_likelihood(spark, data_dir):
@@ -99,8 +99,8 @@ def test_every_listed_adult_gets_a_prediction(spark, messy_dir):
     assert_rows(imputed.drop("p_literate"), run_sql(adults, messy_dir))
 
 
-def test_held_out_predictions_beat_the_mean(spark, larger_sample_dir, tmp_path):
-    rows = literacy.impute_literacy(spark, larger_sample_dir, str(tmp_path)).toPandas().dropna()
+def test_held_out_predictions_beat_the_mean(spark, sample_dir, tmp_path):
+    rows = literacy.impute_literacy(spark, sample_dir, str(tmp_path)).toPandas().dropna()
     errors = rows["p_literate"] - rows["observed_score"]
     assert (errors**2).mean() <= 0.8 * rows["observed_score"].var()
     assert abs(errors.mean()) <= 0.03
@@ -131,12 +131,12 @@ def test_every_eligible_member_gets_a_response_chance(spark, messy_dir):
     assert_rows(rows.drop("p_response", "weight_factor"), run_sql(ELIGIBLE_MEMBERS, messy_dir))
 
 
-def test_response_weights_restore_the_size_of_each_group(spark, larger_sample_dir):
+def test_response_weights_restore_the_size_of_each_group(spark, sample_dir):
     traits = f"""
         SELECT {PERSON}, min(residence) AS place, min(age) < 25 AS young
         FROM ({MEMBERS}) GROUP BY ALL"""
-    rows = weights.nonresponse_weights(spark, larger_sample_dir).toPandas()
-    groups = rows.merge(truth(traits, larger_sample_dir)).groupby(["module", "place", "young"])
+    rows = weights.nonresponse_weights(spark, sample_dir).toPandas()
+    groups = rows.merge(truth(traits, sample_dir)).groupby(["module", "place", "young"])
     large = [group for _, group in groups if len(group) >= 1000]
     assert len(large) >= 4
     for group in large:

@@ -7,7 +7,7 @@ import pytest
 
 from hearthlink.operators import attempts
 from hearthlink.plans import ingest
-from hearthlink.plans.archives import unpack_archives
+from hearthlink.plans.archives import pending_archives, unpack_archives
 from hearthlink.plans.data_files import load_modules
 from hearthlink.settings import MEMBERS, MEN, WOMEN, Settings, Variable
 from hearthlink.sources.sheets import read_sheet
@@ -113,6 +113,12 @@ def test_resume_after_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypa
     assert stored_log.select("attempt_id").distinct().count() == stored_log.count() == 4 + 6 + 3
 
 
+def test_download_list_can_be_rationed(spark, tmp_path):
+    listed = pending_archives(spark, write_office(tmp_path, 3, DOWNLOADS), quota=2)
+    expected = [("F2MENDT.ZIP", "bad_archive", 1), ("F3MENDT.ZIP", "not_landed", 0)]
+    assert_rows(listed.select("file_name", "reason", "n_copies"), expected)
+
+
 def test_variables_to_load_are_a_setting(spark, tmp_path):
     keys = [v for v in WOMEN.variables if v not in WOMEN.payload]
     women = replace(WOMEN, variables=(*keys, Variable("v155"), Variable("v999")))

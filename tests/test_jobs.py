@@ -58,5 +58,5 @@ def test_job_on_messy_tables(spark, messy_dir, name):
         "literacy_rates",
     ],
 )
-def test_job_on_sample_tables(spark, larger_sample_dir, name):
-    check(spark, name, larger_sample_dir)
+def test_job_on_sample_tables(spark, sample_dir, name):
+    check(spark, name, sample_dir)

@@ -104,6 +104,17 @@ def test_dictionary_stores_each_entry_once(spark, tmp_path):
     assert_rows(stored, [("a", 1), (None, 1), ("", 2), ("A", 2), ("a ", 2)])
 
 
+def test_output_of_a_killed_merge_is_never_published(spark, tmp_path):
+    path = tmp_path / "dictionary"
+    merge_entries(pairs(spark, ("a", 1)), str(path))
+    # What a finished task of a killed job leaves behind, made up for the test.
+    for folder in (path, path / "part=killed"):
+        left_over = folder / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+        left_over.mkdir(parents=True)
+        (left_over / "part-00000.csv").write_text("key,value\nb,2\n")
+    assert_rows(merge_entries(pairs(spark, ("b", 2)), str(path)), [("a", 1), ("b", 2)])
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(pairs(spark, ("a", 1)), "x").inputFiles())
