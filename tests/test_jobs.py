@@ -1,5 +1,6 @@
 """Every job with an exact result, against an independent statement of that result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
@@ -12,6 +13,16 @@ from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_rows, run_sql
 
 JOBS = all_jobs()
+ALSO_ON_SAMPLE_TABLES = [
+    "close_coverage_gaps",
+    "gap_manifest",
+    "exchange_submission_csv",
+    "scan_sas",
+    "load_modules",
+    "value_dictionary",
+    "link_surveys",
+    "literacy_rates",
+]
 
 
 def sql_of(name: str) -> str | None:
@@ -29,8 +40,31 @@ def brute_force(data_dir: str) -> BruteForce:
     return BruteForce(data_dir)
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    actual = JOBS[name](spark, data_dir).toArrow()
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs, started a few at a time: on tables this small, one leaves cores idle."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [(name, "messy_dir") for name in JOBS if sql_of(name) or hasattr(BruteForce, name)]
+    + [(name, "sample_dir") for name in ALSO_ON_SAMPLE_TABLES],
+)
+def test_job(request, results, name, tables):
+    actual, data_dir = results[name, tables].result(), request.getfixturevalue(tables)
     if sql := sql_of(name):
         expected = run_sql(sql, data_dir)
         assert columns_of(actual) == columns_of(expected)
@@ -38,25 +72,3 @@ def check(spark, name: str, data_dir: str) -> None:
         expected = getattr(brute_force(data_dir), name)()
     assert_rows(actual, expected)
     assert len(actual) > 0
-
-
-@pytest.mark.parametrize("name", [n for n in JOBS if sql_of(n) or hasattr(BruteForce, n)])
-def test_job_on_messy_tables(spark, messy_dir, name):
-    check(spark, name, messy_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "gap_manifest",
-        "exchange_submission_csv",
-        "scan_sas",
-        "load_modules",
-        "value_dictionary",
-        "close_coverage_gaps",
-        "link_surveys",
-        "literacy_rates",
-    ],
-)
-def test_job_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
