@@ -60,7 +60,7 @@ def unpack(files: DataFrame, archives: DataFrame, root: str, ledger_path: str) -
 
     _extract(to_write, archives, FileTree(files.sparkSession, root))
     ledger.upsert(to_write)
-    unsafe = claims.where(~safe).withColumn("cause", F.lit("the path leads out of its folder"))
+    unsafe = claims.where(~safe).withColumn("cause", F.lit("no file can have this name"))
     return union_all([bad, unsafe]).select("archive_id", "archive_name", "member_path", "cause")
 
 

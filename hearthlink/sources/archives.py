@@ -6,9 +6,10 @@ A bad archive or file becomes a row that names the cause, so it never stops a jo
 import hashlib
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import BinaryIO, Literal
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlink.settings import DATA_FORMATS, Variable
-from hearthlink.sources.data_files import CHUNK_BYTES, READERS, as_number, as_text
+from hearthlink.sources.data_files import CHUNK_BYTES, READERS, Chunk, as_number, as_text
 from hearthlink.storage.scratch import Store, materialize
 from hearthlink.tasks import Piece, flat_map, piece_size
 
@@ -126,33 +127,41 @@ def _members(zip_bytes: bytes) -> Iterator[Piece]:
     }
 
 
+def _check(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
+    for _ in _blocks(archive, member):
+        pass
+
+
 def _data_files(
     zip_bytes: bytes,
     file_format: str,
     data_file: str | None,
     variables: Sequence[Variable],
     records: Records,
-) -> Iterator[Piece]:
+) -> Iterable[Piece]:
+    def read(member: zipfile.ZipInfo) -> Iterator[Piece]:
+        try:
+            pieces = _decode(archive, member, file_format, variables, records)
+        except Exception as error:
+            pieces = [{"outcome": ["unreadable"], "cause": [_cause(error)]}]
+            _check(archive, member)
+        return ({**p, "member_path": pa.repeat(member.filename, piece_size(p))} for p in pieces)
+
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
         chosen = _choose(_files_in(archive), file_format, data_file)
         if not chosen and data_file is None:
-            return
+            return []
+        # Inflating is most of the work, so the first data file is checked as it is decoded.
         for member in _files_in(archive):
-            for _ in _blocks(archive, member):
-                pass
+            if member not in chosen[:1] or member.compress_type == zipfile.ZIP_STORED:
+                _check(archive, member)
+        if not chosen:
+            return [{"outcome": ["no_data_file"], "cause": [f"the archive holds no {data_file}"]}]
+        first = read(chosen[0])
     except Exception as error:
-        yield {"outcome": ["bad_archive"], "cause": [_cause(error)]}
-        return
-    if not chosen:
-        yield {"outcome": ["no_data_file"], "cause": [f"the archive holds no {data_file}"]}
-    for member in chosen:
-        try:
-            pieces = _read_whole(partial(_decode, archive, member, file_format, variables, records))
-        except Exception as error:
-            pieces = [{"outcome": ["unreadable"], "cause": [_cause(error)]}]
-        for piece in pieces:
-            yield {**piece, "member_path": pa.repeat(member.filename, piece_size(piece))}
+        return [{"outcome": ["bad_archive"], "cause": [_cause(error)]}]
+    return chain(first, chain.from_iterable(map(read, chosen[1:])))
 
 
 def _choose(
@@ -166,16 +175,6 @@ def _choose(
     return sorted(named, key=lambda member: member.filename)[-1:]
 
 
-def _read_whole(decode: Callable[[], Iterator[Piece]]) -> Iterable[Piece]:
-    """A file's pieces, once all of them are known to decode."""
-    held_back, n_rows = [], 0
-    for piece in decode():
-        n_rows += piece_size(piece)
-        if n_rows <= HELD_BACK_ROWS:
-            held_back.append(piece)
-    return held_back if n_rows <= HELD_BACK_ROWS else decode()
-
-
 def _open(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> BinaryIO:
     if member.file_size <= IN_MEMORY_BYTES:
         return io.BytesIO(archive.read(member))
@@ -189,25 +188,34 @@ def _decode(
     variables: Sequence[Variable],
     records: Records,
 ) -> Iterator[Piece]:
-    """A file's description, then its records."""
+    """A file's description, then its records. It has been read to its end when this returns."""
+    wanted = {variable.name.lower(): variable for variable in variables}
     with _open(archive, member) as stream:
         data = READERS[file_format](stream, member.file_size)
-        wanted = {variable.name.lower(): variable for variable in variables}
-        present = {name: wanted[name.lower()] for name in data.labels if name.lower() in wanted}
-        described = [(n, data.labels[n] or None, list(data.codes(n).items())) for n in present]
+        names = [name for name in data.labels if name.lower() in wanted]
+        fits = data.n_rows <= HELD_BACK_ROWS
+        chunks = [] if records == "none" else [chunk for chunk in data.chunks(names) if fits]
+        codes = data.codes(names)
+        while stream.read(CHUNK_BYTES):
+            pass
+
+    def second_reading() -> Iterator[Chunk]:
+        with _open(archive, member) as again:
+            yield from READERS[file_format](again, member.file_size).chunks(names)
+
+    def pieces() -> Iterator[Piece]:
+        described = [(name, data.labels[name] or None, list(codes[name].items())) for name in names]
         yield {"outcome": ["read"], "n_rows": [data.n_rows], "variables": [described]}
-        if records == "none":
-            return
-
         done = 0
-        for size, chunk in data.chunks(list(present)):
+        for size, chunk in chunks if fits or records == "none" else second_reading():
             piece = {"record_no": np.arange(done + 1, done + size + 1)}
-            for name, variable in present.items():
-                if variable.dtype == "string":
-                    piece[variable.name] = as_text(chunk[name], {})
-                elif _column_type(variable, records) == "string":
-                    piece[variable.name] = as_text(chunk[name], data.codes(name))
+            for name, values in chunk.items():
+                variable = wanted[name.lower()]
+                if _column_type(variable, records) == "string":
+                    piece[variable.name] = as_text(values, codes[name] if variable.labelled else {})
                 else:
-                    piece[variable.name] = as_number(chunk[name], variable.dtype)
+                    piece[variable.name] = as_number(values, variable.dtype)
             yield piece
             done += size
+
+    return pieces()

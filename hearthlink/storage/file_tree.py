@@ -18,12 +18,17 @@ from hearthlink.tasks import Piece, flat_map, for_each
 DRAFTS = "_drafts"
 
 UNSAFE_SEGMENTS = ("", ".", "..")
+MAX_NAME_BYTES = 255
 
 
 def is_safe_path(path: Column) -> Column:
     """Whether a relative path names a file below the root that it is appended to."""
-    has_unsafe_segment = F.arrays_overlap(F.split(path, "/"), F.lit(list(UNSAFE_SEGMENTS)))
-    return ~has_unsafe_segment & ~path.contains("\0")
+
+    def is_plain_name(segment: Column) -> Column:
+        fits = F.octet_length(segment) <= MAX_NAME_BYTES
+        return fits & ~segment.isin(*UNSAFE_SEGMENTS) & ~segment.contains("\0")
+
+    return F.forall(F.split(path, "/"), is_plain_name)
 
 
 class FileTree:

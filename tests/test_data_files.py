@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ def opened(reader, content: bytes):
 
 
 def texts(data, name: str) -> list:
-    chunks = [as_text(chunk[name], data.codes(name)) for _, chunk in data.chunks([name])]
-    return pa.chunked_array(chunks, pa.string()).to_pylist()
+    chunks, codes = list(data.chunks([name])), data.codes([name])
+    return [text for _, chunk in chunks for text in as_text(chunk[name], codes[name]).to_pylist()]
 
 
 def archives_of(spark, **contents: bytes):
@@ -58,16 +59,16 @@ def test_stata_label_set_may_have_a_name_of_its_own():
     content = stata_file({"v155": [1]}, 114, value_labels={"v155": {1: "reads"}})
     names, rest = content.split(b"v155", 1)
     data = opened(StataFile, names + b"v155" + rest.replace(b"v155", b"LAB7"))
-    assert data.codes("v155") == {1: "reads"}
+    assert data.codes(["v155"]) == {"v155": {1: "reads"}}
 
 
 @pytest.mark.parametrize("version", [114, 118])
 @pytest.mark.parametrize("missing_bytes", [1, 20, 500, 1000])
-def test_stata_file_that_is_cut_short_does_not_open(version, missing_bytes):
+def test_stata_file_that_is_cut_short_is_refused(version, missing_bytes):
     columns = {"a": np.arange(200, dtype=np.int32)}
     content = stata_file(columns, version, value_labels={"a": {1: "one"}})
     with pytest.raises(Exception, match="ends|buffer"):
-        opened(StataFile, content[:-missing_bytes])
+        texts(opened(StataFile, content[:-missing_bytes]), "a")
 
 
 def test_sas_text_and_labels():
@@ -112,6 +113,24 @@ def test_one_damaged_member_spoils_its_archive(spark):
     assert scan.records.isEmpty()
 
 
+@pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+@pytest.mark.parametrize("in_memory_bytes", [0, 2**20])
+@pytest.mark.parametrize("records", ["codes", "none"])
+def test_wrong_checksum_of_a_readable_file_spoils_its_archive(
+    spark, monkeypatch, compression, in_memory_bytes, records
+):
+    monkeypatch.setattr(archives, "IN_MEMORY_BYTES", in_memory_bytes)
+    monkeypatch.setattr(archives, "CHUNK_BYTES", 512)
+    content = stata_file({"a": np.arange(20_000.0)})
+    checksum = zlib.crc32(content).to_bytes(4, "little")
+    zip_bytes = zip_of({"a.dta": content}, compression).replace(checksum, bytes(4))
+    schema = "zip_bytes binary, file_format string, data_file string"
+    wanted = frame(spark, [(zip_bytes, "stata", "A.DTA")], schema)
+    scan = archives.scan_data_files(wanted, [Variable("a")], records)
+    assert_rows(scan.files.select("outcome"), [("bad_archive",)])
+    assert scan.records.isEmpty()
+
+
 def test_landing_folder_keeps_empty_archives_and_odd_names(spark, tmp_path):
     contents = {"a.zip": b"x", "../b é%.zip": b"y", "empty.zip": b"", "c.gz": b"z"}
     stored = archives_of(spark, **contents)

@@ -131,7 +131,7 @@ def test_variables_to_load_are_a_setting(spark, tmp_path):
 def test_unpacking_stays_inside_its_root_and_is_not_repeated(spark, tmp_path):
     # Member names that try to leave the tree, made up for the test.
     members = {"../../../../../up.txt": b"up", "/abs.DOC": b"", "a/..": b"x"}
-    members |= {"a/n": b"1", "b/n": b"22"}
+    members |= {"a/n": b"1", "b/n": b"22", "é" * 200: b"x"}
     downloads = [("F1HHMDT.zip", zip_of(members)), broken(1, "men")]
     out = tmp_path / "out"
     survey = out / "stata_files" / "XAA_2001"
@@ -144,7 +144,8 @@ def test_unpacking_stays_inside_its_root_and_is_not_repeated(spark, tmp_path):
     assert list(tmp_path.rglob("up.txt")) == [survey / "XAA_2001_hhm" / "microdata" / "up.txt"]
     assert (survey / "original_downloaded_zipfiles" / "F1HHMDT.ZIP").read_bytes() == downloads[0][1]
     refused = text_columns(spark, out / "reports/not_unpacked", "archive_name", "member_path")
-    assert_rows(refused, [("F1HHMDT.ZIP", "a/.."), ("F1MENDT.ZIP", None)])
+    odd_names = [("F1HHMDT.ZIP", "a/.."), ("F1HHMDT.ZIP", "é" * 200)]
+    assert_rows(refused, [*odd_names, ("F1MENDT.ZIP", None)])
 
     unpacked = files_under(survey)
     data_dir = write_office(tmp_path / "later", 1, [*downloads, download(1, "men")])
