@@ -59,6 +59,11 @@ def data_file_name(file_name: Column, file_format: DataFormat) -> Column:
     return F.replace(file_name, F.lit(STATA.archive_ending), F.lit(file_format.file_ending))
 
 
+def data_file_in(archive: Column, file_format: DataFormat) -> Column:
+    """The data file that an archive of the given format is expected to hold."""
+    return F.replace(archive, F.lit(file_format.archive_ending), F.lit(file_format.file_ending))
+
+
 def catalog_file_name(member_path: Column) -> Column:
     """The catalog file that a data file of either format belongs to."""
     endings = "|".join(re.escape(f.file_ending) for f in DATA_FORMATS)

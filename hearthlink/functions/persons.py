@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthlink.functions.bits import bit_of, word_of
 from hearthlink.functions.text import lookup
 from hearthlink.settings import (
     AGE_UNKNOWN,
@@ -36,12 +37,12 @@ def line_word() -> Column:
     A set of persons held as such words has about one row per household, and rows of a household
     lie together in the input. So they merge before a shuffle, which rows of persons never do.
     """
-    return F.shiftright("line_no", 6).alias("line_word")
+    return word_of(F.col("line_no")).alias("line_word")
 
 
 def line_bit() -> Column:
     """The bit that stands for a row's line in that word."""
-    return F.expr("shiftleft(1L, int(line_no & 63))")
+    return bit_of(F.col("line_no"))
 
 
 def lines_where(condition: Column) -> Column:

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthlink.functions.bits import bit_of, word_of
 from hearthlink.functions.names import catalog_file_name, data_format, file_role
 from hearthlink.operators.manifest import module_rows
 from hearthlink.relational import lookup_join, spread
 from hearthlink.sources.archives import list_members
 from hearthlink.storage.scratch import join_strategy, materialize
 
-# A wish list has rows of about 200 bytes, so a broadcast one stays under half a gigabyte.
-MAX_BROADCAST_WISHES = 2_000_000
+# At most this many 64-bit words are broadcast. Ten million wishes let 7 percent of others through.
+FILTER_WORDS = 2**21
+
+# A wish list has rows of about 200 bytes.
+MAX_BROADCAST_WISHES = 1_000_000
 
 
 def latest_copies(archives: DataFrame) -> DataFrame:
@@ -29,13 +33,25 @@ def locate(wishes: DataFrame, archives: DataFrame) -> DataFrame:
 
 
 def fetch(wishes: DataFrame, archives: DataFrame) -> DataFrame:
-    """Add ``zip_bytes`` to the rows of a stored wish list whose archive has landed.
+    """The ``archive_bytes`` of every wished ``archive_id``, and perhaps of a few others.
 
-    A short list goes to where the archives are scanned; only a very long one has them shuffled.
+    Archives are too large to shuffle and a wish list may be too long to broadcast. What goes to
+    the scan is a Bloom filter of fixed size, and ``for_wishes`` drops what came of the others.
     """
-    landed = wishes.dropna(subset="archive_id")
-    landed = landed.hint(join_strategy(landed, MAX_BROADCAST_WISHES))
-    return archive_bytes(archives).drop("archive_name").join(landed, "archive_id")
+    position = F.xxhash64("archive_id")
+    word, bit = F.pmod(word_of(position), F.lit(FILTER_WORDS)), bit_of(position)
+    words = wishes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (
+        archive_bytes(archives)
+        .join(F.broadcast(words), word == F.col("word"))
+        .where(F.col("bits").bitwiseAND(bit) != 0)
+        .drop("word", "bits")
+    )
+
+
+def for_wishes(found: DataFrame, wishes: DataFrame) -> DataFrame:
+    """What was found in the archives that a stored wish list names, beside the list's columns."""
+    return found.join(wishes.hint(join_strategy(wishes, MAX_BROADCAST_WISHES)), "archive_id")
 
 
 def archive_bytes(archives: DataFrame) -> DataFrame:
@@ -70,7 +86,7 @@ def missing_downloads(manifest: DataFrame, archives: DataFrame) -> DataFrame:
         .agg(F.min("survey_key").alias("survey_key"), F.min("url").alias("url"))
     )
     wishes = locate(needed, archives)
-    broken = list_members(fetch(wishes.select("archive_id"), archives)).dropna(subset="cause")
+    broken = list_members(fetch(wishes, archives)).dropna(subset="cause")
     absent = wishes.where(F.col("archive_id").isNull())
     return absent.unionByName(wishes.join(broken, "archive_id", "left_semi")).select(
         F.col("archive_name").alias("file_name"),

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from hearthlink.functions import names
 from hearthlink.functions.text import lookup
-from hearthlink.operators.archives import archive_bytes, fetch, latest_copies, locate
+from hearthlink.operators.archives import archive_bytes, fetch, for_wishes, latest_copies, locate
 from hearthlink.operators.manifest import FILE_OWNER, NEEDED_FILE
 from hearthlink.relational import union_all
 from hearthlink.settings import DATA_FORMATS, KEY_PARTS, SAS, STATA, DataFormat, Module, Variable
-from hearthlink.sources.archives import Records, Scan, scan_data_files
+from hearthlink.sources.archives import (
+    FILE_FIELDS,
+    Records,
+    decode_data_files,
+    file_rows,
+    record_rows,
+)
 from hearthlink.storage.scratch import Store, materialize
 
 
@@ -20,8 +26,8 @@ from hearthlink.storage.scratch import Store, materialize
 class Reading:
     """The result of reading some needed files.
 
-    ``status`` has one row per file and format tried, with the columns of ``Scan.files`` and the
-    further outcome ``not_landed``. ``records`` has the records of the files that were read.
+    ``status`` has one row per file and format tried, with what ``file_rows`` tell of it or the
+    outcome ``not_landed``. ``records`` has the records of the files that were read.
     """
 
     status: DataFrame
@@ -33,14 +39,15 @@ def was_read() -> Column:
     return F.col("outcome") == "read"
 
 
+def _named_file(file_format: DataFormat) -> dict[str, Column]:
+    """The columns that have each archive's own data file of a format decoded."""
+    data_file = names.data_file_in(F.col("archive_name"), file_format)
+    return {"file_format": F.lit(file_format.name), "data_file": data_file}
+
+
 def _in_format(files: DataFrame, file_format: DataFormat) -> DataFrame:
-    return files.withColumns(
-        {
-            "file_format": F.lit(file_format.name),
-            "archive_name": names.archive_name(F.col("file_name"), file_format),
-            "data_file": names.data_file_name(F.col("file_name"), file_format),
-        }
-    )
+    archive_name = names.archive_name(F.col("file_name"), file_format)
+    return files.withColumns({"file_format": F.lit(file_format.name), "archive_name": archive_name})
 
 
 def read_files(
@@ -53,14 +60,13 @@ def read_files(
 ) -> Reading:
     """Read each needed file from the latest copy of its archive. No other archive is opened."""
     wishes = locate(_in_format(files.select(NEEDED_FILE), file_format), archives)
-    provenance = ["archive_id", *FILE_OWNER, "file_format"]
-    landed = fetch(wishes.select(*provenance, "file_name", "data_file"), archives)
-    scan = scan_data_files(landed, variables, records, store)
-    status = wishes.join(scan.files.drop(*provenance), "file_name", "left")
-    return Reading(
-        status=store(status.fillna({"outcome": "not_landed"}), "file_status"),
-        records=scan.records.drop("file_name", "member_path"),
-    )
+    landed = fetch(wishes, archives).withColumns(_named_file(file_format)).drop("archive_name")
+    provenance = wishes.select("archive_id", "file_name", *FILE_OWNER, "file_format")
+    decoded = decode_data_files(landed, variables, records)
+    decoded = store(for_wishes(decoded, provenance), "module_rows")
+    status = wishes.join(file_rows(decoded).select("file_name", *FILE_FIELDS), "file_name", "left")
+    status = store(status.fillna({"outcome": "not_landed"}), "file_status")
+    return Reading(status, record_rows(decoded))
 
 
 def read_best_format(
@@ -77,10 +83,11 @@ def read_best_format(
 
 def read_every_file(
     archives: DataFrame, file_format: DataFormat, variables: Sequence[Variable]
-) -> Scan:
-    """Read the codes of all files of a format, in whichever archive they lie."""
+) -> DataFrame:
+    """The stored, decoded codes of all files of a format, in whichever archive they lie."""
     wanted = {"file_format": F.lit(file_format.name), "data_file": F.lit(None).cast("string")}
-    return scan_data_files(archive_bytes(archives).withColumns(wanted), variables, "codes")
+    decoded = decode_data_files(archive_bytes(archives).withColumns(wanted), variables, "codes")
+    return materialize(decoded, "decoded")
 
 
 def with_person_key(records: DataFrame, modules: Sequence[Module]) -> DataFrame:
@@ -128,10 +135,17 @@ def compare_formats(archives: DataFrame, variables: Sequence[Variable]) -> DataF
     )
     wishes = locate(union_all(_in_format(files, f) for f in DATA_FORMATS), archives)
     as_stored = [Variable(v.name, "string" if v.dtype == "string" else "double") for v in variables]
-    scan = scan_data_files(fetch(wishes, archives), as_stored, "codes")
+    is_stata = F.col("archive_name").endswith(STATA.archive_ending)
+    stata, sas = _named_file(STATA), _named_file(SAS)
+    landed = fetch(wishes, archives).withColumns(
+        {name: F.when(is_stata, stata[name]).otherwise(sas[name]) for name in stata}
+    )
+    provenance = wishes.select("archive_id", "file_name", "file_format")
+    decoded = decode_data_files(landed, as_stored, "codes")
+    decoded = materialize(for_wishes(decoded, provenance), "decoded")
 
     in_stata = F.col("file_format") == STATA.name
-    sizes = scan.files.groupBy("file_name").agg(
+    sizes = file_rows(decoded).groupBy("file_name").agg(
         F.max(F.when(in_stata, F.col("n_rows"))).alias("n_stata"),
         F.max(F.when(~in_stata, F.col("n_rows"))).alias("n_sas"),
     )
@@ -140,7 +154,8 @@ def compare_formats(archives: DataFrame, variables: Sequence[Variable]) -> DataF
         for v in variables
     ]
     twins = (
-        scan.records.groupBy("file_name", *values)
+        record_rows(decoded)
+        .groupBy("file_name", *values)
         .agg(F.least(F.count_if(in_stata), F.count_if(~in_stata)).alias("n_twins"))
         .groupBy("file_name")
         .agg(F.sum("n_twins").alias("n_twins"))

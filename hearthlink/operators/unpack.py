@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlink.functions.names import base_name, join_path, tree_path
-from hearthlink.operators.archives import MAX_BROADCAST_WISHES, archive_bytes, fetch, locate
+from hearthlink.operators.archives import MAX_BROADCAST_WISHES, fetch, for_wishes, locate
 from hearthlink.relational import greatest_by, union_all
 from hearthlink.sources.archives import list_members
 from hearthlink.storage.file_tree import FileTree, is_safe_path, list_files
@@ -42,7 +42,8 @@ def unpack(files: DataFrame, archives: DataFrame, root: str, ledger_path: str) -
     current = locate(wishes, archives).dropna(subset="archive_id")
     new = current.join(ledger.read(), ["file_path", "archive_id"], "left_anti")
 
-    members = materialize(list_members(fetch(new.drop("file_path"), archives)), "members")
+    owners = new.select("archive_id", "survey_key", "module")
+    members = materialize(for_wishes(list_members(fetch(new, archives)), owners), "members")
     bad = members.dropna(subset="cause")
     target = tree_path(F.col("survey_key"), F.col("module"), base_name(F.col("member_path")))
     claims = union_all(
@@ -77,7 +78,7 @@ def _extract(placements: DataFrame, archives: DataFrame, tree: FileTree) -> None
         .agg(F.collect_list(F.struct("member_path", "file_path")).alias("targets"))
         .hint(join_strategy(placements, MAX_BROADCAST_WISHES))
     )
-    to_extract = archive_bytes(archives).join(per_archive, "archive_id")
+    to_extract = fetch(placements, archives).join(per_archive, "archive_id")
     for_each(to_extract, ["zip_bytes", "targets"], write)
 
 

@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthlink.concurrency import together
 from hearthlink.operators import reading
 from hearthlink.plans.inputs import Inputs
 from hearthlink.settings import DEFAULTS, KEY_PARTS, SAS, STATA, Settings, Variable
-from hearthlink.sources.archives import Records, Scan
+from hearthlink.sources.archives import Records, file_rows, record_rows
 from hearthlink.sources.landing import land_archives, read_landing_folder
 from hearthlink.storage.csv_files import publish_csv, write_csv
 from hearthlink.storage.scratch import scratch_dir
@@ -56,8 +55,8 @@ def scan_sas(
 
     What can't be read goes to ``reports/unreadable``.
     """
-    scan = reading.read_every_file(Inputs(spark, data_dir).archives, SAS, variables)
-    return _report_and_list(scan, out_dir or scratch_dir(spark, "scan"))
+    decoded = reading.read_every_file(Inputs(spark, data_dir).archives, SAS, variables)
+    return _report_and_list(decoded, out_dir or scratch_dir(spark, "scan"))
 
 
 def data_file_status(
@@ -122,8 +121,8 @@ def _read_stata(inputs: Inputs, records: Records) -> reading.Reading:
     return reading.read_files(inputs.needed_files, inputs.archives, STATA, variables, records)
 
 
-def _report_and_list(scan: Scan, out_dir: str) -> DataFrame:
-    failures = scan.files.where(F.col("outcome").isin("bad_archive", "unreadable"))
+def _report_and_list(decoded: DataFrame, out_dir: str) -> DataFrame:
+    failures = file_rows(decoded).where(~reading.was_read())
     report = failures.select("archive_id", "archive_name", "member_path", "outcome", "cause")
     write_csv(report, f"{out_dir}/reports/unreadable")
-    return scan.records.drop("archive_name", "file_format")
+    return record_rows(decoded).drop("archive_name")

@@ -7,7 +7,6 @@ import hashlib
 import io
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from typing import BinaryIO, Literal
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from hearthlink.settings import DATA_FORMATS, Variable
 from hearthlink.sources.data_files import CHUNK_BYTES, READERS, Chunk, as_number, as_text
-from hearthlink.storage.scratch import Store, materialize
 from hearthlink.tasks import Piece, flat_map, piece_size
 
 # A data file up to this size is inflated in memory. A larger one is streamed from its archive.
@@ -41,20 +39,6 @@ FILE_FIELDS = {
 }
 
 
-@dataclass(frozen=True)
-class Scan:
-    """What was found in some archives. Both tables repeat the archives' other columns.
-
-    ``files`` has one row per data file, or per archive that failed: its ``member_path``, its
-    ``outcome`` (``read``, ``unreadable``, ``no_data_file`` or ``bad_archive``), the ``cause`` of
-    a failure, ``n_rows`` and the descriptions of the wanted ``variables`` that it has.
-    ``records`` has one row per record of a file that was read, numbered by ``record_no``.
-    """
-
-    files: DataFrame
-    records: DataFrame
-
-
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per member that isn't a folder: ``member_path``, ``n_bytes`` and ``sha256``.
 
@@ -64,28 +48,37 @@ def list_members(archives: DataFrame) -> DataFrame:
     return flat_map(archives, ["zip_bytes"], fields, _members)
 
 
-def scan_data_files(
-    archives: DataFrame, variables: Sequence[Variable], records: Records, store: Store = materialize
-) -> Scan:
-    """Decode data files once, into a stored table with one column per variable.
+def decode_data_files(
+    archives: DataFrame, variables: Sequence[Variable], records: Records
+) -> DataFrame:
+    """Decode data files into one table that holds both their ``file_rows`` and ``record_rows``.
 
     Beside ``zip_bytes``, each archive names a ``file_format`` and the upper-cased ``data_file``
-    to read; where that is null, every file of the format is read. A file gives all of its
-    records or none.
+    to read; where that is null, every file of the format is read. Its other columns are repeated.
+    A file gives all of its records or none.
     """
     columns = {"record_no": "bigint"} | {v.name: _column_type(v, records) for v in variables}
     fields = {"member_path": "string"} | FILE_FIELDS | columns
-    decoded = flat_map(
-        archives.withColumn("_format", F.col("file_format")),
-        ["zip_bytes", "_format", "data_file"],
+    return flat_map(
+        archives,
+        ["zip_bytes", "file_format", "data_file"],
         ", ".join(f"`{name}` {dtype}" for name, dtype in fields.items()),
         partial(_data_files, variables=tuple(variables), records=records),
     )
-    stored = store(decoded, "module_rows")
-    return Scan(
-        files=stored.where(F.col("outcome").isNotNull()).drop(*columns),
-        records=stored.where(F.col("record_no").isNotNull()).drop(*FILE_FIELDS),
-    )
+
+
+def file_rows(decoded: DataFrame) -> DataFrame:
+    """One row per data file, or per archive that failed.
+
+    It has the ``member_path``, the ``outcome`` (``read``, ``unreadable``, ``no_data_file`` or
+    ``bad_archive``), the ``cause`` of a failure, ``n_rows`` and the wanted ``variables`` found.
+    """
+    return decoded.where(F.col("outcome").isNotNull())
+
+
+def record_rows(decoded: DataFrame) -> DataFrame:
+    """One row per record, numbered in its file by ``record_no``, with a column per variable."""
+    return decoded.where(F.col("record_no").isNotNull()).drop(*FILE_FIELDS)
 
 
 def _column_type(variable: Variable, records: Records) -> str:

@@ -10,6 +10,7 @@ from hearthlink.operators.reading import Reading, read_files, was_read
 from hearthlink.plans.passes import IngestFolder
 from hearthlink.relational import greatest_by
 from hearthlink.settings import DEFAULTS, STATA, Settings
+from hearthlink.sources.archives import record_rows
 from hearthlink.storage.scratch import materialize
 from hearthlink.streaming.inbox import drain, read_inbox
 
@@ -36,7 +37,7 @@ def ingest_new_archives(
         touched = latest.where(F.col("batch_id") == batch_id)
         status = materialize(of_surveys(latest, touched), "status")
         current = status.where(was_read()).select("batch_id", "archive_id")
-        records = all_batches("module_rows", read.records).where(F.col("record_no").isNotNull())
+        records = record_rows(all_batches("module_rows", read.records))
         folder.store_persons(Reading(status, records.join(current, current.columns, "left_semi")))
 
     def ingest(archives: DataFrame, batch_id: int) -> None:

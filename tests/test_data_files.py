@@ -11,6 +11,7 @@ import pytest
 from hearthlink.operators.reading import read_every_file
 from hearthlink.settings import SAS, STATA, Variable
 from hearthlink.sources import archives
+from hearthlink.sources.archives import file_rows, record_rows
 from hearthlink.sources.data_files import SasFile, StataFile, as_number, as_text
 from hearthlink.sources.landing import land_archives, read_landing_folder
 from hearthlink.sources.tables import SCHEMAS
@@ -97,9 +98,10 @@ def test_large_file_is_streamed_whole_or_not_at_all(spark, monkeypatch, file_for
     content, name = build({"A": np.arange(1.0, 120_001)}), f"big{file_format.extension}"
     stored = archives_of(spark, whole=zip_of({name: content}), cut=zip_of({name: content[:-9000]}))
     scan = read_every_file(stored, file_format, [Variable("a"), Variable("absent")])
-    assert_rows(scan.files.select("outcome", "n_rows"), [("read", 120_000), ("unreadable", None)])
+    outcomes = file_rows(scan).select("outcome", "n_rows")
+    assert_rows(outcomes, [("read", 120_000), ("unreadable", None)])
     assert_rows(
-        scan.records.select("archive_id", "record_no", "a", "absent"),
+        record_rows(scan).select("archive_id", "record_no", "a", "absent"),
         [(1, number, number, None) for number in range(1, 120_001)],
     )
 
@@ -108,9 +110,9 @@ def test_one_damaged_member_spoils_its_archive(spark):
     members = {"a.dta": stata_file({"a": [1]}), "guide.pdf": b"original"}
     content = zip_of(members, zipfile.ZIP_STORED).replace(b"original", b"tampered")
     scan = read_every_file(archives_of(spark, x=content), STATA, [Variable("a")])
-    (file,) = scan.files.collect()
+    (file,) = file_rows(scan).collect()
     assert file.outcome == "bad_archive" and "CRC" in file.cause
-    assert scan.records.isEmpty()
+    assert record_rows(scan).isEmpty()
 
 
 @pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
@@ -126,9 +128,9 @@ def test_wrong_checksum_of_a_readable_file_spoils_its_archive(
     zip_bytes = zip_of({"a.dta": content}, compression).replace(checksum, bytes(4))
     schema = "zip_bytes binary, file_format string, data_file string"
     wanted = frame(spark, [(zip_bytes, "stata", "A.DTA")], schema)
-    scan = archives.scan_data_files(wanted, [Variable("a")], records)
-    assert_rows(scan.files.select("outcome"), [("bad_archive",)])
-    assert scan.records.isEmpty()
+    scan = archives.decode_data_files(wanted, [Variable("a")], records)
+    assert_rows(file_rows(scan).select("outcome"), [("bad_archive",)])
+    assert record_rows(scan).isEmpty()
 
 
 def test_landing_folder_keeps_empty_archives_and_odd_names(spark, tmp_path):

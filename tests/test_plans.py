@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from hearthlink.operators import archives
 from hearthlink.operators.manifest import of_surveys
-from hearthlink.plans import codebooks, literacy, quality, reconciliation, submission
+from hearthlink.plans import codebooks, data_files, literacy, quality, reconciliation, submission
+from hearthlink.plans.archives import pending_archives
 from hearthlink.plans.inputs import Inputs
-from hearthlink.storage.scratch import materialize
+from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_rows
 
 
@@ -54,16 +55,18 @@ def test_choosing_the_latest_copies_reads_no_archive_bytes(spark, messy_dir):
     assert "zip_bytes" not in final_plan(archives.latest_copies(Inputs(spark, messy_dir).archives))
 
 
-def test_archive_bytes_are_shuffled_only_for_a_long_wish_list(cluster_like, messy_dir, monkeypatch):
+def test_archive_bytes_are_not_shuffled(cluster_like, messy_dir):
     landed = Inputs(cluster_like, messy_dir).archives
-    wishes = materialize(archives.latest_copies(landed), "wishes")
-    near = archives.fetch(wishes, landed)
-    assert "Exchange hashpartitioning" not in final_plan(near)
+    fetched = archives.fetch(cluster_like.range(5).toDF("archive_id"), landed)
+    assert_rows(fetched.select("archive_id"), [(number,) for number in range(5)])
+    assert "hashpartitioning(archive_id" not in final_plan(fetched)
 
+
+def test_full_filter_and_long_wish_list_change_no_result(cluster_like, messy_dir, monkeypatch):
+    monkeypatch.setattr(archives, "FILTER_WORDS", 1)
     monkeypatch.setattr(archives, "MAX_BROADCAST_WISHES", 10)
-    shuffled = archives.fetch(wishes, landed)
-    assert "Broadcast" not in final_plan(shuffled)
-    assert_rows(shuffled, near)
+    for job in (data_files.load_modules, data_files.format_agreement, pending_archives):
+        assert_rows(job(cluster_like, messy_dir), getattr(BruteForce(messy_dir), job.__name__)())
 
 
 def test_labelling_does_not_shuffle_the_interviews(cluster_like, messy_dir):
