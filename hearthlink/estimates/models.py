@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlink.estimates.rates import SAMPLE, scored, with_score
 from hearthlink.functions.persons import (
     has_complete_key,
     in_module,
@@ -29,7 +30,6 @@ from hearthlink.settings import (
     PERSON_KEY,
     TOWN,
 )
-from hearthlink.statistics.rates import SAMPLE, scored, with_score
 from hearthlink.storage.scratch import materialize
 
 ADULT_AGES = (15, 97)

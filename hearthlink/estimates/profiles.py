@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlink.estimates.rates import SAMPLE
 from hearthlink.relational import all_of
 from hearthlink.settings import CLUSTER_KEY, HOUSEHOLD_KEY, PERSON_KEY
-from hearthlink.statistics.rates import SAMPLE
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14

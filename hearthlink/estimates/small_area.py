@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlink.estimates.rates import SAMPLE, scored, weight_sums
 from hearthlink.functions.persons import is_eligible, known_schooling, residence_name
 from hearthlink.settings import INTERVIEW_MODULES
-from hearthlink.statistics.rates import SAMPLE, scored, weight_sums
 from hearthlink.storage.scratch import materialize
 
 AREA = [*SAMPLE, "region", "residence"]

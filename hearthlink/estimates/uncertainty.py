@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlink.estimates.rates import SAMPLE, scored, weight_sums
 from hearthlink.relational import lookup_join
-from hearthlink.statistics.rates import SAMPLE, scored, weight_sums
 
 # Errors below this are rounding noise.
 NEGLIGIBLE_ERROR = 1e-12

@@ -7,10 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthlink.estimates.rates import SAMPLE
 from hearthlink.functions.persons import in_module, is_eligible
 from hearthlink.relational import lookup_join
 from hearthlink.settings import COUNTRYSIDE, MEMBERS, TOWN, WOMEN
-from hearthlink.statistics.rates import SAMPLE
 from hearthlink.storage.scratch import materialize
 
 AGE_BAND = 5

@@ -31,4 +31,6 @@ def official_name(country: Column, aliases: Mapping[str, str]) -> Column:
 
 def note_source(note: Column) -> Column:
     """The lower-cased opening clause of a note, which names where the value comes from."""
-    return F.trim(F.lower(F.regexp_extract(note, "^[^.,;]*", 0)))
+    for stop in ".,;":
+        note = F.substring_index(note, stop, 1)
+    return F.trim(F.lower(note))

@@ -95,6 +95,6 @@ def frequent_sources(submissions: DataFrame, one_in: int = 500) -> DataFrame:
     counts = (
         submissions.groupBy(note_source(F.col("note")).alias("source_text"))
         .agg(F.count("*").alias("n_notes"))
-        .where(F.when(F.col("source_text") != "", F.col("n_notes")) > 0)
+        .where(F.col("source_text") != "")
     )
     return counts.where(F.col("n_notes") * one_in >= counts.agg(F.sum("n_notes")).scalar())

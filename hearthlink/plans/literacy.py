@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlink.estimates import models, rates, uncertainty
+from hearthlink.estimates.small_area import area_estimates
 from hearthlink.functions.persons import in_module
 from hearthlink.operators import reading
 from hearthlink.operators.catalog import survey_periods
@@ -10,8 +12,6 @@ from hearthlink.operators.modules import harmonize
 from hearthlink.plans.inputs import Inputs
 from hearthlink.relational import any_of, union_all
 from hearthlink.settings import DEFAULTS, INTERVIEW_MODULES, Settings, Variable
-from hearthlink.statistics import models, rates, uncertainty
-from hearthlink.statistics.small_area import area_estimates
 from hearthlink.storage.csv_files import publish_csv, write_csv
 from hearthlink.storage.scratch import scratch_dir
 

@@ -14,6 +14,7 @@ from hearthlink.operators.modules import (
     RECORD_KEY,
     keyed_module,
     latest_records,
+    linkable,
     module_counts,
 )
 from hearthlink.plans.inputs import Inputs
@@ -47,28 +48,15 @@ def link_surveys(
     tables = Inputs(spark, data_dir, settings).module_tables
     surveys = materialize(module_counts(tables), "surveys")
     finished = KeyedTable(spark, f"{out_dir}/state/linked", surveys.schema, ["survey_id"])
-    linkable = F.col("n_modules") >= settings.min_modules
-    to_link = surveys.where(linkable).join(finished.read(), "survey_id", "left_anti")
-    store, _ = together(
+    enough_modules = F.col("n_modules") >= settings.min_modules
+    to_link = surveys.where(enough_modules).join(finished.read(), "survey_id", "left_anti")
+    stored, _ = together(
         spark,
-        lambda: _store_linked(tables, to_link, out_dir, settings),
-        lambda: write_csv(surveys.where(~linkable), f"{out_dir}/reports/unlinked_surveys"),
+        lambda: store_linked(tables, to_link, out_dir, settings),
+        lambda: write_csv(surveys.where(~enough_modules), f"{out_dir}/reports/unlinked_surveys"),
     )
     finished.upsert(to_link)
-    return store.read()
-
-
-def relink_surveys(
-    tables: Mapping[str, DataFrame],
-    touched: DataFrame | None,
-    out_dir: str,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Link the touched surveys, or all, from all their rows, and return the whole store."""
-    surveys = module_counts(tables).where(F.col("n_modules") >= settings.min_modules)
-    if touched is not None:
-        surveys = surveys.join(touched, "survey_id", "left_semi")
-    return _store_linked(tables, materialize(surveys, "surveys"), out_dir, settings).read()
+    return stored
 
 
 def relink_changed_surveys(
@@ -84,17 +72,17 @@ def relink_changed_surveys(
     """
     out_dir = out_dir or scratch_dir(spark, "linkage")
     tables = Inputs(spark, data_dir, settings).module_tables
-    is_late = F.col("loaded_at") >= since
+    is_early, is_late = two_loads(since)
+
+    earlier = {code: table.where(is_early) for code, table in tables.items()}
+    first = materialize(linkable(earlier, settings.min_modules), "surveys")
+    stored = store_linked(earlier, first, out_dir, settings).join(first, "survey_id", "left_semi")
+    before = materialize(_survey_sizes(stored, "n_before"), "sizes")
 
-    earlier = {code: table.where(~is_late) for code, table in tables.items()}
-    stored = relink_surveys(earlier, None, out_dir, settings)
     arrivals = union_all(table.where(is_late).select("survey_id") for table in tables.values())
-    before, touched = together(
-        spark,
-        lambda: materialize(_survey_sizes(stored, "n_before"), "sizes"),
-        lambda: materialize(arrivals.distinct(), "touched"),
-    )
-    stored = relink_surveys(tables, touched, out_dir, settings)
+    touched = linkable(tables, settings.min_modules).join(arrivals.distinct(), "survey_id")
+    touched = materialize(touched, "surveys")
+    stored = store_linked(tables, touched, out_dir, settings)
     return (
         _survey_sizes(stored, "n_after")
         .join(before, "survey_id", "left")
@@ -130,9 +118,10 @@ def two_loads(since: datetime) -> tuple[Column, Column]:
     return F.col("loaded_at") < since, F.col("loaded_at") >= since
 
 
-def _store_linked(
-    tables: Mapping[str, DataFrame], surveys: DataFrame, out_dir: str, settings: Settings
-) -> SurveyFolders:
+def store_linked(
+    tables: Mapping[str, DataFrame], surveys: DataFrame, out_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Link some surveys from all their rows, replace their folders and return the whole store."""
     modules = {
         module.code: keyed_module(tables[module.code], module).join(surveys, "survey_id", "semi")
         for module in settings.modules
@@ -140,7 +129,7 @@ def _store_linked(
     linked = link(modules, PERSON_KEY)
     store = SurveyFolders(linked.sparkSession, f"{out_dir}/persons", linked.schema, "survey_id")
     store.replace(linked)
-    return store
+    return store.read()
 
 
 def _survey_sizes(linked: DataFrame, name: str) -> DataFrame:

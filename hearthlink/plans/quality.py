@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlink.estimates.profiles import estimated_sizes
+from hearthlink.estimates.record_matching import match_broken_keys
 from hearthlink.operators import key_checks
 from hearthlink.operators.kinship import follow_mothers
 from hearthlink.operators.matching import propose_lines
 from hearthlink.plans.inputs import Inputs
-from hearthlink.statistics.profiles import estimated_sizes
-from hearthlink.statistics.record_matching import match_broken_keys
 
 
 def linkage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

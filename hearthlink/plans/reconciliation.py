@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlink.operators import periods, reconcile
-from hearthlink.operators.catalog import downloadable_files, published_periods
+from hearthlink.operators.catalog import published_periods
 from hearthlink.plans.catalog import SNAPSHOT_FOLDER
 from hearthlink.plans.inputs import Inputs
 from hearthlink.settings import DEFAULTS, Settings
@@ -19,12 +19,11 @@ def reconciliation_report(
 ) -> DataFrame:
     """Cited and published periods side by side, paired where code and label are equal.
 
-    Writes the sheet to ``review_sheet`` and the catalog behind it to ``catalog_snapshot``.
+    Writes the sheet to ``review_sheet`` and the distinct catalog rows to ``catalog_snapshot``.
     """
     inputs = Inputs(spark, data_dir, settings)
     out_dir = out_dir or scratch_dir(spark, "reconciliation")
-    catalog = downloadable_files(inputs.entries, inputs.urls, inputs.table("catalog_countries"))
-    snapshot = publish_csv(catalog, f"{out_dir}/{SNAPSHOT_FOLDER}")
+    snapshot = publish_csv(inputs.catalog, f"{out_dir}/{SNAPSHOT_FOLDER}")
     sheet = reconcile.review_sheet(inputs.held, published_periods(snapshot))
     return publish_csv(sheet, f"{out_dir}/{REVIEW_SHEET}")
 

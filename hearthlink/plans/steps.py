@@ -235,8 +235,7 @@ def linkable_surveys(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The surveys that have rows in enough modules to be linked."""
-    counts = modules.module_counts(Inputs(spark, data_dir, settings).module_tables)
-    return counts.where(F.col("n_modules") >= settings.min_modules)
+    return modules.linkable(Inputs(spark, data_dir, settings).module_tables, settings.min_modules)
 
 
 def link_modules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

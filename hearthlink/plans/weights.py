@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlink.estimates.models import response_weights
+from hearthlink.estimates.profiles import weight_quantiles
+from hearthlink.estimates.weights import raking_factors, trimmed_weights
 from hearthlink.plans.inputs import Inputs
-from hearthlink.statistics.models import response_weights
-from hearthlink.statistics.profiles import weight_quantiles
-from hearthlink.statistics.weights import raking_factors, trimmed_weights
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

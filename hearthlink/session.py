@@ -25,23 +25,41 @@ def get_session(master: str | None = None, config: Mapping[str, str] | None = No
     """A session as the jobs expect it; without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("hearthlink")
     builder = builder.config(map={**SESSION_DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unless_chosen(spark, local_defaults(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_defaults(spark: SparkSession) -> dict[str, int]:
+    """On one machine, a shuffle partition per core serves better than Spark's 200."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
 
 
 @contextmanager
-def preferring(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Use a setting inside the block, unless the session has a value of its own for it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Use some settings inside the block, except where the session has values of its own."""
+    changed = _set_unless_chosen(spark, settings)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in changed:
+            spark.conf.unset(key)
 
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
     """Have readers list many folders with one task per core, and not with one for each folder."""
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return preferring(spark, key, spark.sparkContext.defaultParallelism)
+    return preferring(spark, {key: spark.sparkContext.defaultParallelism})
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

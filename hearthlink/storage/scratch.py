@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlink.session import is_local
 from hearthlink.storage import paths
 
 # Writes rows as a table of the given name and returns them as read from there.
@@ -24,7 +25,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthlink-"))
         root = context.getCheckpointDir()

@@ -29,7 +29,7 @@ class SurveyFolders:
         Each folder takes time however small it is, so even a few bytes are shared among the cores.
         """
         balanced = rows.select(self.schema.names).hint("rebalance", self.key)
-        with preferring(self.spark, SMALLEST_TASK, "64k"):
+        with preferring(self.spark, {SMALLEST_TASK: "64k"}):
             self._writer(balanced).save(self.path)
 
     def clear(self, surveys: DataFrame) -> None:

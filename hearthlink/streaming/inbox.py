@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.concurrency import together
-from hearthlink.session import preferring
+from hearthlink.session import local_defaults, preferring
 from hearthlink.sources.tables import SCHEMAS, read_table
 from hearthlink.storage import paths
 from hearthlink.storage.scratch import scratch_dir, scratch_scope
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late here, so state never expires and must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -30,8 +35,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     """
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    # No row is ever too late here, so state never expires and must not live on the heap.
-    with preferring(spark, STATE_STORE, ROCKSDB):
+    with preferring(spark, STATE_ON_DISK | local_defaults(spark)):
         query = writer.trigger(availableNow=True).foreachBatch(scratch_scope(spark)(handle)).start()
     try:
         query.awaitTermination()

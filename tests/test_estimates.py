@@ -4,6 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hearthlink.estimates.models import imputed_literacy
+from hearthlink.estimates.rates import SAMPLE
+from hearthlink.estimates.record_matching import MEMBER, match_broken_keys
+from hearthlink.estimates.small_area import area_estimates
 from hearthlink.operators.wordings import answer_categories
 from hearthlink.plans import codebooks, literacy, quality, weights
 from hearthlink.plans.literacy_sql import SCORED
@@ -12,10 +16,6 @@ from hearthlink.plans.quality_sql import COMPLETE_KEY, ELIGIBLE_MEMBERS
 from hearthlink.settings import CLUSTER_KEY, HOUSEHOLD_KEY, PERSON_KEY
 from hearthlink.sources.sheets import read_sheet
 from hearthlink.sources.tables import SCHEMAS
-from hearthlink.statistics.models import imputed_literacy
-from hearthlink.statistics.rates import SAMPLE
-from hearthlink.statistics.record_matching import MEMBER, match_broken_keys
-from hearthlink.statistics.small_area import area_estimates
 from tests.support.builders import PERSON_SCHEMA, frame, person
 from tests.support.compare import assert_rows, rows_of, run_sql
 

@@ -2,11 +2,11 @@
 
 import numpy as np
 
+from hearthlink.estimates.rates import households_by_readers
+from hearthlink.estimates.weights import trimmed_weights
 from hearthlink.operators.archives import copy_history
 from hearthlink.operators.kinship import follow_mothers
 from hearthlink.sources.tables import SCHEMAS
-from hearthlink.statistics.rates import households_by_readers
-from hearthlink.statistics.weights import trimmed_weights
 from tests.support.builders import PERSON_SCHEMA, day, frame, person
 from tests.support.compare import assert_rows
 

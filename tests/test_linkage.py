@@ -111,10 +111,11 @@ def test_rerun_redoes_unfinished_surveys_and_skips_finished_ones(spark, tmp_path
 
 def test_relinking_replaces_only_touched_surveys(spark, tmp_path):
     data_dir, out = write_persons(tmp_path / "tables", late_women="BC"), tmp_path / "out"
-    changes = persons.relink_changed_surveys(spark, data_dir, str(out))
-    assert_rows(changes, [("A", False, 1, 1), ("B", True, 1, 2), ("C", True, 0, 1)])
+    changes = [("A", False, 1, 1), ("B", True, 1, 2), ("C", True, 0, 1)]
+    assert_rows(persons.relink_changed_surveys(spark, data_dir, str(out)), changes)
     written = {s: max(files_under(out / "persons" / f"survey_id={s}").values()) for s in "ABC"}
     assert written["A"] < min(written["B"], written["C"])
+    assert_rows(persons.relink_changed_surveys(spark, data_dir, str(out)), changes)
 
 
 def test_upsert_does_not_depend_on_how_the_rows_are_batched(spark, messy_dir, tmp_path):
