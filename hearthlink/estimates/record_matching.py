@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlink.functions.bits import fingerprint
 from hearthlink.functions.persons import (
     has_complete_key,
     interviewed_sex,
@@ -35,6 +36,7 @@ TOLERANCES = {"sex": 0, "age": AGE_TOLERANCE, "schooling": 0}
 INTERVIEW = [*RECORD_KEY, "case_id", *TOLERANCES]
 MEMBER_PLACE = ["member_household_no", "member_line_no"]
 MEMBER = [*CLUSTER_KEY, *MEMBER_PLACE]
+BLOCK = ["block_household", *(f"block_{name}" for name in TOLERANCES)]
 
 # Above one half, no other candidate can be as likely.
 MIN_PROBABILITY = 0.5
@@ -128,20 +130,9 @@ def _weigh_candidates(
     seeking: DataFrame, free: DataFrame, weights: dict[str, TraitWeights]
 ) -> DataFrame:
     """Per interview, a summary of its candidates ``at_home`` and of those ``in_cluster``."""
-    compared = {f"block_{name}": F.col(name).cast("bigint") for name in TOLERANCES}
-    compared["block_household"] = F.col("member_household_no")
-    block = F.xxhash64(*(part for name in compared for part in (F.col(name).isNull(), name)))
-
-    nearby = lookup_join(free, seeking.select(CLUSTER_KEY).distinct(), CLUSTER_KEY, "left_semi")
-    for name, value in compared.items():
-        own_or_any = F.array_distinct(F.array(value, F.lit(None)))
-        nearby = nearby.withColumn(name, F.explode(own_or_any))
-    blocks = nearby.groupBy(*CLUSTER_KEY, block.alias("block")).agg(
-        F.count("*").alias("n"), *(F.min(name).alias(name) for name in MEMBER_PLACE)
-    )
-
     probes = seeking.withColumn("at_home", F.explode(F.lit([True, False])))
     probes = probes.withColumn("block_household", F.when(F.col("at_home"), F.col("household_no")))
+    blocks = _member_blocks(free, probes)
     for name, weight in weights.items():
         probes = probes.select("*", F.inline(_ways_to_agree(name, weight)))
 
@@ -154,7 +145,7 @@ def _weigh_candidates(
         F.max(F.struct(ratio.alias("ratio"), *MEMBER_PLACE)).alias("best"),
     )
     return (
-        probes.withColumn("block", block)
+        probes.withColumn("block", fingerprint(*BLOCK))
         .join(blocks.hint("merge"), [*CLUSTER_KEY, "block"])
         .groupBy(*INTERVIEW, "at_home")
         .agg(summary.alias("summary"))
@@ -166,6 +157,23 @@ def _weigh_candidates(
     )
 
 
+def _member_blocks(free: DataFrame, probes: DataFrame) -> DataFrame:
+    """The size of each block in the places that are searched, and its member if it has just one."""
+
+    def own_or_any(name: str) -> Column:
+        return F.explode(F.array_distinct(F.array(F.col(name).cast("bigint"), F.lit(None))))
+
+    place = fingerprint("block_household").alias("place")
+    searched = probes.select(*CLUSTER_KEY, place).distinct()
+    members = free.withColumn("block_household", own_or_any("member_household_no"))
+    members = lookup_join(members.select("*", place), searched, searched.columns, "left_semi")
+    for name in TOLERANCES:
+        members = members.withColumn(f"block_{name}", own_or_any(name))
+    return members.groupBy(*CLUSTER_KEY, fingerprint(*BLOCK).alias("block")).agg(
+        F.count("*").alias("n"), *(F.min(name).alias(name) for name in MEMBER_PLACE)
+    )
+
+
 def _ways_to_agree(name: str, weight: TraitWeights) -> Column:
     """The member values to look up for one trait, where null stands for any value."""
 

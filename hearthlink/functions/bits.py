@@ -1,4 +1,4 @@
-"""Sets of integers held as 64-bit words, which ``bit_or`` unites."""
+"""Sets of integers held as 64-bit words, which ``bit_or`` unites, and rows held as one."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,8 @@ def word_of(number: Column) -> Column:
 def bit_of(number: Column) -> Column:
     """That word with only the number's bit set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
+def fingerprint(*names: str) -> Column:
+    """A 64-bit hash of some columns that, unlike Spark's own, tells which of them are null."""
+    return F.xxhash64(*(part for name in names for part in (F.col(name).isNull(), name)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlink.functions.status import ingest_status
-from hearthlink.operators.linkage import link
+from hearthlink.operators.linkage import link, linked_names
 from hearthlink.operators.reading import was_read
 from hearthlink.settings import KEY_PARTS, PERSON_KEY, SAS, STATA, Settings
 
@@ -17,9 +17,13 @@ STATE_SCHEMA = """
 
 def linked_schema(settings: Settings, *format_columns: str) -> StructType:
     """The columns of linked persons whose answers are label text."""
-    payload = [variable for module in settings.modules for variable in module.payload]
+    names = linked_names({m.code: [v.name for v in m.payload] for m in settings.modules})
     fields = ["survey_key string", "survey_id string", *(f"{part} bigint" for part in KEY_PARTS)]
-    fields += [f"`{v.name}` {'string' if v.labelled else v.dtype}" for v in payload]
+    fields += [
+        f"`{names[module.code][variable.name]}` {'string' if variable.labelled else variable.dtype}"
+        for module in settings.modules
+        for variable in module.payload
+    ]
     fields += [f"{name} string" for name in format_columns]
     return StructType.fromDDL(", ".join(fields))
 

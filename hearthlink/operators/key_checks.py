@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthlink.functions.bits import fingerprint
 from hearthlink.functions.persons import (
     has_complete_key,
     in_module,
@@ -69,8 +70,7 @@ def repeated_keys(persons: DataFrame) -> DataFrame:
 
     Rows are compared by a 64-bit hash of their values, so the values themselves aren't shuffled.
     """
-    values = [F.col(name) for name in COMMON_COLUMNS if name not in KEY_PARTS]
-    content = F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+    content = fingerprint(*(name for name in COMMON_COLUMNS if name not in KEY_PARTS))
     by_module = [F.when(in_module(module), F.col("content")) for module in MODULES]
     conflicting = any_of(~F.min(hashed).eqNullSafe(F.max(hashed)) for hashed in by_module)
     return (

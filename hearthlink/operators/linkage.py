@@ -29,7 +29,8 @@ def link(
     probe therefore looks for keys with more than about ``rows_per_slice`` rows, and these are
     joined slice by slice. The probe only picks the route that a key takes, never the result.
     """
-    tables = _with_distinct_names(modules, keys)
+    names = linked_names({code: table.drop(*keys).columns for code, table in modules.items()})
+    tables = [table.withColumnsRenamed(names[code]) for code, table in modules.items()]
     columns = [*keys, *(name for table in tables for name in table.columns if name not in keys)]
     hot = _hot_keys(tables, keys, rows_per_slice)
     if hot.isEmpty():
@@ -41,12 +42,13 @@ def link(
     return usual.select(columns).unionByName(sliced.select(columns))
 
 
-def _with_distinct_names(modules: Mapping[str, DataFrame], keys: Sequence[str]) -> list[DataFrame]:
-    uses = Counter(name for table in modules.values() for name in table.columns if name not in keys)
-    return [
-        table.withColumnsRenamed({name: f"{name}_{code}" for name in uses if uses[name] > 1})
-        for code, table in modules.items()
-    ]
+def linked_names(payloads: Mapping[str, Sequence[str]]) -> dict[str, dict[str, str]]:
+    """Each module's columns as named after linking: with its code, if another has the name too."""
+    uses = Counter(name for names in payloads.values() for name in names)
+    return {
+        code: {name: f"{name}_{code}" if uses[name] > 1 else name for name in names}
+        for code, names in payloads.items()
+    }
 
 
 def _outer_join(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

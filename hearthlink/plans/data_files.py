@@ -86,7 +86,7 @@ def load_modules(
         lambda: write_csv(reading.status_report(read.status), f"{out_dir}/reports/stata_files"),
         lambda: write_csv(reading.variable_entries(read.status), f"{out_dir}/variable_dictionary"),
     )
-    payload = [variable.name for module in settings.modules for variable in module.payload]
+    payload = dict.fromkeys(v.name for module in settings.modules for v in module.payload)
     keyed = reading.with_person_key(read.records, settings.modules)
     return keyed.select("survey_key", "survey_id", "module", *KEY_PARTS, *payload)
 

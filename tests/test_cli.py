@@ -1,6 +1,7 @@
 """From raw files to linked persons on the command line. All files are made up for the test."""
 
 import json
+import shutil
 
 import pytest
 
@@ -24,8 +25,6 @@ def test_import_review_and_ingest(spark, tmp_path):
     for table, text in texts.items():
         (tmp_path / table).write_bytes(text.encode())
     (tmp_path / "landed_archives").mkdir()
-    for name, content in [download(1, "hhm"), download(1, "wo"), ("f1mendt.zip", b"")]:
-        (tmp_path / "landed_archives" / name).write_bytes(content)
 
     data, out = f"--data={tmp_path}/tables", tmp_path / "out"
     names = ["--name=iso3=ID", "--name=country_name=NAME", "--name=CountryCode=Code"]
@@ -34,7 +33,13 @@ def test_import_review_and_ingest(spark, tmp_path):
 
     run = ["run", data, f"--out={out}", "--marker=MCS", "--alias=Arland=Arland, Republic of"]
     main(run)
-    (out / "review_sheet").rename(out / "reviewed_sheet")
+    shutil.copytree(out / "review_sheet", out / "reviewed_sheet")
+    main(run)
+    assert read_sheet(spark, f"{out}/manifest", "url string").count() == 3
+
+    for name, content in [download(1, "hhm"), download(1, "wo"), ("f1mendt.zip", b"")]:
+        (tmp_path / "landed_archives" / name).write_bytes(content)
+    main(["import", "landed_archives", str(tmp_path / "landed_archives"), data])
     main(run)
     states = read_sheet(spark, f"{out}/results/run", "survey_key string, status string")
     assert_rows(states, [("XAA_2001", "partial")])

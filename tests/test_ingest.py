@@ -128,6 +128,13 @@ def test_variables_to_load_are_a_setting(spark, tmp_path):
     assert "v005" not in loaded.columns
 
 
+def test_variable_of_two_modules_gets_a_column_for_each(spark, tmp_path):
+    members = replace(MEMBERS, variables=(*MEMBERS.variables, Variable("v005", "bigint")))
+    data_dir = write_office(tmp_path, 1, [download(1, "hhm"), download(1, "wo", weight=7)])
+    linked = ingest.ingest_primary(spark, data_dir, settings=Settings(modules=(members, WOMEN)))
+    assert_rows(linked.select("line_no", "v005_hhm", "v005_wo"), [(1, None, None), (2, None, 7)])
+
+
 def test_unpacking_stays_inside_its_root_and_is_not_repeated(spark, tmp_path):
     # Member names that try to leave the tree, made up for the test.
     members = {"../../../../../up.txt": b"up", "/abs.DOC": b"", "a/..": b"x"}
