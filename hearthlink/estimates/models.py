@@ -105,6 +105,7 @@ def with_held_out_chance(
         .agg(F.count("*").alias("n"), F.sum(outcome.cast("int")).alias("hits")),
         "cells",
     )
+    # One row per fold and combination of categories: a few thousand, whatever the data's size.
     pooled = cells.groupBy("_fold", *levels).agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
     log_odds = _log_odds_by_fold(pooled.toPandas(), list(levels))
 

@@ -14,10 +14,14 @@ from hearthlink.operators.manifest import (
     with_storage_keys,
 )
 from hearthlink.operators.reconcile import SHEET_SCHEMA, sheet_gaps
-from hearthlink.plans import reconciliation
 from hearthlink.plans.catalog import SNAPSHOT_FOLDER
 from hearthlink.plans.inputs import Inputs
 from hearthlink.plans.passes import IngestFolder
+from hearthlink.plans.reconciliation import (
+    REVIEWED_SHEET,
+    apply_match_overrides,
+    reconciliation_report,
+)
 from hearthlink.settings import DEFAULTS, STATA, Settings
 from hearthlink.sources.sheets import read_sheet
 from hearthlink.storage import paths
@@ -34,9 +38,9 @@ def run(
     Once it has one, this ingests every period that the sheet leaves without a cited label, from
     Stata and where that fails from SAS, and returns the state of each survey.
     """
-    reviewed = f"{out_dir}/{reconciliation.REVIEWED_SHEET}"
+    reviewed = f"{out_dir}/{REVIEWED_SHEET}"
     if not paths.exists(spark, reviewed):
-        return reconciliation.reconciliation_report(spark, data_dir, out_dir, settings)
+        return reconciliation_report(spark, data_dir, out_dir, settings)
 
     gaps = sheet_gaps(read_sheet(spark, reviewed, SHEET_SCHEMA, keep_empty=["held_label"]))
     snapshot = read_csv(spark, f"{out_dir}/{SNAPSHOT_FOLDER}", CATALOG_SCHEMA)
@@ -54,9 +58,12 @@ def close_coverage_gaps(
 ) -> DataFrame:
     """Both runs of the entry point, with the stored overrides standing in for the review."""
     out_dir = out_dir or scratch_dir(spark, "ingest")
-    if not paths.exists(spark, f"{out_dir}/{reconciliation.REVIEWED_SHEET}"):
+    reviewed, drafts = f"{out_dir}/{REVIEWED_SHEET}", f"{out_dir}/state/drafts"
+    if not paths.exists(spark, reviewed):
         run(spark, data_dir, out_dir, settings)
-        reconciliation.apply_match_overrides(spark, data_dir, out_dir, settings)
+        # That the sheet exists is what starts the ingest, so it is put in place only when whole.
+        apply_match_overrides(spark, data_dir, drafts, settings)
+        paths.rename(spark, f"{drafts}/{REVIEWED_SHEET}", reviewed)
     return run(spark, data_dir, out_dir, settings)
 
 
@@ -150,8 +157,6 @@ def resume_ingest(
 
 def _own_copy(log: DataFrame, path: str) -> DataFrame:
     """The stored copy of the log, which the first run makes."""
-    spark, copied = log.sparkSession, f"{path}/_COPIED"
-    if not paths.exists(spark, copied):
-        log.write.parquet(f"{path}/part=earlier", mode="overwrite")
-        paths.publish_text(spark, copied, "")
+    spark = log.sparkSession
+    paths.write_once(spark, path, lambda: log.write.parquet(f"{path}/part=earlier", "overwrite"))
     return spark.read.schema(log.schema).parquet(path).select(log.columns)

@@ -1,6 +1,7 @@
 """Bookkeeping on any file system that Spark can reach. No table data passes through here."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,14 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[], None]) -> None:
+    """Call ``write`` to fill a folder, unless an earlier call got to its end."""
+    marker = f"{folder}/_WRITTEN"
+    if not exists(spark, marker):
+        write()
+        publish_text(spark, marker, "")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     fs, target = _resolve(spark, path)

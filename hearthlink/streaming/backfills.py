@@ -1,7 +1,4 @@
-"""Jobs that build each streamed table from the stored inputs, in batches and with restarts.
-
-``out_dir`` must be new, since a stream's checkpoint belongs to the inbox that it was made for.
-"""
+"""Jobs that build each streamed table from the stored inputs, in batches and with restarts."""
 
 from functools import partial
 

@@ -1,6 +1,7 @@
 """An inbox: one folder per input table, into which new Parquet files are dropped."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,22 +55,24 @@ def backfill(
     """Feed whole stored tables through a streaming job, and return its final table.
 
     ``arrival_times`` names each table's time column. Months are dealt out in turn to a few
-    deliveries, and ``catch_up`` runs on the inbox after each, restarting from its checkpoint.
+    deliveries, and ``catch_up`` runs after each, restarting from its checkpoint. A rerun delivers
+    only what is left, and the stream can go on with new files in ``<out_dir>/inbox``.
     """
-    folder = scratch_dir(spark, "backfill")
-    inbox = f"{folder}/inbox"
+    out_dir = out_dir or scratch_dir(spark, "stream")
+    inbox, staging = f"{out_dir}/inbox", f"{out_dir}/state/undelivered"
 
-    def stage(table: str) -> Callable[[], None]:
+    def stage(table: str) -> None:
         delivery = F.pmod(F.month(arrival_times[table]), F.lit(n_deliveries))
         rows = read_table(spark, data_dir, table).withColumn("delivery", delivery)
+        writer, folder = rows.write.mode("overwrite").partitionBy("delivery"), f"{staging}/{table}"
+        paths.write_once(spark, folder, lambda: writer.parquet(folder))
         paths.make_folder(spark, f"{inbox}/{table}")
-        return lambda: rows.write.partitionBy("delivery").parquet(f"{folder}/{table}")
 
-    together(spark, *map(stage, arrival_times))
+    together(spark, *(partial(stage, table) for table in arrival_times))
     for delivery in range(n_deliveries):
         for table in arrival_times:
-            staged = f"{folder}/{table}/delivery={delivery}"
+            staged = f"{staging}/{table}/delivery={delivery}"
             if paths.exists(spark, staged):
                 paths.rename(spark, staged, f"{inbox}/{table}/delivery-{delivery}")
-        current = catch_up(spark, inbox, out_dir or f"{folder}/output")
+        current = catch_up(spark, inbox, out_dir)
     return current

@@ -6,9 +6,9 @@ from pyspark.errors import StreamingQueryException
 from hearthlink.plans.inputs import Inputs
 from hearthlink.plans.passes import IngestFolder
 from hearthlink.storage.keyed_table import KeyedTable
-from hearthlink.streaming import tables
+from hearthlink.streaming import backfills, tables
 from hearthlink.streaming.archives import ingest_new_archives
-from tests.support.builders import day, deliver, page
+from tests.support.builders import day, deliver, page, write_tables
 from tests.support.compare import assert_rows
 from tests.support.office import broken, download, entry, files_under, landed, write_office
 
@@ -98,6 +98,17 @@ def test_late_attempt_does_not_undo_a_later_one(feed, monkeypatch):
     assert_rows(feed(tables.update_survey_status), [("K", "stata", 2, 2, "complete")])
 
 
+def test_backfill_is_not_repeated_and_the_stream_goes_on_from_it(spark, tmp_path):
+    log = [attempt(number, "wo", None, 0) for number in (1, 2)]
+    data_dir, out = write_tables(tmp_path / "tables", read_log=log[:1]), tmp_path / "out"
+    for _ in range(2):
+        backfills.stream_failure_rates(spark, data_dir, str(out))
+    assert len(list(out.glob("inbox/**/*.parquet"))) == 1
+    deliver(out / "inbox", "read_log", log)
+    days = tables.update_failure_rates(spark, str(out / "inbox"), str(out))
+    assert_rows(days, [(day(0), "stata", 2, 0, 0.0, 20)])
+
+
 def test_attempt_counts_once_and_on_its_own_day(feed):
     failure = attempt(1, "wo", "", 0.99)
     feed(tables.update_failure_rates, read_log=[failure, attempt(2, "wo", None, 170)])
