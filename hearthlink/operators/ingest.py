@@ -29,7 +29,7 @@ def linked_schema(settings: Settings, *format_columns: str) -> StructType:
 
 
 def survey_states(status: DataFrame, min_modules: int) -> DataFrame:
-    """Per survey, its files, those read, the format that it is linked from and its ``status``.
+    """Per survey, counts of what was read, the format that it is linked from and its ``status``.
 
     A survey that can't be linked has no ``source_format``. One with nothing landed is ``pending``.
     """
@@ -39,6 +39,7 @@ def survey_states(status: DataFrame, min_modules: int) -> DataFrame:
     return status.groupBy("survey_key").agg(
         n_files.alias("n_files"),
         n_read.alias("n_read"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_records"),
         F.when(n_read >= min_modules, F.max("file_format")).alias("source_format"),
         state.alias("status"),
     )

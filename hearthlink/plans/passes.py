@@ -82,8 +82,8 @@ class IngestFolder:
         """
         states = materialize(ingest.survey_states(read.status, self.settings.min_modules), "states")
         linkable = F.col("source_format").isNotNull()
-        if clear_unlinked:
-            self.persons.clear(states.where(~linkable))
+        links_to_nothing = F.when(linkable, F.col("n_records") == 0).otherwise(clear_unlinked)
+        self.persons.clear(states.where(links_to_nothing))
         records = read.records.join(states.where(linkable), "survey_key", "left_semi")
         self.persons.replace(ingest.link_records(records, self.settings))
         return states

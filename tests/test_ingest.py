@@ -3,6 +3,7 @@
 import csv
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from hearthlink.operators import attempts
@@ -11,7 +12,7 @@ from hearthlink.plans.archives import pending_archives, unpack_archives
 from hearthlink.plans.data_files import load_modules
 from hearthlink.settings import MEMBERS, MEN, WOMEN, Settings, Variable
 from hearthlink.sources.sheets import read_sheet
-from tests.support.builders import day, zip_of
+from tests.support.builders import day, sas_file, zip_of
 from tests.support.compare import assert_rows, rows_of
 from tests.support.office import broken, download, files_under, write_office
 
@@ -85,6 +86,14 @@ def test_rerun_follows_newer_copies_of_unfinished_surveys_only(spark, tmp_path):
     )
 
 
+def test_sas_files_without_records_still_replace_the_stata_rows(spark, tmp_path):
+    no_records = sas_file({"s101": np.zeros(0)})
+    stems = ["F1HHM", "F1WO"]
+    empty = [(f"{stem}SD.zip", zip_of({f"{stem}FL.SAS7BDAT": no_records})) for stem in stems]
+    data_dir = write_office(tmp_path, 1, [download(1, "hhm"), download(1, "wo"), *empty])
+    assert ingest.ingest_with_fallback(spark, data_dir).isEmpty()
+
+
 def test_resume_after_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
