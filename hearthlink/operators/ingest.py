@@ -12,7 +12,8 @@ from hearthlink.settings import KEY_PARTS, PERSON_KEY, SAS, STATA, Settings
 LINK_KEY = ["survey_key", *PERSON_KEY]
 
 STATE_SCHEMA = """
-    survey_key string, n_files bigint, n_read bigint, source_format string, status string"""
+    survey_key string, n_files bigint, n_read bigint, n_records bigint, source_format string,
+    status string"""
 
 
 def linked_schema(settings: Settings, *format_columns: str) -> StructType:

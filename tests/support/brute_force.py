@@ -66,6 +66,8 @@ def unzip(content: bytes) -> dict[str, bytes] | None:
 @cache
 def decode(content: bytes, file_format: str, archive_id: int) -> DataFile:
     labels, codes = {}, {}
+    if content.startswith(b"<stata_dta>") and not content.endswith(b"</stata_dta>"):
+        return DataFile("unreadable", file_format, archive_id)
     try:
         if file_format == "sas":
             table = pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding="utf-8")
