@@ -1,4 +1,7 @@
-"""Landed archives: which copy counts, what it holds and how it changed."""
+"""Landed archives: which copy counts, what it holds and how it changed.
+
+A job that needs only some archives states them as a wish list, a table with one row for each.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from hearthlink.functions import names
 from hearthlink.functions.text import lookup
-from hearthlink.operators.archives import archive_bytes, fetch, for_wishes, latest_copies, locate
+from hearthlink.operators.archives import archive_bytes, fetch, for_wishes, locate
 from hearthlink.operators.manifest import FILE_OWNER, NEEDED_FILE
-from hearthlink.relational import union_all
-from hearthlink.settings import DATA_FORMATS, KEY_PARTS, SAS, STATA, DataFormat, Module, Variable
+from hearthlink.settings import KEY_PARTS, SAS, STATA, DataFormat, Module, Variable
 from hearthlink.sources.archives import (
     FILE_FIELDS,
     Records,
@@ -39,17 +38,6 @@ def was_read() -> Column:
     return F.col("outcome") == "read"
 
 
-def _named_file(file_format: DataFormat) -> dict[str, Column]:
-    """The columns that have each archive's own data file of a format decoded."""
-    data_file = names.data_file_in(F.col("archive_name"), file_format)
-    return {"file_format": F.lit(file_format.name), "data_file": data_file}
-
-
-def _in_format(files: DataFrame, file_format: DataFormat) -> DataFrame:
-    archive_name = names.archive_name(F.col("file_name"), file_format)
-    return files.withColumns({"file_format": F.lit(file_format.name), "archive_name": archive_name})
-
-
 def read_files(
     files: DataFrame,
     archives: DataFrame,
@@ -58,12 +46,17 @@ def read_files(
     records: Records = "labels",
     store: Store = materialize,
 ) -> Reading:
-    """Read each needed file from the latest copy of its archive. No other archive is opened."""
-    wishes = locate(_in_format(files.select(NEEDED_FILE), file_format), archives)
-    landed = fetch(wishes, archives).withColumns(_named_file(file_format)).drop("archive_name")
+    """Read each needed file from the latest copy of its archive in the given format."""
+    in_format = {"file_format": F.lit(file_format.name)}
+    archive_name = {"archive_name": names.archive_name(F.col("file_name"), file_format)}
+    wishes = locate(files.select(NEEDED_FILE).withColumns(in_format | archive_name), archives)
+
+    data_file = {"data_file": names.data_file_in(F.col("archive_name"), file_format)}
+    landed = fetch(wishes, archives).withColumns(in_format | data_file).drop("archive_name")
     provenance = wishes.select("archive_id", "file_name", *FILE_OWNER, "file_format")
     decoded = decode_data_files(landed, variables, records)
     decoded = store(for_wishes(decoded, provenance), "module_rows")
+
     status = wishes.join(file_rows(decoded).select("file_name", *FILE_FIELDS), "file_name", "left")
     status = store(status.fillna({"outcome": "not_landed"}), "file_status")
     return Reading(status, record_rows(decoded))
@@ -123,53 +116,3 @@ def value_entries(status: DataFrame, variables: Sequence[Variable]) -> DataFrame
         .withColumnRenamed("label", "value_label")
         .distinct()
     )
-
-
-def compare_formats(archives: DataFrame, variables: Sequence[Variable]) -> DataFrame:
-    """For each file that reads in both formats, how many records lack a twin in the other."""
-    latest = latest_copies(archives)
-    files = (
-        latest.where(F.col("archive_name").endswith(STATA.archive_ending))
-        .select(F.col("archive_name").alias("file_name"))
-        .join(latest, F.col("archive_name") == names.archive_name(F.col("file_name"), SAS), "semi")
-    )
-    wishes = locate(union_all(_in_format(files, f) for f in DATA_FORMATS), archives)
-    as_stored = [Variable(v.name, "string" if v.dtype == "string" else "double") for v in variables]
-    is_stata = F.col("archive_name").endswith(STATA.archive_ending)
-    stata, sas = _named_file(STATA), _named_file(SAS)
-    landed = fetch(wishes, archives).withColumns(
-        {name: F.when(is_stata, stata[name]).otherwise(sas[name]) for name in stata}
-    )
-    provenance = wishes.select("archive_id", "file_name", "file_format")
-    decoded = decode_data_files(landed, as_stored, "codes")
-    decoded = materialize(for_wishes(decoded, provenance), "decoded")
-
-    in_stata = F.col("file_format") == STATA.name
-    sizes = file_rows(decoded).groupBy("file_name").agg(
-        F.max(F.when(in_stata, F.col("n_rows"))).alias("n_stata"),
-        F.max(F.when(~in_stata, F.col("n_rows"))).alias("n_sas"),
-    )
-    values = [
-        F.nullif(F.rtrim(v.name), F.lit("")) if v.dtype == "string" else F.col(v.name)
-        for v in variables
-    ]
-    twins = (
-        record_rows(decoded)
-        .groupBy("file_name", *values)
-        .agg(F.least(F.count_if(in_stata), F.count_if(~in_stata)).alias("n_twins"))
-        .groupBy("file_name")
-        .agg(F.sum("n_twins").alias("n_twins"))
-    )
-    n_twins = F.coalesce("n_twins", F.lit(0))
-    stem = F.left("file_name", F.length("file_name") - len(STATA.archive_ending))
-    return (
-        sizes.dropna()
-        .join(twins, "file_name", "left")
-        .select(
-            stem.alias("stem"),
-            "n_stata",
-            "n_sas",
-            (F.col("n_stata") - n_twins).alias("n_only_stata"),
-            (F.col("n_sas") - n_twins).alias("n_only_sas"),
-        )
-    )

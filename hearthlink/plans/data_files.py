@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlink.concurrency import together
 from hearthlink.operators import reading
+from hearthlink.operators.formats import compare_formats
 from hearthlink.plans.inputs import Inputs
 from hearthlink.settings import DEFAULTS, KEY_PARTS, SAS, STATA, Settings, Variable
 from hearthlink.sources.archives import Records, file_rows, record_rows
@@ -113,7 +114,7 @@ def format_agreement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Whether a file's Stata and SAS copies hold the same records, as the fallback assumes."""
-    return reading.compare_formats(Inputs(spark, data_dir).archives, settings.variables)
+    return compare_formats(Inputs(spark, data_dir).archives, settings.variables)
 
 
 def _read_stata(inputs: Inputs, records: Records) -> reading.Reading:

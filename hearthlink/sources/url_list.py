@@ -19,8 +19,10 @@ def read_url_list(spark: SparkSession, path: str, line_end: str | None = None) -
 def parse_urls(lines: DataFrame) -> DataFrame:
     """Each line that isn't blank, with the two fields that make it ``usable`` for the catalog."""
     url = F.col("url")
+    fields = [url_survey_num(url).alias("survey_num"), url_file_name(url).alias("file_name")]
+    # Unlike a projection, a generator keeps later filters from matching the patterns once more.
     return (
         lines.where(F.trim(url) != "")
-        .select(url, url_survey_num(url).alias("survey_num"), url_file_name(url).alias("file_name"))
+        .select(url, F.inline(F.array(F.struct(*fields))))
         .withColumn("usable", F.col("survey_num").isNotNull() & F.col("file_name").isNotNull())
     )
