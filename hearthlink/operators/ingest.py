@@ -13,7 +13,7 @@ LINK_KEY = ["survey_key", *PERSON_KEY]
 
 STATE_SCHEMA = """
     survey_key string, n_files bigint, n_read bigint, n_records bigint, source_format string,
-    status string"""
+    status string, n_persons bigint"""
 
 
 def linked_schema(settings: Settings, *format_columns: str) -> StructType:
@@ -33,6 +33,7 @@ def survey_states(status: DataFrame, min_modules: int) -> DataFrame:
     """Per survey, counts of what was read, the format that it is linked from and its ``status``.
 
     A survey that can't be linked has no ``source_format``. One with nothing landed is ``pending``.
+    The ``n_persons`` of a linkable survey are null until its written rows have been counted.
     """
     n_files, n_read = F.count("*"), F.count_if(was_read())
     nothing_landed = F.count("archive_id") == 0
@@ -43,6 +44,7 @@ def survey_states(status: DataFrame, min_modules: int) -> DataFrame:
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_records"),
         F.when(n_read >= min_modules, F.max("file_format")).alias("source_format"),
         state.alias("status"),
+        F.when(n_read < min_modules, 0).cast("bigint").alias("n_persons"),
     )
 
 
@@ -62,6 +64,24 @@ def link_records(records: DataFrame, settings: Settings) -> DataFrame:
     return link(modules, LINK_KEY).withColumn("source_format", source_format)
 
 
+def run_actions(files: DataFrame, states: DataFrame, sizes: DataFrame) -> DataFrame:
+    """What a run did with each survey, from the states and ``n_rows`` of those that it took up."""
+    skipped = F.col("n_read").isNull()
+    action = F.when(skipped, "skipped").when(F.col("source_format").isNull(), "not_linked")
+    return (
+        files.select("survey_key")
+        .distinct()
+        .join(states, "survey_key", "left")
+        .join(sizes, "survey_key", "left")
+        .select(
+            "survey_key",
+            action.otherwise("linked").alias("run_action"),
+            "n_read",
+            F.when(~skipped, F.coalesce("n_rows", F.lit(0))).alias("n_persons"),
+        )
+    )
+
+
 def unread_files(status: DataFrame) -> DataFrame:
     """The files with an outcome other than ``read`` in some format, with both outcomes."""
     outcomes = [

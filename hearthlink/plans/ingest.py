@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlink.concurrency import together
 from hearthlink.operators import attempts, reading
 from hearthlink.operators.catalog import CATALOG_SCHEMA
-from hearthlink.operators.ingest import unread_files
+from hearthlink.operators.ingest import run_actions, unread_files
 from hearthlink.operators.manifest import (
     files_of_gaps,
     needed_files,
@@ -138,21 +138,8 @@ def resume_ingest(
     )
     attempts.new_attempts(read.status, log).write.parquet(paths.new_part(log_path))
 
-    written = of_surveys(folder.persons.read(), states).groupBy("survey_key").count()
-    skipped = F.col("n_read").isNull()
-    action = F.when(skipped, "skipped").when(F.col("source_format").isNull(), "not_linked")
-    return (
-        files.select("survey_key")
-        .distinct()
-        .join(states, "survey_key", "left")
-        .join(written, "survey_key", "left")
-        .select(
-            "survey_key",
-            action.otherwise("linked").alias("run_action"),
-            "n_read",
-            F.when(~skipped, F.coalesce("count", F.lit(0))).alias("n_persons"),
-        )
-    )
+    written = folder.persons.sizes(states.where(F.col("n_read") >= settings.min_modules))
+    return run_actions(files, states, written)
 
 
 def _own_copy(log: DataFrame, path: str) -> DataFrame:

@@ -1,17 +1,13 @@
 """Jobs that estimate literacy, which is what the surveys are ingested for."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthlink.estimates import models, rates, uncertainty
+from hearthlink.estimates.archive_rates import rates_from_archives
 from hearthlink.estimates.small_area import area_estimates
-from hearthlink.functions.persons import in_module
-from hearthlink.operators import reading
 from hearthlink.operators.catalog import survey_periods
-from hearthlink.operators.modules import harmonize
 from hearthlink.plans.inputs import Inputs
-from hearthlink.relational import any_of, union_all
-from hearthlink.settings import DEFAULTS, INTERVIEW_MODULES, Settings, Variable
+from hearthlink.settings import DEFAULTS, Settings
 from hearthlink.storage.csv_files import publish_csv, write_csv
 from hearthlink.storage.scratch import scratch_dir
 
@@ -26,22 +22,8 @@ def gap_literacy_rates(
 ) -> DataFrame:
     """The rates that the submission lacks, straight from the archives, in ``literacy_rates``."""
     inputs = Inputs(spark, data_dir, settings)
-    files = inputs.needed_files.where(any_of(map(in_module, INTERVIEW_MODULES)))
-    variables = [
-        Variable(module.names[name], "bigint")
-        for module in INTERVIEW_MODULES
-        for name in ("weight", "claim", "test")
-    ]
-    read = reading.read_best_format(files, inputs.archives, variables, "codes")
-    interviews = union_all(
-        harmonize(read.records.where(in_module(module)), module, survey="survey_key")
-        for module in INTERVIEW_MODULES
-    )
-    sample = ["survey_key", "module"]
-    taken = read.status.where(reading.was_read()).groupBy(sample).agg(F.count("*").alias("n_files"))
-    result = taken.join(rates.rates_by(interviews, sample), sample).where(F.col("n_scored") > 0)
     path = f"{out_dir or scratch_dir(spark, 'literacy')}/literacy_rates"
-    return publish_csv(result.drop("n_interviews"), path)
+    return publish_csv(rates_from_archives(inputs.needed_files, inputs.archives), path)
 
 
 def literacy_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,11 +104,11 @@ class IngestFolder:
         merge_entries(values, f"{self.path}/dictionary/values")
 
     def summary(self, surveys: DataFrame) -> DataFrame:
-        """The recorded state of some surveys, with the number of rows stored for each."""
-        sizes = self.persons.read().groupBy("survey_key").agg(F.count("*").alias("n_persons"))
-        return (
-            of_surveys(self.states.read(), surveys)
-            .join(sizes, "survey_key", "left")
-            .fillna({"n_persons": 0})
-            .select("survey_key", "n_files", "n_read", "source_format", "n_persons", "status")
-        )
+        """The state of some surveys. Output that hasn't been counted yet is counted first."""
+        linked = self.states.read().where(F.col("n_read") >= self.settings.min_modules)
+        uncounted = linked.where(F.col("n_persons").isNull())
+        counted = uncounted.join(self.persons.sizes(uncounted), "survey_key", "left")
+        counted = counted.withColumn("n_persons", F.coalesce("n_rows", F.lit(0))).drop("n_rows")
+        self.states.upsert(materialize(counted, "states"))
+        columns = ["survey_key", "n_files", "n_read", "source_format", "n_persons", "status"]
+        return of_surveys(self.states.read(), surveys).select(columns)

@@ -1,7 +1,4 @@
-"""The steps of the larger jobs one at a time, for tracing where a row came from or was lost.
-
-Each runs the same operator as the job that it belongs to, and stops there.
-"""
+"""The steps of the larger jobs one at a time, for tracing where a row came from or was lost."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

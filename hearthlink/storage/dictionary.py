@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthlink.relational import anti_join
 from hearthlink.storage import paths
-from hearthlink.storage.csv_files import read_csv, write_csv
+from hearthlink.storage.csv_files import publish_csv, read_csv
 
 
 def merge_entries(entries: DataFrame, path: str, keys: Sequence[str] | None = None) -> DataFrame:
@@ -21,5 +21,7 @@ def merge_entries(entries: DataFrame, path: str, keys: Sequence[str] | None = No
     missing = entries.dropDuplicates(keys)
     if paths.exists(spark, path):
         missing = anti_join(missing, read_csv(spark, path, entries.schema), keys)
-    write_csv(missing, paths.new_part(path))
+    part = paths.new_part(path)
+    if publish_csv(missing, part).isEmpty():
+        paths.remove(spark, part)
     return read_csv(spark, path, entries.schema).select(entries.columns)

@@ -51,5 +51,13 @@ class SurveyFolders:
         # The folder of an empty key reads back as null, and keys are never null.
         return rows.fillna({self.key: ""}).select(self.schema.names)
 
+    def sizes(self, surveys: DataFrame) -> DataFrame:
+        """The ``n_rows`` stored for each of some surveys that has any.
+
+        If ``surveys`` is a filter on a written table, Spark opens no other survey's folder.
+        """
+        rows = self.read().join(surveys.select(self.key), self.key, "left_semi")
+        return rows.groupBy(self.key).agg(F.count("*").alias("n_rows"))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return csv_writer(rows).partitionBy(self.key).option("partitionOverwriteMode", "dynamic")

@@ -67,10 +67,9 @@ def test_entry_point_waits_for_a_review_and_then_ingests(spark, tmp_path):
     variables = rows_of(text_columns(spark, out / "dictionary/variables", "survey_id", "var_name"))
     assert ("S2", "mv155") in variables and len(set(variables)) == len(variables)
 
-    persons = files_under(out / "persons")
+    stored = files_under(out / "persons") | files_under(out / "dictionary")
     assert_rows(ingest.run(spark, data_dir, str(out)), states)
-    assert files_under(out / "persons") == persons
-    assert text_columns(spark, out / "dictionary/variables", "var_name").count() == len(variables)
+    assert files_under(out / "persons") | files_under(out / "dictionary") == stored
 
 
 def test_rerun_follows_newer_copies_of_unfinished_surveys_only(spark, tmp_path):

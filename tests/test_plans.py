@@ -11,6 +11,8 @@ from hearthlink.operators.manifest import of_surveys
 from hearthlink.plans import codebooks, data_files, literacy, quality, reconciliation, submission
 from hearthlink.plans.archives import pending_archives
 from hearthlink.plans.inputs import Inputs
+from hearthlink.storage.scratch import materialize
+from hearthlink.storage.survey_folders import SurveyFolders
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_rows
 
@@ -74,6 +76,15 @@ def test_labelling_does_not_shuffle_the_interviews(cluster_like, messy_dir):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_counting_some_surveys_opens_no_other_folder(spark, tmp_path):
+    surveys = materialize(spark.range(3).selectExpr("string(id) AS key", "id"), "surveys")
+    folders = SurveyFolders(spark, str(tmp_path), surveys.schema, "key")
+    folders.replace(surveys)
+    # A file that can't be opened, made up for the test.
+    (tmp_path / "key=0" / "broken.csv.gz").write_text("not compressed")
+    assert_rows(folders.sizes(surveys.where("id > 0")), [("1", 1), ("2", 1)])
+
+
 def test_join_on_a_very_large_survey_is_split(cluster_like):
     key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("survey_key")
     rows = cluster_like.range(100_000).select(key, "id")
