@@ -63,9 +63,9 @@ def archive_bytes(archives: DataFrame) -> DataFrame:
     return spread(named, "archive_id").withColumn("archive_name", F.upper("archive_name"))
 
 
-def classified_members(archives: DataFrame) -> DataFrame:
+def classified_members(archives: DataFrame, digests: bool = False) -> DataFrame:
     """Every member of every archive with its role and format; one row for a bad archive."""
-    return list_members(archive_bytes(archives)).withColumns(
+    return list_members(archive_bytes(archives), digests).withColumns(
         {
             "intact": F.col("cause").isNull(),
             "file_role": file_role(F.col("member_path")),

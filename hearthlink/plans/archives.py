@@ -12,7 +12,7 @@ from hearthlink.storage.scratch import scratch_dir
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive's members with size, digest, role and format; one flagged row if it is bad."""
-    return archives.classified_members(Inputs(spark, data_dir).archives).select(
+    return archives.classified_members(Inputs(spark, data_dir).archives, digests=True).select(
         "archive_id",
         "archive_name",
         "intact",

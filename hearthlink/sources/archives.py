@@ -39,13 +39,13 @@ FILE_FIELDS = {
 }
 
 
-def list_members(archives: DataFrame) -> DataFrame:
-    """One row per member that isn't a folder: ``member_path``, ``n_bytes`` and ``sha256``.
+def list_members(archives: DataFrame, digests: bool = False) -> DataFrame:
+    """One row per file in an archive: ``member_path``, ``n_bytes`` and, if asked, ``sha256``.
 
     An archive that can't be wholly extracted gives a single row with only its ``cause``.
     """
     fields = "member_path string, n_bytes bigint, sha256 string, cause string"
-    return flat_map(archives, ["zip_bytes"], fields, _members)
+    return flat_map(archives, ["zip_bytes"], fields, partial(_members, digests=digests))
 
 
 def decode_data_files(
@@ -103,28 +103,34 @@ def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes
             yield block
 
 
-def _members(zip_bytes: bytes) -> Iterator[Piece]:
+def _check(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
+    for _ in _blocks(archive, member):
+        pass
+
+
+def _digest(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str:
+    digest = hashlib.sha256()
+    for block in _blocks(archive, member):
+        digest.update(block)
+    return digest.hexdigest()
+
+
+def _members(zip_bytes: bytes, digests: bool) -> Iterator[Piece]:
+    read = _digest if digests else _check
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
-        digests = {member: hashlib.sha256() for member in _files_in(archive)}
-        for member, digest in digests.items():
-            for block in _blocks(archive, member):
-                digest.update(block)
+        members = _files_in(archive)
+        sha256 = [read(archive, member) for member in members]
     except Exception as error:
         yield {"cause": [_cause(error)]}
         return
     yield {
-        "member_path": [member.filename for member in digests],
-        "n_bytes": [member.file_size for member in digests],
-        "sha256": [digest.hexdigest() for digest in digests.values()],
+        "member_path": [member.filename for member in members],
+        "n_bytes": [member.file_size for member in members],
+        "sha256": sha256,
     }
 
 
-def _check(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
-    for _ in _blocks(archive, member):
-        pass
-
-
 def _data_files(
     zip_bytes: bytes,
     file_format: str,
