@@ -58,6 +58,11 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
     return preferring(spark, {key: spark.sparkContext.defaultParallelism})
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Free the shuffle files of each query when it ends, not at some later garbage collection."""
+    return preferring(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from hearthlink.storage import paths
 Store = Callable[[DataFrame, str], DataFrame]
 
 _tables_of_scope: ContextVar[list[str]] = ContextVar("tables_of_scope")
+_path_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -40,8 +42,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_dir(spark, label)
     rows.write.parquet(path)
+    return _remember(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def materialize_bucketed(rows: DataFrame, label: str, key: str, n_buckets: int) -> DataFrame:
+    """Like ``materialize``, but later joins and groupings on ``key`` don't shuffle the table.
+
+    Spark buckets only tables of its catalog. The entry is dropped at once; the files stay.
+    """
+    spark = rows.sparkSession
+    path, name = scratch_dir(spark, label), f"scratch_{uuid.uuid4().hex}"
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, format="parquet", path=path)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _remember(table, path)
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that this run has materialized and will not read again."""
+    paths.remove(table.sparkSession, _path_of_table.pop(table))
+
+
+def _remember(table: DataFrame, path: str) -> DataFrame:
     _tables_of_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    _path_of_table[table] = path
+    return table
 
 
 @contextmanager
