@@ -26,8 +26,8 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 
 # A recipe has one weight for each source, and a node of the tree one count.
 MAX_SOURCES = 50_000
-# How many documents past the end of a source's stream are tried on the words still missing.
-N_FILLERS = 256
+# How many documents around the end of a source's stream are tried on its last words, how often.
+N_FILLERS, N_ATTEMPTS = 256, 32
 
 
 @dataclass(frozen=True)
@@ -97,8 +97,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, keep_unused: bool = False) -> D
         return running_total(numbered(rows), "kind", F.col("size"), ["size"], numbered(sizes))
 
     # One row for each source, like the plans.
-    fillers = F.broadcast(_fillers(lined_up(sizes)))
-    copies = _copies(lined_up(sized).join(fillers, "kind", "left"), recipe, keep_unused)
+    endings = F.broadcast(_endings(lined_up(sizes)))
+    copies = _copies(lined_up(sized).join(endings, "kind", "left"), recipe, keep_unused)
     placed = _dealt_to_shards(copies, _block_shards(docs.sparkSession, quotas, recipe), recipe)
     return unboxed(placed, "size", "source_size", "target", "copy_no", "shard", "position")
 
@@ -136,20 +136,23 @@ def _coprime_to(quota: int, chance: random.Random) -> int:
     return stride
 
 
-def _fillers(lined_up: DataFrame) -> DataFrame:
-    """Per source, the places of further documents that bring its last pass closest to the target.
+def _endings(lined_up: DataFrame) -> DataFrame:
+    """Per source, which documents around the end of its stream bring it closest to its target.
 
-    The pass ends before the first document that doesn't fit. Of those from there on, each that
-    still fits is taken, and at last the smallest other one if that overshoots by less.
+    They are tried in their random order from several starting points. Each that still fits is
+    taken, and at last the smallest other one if that overshoots by less. Returns the place where
+    the ``ending`` starts and the places of its ``fillers``.
     """
     size, before, rest = F.col("size"), F.col("before"), F.col("rest")
-    turn = F.row_number().over(Window.partitionBy("kind").orderBy("before"))
-    next_up = lined_up.where((size > 0) & (before + size > rest)).withColumn("turn", turn)
+    distance = F.greatest(before - rest, rest - before - size)
+    turn = F.row_number().over(Window.partitionBy("kind").orderBy(distance, before))
     queues = (
-        next_up.where(F.col("turn") <= N_FILLERS)
-        .groupBy("kind")
+        lined_up.where(size > 0)
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= N_FILLERS)
+        .groupBy("kind", "rest")
         .agg(
-            F.max(rest - before).alias("gap"),
+            F.min(before).alias("ending"),
             F.sort_array(F.collect_list(F.struct("before", "size"))).alias("queue"),
         )
     )
@@ -157,30 +160,38 @@ def _fillers(lined_up: DataFrame) -> DataFrame:
     def filling(gap: Column, taken: Column, spare: Column) -> Column:
         return F.struct(gap.alias("gap"), taken.alias("taken"), spare.alias("spare"))
 
+    def take(state: Column, doc: Column) -> Column:
+        taken = F.array_append(state.taken, doc.before)
+        return filling(F.abs(state.gap - doc.size), taken, state.spare)
+
     def offer(state: Column, doc: Column) -> Column:
-        fitted = filling(state.gap - doc.size, F.array_append(state.taken, doc.before), state.spare)
         by_size = F.struct(doc.size.alias("size"), doc.before.alias("before"))
         passed = filling(state.gap, state.taken, F.least(state.spare, by_size))
-        return F.when(doc.size <= state.gap, fitted).otherwise(passed)
+        return F.when(doc.size <= state.gap, take(state, doc)).otherwise(passed)
 
     def round_off(state: Column) -> Column:
-        with_spare = F.array_append(state.taken, state.spare.before)
-        return F.when(state.spare.size < 2 * state.gap, with_spare).otherwise(state.taken)
+        return F.when(state.spare.size < 2 * state.gap, take(state, state.spare)).otherwise(state)
+
+    def attempt(number: Column) -> Column:
+        first = F.floor(number * F.size("queue") / N_ATTEMPTS).cast("int") + 1
+        rotated = F.slice(F.concat("queue", "queue"), first, F.size("queue"))
+        no_spare = F.lit(None).cast("struct<size long, before long>")
+        start = filling(rest - F.col("ending"), F.array().cast("array<long>"), no_spare)
+        return F.aggregate(rotated, start, offer, round_off)
 
-    no_spare = F.lit(None).cast("struct<size long, before long>")
-    start = filling(F.col("gap"), F.array().cast("array<long>"), no_spare)
-    return queues.select("kind", F.aggregate("queue", start, offer, round_off).alias("fillers"))
+    closest = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(N_ATTEMPTS - 1)), attempt))
+    return queues.select("kind", "ending", closest.taken.alias("fillers"))
 
 
 def _copies(lined_up: DataFrame, recipe: Recipe, keep_unused: bool) -> DataFrame:
     """A row for each copy, with ``draw``: the place of its block in the source's permutation."""
     size, before, copy_no = F.col("size"), F.col("before"), F.col("copy_no")
-    in_last_pass = (before + size <= F.col("rest")) | F.array_contains("fillers", before)
+    in_last_pass = (before < F.col("ending")) | F.array_contains("fillers", before)
     n_copies = F.col("passes") + F.when(in_last_pass, 1).otherwise(0)
     numbers = F.when((size > 0) & (n_copies > 0), F.sequence(F.lit(0), n_copies.cast("int") - 1))
     copies = lined_up.withColumn("copy_no", F.explode_outer(numbers))
 
-    # Fillers lie past the end of the stream and go into its last block.
+    # Fillers that lie past the end of the stream go into its last block.
     last_word = F.col("passes") * F.col("source_size") + F.col("rest") - 1
     first_word = F.least(copy_no * F.col("source_size") + before, last_word)
     block = F.call_function("div", first_word, F.lit(recipe.block_words))
