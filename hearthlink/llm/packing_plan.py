@@ -4,9 +4,11 @@ The work and the plan are bounded by the length of a sequence, however many piec
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left, insort
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 
@@ -83,14 +85,31 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     The longest piece opens a sequence. If one, two or three pieces fill its gap exactly, that
     combination is used as often as the counts allow; if not, the longest piece that fits is added
     and the search goes on. Lengths for which no sequence comes out full go by best fit.
+
+    The last full sequences may have used up short pieces that the residual ones had room for. So
+    unless nothing is wasted, some are handed back to best fit where that needs fewer sequences.
     """
-    stock, patterns, residuals = Stock(counts, capacity), [], {}
+    stock, full = Stock(counts, capacity), []
     while opener := stock.longest(capacity, Counter()):
-        if pieces := _full_sequence(stock, opener, capacity):
-            patterns.append(stock.take(pieces))
-        else:
-            residuals[opener] = stock.take(Counter([opener])).n_sequences
-    return patterns + best_fit(residuals, capacity)
+        pieces = _full_sequence(stock, opener, capacity)
+        taken = stock.take(pieces or Counter([opener]))
+        full += [taken] if pieces else []
+
+    def keeping(n_full: int) -> list[Pattern]:
+        residuals = Counter(counts)
+        for kept in full[:n_full]:
+            residuals.subtract({length: n * kept.n_sequences for length, n in kept.pieces.items()})
+        return full[:n_full] + best_fit(residuals, capacity)
+
+    plan = keeping(len(full))
+    if (count_sequences(plan) - 1) * capacity < sum(n * length for length, n in counts.items()):
+        return plan
+    return min(plan, *(keeping(len(full) * n // 4) for n in (3, 2, 1, 0)), key=count_sequences)
+
+
+def count_sequences(patterns: Iterable[Pattern]) -> int:
+    """How many sequences some patterns make."""
+    return sum(pattern.n_sequences for pattern in patterns)
 
 
 def _full_sequence(stock: Stock, opener: int, capacity: int) -> Counter | None:
@@ -106,17 +125,18 @@ def _full_sequence(stock: Stock, opener: int, capacity: int) -> Counter | None:
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Put each piece, longest first, into the fullest sequence that has room for it."""
-    by_gap: dict[int, list[Pattern]] = defaultdict(list)
+    by_gap: list[tuple[int, Pattern]] = []
     for length in sorted(counts, reverse=True):
         n_left = counts[length]
         while n_left:
-            gap = min((g for g, found in by_gap.items() if found and g >= length), default=capacity)
-            hosts = by_gap[gap].pop() if gap < capacity else Pattern(Counter(), n_left)
+            place = bisect_left(by_gap, length, key=itemgetter(0))
+            unopened = capacity, Pattern(Counter(), n_left)
+            gap, hosts = by_gap.pop(place) if place < len(by_gap) else unopened
             each = min(gap // length, n_left)
             n_used = min(hosts.n_sequences, n_left // each)
             if hosts.pieces and n_used < hosts.n_sequences:
-                by_gap[gap].append(Pattern(hosts.pieces, hosts.n_sequences - n_used))
+                by_gap.insert(place, (gap, Pattern(hosts.pieces, hosts.n_sequences - n_used)))
             fuller = Pattern(hosts.pieces + Counter({length: each}), n_used)
-            by_gap[gap - each * length].append(fuller)
+            insort(by_gap, (gap - each * length, fuller), key=itemgetter(0))
             n_left -= each * n_used
-    return [pattern for gap in sorted(by_gap) for pattern in by_gap[gap]]
+    return [pattern for _, pattern in by_gap]
