@@ -25,7 +25,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_sparse_softmax(
-    features: np.ndarray, labels: np.ndarray, n_classes: int, penalty: float, n_steps: int = 300
+    features: np.ndarray, labels: np.ndarray, n_classes: int, penalty: float, n_steps: int = 1000
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and intercepts of a multinomial regression whose L1 penalty zeroes most weights.
 
