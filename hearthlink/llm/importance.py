@@ -67,6 +67,20 @@ def gumbel_top_k(weighed: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return unboxed(keyed.withColumn("kept", kept), "sampling_key", "kept")
 
 
+def count_likely_good(weighed: DataFrame, labels: DataFrame) -> int:
+    """How many documents outweigh the point that parts the labelled ones by their ``quality``.
+
+    As many labelled documents lie above that point as are labelled 1. With this as k, resampling
+    works as a filter. Without any label of 0 it is all documents.
+    """
+    labelled = weighed.select("doc_id", "log_weight").join(labels, "doc_id")
+    labelled = materialize(labelled.select("log_weight", "quality").dropna(), "labelled-weights")
+    n_good = labelled.where(F.col("quality") == 1).count()
+    last_good, first_bad = (kth_largest(labelled, "log_weight", n_good + step) for step in (0, 1))
+    parting = (last_good + first_bad) / 2 if n_good else first_bad
+    return weighed.where(F.col("log_weight") > parting).count()
+
+
 def _hashed_ngrams(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of each token and pair. Punctuation is a token, and case is kept."""
     tokens = split_words(texts).refined(

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from hearthlink.llm import presets
 from hearthlink.llm.columns import lot
-from hearthlink.llm.importance import fit_log_ratios, gumbel_top_k, weigh_documents
+from hearthlink.llm.importance import (
+    count_likely_good,
+    fit_log_ratios,
+    gumbel_top_k,
+    weigh_documents,
+)
 from hearthlink.llm.language_model import train_language_model
 from hearthlink.llm.licenses import scan_licenses, train_license_classifier
 from hearthlink.llm.mixing import mix_sources
@@ -25,6 +30,7 @@ from hearthlink.llm.tokens import cut_into_pieces
 from hearthlink.llm.toxicity import score_toxicity, train_toxicity_model
 from hearthlink.llm.vector_search import to_fixed_point, top_k_by_inner_product
 from hearthlink.relational import any_of
+from hearthlink.storage.scratch import materialize
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,18 +159,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_selection(spark: SparkSession, data_dir: str, max_targets: int = 50_000) -> DataFrame:
     """Resample the corpus towards the documents labelled as good, and mark those ``kept``.
 
-    The target model is fitted on at most ``max_targets`` of them. As large a share of the corpus is
-    kept as is labelled good, and all of it if nothing is labelled. The labels of the ``held_out``
-    documents were not used.
+    The target model is fitted on at most ``max_targets`` of them. The labels also tell how many
+    documents are likely to be good, and so many are drawn. Those of the ``held_out`` documents were
+    not used.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = presets.training_labels(spark, data_dir)
     good = labels.where(F.col("quality") == 1).select("doc_id")
     targets = F.broadcast(bounded_sample(good, lot(1, "doc_id"), max_targets))
     weighed = weigh_documents(docs, fit_log_ratios(docs, docs.join(targets, "doc_id", "left_semi")))
-    (share,) = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()
     weights = weighed.select("doc_id", presets.label_held_out().alias("held_out"), "log_weight")
-    return gumbel_top_k(weights, round(share * docs.count()))
+    weights = materialize(weights, "weights")
+    return gumbel_top_k(weights, count_likely_good(weights, labels))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
