@@ -11,12 +11,12 @@ import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlink.llm.columns import boxed, lot, text_or_empty, unboxed, word_count
+from hearthlink.llm.columns import boxed, constant, lot, text_or_empty, unboxed, word_count
 from hearthlink.llm.ranking import running_total
 from hearthlink.llm.splitting_tree import split_quotas
 from hearthlink.storage.scratch import materialize
@@ -29,6 +29,8 @@ MAX_SOURCES = 50_000
 # How many documents around the end of a source's stream are tried on its last words, how often.
 N_FILLERS, N_ATTEMPTS = 256, 32
 
+_PLAN_NUMBERS = ["kind", "source_size", "passes", "rest", "quota", "stride"]
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -112,21 +114,18 @@ def _source_plans(sizes: DataFrame, recipe: Recipe) -> tuple[DataFrame, list[int
     names, totals = [row.source for row in found], [row.size for row in found]
     caps = [recipe.max_repeats * total for total in totals]
     targets = capped_shares(Fraction(recipe.share) * sum(totals), recipe.weigh(names), caps)
-    passes = [divmod(round(target), max(total, 1)) for target, total in zip(targets, totals)]
+    passes = [round(target) // max(total, 1) for target, total in zip(targets, totals)]
+    rests = [round(target) % max(total, 1) for target, total in zip(targets, totals)]
     quotas = [math.ceil(round(target) / recipe.block_words) for target in targets]
     chance = random.Random(recipe.seed)
-    whole_numbers = {
-        "kind": range(len(names)),
-        "source_size": totals,
-        "passes": [whole for whole, _ in passes],
-        "rest": [rest for _, rest in passes],
-        "quota": quotas,
-        "stride": [_coprime_to(quota, chance) for quota in quotas],
-    }
-    plans = {name: pa.array(values, pa.int64()) for name, values in whole_numbers.items()}
-    plans["name"] = pa.array(names, pa.string())
-    plans["target"] = pa.array(map(float, targets), pa.float64())
-    return sizes.sparkSession.createDataFrame(pa.table(plans)), quotas
+    numbers = zip(count(), totals, passes, rests, quotas, (_coprime_to(n, chance) for n in quotas))
+    plans = [
+        {"name": name, "target": float(target), **dict(zip(_PLAN_NUMBERS, own))}
+        for name, target, own in zip(names, targets, numbers)
+    ]
+    fields = ", ".join(["name string", "target double", *(f"{n} long" for n in _PLAN_NUMBERS)])
+    rows = F.inline(constant(plans, f"array<struct<{fields}>>"))
+    return sizes.sparkSession.range(1, numPartitions=1).select(rows), quotas
 
 
 def _coprime_to(quota: int, chance: random.Random) -> int:
