@@ -125,6 +125,14 @@ RECOGNIZERS = (
         0.35,
         _PHONE_CUES,
     ),
+    # A card that the certain pattern misses, as it runs into the number before or after it.
+    Recognizer(
+        "adjoining_card",
+        r"\b(?:(?<=[0-9][ -])[0-9]{15,16}\b|[0-9]{15,16}(?=[ -][0-9]))",
+        _is_card(15, 16),
+        0.55,
+        _CARD_CUES,
+    ),
     Recognizer("short_card", r"\b[0-9]{12,13}\b", _is_card(12, 13), 0.3, _CARD_CUES),
     Recognizer("routing_number", r"\b[0-9]{9}\b", passes_routing_check, 0.3, "routing|aba|rtn"),
     Recognizer(
