@@ -1,149 +1,167 @@
-"""Tables whose rows are compressed blocks of 64-bit columns, addressed to shards.
+"""Tables whose rows are blocks of 64-bit columns, addressed to shards.
 
 A language model has about one entry for each token of its corpus. As Spark rows they would take
-several times the corpus in every shuffle; in blocks they take a few bytes each. Spark stores,
-routes and groups the blocks, and numpy works on one shard's at a time.
+several times the corpus in every shuffle; in compressed blocks they take a few bytes each. Spark
+stores, routes and groups the blocks, and numpy works on all of one shard's at once. The more shards
+there are, the smaller the blocks get. Small ones aren't compressed and see no Python loop, so the
+worst case is the cost of one Spark row for each entry.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FIELDS = "shard long, origin long, kind string, data array<binary>"
+from hearthlink.llm.batches import Ragged, offsets_of
 
+FIELDS = "shard long, origin long, kind string, compressed boolean, data array<binary>"
+MIN_COMPRESSED_VALUES = 100
 
-@dataclass(frozen=True)
-class Block:
-    """Some arrays of 64-bit integers, on their way from one shard to another."""
-
-    shard: int
-    origin: int
-    kind: str
-    columns: Sequence[np.ndarray]
+_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.list_(pa.binary())]
+_SCHEMA = pa.schema(zip(["shard", "origin", "kind", "compressed", "data"], _TYPES))
 
 
-# The blocks of one shard by kind, in the order of their origins.
-Inbox = defaultdict[str, list[Block]]
+@dataclass(frozen=True)
+class Blocks:
+    """Blocks of one kind, each from an origin to a shard. A column has one list for each block."""
 
+    kind: str
+    shards: np.ndarray
+    origins: np.ndarray
+    columns: Sequence[Ragged]
 
-def shard_slices(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard with the part of some sorted hashes that falls into its range."""
-    starts = np.arange(n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // n_shards)
-    edges = keys.searchsorted((starts - np.uint64(2**63)).view(np.int64)).tolist()
-    return enumerate(map(slice, edges, [*edges[1:], len(keys)]))
+    @property
+    def values(self) -> list[np.ndarray]:
+        """The columns of all the blocks, end to end."""
+        return [column.values for column in self.columns]
 
+    def reply(self, kind: str, *values: np.ndarray) -> "Blocks":
+        """Blocks that go back to the origins, with one entry for each that came."""
+        offsets = self.columns[0].offsets
+        return Blocks(kind, self.origins, self.shards, [Ragged(one, offsets) for one in values])
 
-def scatter(
-    origin: int, kind: str, n_shards: int, keys: np.ndarray, *values: np.ndarray
-) -> Iterator[Block]:
-    """Send sorted hashes, with their values, to the shards that own them."""
-    for shard, part in shard_slices(keys, n_shards):
-        if part.stop > part.start:
-            yield Block(shard, origin, kind, [column[part] for column in (keys, *values)])
 
+# The blocks of one shard by kind, in the order of their origins.
+Inbox = dict[str, Blocks]
+Handler = Callable[[int, Inbox], Iterable[Blocks]]
 
-def stacked(blocks: Iterable[Block], n_columns: int) -> list[np.ndarray]:
-    """The columns of some blocks, end to end."""
-    parts = [[np.zeros(0, np.int64)] * n_columns, *(block.columns for block in blocks)]
-    return [np.concatenate(column) for column in zip(*parts)]
 
+def single(kind: str, shard: int, origin: int, *values: np.ndarray) -> Blocks:
+    """One block, whose columns may differ in length."""
+    columns = [Ragged(one, np.array([0, len(one)])) for one in values]
+    return Blocks(kind, np.array([shard]), np.array([origin]), columns)
 
-def each_block(
-    table: DataFrame, convert: Callable[[Block], pa.RecordBatch], fields: str
-) -> DataFrame:
-    """Turn each block into rows."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(convert, _decoded(batch))
+def scatter(kind: str, origin: int, n_shards: int, keys: np.ndarray, *values: np.ndarray) -> Blocks:
+    """Send sorted hashes, with their values, to the shards whose ranges they fall into."""
+    owners = ((keys >> 32) + 2**31) * n_shards >> 32
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    columns = [Ragged(one, np.append(starts, len(keys))) for one in (keys, *values)]
+    return Blocks(kind, owners[starts], np.full(len(starts), origin), columns)
 
-    return table.mapInArrow(run, fields)
 
+def send(table: DataFrame, write: Callable[[int, list[np.ndarray]], Blocks]) -> DataFrame:
+    """Turn each stored block, given as its shard and its columns, into any number of blocks."""
+    return _each_block(table, lambda own: encoded([write(own.shards[0], own.values)]), FIELDS)
 
-def send(table: DataFrame, write: Callable[[Block], Iterable[Block]]) -> DataFrame:
-    """Turn each block into any number of blocks."""
-    return each_block(table, lambda block: encoded(write(block)), FIELDS)
 
-
-def gather(messages: DataFrame, handle: Callable[[int, Inbox], Iterable[Block]]) -> DataFrame:
+def gather(messages: DataFrame, handle: Handler) -> DataFrame:
     """Call ``handle`` with each shard and all blocks that were sent to it."""
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
-        return pa.table(encoded(handle(key[0].as_py(), _inbox(rows))))
+        return encoded(handle(key[0].as_py(), _decoded(rows)))
 
     return messages.groupBy("shard").applyInArrow(run, FIELDS)
 
 
 def meet(
-    stored: DataFrame,
-    messages: DataFrame,
-    handle: Callable[[int, Inbox], pa.RecordBatch],
-    fields: str,
+    stored: DataFrame, messages: DataFrame, handle: Callable[[int, Inbox], pa.Table], fields: str
 ) -> DataFrame:
     """Turn each shard's stored blocks and messages into rows. Bucketed blocks aren't shuffled."""
 
     def run(key: tuple, own: pa.Table, received: pa.Table) -> pa.Table:
-        return pa.table(handle(key[0].as_py(), _inbox(own, received)))
+        return handle(key[0].as_py(), _decoded(own) | _decoded(received))
 
     return stored.groupBy("shard").cogroup(messages.groupBy("shard")).applyInArrow(run, fields)
 
 
-def deliver(
-    stored: DataFrame, messages: DataFrame, handle: Callable[[int, Inbox], Iterable[Block]]
-) -> DataFrame:
+def deliver(stored: DataFrame, messages: DataFrame, handle: Handler) -> DataFrame:
     """Like ``meet``, for a handler that answers with blocks."""
     return meet(stored, messages, lambda shard, inbox: encoded(handle(shard, inbox)), FIELDS)
 
 
-def of_kind(table: DataFrame, kind: str) -> DataFrame:
-    """The blocks of one kind."""
-    return table.where(F.col("kind") == kind)
+def of_kind(table: DataFrame, *kinds: str) -> DataFrame:
+    """The blocks of some kinds."""
+    return table.where(F.col("kind").isin(*kinds))
 
 
-def totals(table: DataFrame, measure: Callable[[Block], Sequence[int]], size: int) -> list[int]:
+def totals(table: DataFrame, measure: Callable[[Blocks], Sequence[int]], size: int) -> list[int]:
     """The sums, over all blocks, of the ``size`` numbers that ``measure`` gives for each."""
 
-    def numbered(block: Block) -> pa.RecordBatch:
-        return pa.record_batch([np.arange(size), np.array(measure(block), np.int64)], ["no", "n"])
+    def numbered(block: Blocks) -> pa.Table:
+        return pa.table({"no": np.arange(size), "n": np.array(measure(block), np.int64)})
 
-    sums = dict(each_block(table, numbered, "no long, n long").groupBy("no").sum("n").collect())
+    sums = dict(_each_block(table, numbered, "no long, n long").groupBy("no").sum("n").collect())
     return [sums.get(no, 0) for no in range(size)]
 
 
-def encoded(blocks: Iterable[Block]) -> pa.RecordBatch:
-    """Blocks as rows. Equal bytes of all values stand together, so small numbers shrink well."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+def encoded(outgoing: Iterable[Blocks]) -> pa.Table:
+    """One row for each block."""
+    return pa.concat_tables([_SCHEMA.empty_table(), *map(_rows, outgoing)])
 
-    def packed(column: np.ndarray) -> bytes:
-        return compress(np.array(column, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
-    rows = [(b.shard, b.origin, b.kind, list(map(packed, b.columns))) for b in blocks]
-    types = {"shard": pa.int64(), "origin": pa.int64(), "kind": pa.string()}
-    return pa.RecordBatch.from_struct_array(
-        pa.array(rows, pa.struct({**types, "data": pa.list_(pa.binary())}))
-    )
+def _each_block(table: DataFrame, convert: Callable[[Blocks], pa.Table], fields: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in range(len(batch)):
+                (block,) = _decoded(pa.table(batch.slice(number, 1))).values()
+                yield from convert(block).to_batches()
+
+    return table.mapInArrow(run, fields)
 
 
-def _decoded(rows: pa.Table | pa.RecordBatch) -> Iterator[Block]:
-    decompress = zstandard.ZstdDecompressor().decompress
+def _rows(blocks: Blocks) -> pa.Table:
+    n_blocks, width = len(blocks.shards), len(blocks.columns)
+    compressed = max(map(len, blocks.values)) >= MIN_COMPRESSED_VALUES * n_blocks
+    cells = pa.concat_arrays([_as_bytes(column, compressed) for column in blocks.columns])
+    by_block = cells.take(np.arange(len(cells)).reshape(width, n_blocks).T.ravel())
+    data = pa.ListArray.from_arrays(width * np.arange(n_blocks + 1), by_block)
+    labels = pa.repeat(blocks.kind, n_blocks), pa.repeat(compressed, n_blocks)
+    return pa.table([blocks.shards, blocks.origins, *labels, data], schema=_SCHEMA)
 
-    def unpacked(data: bytes) -> np.ndarray:
-        planes = np.frombuffer(decompress(data), np.uint8).reshape(8, -1)
-        return np.stack(planes, axis=1).view("<i8").ravel()
 
-    labels = (rows[name].to_pylist() for name in ("shard", "origin", "kind"))
-    for shard, origin, kind, data in zip(*labels, rows["data"]):
-        yield Block(shard, origin, kind, list(map(unpacked, data.as_py())))
+def _as_bytes(column: Ragged, compressed: bool) -> pa.Array:
+    """Before compression the bytes are grouped by their place, so small numbers shrink well."""
+    values = np.ascontiguousarray(column.values, "<i8")
+    if not compressed:
+        buffers = [None, pa.py_buffer((8 * column.offsets).astype(np.int32)), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(column), buffers)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    places = values.view(np.uint8).reshape(-1, 8)
+    parts = map(slice, column.offsets, column.offsets[1:])
+    return pa.array([compress(places[part].T.tobytes()) for part in parts], pa.binary())
 
 
-def _inbox(*tables: pa.Table) -> Inbox:
-    inbox = defaultdict(list)
-    for block in sorted((b for rows in tables for b in _decoded(rows)), key=lambda b: b.origin):
-        inbox[block.kind].append(block)
+def _from_bytes(cells: pa.Array, compressed: pa.Array) -> Ragged:
+    decompress = zstandard.ZstdDecompressor().decompress
+    places = (np.frombuffer(decompress(one.as_py()), np.uint8) for one in cells.filter(compressed))
+    plain = pa.array([np.stack(one.reshape(8, -1), axis=1).tobytes() for one in places], cells.type)
+    cells = pc.replace_with_mask(cells, compressed, plain)
+    offsets = offsets_of(pc.binary_length(cells).to_numpy() // 8)
+    return Ragged(np.frombuffer(cells.buffers()[2] or b"", "<i8", offsets[-1]), offsets)
+
+
+def _decoded(rows: pa.Table) -> Inbox:
+    inbox = {}
+    for kind in rows["kind"].unique().to_pylist():
+        own = rows.filter(pc.equal(rows["kind"], kind)).sort_by("origin")
+        shards, origins, _, compressed, data = (column.combine_chunks() for column in own.columns)
+        cells = (pc.list_element(data, number) for number in range(len(data[0])))
+        columns = [_from_bytes(column, compressed) for column in cells]
+        inbox[kind] = Blocks(kind, shards.to_numpy(), origins.to_numpy(), columns)
     return inbox

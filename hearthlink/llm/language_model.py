@@ -23,8 +23,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hearthlink.llm import blocks
-from hearthlink.llm.batches import pair_hashes
-from hearthlink.llm.blocks import Block, Inbox
+from hearthlink.llm.batches import Ragged, pair_hashes
+from hearthlink.llm.blocks import Blocks, Inbox
 from hearthlink.llm.ranking import shuffle_partitions
 from hearthlink.llm.seating import draw_tables, estimate_discount
 from hearthlink.llm.token_chunks import Chunk
@@ -32,6 +32,9 @@ from hearthlink.relational import union_all
 from hearthlink.session import releasing_shuffles
 from hearthlink.storage.scratch import discard, materialize, materialize_bucketed
 
+# The shards' masses are summed as whole multiples of this, so the order of summing can't matter.
+_MASS_UNIT = 2**-14
+
 
 @dataclass(frozen=True)
 class Level:
@@ -65,13 +68,17 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class _Sweep:
-    """One sweep of the sampler. Those numbered below zero are burn-in."""
+    """One sweep of the sampler. Those numbered below zero are burn-in.
+
+    ``total_mass`` turns the masses that the sweep before drew into the parent's probabilities.
+    """
 
     number: int
     seed: int
     n_shards: int
     contexts: Level
     parent: Level
+    total_mass: float = 0.0
 
     def chance(self, shard: int, step: int) -> np.random.Generator:
         """Random numbers that a retried task draws again."""
@@ -95,7 +102,7 @@ def train_language_model(
         raise ValueError("the sampler needs a sweep of burn-in and a sample")
     spark = chunks.sparkSession
     with releasing_shuffles(spark):
-        (n_tokens,) = blocks.totals(chunks, lambda b: [len(Chunk(*b.columns).training_tokens())], 1)
+        (n_tokens,) = blocks.totals(chunks, lambda b: [len(Chunk(*b.values).training_tokens())], 1)
         n_shards = n_tokens // tokens_per_shard + 1
         n_buckets = min(2 * n_shards - 1, shuffle_partitions(spark))
 
@@ -126,16 +133,18 @@ def train_language_model(
 
 def _sample(words: DataFrame, repeats: DataFrame, first: _Sweep, n_samples: int) -> DataFrame:
     """Run the sweeps, each from the written outcome of the one before."""
-    outcomes = []
+    outcomes, mass = [], 0
     for number in range(first.number, n_samples):
-        sweep = replace(first, number=number)
+        sweep = replace(first, number=number, total_mass=mass * _MASS_UNIT)
         draws = blocks.of_kind(outcomes[-1] if outcomes else words, "draws")
         seated = blocks.deliver(repeats, draws, partial(_seat_pairs, sweep))
         drawn = blocks.deliver(words, seated, partial(_draw_for_words, sweep))
         outcomes.append(materialize(drawn, "sweep"))
+        (mass,) = blocks.totals(blocks.of_kind(outcomes[-1], "mass"), lambda own: own.values[0], 1)
         if first.number < number <= 0:
             discard(outcomes.pop(0))
-    seatings = materialize(union_all(outcomes).where("kind != 'draws'"), "seatings")
+    seatings = blocks.of_kind(union_all(outcomes), "word_seating", "pair_seating")
+    seatings = materialize(seatings, "seatings")
     for outcome in outcomes:
         discard(outcome)
     return seatings
@@ -145,13 +154,13 @@ def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(places, values, size).astype(np.int64)
 
 
-def _spectrum(block: Block) -> list[int]:
-    _, counts = block.columns
+def _spectrum(block: Blocks) -> list[int]:
+    _, counts = block.values
     return [len(counts), np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)]
 
 
-def _joiners_by_sample(n_samples: int, block: Block) -> np.ndarray:
-    return (np.arange(n_samples) == block.origin) * block.columns[0].sum()
+def _joiners_by_sample(n_samples: int, block: Blocks) -> np.ndarray:
+    return (np.arange(n_samples) == block.origins[0]) * block.values[0].sum()
 
 
 def _spelled_once(contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
@@ -160,80 +169,83 @@ def _spelled_once(contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
     return [distinct, *places.reshape(2, -1)]
 
 
-def _count_words(n_shards: int, block: Block) -> Iterator[Block]:
-    chunk = Chunk(*block.columns)
+def _count_words(n_shards: int, origin: int, columns: list[np.ndarray]) -> Blocks:
+    chunk = Chunk(*columns)
     counts = np.bincount(chunk.training_tokens(), minlength=len(chunk.hashes))
-    seen = counts > 0
-    return blocks.scatter(block.shard, "counts", n_shards, chunk.hashes[seen], counts[seen])
+    return blocks.scatter("counts", origin, n_shards, chunk.hashes[counts > 0], counts[counts > 0])
 
 
-def _merge_words(shard: int, inbox: Inbox) -> Iterator[Block]:
-    hashes, counts = blocks.stacked(inbox["counts"], 2)
+def _merge_words(shard: int, inbox: Inbox) -> Iterator[Blocks]:
+    hashes, counts = inbox["counts"].values
     hashes, places = np.unique(hashes, return_inverse=True)
-    yield Block(shard, shard, "words", [hashes, _sums(places, counts, len(hashes))])
+    yield blocks.single("words", shard, shard, hashes, _sums(places, counts, len(hashes)))
+
+
+def _count_pairs(n_shards: int, origin: int, columns: list[np.ndarray]) -> Blocks:
+    """A block has the hashes of its distinct words, and its pairs as places among those."""
+    chunk = Chunk(*columns)
+    pairs, n_words = chunk.pairs(chunk.training_tokens()), len(chunk.hashes)
+    sent = blocks.scatter("counts", origin, n_shards, pairs.keys)
+    block_no, offsets = sent.columns[0].owners, sent.columns[0].offsets
+    distinct, *places = _spelled_once(*(block_no * n_words + [pairs.contexts, pairs.words]))
+    starts = distinct.searchsorted(np.arange(len(offsets)) * n_words)
+    entries = [*(column - starts[block_no] for column in places), np.bincount(pairs.of_token)]
+    by_context = np.argsort(places[0])
+    hashes = Ragged(chunk.hashes[distinct % n_words], starts)
+    return replace(sent, columns=[hashes, *(Ragged(one[by_context], offsets) for one in entries)])
 
 
-def _count_pairs(n_shards: int, block: Block) -> Iterator[Block]:
-    chunk = Chunk(*block.columns)
-    pairs = chunk.pairs(chunk.training_tokens())
-    counts = np.bincount(pairs.of_token)
-    for shard, part in blocks.shard_slices(pairs.keys, n_shards):
-        if part.stop > part.start:
-            distinct, contexts, words = _spelled_once(pairs.contexts[part], pairs.words[part])
-            order = np.argsort(contexts)
-            columns = [chunk.hashes[distinct], contexts[order], words[order], counts[part][order]]
-            yield Block(shard, block.shard, "counts", columns)
+def _received_pairs(received: Blocks) -> list[np.ndarray]:
+    hashes, *places, counts = received.columns
+    starts = hashes.offsets[counts.owners]
+    return [*(hashes.values[starts + column.values] for column in places), counts.values]
 
 
-def _merge_pairs(shard: int, inbox: Inbox) -> Iterator[Block]:
-    received = (block.columns for block in inbox.pop("counts"))
-    spelled = [(hashes[first], hashes[second], n) for hashes, first, second, n in received]
-    contexts, words, counts = map(np.concatenate, zip(*spelled))
+def _merge_pairs(shard: int, inbox: Inbox) -> Iterator[Blocks]:
+    contexts, words, counts = _received_pairs(inbox.pop("counts"))
     keys, places = np.unique(pair_hashes(contexts, words), return_inverse=True)
     counts = _sums(places, counts, len(keys))
-    yield Block(shard, shard, "pairs", [keys, counts])
+    yield blocks.single("pairs", shard, shard, keys, counts)
     example = np.zeros(len(keys), np.int64)
     example[places] = np.arange(len(places))
     repeated = example[counts > 1]
-    columns = [*_spelled_once(contexts[repeated], words[repeated]), counts[counts > 1]]
-    yield Block(shard, shard, "repeats", columns)
+    spelled = _spelled_once(contexts[repeated], words[repeated])
+    yield blocks.single("repeats", shard, shard, *spelled, counts[counts > 1])
 
 
-def _seat_pairs(sweep: _Sweep, shard: int, inbox: Inbox) -> Iterator[Block]:
+def _seat_pairs(sweep: _Sweep, shard: int, inbox: Inbox) -> Iterator[Blocks]:
     """Draw the tables of a shard's repeated pairs and tell the words about the joiners."""
-    hashes, contexts, words, customers = inbox["repeats"][0].columns
+    hashes, contexts, words, customers = inbox["repeats"].values
     discount = sweep.contexts.discount
-    if inbox["draws"]:
-        auxiliary, mass, totals = (c.view(np.float64) for c in blocks.stacked(inbox["draws"], 3))
-        appeal = auxiliary[contexts] * mass[words] / totals.sum()
+    if "draws" in inbox:
+        auxiliary, mass = (column.view(np.float64) for column in inbox["draws"].values)
+        appeal = auxiliary[contexts] * mass[words] / sweep.total_mass
         tables = draw_tables(customers, appeal, discount, sweep.chance(shard, 0))
     else:
         tables = np.rint(customers**discount).astype(np.int64)
     joiners = customers - tables
-    yield Block(shard, sweep.number, "pair_seating", [joiners])
-    columns = [hashes, _sums(contexts, joiners, len(hashes)), _sums(words, joiners, len(hashes))]
-    # Even an empty block is sent, since every shard's share of the parent's mass is needed.
-    for owner, part in blocks.shard_slices(hashes, sweep.n_shards):
-        yield Block(owner, shard, "joiners", [column[part] for column in columns])
+    yield blocks.single("pair_seating", shard, sweep.number, joiners)
+    by_word = (_sums(places, joiners, len(hashes)) for places in (contexts, words))
+    yield blocks.scatter("joiners", shard, sweep.n_shards, hashes, *by_word)
 
 
-def _draw_for_words(sweep: _Sweep, shard: int, inbox: Inbox) -> Iterator[Block]:
+def _draw_for_words(sweep: _Sweep, shard: int, inbox: Inbox) -> Iterator[Blocks]:
     """Draw each word's auxiliary variable as a context, and its mass in the parent."""
-    yield from inbox["pair_seating"]
-    if not inbox["words"]:
+    if "pair_seating" in inbox:
+        yield inbox["pair_seating"]
+    if "words" not in inbox:
         return
-    hashes, counts = inbox["words"][0].columns
-    named, *joiners = blocks.stacked(inbox["joiners"], 3)
+    hashes, counts = inbox["words"].values
+    named, *joiners = inbox["joiners"].values if "joiners" in inbox else [hashes[:0]] * 3
     places = hashes.searchsorted(named)
     as_context, as_dish = (_sums(places, column, len(hashes)) for column in joiners)
-    yield Block(shard, sweep.number, "word_seating", [as_context, as_dish])
+    yield blocks.single("word_seating", shard, sweep.number, as_context, as_dish)
 
     chance, contexts, parent = sweep.chance(shard, 1), sweep.contexts, sweep.parent
     auxiliary = chance.gamma(contexts.strength / contexts.discount + counts - as_context)
     mass = chance.gamma(counts - as_dish - parent.discount)
     of_new_words = chance.gamma(parent.strength / sweep.n_shards + parent.discount * len(hashes))
-    total = np.array([mass.sum() + of_new_words])
-    for block in inbox["joiners"]:
-        asked = hashes.searchsorted(block.columns[0])
-        columns = [column.view(np.int64) for column in (auxiliary[asked], mass[asked], total)]
-        yield Block(block.origin, shard, "draws", columns)
+    yield blocks.single("mass", shard, shard, np.rint([(mass.sum() + of_new_words) / _MASS_UNIT]))
+    if "joiners" in inbox:
+        drawn = (column[places].view(np.int64) for column in (auxiliary, mass))
+        yield inbox["joiners"].reply("draws", *drawn)

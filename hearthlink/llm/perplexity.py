@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthlink.llm import blocks
 from hearthlink.llm.batches import offsets_of
-from hearthlink.llm.blocks import Block, Inbox
+from hearthlink.llm.blocks import Blocks, Inbox
 from hearthlink.llm.language_model import LanguageModel, Summary
 from hearthlink.llm.token_chunks import Chunk, Pairs
 
@@ -39,58 +39,58 @@ def score_documents(chunks: DataFrame, model: LanguageModel) -> DataFrame:
     ask_pairs = blocks.send(chunks, partial(_ask_for_pairs, model.n_shards))
     ask_words = ask_words.union(blocks.of_kind(model.seatings, "word_seating"))
     ask_pairs = ask_pairs.union(blocks.of_kind(model.seatings, "pair_seating"))
-    words = blocks.deliver(model.words, ask_words, partial(_answer_words, model.summary))
-    answers = words.union(blocks.deliver(model.pairs, ask_pairs, _answer_pairs))
+    n_samples = len(model.summary.parent_customers)
+    words = blocks.deliver(model.words, ask_words, partial(_answer_words, n_samples))
+    answers = words.union(blocks.deliver(model.pairs, ask_pairs, partial(_answer_pairs, n_samples)))
     scores = blocks.meet(chunks, answers, partial(_score_chunk, model.summary), _SCORE_FIELDS)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _ask_for_words(n_shards: int, block: Block) -> Iterator[Block]:
-    return blocks.scatter(block.shard, "questions", n_shards, Chunk(*block.columns).hashes)
+def _ask_for_words(n_shards: int, origin: int, columns: list[np.ndarray]) -> Blocks:
+    return blocks.scatter("questions", origin, n_shards, Chunk(*columns).hashes)
 
 
-def _ask_for_pairs(n_shards: int, block: Block) -> Iterator[Block]:
-    chunk = Chunk(*block.columns)
-    return blocks.scatter(block.shard, "questions", n_shards, chunk.pairs(chunk.tokens).keys)
+def _ask_for_pairs(n_shards: int, origin: int, columns: list[np.ndarray]) -> Blocks:
+    chunk = Chunk(*columns)
+    return blocks.scatter("questions", origin, n_shards, chunk.pairs(chunk.tokens).keys)
 
 
-def _answer(
-    shard: int, inbox: Inbox, kind: str, keys: np.ndarray, columns: list[np.ndarray]
-) -> Iterator[Block]:
+def _stored(inbox: Inbox, kind: str) -> list[np.ndarray]:
+    return inbox[kind].values if kind in inbox else [np.zeros(0, np.int64)] * 2
+
+
+def _answer(inbox: Inbox, kind: str, keys: np.ndarray, *columns: np.ndarray) -> Iterator[Blocks]:
     """Send back the values of the keys asked for, and zeros for those that aren't stored."""
-    padded_keys, *padded = (np.append(column, 0) for column in (keys, *columns))
-    for block in inbox["questions"]:
-        (asked,) = block.columns
+    if questions := inbox.get("questions"):
+        (asked,) = questions.values
         places = keys.searchsorted(asked)
-        places[padded_keys[places] != asked] = len(keys)
-        yield Block(block.origin, shard, kind, [column[places] for column in padded])
+        places[np.append(keys, 0)[places] != asked] = len(keys)
+        yield questions.reply(kind, *(np.append(column, 0)[places] for column in columns))
 
 
-def _answer_words(model: Summary, shard: int, inbox: Inbox) -> Iterator[Block]:
-    hashes, counts = blocks.stacked(inbox["words"], 2)
-    joiners = [column for block in inbox["word_seating"] for column in block.columns]
-    joiners = joiners or [np.zeros_like(counts)] * 2 * len(model.parent_customers)
-    return _answer(shard, inbox, "words", hashes, [counts, *joiners])
+def _answer_words(n_samples: int, _shard: int, inbox: Inbox) -> Iterator[Blocks]:
+    as_context, as_dish = (np.split(one, n_samples) for one in _stored(inbox, "word_seating"))
+    return _answer(inbox, "words", *_stored(inbox, "words"), *as_context, *as_dish)
 
 
-def _answer_pairs(shard: int, inbox: Inbox) -> Iterator[Block]:
-    keys, counts = blocks.stacked(inbox["pairs"], 2)
+def _answer_pairs(n_samples: int, _shard: int, inbox: Inbox) -> Iterator[Blocks]:
+    keys, counts = _stored(inbox, "pairs")
     joiners = np.zeros_like(counts)
-    joiners[counts > 1] = sum(block.columns[0] for block in inbox["pair_seating"])
-    return _answer(shard, inbox, "pairs", keys, [counts, joiners])
+    joiners[counts > 1] = sum(np.split(_stored(inbox, "pair_seating")[0], n_samples))
+    return _answer(inbox, "pairs", keys, counts, joiners)
 
 
-def _score_chunk(model: Summary, _shard: int, inbox: Inbox) -> pa.RecordBatch:
-    chunk = Chunk(*inbox["chunk"][0].columns)
+def _score_chunk(model: Summary, _shard: int, inbox: Inbox) -> pa.Table:
+    chunk = Chunk(*inbox["chunk"].values)
     pairs = chunk.pairs(chunk.tokens)
-    counts, *joiners = blocks.stacked(inbox.pop("words"), 1 + 2 * len(model.parent_customers))
-    predictive = _predictive(model, pairs, counts, joiners, *blocks.stacked(inbox.pop("pairs"), 2))
+    counts, *joiners = inbox.pop("words").values
+    predictive = _predictive(model, pairs, counts, joiners, *inbox.pop("pairs").values)
     unigram = (counts + 1) / (model.n_tokens + model.n_words + 1)
 
     def per_document(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(chunk.lengths)[:-1])
 
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": pa.array(chunk.doc_ids, mask=chunk.unnamed > 0),
             "held_out": chunk.held_out > 0,
@@ -114,7 +114,7 @@ def _predictive(
     contexts, parent, n_samples = model.contexts, model.parent, len(model.parent_customers)
     of_new_word = (parent.strength + parent.discount * model.n_words) / (model.n_words + 1)
     weight = pair_counts - contexts.discount * (pair_counts - pair_joiners / n_samples)
-    seatings = zip(joiners[::2], joiners[1::2], model.parent_customers)
+    seatings = zip(joiners[:n_samples], joiners[n_samples:], model.parent_customers)
     for as_context, as_dish, n_customers in seatings:
         in_parent = np.where(counts > 0, counts - as_dish - parent.discount, of_new_word)
         in_parent /= (parent.strength + n_customers) * n_samples

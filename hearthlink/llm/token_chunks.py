@@ -66,7 +66,8 @@ def chunk_documents(docs: DataFrame, held_out: Column | None = None) -> DataFram
         numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for run in portions(batch["text"], CHUNK_BYTES):
-                yield blocks.encoded([blocks.Block(next(numbers), 0, "chunk", _chunk(batch[run]))])
+                block = blocks.single("chunk", next(numbers), 0, *_chunk(batch[run]))
+                yield from blocks.encoded([block]).to_batches()
 
     aside = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long"), aside.alias("held_out"), "text")

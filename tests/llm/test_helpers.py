@@ -1,4 +1,4 @@
-"""Running totals, order statistics and blocks."""
+"""Running totals, order statistics, samples and batches of words."""
 
 import math
 import random

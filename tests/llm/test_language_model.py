@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearthlink.llm import queries, seating
+from hearthlink.llm import blocks, queries, seating, token_chunks
 from hearthlink.llm.language_model import train_language_model
 from hearthlink.llm.perplexity import score_documents
 from hearthlink.llm.seating import draw_tables, log_stirling_numbers
@@ -64,6 +64,19 @@ def test_probabilities_after_a_context_add_up_to_one(spark):
     assert p[""] + after_start @ list(n_alike.values()) == pytest.approx(1, abs=1e-9)
 
 
+def test_small_chunks_and_plain_blocks_change_no_score(spark, texts, monkeypatch):
+    def scores(docs):
+        chunks = chunk_documents(docs, F.col("doc_id") % 5 == 0)
+        model = train_language_model(chunks, burn_in=1, n_samples=1, tokens_per_shard=30_000)
+        return score_documents(chunks, model).toArrow()
+
+    docs = documents(spark, texts.values())
+    usual = scores(docs.coalesce(1))
+    monkeypatch.setattr(token_chunks, "CHUNK_BYTES", 50_000)
+    monkeypatch.setattr(blocks, "MIN_COMPRESSED_VALUES", 600)
+    assert_rows(scores(docs.repartition(3)), usual)
+
+
 def test_gibbs_steps_reach_the_posterior_of_a_simulated_restaurant():
     discount, strength, parent, n = 0.6, 1.0, np.array([0.3, 0.05]), 100_000
     exact = Counter({(0, 0): 1.0})
