@@ -21,6 +21,7 @@ from hearthlink.functions.persons import (
     known_sex,
 )
 from hearthlink.functions.text import lookup
+from hearthlink.operators.survey_lookups import survey_lookup
 from hearthlink.settings import (
     CLUSTER_KEY,
     INTERVIEW_MODULES,
@@ -118,7 +119,7 @@ def with_held_out_chance(
         .agg((_logit(observed) - _logit(expected)).alias("_shift")),
         "shifts",
     )
-    return prepared.join(shifts, [*group, "_fold"], "left").select(
+    return survey_lookup(shifts, [*group, "_fold"], "left")(prepared).select(
         *rows.columns, _expit(log_odds + F.coalesce("_shift", F.lit(0.0))).alias("chance")
     )
 
@@ -206,8 +207,8 @@ def response_weights(persons: DataFrame) -> DataFrame:
         .select("*", F.inline("roles"))
         .where("eligible")
         .drop("roles", "eligible")
-        .join(fielded, SAMPLE, "left_semi")
     )
+    eligible = survey_lookup(fielded, SAMPLE, "left_semi")(eligible)
     man, young = in_module(MEN).cast("int"), (F.col("age") < 25).cast("int")
     predictors = {
         "cell": 100 * man + 10 * young + F.coalesce(known_residence(), F.lit(0)),

@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlink.functions.text import lookup
+from hearthlink.operators.survey_lookups import survey_lookup
 from hearthlink.settings import INTERVIEW_MODULES, QUESTIONS
-from hearthlink.storage.scratch import join_strategy, materialize
-
-# Label rows are about 100 bytes each.
-MAX_BROADCAST_LABELS = 1_000_000
+from hearthlink.storage.scratch import materialize
 
 ANSWER = ["survey_id", "var_name", "code"]
 
@@ -36,19 +34,21 @@ def current_labels(codebooks: DataFrame) -> DataFrame:
 def with_answer_labels(interviews: DataFrame, codebooks: DataFrame) -> DataFrame:
     """Add ``<question>_label`` for each question: the survey's own label, or the code as text.
 
-    Unless the labels are too many to broadcast, the interviews aren't shuffled.
+    The labels of each survey that has interviews are folded into one row of maps, and joined once.
     """
-    labels = materialize(current_labels(codebooks), "labels")
-    labels = labels.hint(join_strategy(labels, MAX_BROADCAST_LABELS))
-    for question in QUESTIONS:
-        answer = {"var_name": question_variable(question), "code": F.col(question).cast("bigint")}
-        interviews = (
-            interviews.withColumns(answer)
-            .join(labels, ANSWER, "left")
-            .withColumn(f"{question}_label", _label_or_code())
-            .drop("var_name", "code", "value_label")
-        )
-    return interviews
+    used = codebooks.join(interviews.select("survey_id").distinct(), "survey_id", "left_semi")
+    by_code = F.map_from_entries(F.collect_list(F.struct("code", "value_label"))).alias("by_code")
+    by_variable = F.map_from_entries(F.collect_list(F.struct("var_name", "by_code")))
+    labels = current_labels(used).groupBy("survey_id", "var_name").agg(by_code)
+    labels = materialize(labels.groupBy("survey_id").agg(by_variable.alias("labels")), "labels")
+
+    def label(question: str) -> Column:
+        of_question = F.try_element_at("labels", question_variable(question))
+        own = F.try_element_at(of_question, F.col(question).cast("bigint"))
+        return F.coalesce(own, F.col(question).cast("string"))
+
+    labelled = survey_lookup(labels, ["survey_id"], "left")(interviews)
+    return labelled.withColumns({f"{name}_label": label(name) for name in QUESTIONS}).drop("labels")
 
 
 def _label_or_code() -> Column:

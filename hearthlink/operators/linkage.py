@@ -1,7 +1,7 @@
 """The full outer join of a survey's modules on the person key, safe for very frequent keys."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,10 @@ PROBE_HITS = 20
 
 
 def link(
-    modules: Mapping[str, DataFrame], keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+    modules: Mapping[str, DataFrame],
+    keys: Sequence[str],
+    rows_per_slice: int = ROWS_PER_SLICE,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """For each key, every combination of one row from each module that holds it.
 
@@ -27,15 +30,16 @@ def link(
 
     Spark can't split a skewed full outer join, and blank keys pile up in real files. A random
     probe therefore looks for keys with more than about ``rows_per_slice`` rows, and these are
-    joined slice by slice. The probe only picks the route that a key takes, never the result.
+    joined slice by slice. The probe only picks the route that a key takes, never the result. It
+    reads the modules before ``keep`` narrows them down, so that a join in there isn't run twice.
     """
     names = linked_names({code: table.drop(*keys).columns for code, table in modules.items()})
     tables = [table.withColumnsRenamed(names[code]) for code, table in modules.items()]
     columns = [*keys, *(name for table in tables for name in table.columns if name not in keys)]
-    hot = _hot_keys(tables, keys, rows_per_slice)
+    hot = materialize(_hot_keys(tables, keys, rows_per_slice), "hot-keys")
+    tables = list(map(keep, tables))
     if hot.isEmpty():
         return _outer_join(tables, keys).select(columns)
-    hot = materialize(hot, "hot-keys")
     usual = _outer_join([anti_join(table, hot, keys) for table in tables], keys)
     hot_rows = [null_safe_join(table, hot, keys, "left_semi") for table in tables]
     sliced = _join_in_slices(hot_rows, keys, rows_per_slice)
