@@ -25,9 +25,10 @@ from hearthlink.functions.persons import (
     known_schooling,
     known_sex,
 )
+from hearthlink.operators.key_checks import key_in_case_id
 from hearthlink.operators.modules import RECORD_KEY
 from hearthlink.relational import anti_join, greatest_by, lookup_join
-from hearthlink.settings import AGE_TOLERANCE, CLUSTER_KEY, INTERVIEW_MODULES, PERSON_KEY
+from hearthlink.settings import AGE_TOLERANCE, CLUSTER_KEY, PERSON_KEY
 from hearthlink.storage.scratch import materialize
 
 # The compared traits, and the greatest gap at which each still counts as some agreement.
@@ -55,27 +56,25 @@ def match_broken_keys(interviews: DataFrame, members: DataFrame) -> DataFrame:
 
     ``match_weight`` is the evidence of the traits in bits, and ``match_probability`` the chance
     that this member, and not another or nobody, is behind the interview. Where two interviews
-    want one member, the likelier gets it and the other chooses again among those left.
+    want one member, the likelier gets it and the other chooses again among those left. A missing
+    cluster is taken from the case id. Members of any age are candidates.
     """
-    traits = {"sex": known_sex(), "age": known_age(), "schooling": known_schooling()}
+    traits = _traits()
     listed = (
         members.where(has_complete_key())
         .groupBy(PERSON_KEY)
         .agg(F.struct(*(F.max(value).alias(n) for n, value in traits.items())).alias("member"))
     )
-    asked = interviews.withColumns({**traits, "sex": interviewed_sex()}).select(INTERVIEW)
-    paired = listed.join(asked.dropna(subset="cluster_no").distinct(), PERSON_KEY, "full")
-    paired = materialize(paired, "paired")
+    # Incomplete keys match nobody and pile up, so they stay out of the join.
+    asked = _distinct_interviews(interviews)
+    paired = materialize(listed.join(asked.where(has_complete_key()), PERSON_KEY, "full"), "paired")
+    incomplete = _with_recovered_cluster(asked.where(~has_complete_key()))
 
     weights = _learn_weights(paired.dropna(subset=["member", "module"]))
-    seeking = materialize(paired.where(F.col("member").isNull()).select(INTERVIEW), "seeking")
-    youngest = min(module.ages[0] for module in INTERVIEW_MODULES) - AGE_TOLERANCE
-    free = (
-        paired.where(F.col("module").isNull())
-        .select(*PERSON_KEY, "member.*")
-        .where(F.col("age").isNull() | (F.col("age") >= youngest))
-        .toDF(*MEMBER, *TOLERANCES)
-    )
+    unmatched = paired.where(F.col("member").isNull()).select(INTERVIEW)
+    seeking = materialize(unmatched.unionByName(incomplete).distinct(), "seeking")
+    free = paired.where(F.col("module").isNull()).select(*PERSON_KEY, "member.*")
+    free = free.toDF(*MEMBER, *TOLERANCES)
 
     evidence = materialize(_weigh_candidates(seeking, free, weights), "evidence")
     shares = _learn_shares(evidence)
@@ -91,6 +90,29 @@ def match_broken_keys(interviews: DataFrame, members: DataFrame) -> DataFrame:
         evidence = materialize(_weigh_candidates(outbid, left, weights), "evidence")
 
 
+def unlinked_interviews(interviews: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """The interviews that have neither a member under their key nor a link, with the ``reason``."""
+    asked, listed = _distinct_interviews(interviews), members.where(has_complete_key())
+    unmatched = asked.where(has_complete_key()).join(listed, PERSON_KEY, "left_anti")
+    seeking = unmatched.unionByName(_with_recovered_cluster(asked.where(~has_complete_key())))
+    left = anti_join(seeking.distinct(), links.withColumn("sex", interviewed_sex()), INTERVIEW)
+    reason = F.when(F.col("cluster_no").isNull(), "no_cluster").otherwise("no_probable_member")
+    return left.select(*INTERVIEW, reason.alias("reason"))
+
+
+def _traits() -> dict[str, Column]:
+    return {"sex": known_sex(), "age": known_age(), "schooling": known_schooling()}
+
+
+def _distinct_interviews(interviews: DataFrame) -> DataFrame:
+    traits = _traits() | {"sex": interviewed_sex()}
+    return interviews.withColumns(traits).select(INTERVIEW).distinct()
+
+
+def _with_recovered_cluster(asked: DataFrame) -> DataFrame:
+    return asked.withColumn("cluster_no", F.coalesce("cluster_no", key_in_case_id()["cluster_no"]))
+
+
 def _learn_weights(intact: DataFrame) -> dict[str, TraitWeights]:
     """Set how often a true pair has each gap against how often two interviews agree by chance."""
     comparisons = [

@@ -21,16 +21,17 @@ AREA = [*SAMPLE, "region", "residence"]
 COVARIATES = ["town", "schooling"]
 Z_95 = 1.959964
 
-# Floors for the learned variances. At zero they would silence either an area's data or the model.
-MIN_AREA_VARIANCE = 0.01**2
-MIN_UNEXPLAINED = 0.25
+# The variance of an angle of which nothing is known.
+UNIFORM_VARIANCE = math.pi**2 / 48
 
 
 def area_estimates(interviews: DataFrame, members: DataFrame) -> DataFrame:
     """A ``literacy_rate`` with a 95 percent interval for every area, even one without interviews.
 
     ``direct_rate`` is the area's own, ``synthetic_rate`` the prediction, and ``direct_share``
-    says how far the estimate leans on the former.
+    says how far the estimate leans on the former. A survey module without any scored interview
+    takes its level from all the others, and its intervals also hold how much surveys differ. The
+    rates are null only if no survey has a scored interview.
     """
     areas = _interview_totals(interviews).join(_listed_schooling(members), AREA, "full")
     areas = materialize(areas, "areas")
@@ -46,6 +47,7 @@ def area_estimates(interviews: DataFrame, members: DataFrame) -> DataFrame:
     areas = materialize(_centred_on_survey(areas), "areas")
     covariates = [F.col(name) for name in COVARIATES]
     slopes = _least_squares(areas, covariates, F.col("angle") - F.col("level"))
+    areas = _with_pooled_level(areas, slopes)
     predicted = F.col("level") + sum(slope * value for slope, value in zip(slopes, covariates))
     areas = areas.withColumns({"predicted": predicted, "residual": F.col("angle") - predicted})
 
@@ -54,6 +56,7 @@ def area_estimates(interviews: DataFrame, members: DataFrame) -> DataFrame:
     share = signal_to_noise / (1 + signal_to_noise)
     angle = F.col("predicted") + share * F.coalesce("residual", F.lit(0.0))
     level_variance = spread * F.col("concentration") + unexplained / F.col("survey_precision")
+    level_variance = F.coalesce(level_variance, "between_surveys")
     covariate_variance = (1 - unexplained) / F.coalesce("precision", 4 * F.col("n_listed"))
     variance = (1 - share) * spread + (1 - share) ** 2 * level_variance + covariate_variance
     margin = Z_95 * F.sqrt(variance)
@@ -120,7 +123,10 @@ def _intracluster_correlation(areas: DataFrame) -> float:
 
 
 def _centred_on_survey(areas: DataFrame) -> DataFrame:
-    """Add each survey's mean angle as ``level``, and take the covariates from their means."""
+    """Add each survey's mean angle as ``level``, and take the covariates from their means.
+
+    A survey without scored interviews has no level, and its covariates stay as they are.
+    """
     precision = F.col("precision")
 
     def mean(name: str) -> Column:
@@ -136,9 +142,25 @@ def _centred_on_survey(areas: DataFrame) -> DataFrame:
             *(mean(name).alias(f"mean_{name}") for name in COVARIATES),
         )
     )
-    return areas.join(surveys, SAMPLE).withColumns(
-        {name: F.coalesce(F.col(name) - F.col(f"mean_{name}"), F.lit(0.0)) for name in COVARIATES}
-    )
+    usual = areas.agg(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in COVARIATES)).first()
+    centred = {
+        name: F.when(F.col("level").isNull(), F.coalesce(name, F.lit(value))).otherwise(
+            F.coalesce(F.col(name) - F.col(f"mean_{name}"), F.lit(0.0))
+        )
+        for name, value in zip(COVARIATES, usual)
+    }
+    means = {f"mean_{name}": value for name, value in zip(COVARIATES, usual)}
+    return areas.join(surveys, SAMPLE, "left").withColumns(centred).fillna(means)
+
+
+def _with_pooled_level(areas: DataFrame, slopes: list[float]) -> DataFrame:
+    """Give the surveys without a level the mean intercept of the others, and its variance."""
+    explained = sum(slope * F.col(f"mean_{name}") for slope, name in zip(slopes, COVARIATES))
+    intercepts = areas.groupBy(SAMPLE).agg(F.max(F.col("level") - explained).alias("own"))
+    n, mean, variance = intercepts.agg(F.count("own"), F.avg("own"), F.variance("own")).first()
+    between = variance * (1 + 1 / n) if n > 1 else UNIFORM_VARIANCE
+    level = F.coalesce("level", F.lit(mean))
+    return areas.withColumns({"level": level, "between_surveys": F.lit(between)})
 
 
 def _least_squares(areas: DataFrame, predictors: list[Column], target: Column) -> list[float]:
@@ -154,8 +176,21 @@ def _variance_components(areas: DataFrame) -> tuple[float, float]:
     Schooling comes from the same households as the interviews, so the prediction follows part of
     their sampling noise. The two parts of a residual can be told apart since only the noise
     shrinks as an area's sample grows.
+
+    Both maximise an adjusted likelihood (Li and Lahiri, 2010). Its factors vanish where the
+    variance is zero and where the share is zero or one, so the estimates lie strictly inside.
     """
     freedom = 1 - F.col("precision") / F.col("survey_precision")
-    parts = [freedom, freedom / F.col("precision")]
-    spread, unexplained = _least_squares(areas, parts, F.col("residual") ** 2)
-    return max(spread, MIN_AREA_VARIANCE), min(max(unexplained, MIN_UNEXPLAINED), 1.0)
+    size_class = F.rint(8 * F.log("precision"))
+    sums = F.avg(1 / F.col("precision")), F.sum(freedom), F.sum(F.col("residual") ** 2)
+    classes = areas.dropna(subset="precision").groupBy(size_class).agg(*sums).collect()
+    _, noise, freedom, squares = np.array(sorted(classes), float).reshape(-1, 4).T
+
+    spread, odds = UNIFORM_VARIANCE, 1.0
+    for _ in range(20_000):
+        unexplained = odds / (1 + odds)
+        variance = spread + unexplained * noise
+        seen, due = squares / variance**2, freedom / variance
+        spread *= math.sqrt((seen.sum() + 2 / spread) / (due.sum() + 2 / UNIFORM_VARIANCE))
+        odds *= math.sqrt((seen @ noise + 2 / unexplained) / (due @ noise + 2 * (1 + odds)))
+    return spread, odds / (1 + odds)

@@ -107,24 +107,29 @@ def orphans(interviews: DataFrame, members: DataFrame) -> DataFrame:
     return keys.select(*RECORD_KEY, "n_rows", reason.otherwise("no_line").alias("reason"))
 
 
-def case_id_findings(persons: DataFrame) -> DataFrame:
-    """The rows whose case id fills a gap in their key columns, or contradicts them."""
+def key_in_case_id() -> dict[str, Column]:
+    """The key parts that a row's case id spells out; all null unless it is well formed."""
     width = F.when(in_module(MEMBERS), MEMBER_ID_WIDTH).otherwise(INTERVIEW_ID_WIDTH)
-    rows = persons.where(F.length("case_id") <= width)
     padded = F.lpad("case_id", width, F.lit(" "))
-    parsed, differs, missing, well_formed = {}, [], [], F.lit(True)
-    for key, name, start, length in CASE_ID_FIELDS:
+    parts, well_formed = {}, F.length("case_id") <= width
+    for key, _, start, length in CASE_ID_FIELDS:
         field = F.substring(padded, start, length)
-        parsed[name] = F.when(width > start, field.try_cast("bigint"))
-        differs.append(F.col(key) != F.col(name))
-        missing.append(F.col(key).isNull() & F.col(name).isNotNull())
+        parts[key] = F.when(width > start, field.try_cast("bigint"))
         well_formed &= (width < start) | field.rlike(r"^ *[0-9]+\z")
+    return {key: F.when(well_formed, part) for key, part in parts.items()}
+
+
+def case_id_findings(persons: DataFrame) -> DataFrame:
+    """The rows whose case id fills a gap in their key columns, or contradicts them."""
+    names = {key: name for key, name, *_ in CASE_ID_FIELDS}
+    parsed = {names[key]: part for key, part in key_in_case_id().items()}
+    differs = (F.col(key) != F.col(name) for key, name in names.items())
+    missing = (F.col(key).isNull() & F.col(name).isNotNull() for key, name in names.items())
     finding = F.when(any_of(differs), "conflict").when(any_of(missing), "filled")
-    return (
-        rows.withColumns(parsed)
-        .where(finding.isNotNull() & well_formed)
-        .select(*RECORD_KEY, *parsed, finding.alias("finding"))
-    )
+    # Unlike a projection, a generator keeps the filter from parsing the case id once more.
+    spelled = F.inline(F.array(F.struct(*(part.alias(name) for name, part in parsed.items()))))
+    findings = persons.select(*RECORD_KEY, spelled).withColumn("finding", finding)
+    return findings.dropna(subset="finding")
 
 
 def attribute_conflicts(interviews: DataFrame, members: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlink.estimates.profiles import estimated_sizes
-from hearthlink.estimates.record_matching import match_broken_keys
+from hearthlink.estimates.record_matching import match_broken_keys, unlinked_interviews
 from hearthlink.operators import key_checks
 from hearthlink.operators.kinship import follow_mothers
 from hearthlink.operators.matching import propose_lines
 from hearthlink.plans.inputs import Inputs
+from hearthlink.storage.csv_files import write_csv
+from hearthlink.storage.scratch import scratch_dir
 
 
 def linkage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +39,18 @@ def match_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_lines(inputs.interviews, inputs.members)
 
 
-def probabilistic_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interviews with broken keys linked one to one to unclaimed members, by learned weights."""
+def probabilistic_linkage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Interviews with broken keys linked one to one to unclaimed members, by learned weights.
+
+    Those that stay without a member go to ``reports/unlinked_interviews``.
+    """
     inputs = Inputs(spark, data_dir)
-    return match_broken_keys(inputs.interviews, inputs.members)
+    links = match_broken_keys(inputs.interviews, inputs.members)
+    report = f"{out_dir or scratch_dir(spark, 'linkage')}/reports/unlinked_interviews"
+    write_csv(unlinked_interviews(inputs.interviews, inputs.members, links), report)
+    return links
 
 
 def repair_person_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from hearthlink.estimates.models import imputed_literacy
 from hearthlink.estimates.rates import SAMPLE
-from hearthlink.estimates.record_matching import MEMBER, match_broken_keys
+from hearthlink.estimates.record_matching import MEMBER, match_broken_keys, unlinked_interviews
 from hearthlink.estimates.small_area import area_estimates
 from hearthlink.operators.wordings import answer_categories
 from hearthlink.plans import codebooks, literacy, quality, weights
@@ -167,6 +167,46 @@ def test_small_areas_come_closer_to_the_truth_than_their_own_rates(spark):
     assert areas.groupby("n_scored")["direct_share"].mean().is_monotonic_increasing
 
 
+def test_areas_of_a_survey_without_interviews_borrow_from_the_others(spark):
+    members, interviews = [], []
+    for survey, region in np.ndindex(6, 8):
+        area = {"survey_id": str(survey), "region": region, "residence": 1}
+        members.append(person("hhm", **area, sex=2, age=20, schooling=region % 2))
+        n_readers = 10 + 10 * survey + 20 * (region % 2)
+        interviews += [person("wo", n, **area, test=2 * (n < n_readers)) for n in range(100)]
+    asked = frame(spark, interviews, PERSON_SCHEMA).where("survey_id != '3'")
+    areas = area_estimates(asked, frame(spark, members, PERSON_SCHEMA)).toPandas()
+    areas["width"] = areas["ci_high"] - areas["ci_low"]
+    unseen, seen = areas[areas["survey_id"] == "3"], areas[areas["survey_id"] != "3"]
+    assert np.allclose(unseen["literacy_rate"], 0.4 + 0.2 * (unseen["region"] % 2), atol=0.08)
+    assert len(unseen) == 8 and unseen["width"].min() > 2 * seen["width"].max()
+    assert seen["direct_share"].between(0, 1, inclusive="neither").all()
+
+
+def test_every_listed_area_has_a_row(spark, data_dir):
+    listed = f"""
+        SELECT DISTINCT survey_id, ['men', 'wo'][sex], region, ['town', 'countryside'][residence]
+        FROM ({MEMBERS}) WHERE region NOTNULL AND residence IN (1, 2)
+        AND age BETWEEN 15 AND CASE sex WHEN 1 THEN 59 WHEN 2 THEN 49 END"""
+    areas = literacy.small_area_literacy(spark, data_dir).dropna(subset="literacy_rate")
+    assert set(rows_of(run_sql(listed, data_dir))) <= {row[:4] for row in rows_of(areas)}
+
+
+def test_lost_clusters_and_young_members_are_linked_and_the_rest_reported(spark):
+    members = [person("hhm", n, sex=2, age=12 + n % 35, schooling=n % 4) for n in range(400)]
+    interviews = [member | {"module": "wo"} for member in members]
+    for interview in interviews[:40]:
+        interview["line_no"] = 9
+    interviews[1] |= {"cluster_no": None, "case_id": "1   1  9"}
+    interviews[2] |= {"cluster_no": None, "case_id": "torn"}
+    interviews[3] |= {"cluster_no": 999}
+    tables = frame(spark, interviews, PERSON_SCHEMA), frame(spark, members, PERSON_SCHEMA)
+    links = match_broken_keys(*tables)
+    assert_rows(links.select("cluster_no"), zip([0, 1, *range(4, 40)]))
+    unlinked = unlinked_interviews(*tables, links).select("cluster_no", "reason")
+    assert_rows(unlinked, [(None, "no_cluster"), (999, "no_probable_member")])
+
+
 def test_broken_keys_are_linked_to_the_members_behind_them(spark):
     dice = np.random.default_rng(0)
     faults = {"none": 0.5, "absent": 0.36, "line": 0.08, "household": 0.03, "unlisted": 0.03}
