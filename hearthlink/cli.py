@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlink.jobs import all_jobs
+from hearthlink.operators.downloads import DownloadRegister
 from hearthlink.session import get_session
 from hearthlink.settings import DEFAULTS, Settings
 from hearthlink.sources.raw_files import RAW_READERS, import_table
@@ -19,10 +20,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     options = _parser(jobs).parse_args(argv)
     spark = get_session()
-    if options.command == "import":
-        import_table(spark, options.table, options.source, options.data, dict(options.name))
-    else:
-        _run_job(spark, jobs[options.command], options)
+    with scratch_scope(spark):
+        if options.command == "import":
+            import_table(spark, options.table, options.source, options.data, dict(options.name))
+        elif options.command == "register":
+            DownloadRegister(spark, options.data).enter_new(options.folder)
+        else:
+            _run_job(spark, jobs[options.command], options)
 
 
 def _run_job(
@@ -35,8 +39,7 @@ def _run_job(
         aliases, overlaps = dict(options.alias) or DEFAULTS.aliases, options.pair_overlaps
         arguments["settings"] = Settings(options.marker, aliases, pair_overlaps=overlaps)
     path = f"{options.out}/results/{options.command}"
-    with scratch_scope(spark):
-        publish_csv(job(spark, options.data, **arguments), path).show()
+    publish_csv(job(spark, options.data, **arguments), path).show()
     print(f"The whole result is in {path}")
 
 
@@ -58,7 +61,12 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     tables.add_argument("--data", required=True, help="the folder of input tables")
     pairs = {"type": _pair, "action": "append", "default": []}
 
-    command = commands.add_parser("import", parents=[tables], help=import_table.__doc__)
+    summary = "Enter the new files of a download folder, to be read where they lie."
+    command = commands.add_parser("register", parents=[tables], help=summary)
+    command.add_argument("folder", help="the download folder")
+
+    summary = inspect.getdoc(import_table).splitlines()[0]
+    command = commands.add_parser("import", parents=[tables], help=summary)
     command.add_argument("table", choices=RAW_READERS)
     command.add_argument("source", help="a raw file, or a folder of them")
     command.add_argument("--name", **pairs, metavar="OURS=THEIRS", help="a column or JSON field")

@@ -6,26 +6,31 @@ from pyspark.sql import functions as F
 from hearthlink.estimates.rates import rates_by
 from hearthlink.functions.persons import in_module
 from hearthlink.operators.modules import harmonize
-from hearthlink.operators.reading import read_best_format, was_read
+from hearthlink.operators.reading import ModuleStore, was_read
 from hearthlink.relational import any_of, union_all
 from hearthlink.settings import INTERVIEW_MODULES, Variable
+from hearthlink.sources.decoding import ChosenVariables
 
-SCORING_VARIABLES = [
-    Variable(module.names[name], dtype)
-    for module in INTERVIEW_MODULES
-    for name, dtype in [("weight", "bigint"), ("claim", "int"), ("test", "int")]
-]
+SCORING_TYPES = {"weight": "bigint", "claim": "int", "test": "int"}
+SCORING_VARIABLES = ChosenVariables(
+    [Variable(m.names[n], dtype) for m in INTERVIEW_MODULES for n, dtype in SCORING_TYPES.items()],
+    "codes",
+)
 
 
-def rates_from_archives(files: DataFrame, archives: DataFrame) -> DataFrame:
+def interview_files(files: DataFrame) -> DataFrame:
+    """The needed files of the modules that ask about reading."""
+    return files.where(any_of(map(in_module, INTERVIEW_MODULES)))
+
+
+def rates_from_archives(store: ModuleStore, status: DataFrame) -> DataFrame:
     """Per ``survey_key`` and interview module, the files that read in any format and their rate."""
-    interview_files = files.where(any_of(map(in_module, INTERVIEW_MODULES)))
-    read = read_best_format(interview_files, archives, SCORING_VARIABLES, "codes")
+    records = store.records(status)
     interviews = union_all(
-        harmonize(read.records.where(in_module(module)), module, survey="survey_key")
+        harmonize(records.where(in_module(module)), module, survey="survey_key")
         for module in INTERVIEW_MODULES
     )
     sample = ["survey_key", "module"]
-    taken = read.status.where(was_read()).groupBy(sample).agg(F.count("*").alias("n_files"))
+    taken = status.where(was_read()).groupBy(sample).agg(F.count("*").alias("n_files"))
     rates = rates_by(interviews, sample).where(F.col("n_scored") > 0).drop("n_interviews")
     return taken.join(rates, sample)

@@ -11,6 +11,7 @@ from hearthlink.plans import (
     codebooks,
     data_files,
     gaps,
+    imports,
     ingest,
     literacy,
     persons,
@@ -24,6 +25,7 @@ from hearthlink.plans import (
 from hearthlink.streaming import backfills
 
 JOB_MODULES = (
+    imports,
     catalog,
     submission,
     reconciliation,

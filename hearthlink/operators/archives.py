@@ -1,25 +1,35 @@
 """Landed archives: which copy counts, what it holds and how it changed.
 
-A job that needs only some archives states them as a wish list, a table with one row for each.
+Archives come as a table with their ``zip_bytes``, or as a listing with the ``location`` of each
+file. A job that needs only some states them as a wish list, a stored table of their ids.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlink.functions.bits import bit_of, word_of
+from hearthlink.functions.bits import bit_of
 from hearthlink.functions.names import catalog_file_name, data_format, file_role
 from hearthlink.operators.manifest import module_rows
 from hearthlink.relational import lookup_join, spread
 from hearthlink.sources.archives import list_members
+from hearthlink.storage.file_tree import with_content
 from hearthlink.storage.scratch import join_strategy, materialize
 
-# At most this many 64-bit words are broadcast. Ten million wishes let 7 percent of others through.
-FILTER_WORDS = 2**21
+# A filter has one 64-bit word for each wish, up to this many, and a wish sets three of its bits.
+# Ten million wishes let one other archive in a thousand through, and a hundred million one in ten.
+FILTER_WORDS = 2**23
 
 # A wish list has rows of about 200 bytes.
 MAX_BROADCAST_WISHES = 1_000_000
 
 
+def with_holder(table: DataFrame) -> DataFrame:
+    """Add ``holder``, a hash of the Parquet file of each row. Filters on it skip whole files."""
+    return table.withColumn("holder", F.xxhash64("_metadata.file_path"))
+
+
 def latest_copies(archives: DataFrame) -> DataFrame:
     """Per upper-cased name, ``n_copies`` and the id and time of the last. Reads no bytes."""
     last = F.max(F.struct("landed_at", "archive_id"))
@@ -38,20 +48,47 @@ def locate(wishes: DataFrame, archives: DataFrame) -> DataFrame:
 def fetch(wishes: DataFrame, archives: DataFrame) -> DataFrame:
     """The ``archive_bytes`` of every wished ``archive_id``, and perhaps of a few others.
 
-    Archives are too large to shuffle and a wish list may be too long to broadcast. What goes to
-    the scan is a Bloom filter of fixed size, and ``for_wishes`` drops what came of the others.
+    Only the files that hold a wished archive are opened. Archives are too large to shuffle and a
+    wish list may be too long to broadcast, so what goes to the scan is a Bloom filter of bounded
+    size, and ``for_wishes`` drops what came of the others.
     """
+    wished = archives.join(wishes.select("archive_id"), "archive_id", "left_semi")
+    if "location" in archives.columns:
+        return archive_bytes(wished)
+    if "holder" in archives.columns and len(archives.inputFiles()) > 1:
+        # One number for each file of the table, all of which Spark has listed here already.
+        holders = [f"{row.holder}L" for row in wished.select("holder").distinct().collect()]
+        archives = archives.where(f"holder IN ({', '.join(holders)})" if holders else "false")
+
     position = F.xxhash64("archive_id")
-    word, bit = F.pmod(word_of(position), F.lit(FILTER_WORDS)), bit_of(position)
-    words = wishes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    word = F.pmod(F.shiftright(position, 18), F.lit(FILTER_WORDS))
+    first, second, third = (bit_of(F.shiftright(position, shift)) for shift in (0, 6, 12))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wishes.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
     return (
         archive_bytes(archives)
         .join(F.broadcast(words), word == F.col("word"))
-        .where(F.col("bits").bitwiseAND(bit) != 0)
+        .where(F.col("bits").bitwiseAND(bits) == bits)
         .drop("word", "bits")
     )
 
 
+def fetch_in_turns(wishes: DataFrame, archives: DataFrame) -> Iterator[DataFrame]:
+    """Exactly the wished ``archive_bytes``, each with all its rows of the list as ``wishes``.
+
+    A list too long to broadcast is served in several turns, so the bytes are never shuffled. Where
+    the table has enough files to share them out evenly, each is opened in one turn only.
+    """
+    n_turns = -(-wishes.count() // MAX_BROADCAST_WISHES)
+    by_file = "holder" in archives.columns and len(archives.inputFiles()) > 100 * n_turns
+    turn = F.pmod(F.xxhash64("holder" if by_file else "archive_id"), F.lit(n_turns))
+    listed = F.collect_list(F.struct(*wishes.columns)).alias("wishes")
+    for number in range(n_turns):
+        some = archives.where(turn == number)
+        own = wishes.join(some, "archive_id", "left_semi").groupBy("archive_id").agg(listed)
+        yield fetch(own, some).join(F.broadcast(own), "archive_id")
+
+
 def for_wishes(found: DataFrame, wishes: DataFrame) -> DataFrame:
     """What was found in the archives that a stored wish list names, beside the list's columns."""
     return found.join(wishes.hint(join_strategy(wishes, MAX_BROADCAST_WISHES)), "archive_id")
@@ -59,8 +96,10 @@ def for_wishes(found: DataFrame, wishes: DataFrame) -> DataFrame:
 
 def archive_bytes(archives: DataFrame) -> DataFrame:
     """Every archive's id, upper-cased name and bytes, spread over the cluster for opening."""
-    named = archives.select("archive_id", "archive_name", "zip_bytes")
-    return spread(named, "archive_id").withColumn("archive_name", F.upper("archive_name"))
+    columns = ["archive_id", F.upper("archive_name").alias("archive_name"), "zip_bytes"]
+    if "location" in archives.columns:
+        return with_content(archives, "zip_bytes").select(columns)
+    return spread(archives.select(columns), "archive_id")
 
 
 def classified_members(archives: DataFrame, digests: bool = False) -> DataFrame:

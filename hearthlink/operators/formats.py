@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hearthlink.functions.text import lookup
 from hearthlink.operators.archives import fetch, for_wishes, latest_copies
 from hearthlink.settings import DATA_FORMATS, STATA, Variable
-from hearthlink.sources.archives import decode_data_files, file_rows, record_rows
+from hearthlink.sources.archives import decode_data_files
+from hearthlink.sources.decoding import ChosenVariables, file_rows, record_rows
 from hearthlink.storage.scratch import materialize
 
 
@@ -61,5 +62,5 @@ def _decode_pairs(archives: DataFrame, variables: Sequence[Variable]) -> DataFra
         {"file_format": file_format, "data_file": F.concat(stem, file_ending)}
     )
     as_stored = [Variable(v.name, "string" if v.dtype == "string" else "double") for v in variables]
-    decoded = decode_data_files(landed.drop("archive_name"), as_stored, "codes")
+    decoded = decode_data_files(landed.drop("archive_name"), ChosenVariables(as_stored, "codes"))
     return materialize(for_wishes(decoded, wishes), "decoded")

@@ -1,19 +1,21 @@
 """From the files that were read to linked persons and the state of each survey."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthlink.functions.bits import fingerprint
 from hearthlink.functions.status import ingest_status
 from hearthlink.operators.linkage import link, linked_names
 from hearthlink.operators.reading import was_read
+from hearthlink.relational import lookup_join
 from hearthlink.settings import KEY_PARTS, PERSON_KEY, SAS, STATA, Settings
 
 LINK_KEY = ["survey_key", *PERSON_KEY]
 
 STATE_SCHEMA = """
     survey_key string, n_files bigint, n_read bigint, n_records bigint, source_format string,
-    status string, n_persons bigint"""
+    status string, n_persons bigint, made_of bigint"""
 
 
 def linked_schema(settings: Settings, *format_columns: str) -> StructType:
@@ -34,6 +36,7 @@ def survey_states(status: DataFrame, min_modules: int) -> DataFrame:
 
     A survey that can't be linked has no ``source_format``. One with nothing landed is ``pending``.
     The ``n_persons`` of a linkable survey are null until its written rows have been counted.
+    ``made_of`` is a digest that changes with the survey's files, their copies or the rule.
     """
     n_files, n_read = F.count("*"), F.count_if(was_read())
     nothing_landed = F.count("archive_id") == 0
@@ -45,9 +48,22 @@ def survey_states(status: DataFrame, min_modules: int) -> DataFrame:
         F.when(n_read >= min_modules, F.max("file_format")).alias("source_format"),
         state.alias("status"),
         F.when(n_read < min_modules, 0).cast("bigint").alias("n_persons"),
+        F.xxhash64(copies_digest(), F.lit(min_modules)).alias("made_of"),
     )
 
 
+def copies_digest() -> Column:
+    """An aggregate over status rows that tells whether their files, owners or copies changed."""
+    return F.bit_xor(fingerprint("file_name", "survey_id", "module", "file_format", "archive_id"))
+
+
+def with_fallback(stata: DataFrame, sas: DataFrame, min_modules: int) -> DataFrame:
+    """The SAS status of the surveys that link from SAS, and the Stata status of the rest."""
+    linkable = survey_states(sas, min_modules).dropna(subset="source_format").select("survey_key")
+    kept = lookup_join(stata, linkable, ["survey_key"], "left_anti")
+    return kept.unionByName(lookup_join(sas, linkable, ["survey_key"], "left_semi"))
+
+
 def link_records(records: DataFrame, settings: Settings) -> DataFrame:
     """Link decoded records, with each ``<module>_format`` and the first as ``source_format``."""
     modules = {

@@ -87,11 +87,6 @@ def module_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def linkable(tables: Mapping[str, DataFrame], min_modules: int) -> DataFrame:
-    """The ``module_counts`` of the surveys that have enough modules to be linked."""
-    return module_counts(tables).where(F.col("n_modules") >= min_modules)
-
-
 def latest_records(records: DataFrame) -> DataFrame:
     """The record of each person and module that was loaded last; its values break ties."""
     order = ["loaded_at", "weight", "test", "claim", "course", "case_id"]

@@ -1,24 +1,33 @@
 """The needed data files, read from their landed archives."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.functions import names
 from hearthlink.functions.text import lookup
 from hearthlink.operators.archives import archive_bytes, fetch, for_wishes, locate
+from hearthlink.operators.decoded_store import DecodedStore
 from hearthlink.operators.manifest import FILE_OWNER, NEEDED_FILE
+from hearthlink.relational import lookup_join, union_all
 from hearthlink.settings import KEY_PARTS, SAS, STATA, DataFormat, Module, Variable
-from hearthlink.sources.archives import (
+from hearthlink.sources.archives import decode_data_files
+from hearthlink.sources.decoding import (
     FILE_FIELDS,
+    ChosenVariables,
     Records,
-    decode_data_files,
+    decode_loose_files,
     file_rows,
+    lost_values,
     record_rows,
 )
-from hearthlink.storage.scratch import Store, materialize
+from hearthlink.storage.file_tree import list_files, spread_by_size
+from hearthlink.storage.scratch import materialize
+
+PROVENANCE = ["archive_id", *FILE_OWNER, "file_format"]
 
 
 @dataclass(frozen=True)
@@ -38,49 +47,119 @@ def was_read() -> Column:
     return F.col("outcome") == "read"
 
 
+def stored_copy_is_newer() -> Column:
+    """For ``ModuleStore.read``, where the archives at hand are only the latest arrivals."""
+    return F.col("stored") > F.struct("landed_at", "archive_id")
+
+
+class ModuleStore:
+    """The needed files as they were last read, kept between runs."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: ChosenVariables):
+        self._store = DecodedStore(spark, path, layout)
+
+    def read(
+        self,
+        files: DataFrame,
+        archives: DataFrame,
+        file_format: DataFormat,
+        keep_stored: Column | None = None,
+    ) -> DataFrame:
+        """Decode the files whose latest copy isn't the stored one, and return all files' status.
+
+        A file for which ``keep_stored`` holds stays as it is stored, if it is.
+        """
+        copy = F.struct("landed_at", "archive_id")
+        stored = self._store.index.read().select("archive_name", copy.alias("stored"))
+        named = _in_format(files, file_format)
+        wishes = locate(named.join(stored, "archive_name", "left"), archives)
+        stays = F.col("stored") == copy
+        stays = stays if keep_stored is None else stays | keep_stored
+        new = wishes.dropna(subset="archive_id").where(F.col("stored").isNull() | ~stays)
+        self._store.add(new, archives, partial(_own_data_file, file_format))
+        return materialize(self.status(wishes, file_format), "file_status")
+
+    def read_best_format(self, files: DataFrame, archives: DataFrame) -> DataFrame:
+        """Read each file from Stata, and just those that fail from SAS; the status of both."""
+        stata = self.read(files, archives, STATA)
+        failed = stata.where(~was_read()).select(NEEDED_FILE)
+        return stata.unionByName(self.read(failed, archives, SAS))
+
+    def status(self, files: DataFrame, file_format: DataFormat) -> DataFrame:
+        """What is stored of each file, as in a ``Reading``."""
+        wishes = _in_format(files.select(NEEDED_FILE), file_format)
+        status = wishes.join(self._store.files().drop("member_path"), "archive_name", "left")
+        return status.fillna({"outcome": "not_landed"})
+
+    def records(self, status: DataFrame) -> DataFrame:
+        """The records of the files with these status rows, as in a ``Reading``."""
+        wanted = status.where(was_read()).select(*PROVENANCE, "landed_at", "part")
+        return self._store.records(materialize(wanted, "wishes"))
+
+
 def read_files(
     files: DataFrame,
     archives: DataFrame,
     file_format: DataFormat,
     variables: Sequence[Variable],
-    records: Records = "labels",
-    store: Store = materialize,
+    records: Records,
 ) -> Reading:
-    """Read each needed file from the latest copy of its archive in the given format."""
-    in_format = {"file_format": F.lit(file_format.name)}
-    archive_name = {"archive_name": names.archive_name(F.col("file_name"), file_format)}
-    wishes = locate(files.select(NEEDED_FILE).withColumns(in_format | archive_name), archives)
-
-    data_file = {"data_file": names.data_file_in(F.col("archive_name"), file_format)}
-    landed = fetch(wishes, archives).withColumns(in_format | data_file).drop("archive_name")
-    provenance = wishes.select("archive_id", "file_name", *FILE_OWNER, "file_format")
-    decoded = decode_data_files(landed, variables, records)
-    decoded = store(for_wishes(decoded, provenance), "module_rows")
-
+    """Read each needed file from the latest copy of its archive, keeping nothing for later runs."""
+    wishes = locate(_in_format(files.select(NEEDED_FILE), file_format), archives)
+    landed = _own_data_file(file_format, fetch(wishes, archives)).drop("archive_name")
+    decoded = decode_data_files(landed, ChosenVariables(variables, records))
+    decoded = materialize(for_wishes(decoded, wishes.select("file_name", *PROVENANCE)), "decoded")
     status = wishes.join(file_rows(decoded).select("file_name", *FILE_FIELDS), "file_name", "left")
-    status = store(status.fillna({"outcome": "not_landed"}), "file_status")
+    status = materialize(status.fillna({"outcome": "not_landed"}), "file_status")
     return Reading(status, record_rows(decoded))
 
 
-def read_best_format(
-    files: DataFrame,
-    archives: DataFrame,
-    variables: Sequence[Variable],
-    records: Records = "labels",
+def read_trees(
+    files: DataFrame, roots: Mapping[str, str], variables: Sequence[Variable]
 ) -> Reading:
-    """Read each file from Stata, and just those that fail from SAS."""
-    stata = read_files(files, archives, STATA, variables, records)
-    sas = read_files(stata.status.where(~was_read()), archives, SAS, variables, records)
-    return Reading(stata.status.unionByName(sas.status), stata.records.unionByName(sas.records))
+    """Read the loose data files under some roots, with labelled answers. No archive is needed.
+
+    Each is known by its ``file_path``, which starts with the name of its root, and belongs to the
+    needed file that its own name points to. Any other has the outcome ``unlisted``.
+    """
+    spark, path = files.sparkSession, F.col("file_path")
+    found = union_all(
+        list_files(spark, root).withColumn("file_path", F.concat(F.lit(f"{name}/"), path))
+        for name, root in roots.items()
+    )
+    named = {"file_format": names.data_format(path), "file_name": names.catalog_file_name(path)}
+    found = found.drop("modified_at").withColumns(named).dropna(subset="file_format")
+    found = materialize(lookup_join(found, files, ["file_name"], "left"), "data-files")
+    listed = spread_by_size(found.dropna(subset="module"))
+    decoded = decode_loose_files(listed, ChosenVariables(variables, "labels"))
+    decoded = materialize(decoded, "decoded")
+    stray = {"outcome": F.lit("unlisted"), "cause": F.lit("the manifest lists no such file")}
+    unlisted = found.where(F.col("module").isNull()).select(path).withColumns(stray)
+    return Reading(union_all([file_rows(decoded), unlisted]), record_rows(decoded))
 
 
 def read_every_file(
     archives: DataFrame, file_format: DataFormat, variables: Sequence[Variable]
 ) -> DataFrame:
     """The stored, decoded codes of all files of a format, in whichever archive they lie."""
-    wanted = {"file_format": F.lit(file_format.name), "data_file": F.lit(None).cast("string")}
-    decoded = decode_data_files(archive_bytes(archives).withColumns(wanted), variables, "codes")
-    return materialize(decoded, "decoded")
+    wanted = every_file(archive_bytes(archives), file_format.name)
+    return materialize(decode_data_files(wanted, ChosenVariables(variables, "codes")), "decoded")
+
+
+def every_file(archives: DataFrame, file_format: str | None = None) -> DataFrame:
+    """Ask for all data files of each archive, or for all of one format."""
+    asked = {"file_format": F.lit(file_format), "data_file": F.lit(None)}
+    return archives.withColumns({name: value.cast("string") for name, value in asked.items()})
+
+
+def _own_data_file(file_format: DataFormat, archives: DataFrame) -> DataFrame:
+    data_file = names.data_file_in(F.col("archive_name"), file_format)
+    return archives.withColumns({"file_format": F.lit(file_format.name), "data_file": data_file})
+
+
+def _in_format(files: DataFrame, file_format: DataFormat) -> DataFrame:
+    archive_name = names.archive_name(F.col("file_name"), file_format)
+    return files.withColumns({"file_format": F.lit(file_format.name), "archive_name": archive_name})
 
 
 def with_person_key(records: DataFrame, modules: Sequence[Module]) -> DataFrame:
@@ -100,10 +179,16 @@ def status_report(status: DataFrame) -> DataFrame:
     return status.select("file_name", *FILE_OWNER, *outcome)
 
 
+def loss_report(status: DataFrame) -> DataFrame:
+    """Per file and variable, how many values are null only because their column can't hold them."""
+    return lost_values(status, "file_name", "file_format", "archive_id")
+
+
 def variable_entries(status: DataFrame) -> DataFrame:
     """The distinct descriptions of the variables read, in each file's own spelling."""
     survey = ["survey_id", "file_type", "iso3", "period_label"]
-    return status.select(*survey, F.inline("variables")).drop("value_labels").distinct()
+    variables = status.select(*survey, F.inline("variables"))
+    return variables.select(*survey, "var_name", "var_label").distinct()
 
 
 def value_entries(status: DataFrame, variables: Sequence[Variable]) -> DataFrame:

@@ -70,6 +70,14 @@ def review_sheet(
     )
 
 
+def sheet_sides(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cited and the published periods that a review sheet was made of."""
+    status = F.col("match_status")
+    held = sheet.where(status != "catalog_only").select("held_label", "held_country", "held_iso3")
+    published = sheet.where(status != "held_only").drop(*held.columns, "match_status")
+    return held.distinct().toDF("period_label", "country_name", "iso3"), published.distinct()
+
+
 def uncovered(published: DataFrame, held: DataFrame, overrides: DataFrame) -> DataFrame:
     """The published periods or files that no citation covers, also those without a country code."""
     covered = relabel(held, overrides).select(PERIOD)

@@ -5,92 +5,124 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hearthlink.functions.names import base_name, join_path, tree_path
-from hearthlink.operators.archives import MAX_BROADCAST_WISHES, fetch, for_wishes, locate
-from hearthlink.relational import greatest_by, union_all
+from hearthlink.functions.names import archive_name, base_name, join_path, tree_path
+from hearthlink.operators.archives import fetch, fetch_in_turns, for_wishes, locate
+from hearthlink.relational import anti_join, greatest_by, union_all
+from hearthlink.settings import DataFormat
 from hearthlink.sources.archives import list_members
-from hearthlink.storage.file_tree import FileTree, is_safe_path, list_files
+from hearthlink.storage.file_tree import FileTree, is_safe_path, list_files, storable_path
 from hearthlink.storage.keyed_table import KeyedTable
-from hearthlink.storage.scratch import join_strategy, materialize
+from hearthlink.storage.scratch import materialize
 from hearthlink.tasks import for_each
 
 ORIGINALS_FOLDER = "original_downloaded_zipfiles"
 
-# Where each file of the tree came from. The kept archive itself has no member_path.
-ORIGIN_SCHEMA = "file_path string, archive_id bigint, member_path string"
+# What each archive holds. The row without a member_path stands for the archive itself.
+MEMBER = ["archive_id", "member_path"]
+MEMBER_SCHEMA = "archive_id bigint, member_path string, cause string"
+
+# Where each file of the tree came from. Its state is "changing", "placed" or "gone".
+PLACEMENT = ["file_path", *MEMBER]
+PLACEMENT_SCHEMA = """
+    file_path string, archive_id bigint, member_path string, whole_path string, state string"""
 
 # <survey_key>/<survey_key>_<module>/<file_role>/<member_name>
 TREE_PATH = r"(?s)^(.+)/\1_([^/]+)/(documentation|microdata)/([^/]+)\z"
 
 
-def unpack(files: DataFrame, archives: DataFrame, root: str, ledger_path: str) -> DataFrame:
-    """Extract the latest archive of each needed file, and return what was refused and why.
-
-    Where members meet on one path, that of the greatest archive id and then the greatest name
-    stays. The ledger is written last, so a rerun skips exactly the archives that are wholly
-    unpacked. Nothing is deleted: a file of an outdated copy stays until another takes its path.
-    """
-    ledger = KeyedTable(
-        files.sparkSession, ledger_path, StructType.fromDDL(ORIGIN_SCHEMA), ["file_path"]
-    )
-    kept_at = join_path(F.col("survey_key"), F.lit(ORIGINALS_FOLDER), F.col("file_name"))
-    wishes = files.select(
-        "survey_key", "module", F.col("file_name").alias("archive_name"), kept_at.alias("file_path")
-    )
-    current = locate(wishes, archives).dropna(subset="archive_id")
-    new = current.join(ledger.read(), ["file_path", "archive_id"], "left_anti")
-
-    owners = new.select("archive_id", "survey_key", "module")
-    members = materialize(for_wishes(list_members(fetch(new, archives)), owners), "members")
-    bad = members.dropna(subset="cause")
-    target = tree_path(F.col("survey_key"), F.col("module"), base_name(F.col("member_path")))
-    claims = union_all(
-        [
-            members.dropna(subset="member_path").withColumn("file_path", target),
-            new.join(bad, "archive_id", "left_anti"),
-        ]
-    )
-    safe = is_safe_path(F.col("file_path"))
-    in_place = ledger.read().join(current, "archive_id", "left_semi")
-    newcomers = claims.where(safe).select(*ledger.schema.names, F.lit(True).alias("is_new"))
-    rivals = union_all([newcomers, in_place])
-    winners = greatest_by(rivals, ["file_path"], ["archive_id", "member_path"])
-    to_write = materialize(winners.where("is_new").drop("is_new"), "placements")
-
-    _extract(to_write, archives, FileTree(files.sparkSession, root))
-    ledger.upsert(to_write)
-    unsafe = claims.where(~safe).withColumn("cause", F.lit("no file can have this name"))
-    return union_all([bad, unsafe]).select("archive_id", "archive_name", "member_path", "cause")
+class SurveyTree:
+    """The folder ``<out_dir>/<format>_files``, and the ledgers that let it follow newer copies."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, file_format: DataFormat):
+        self.spark = spark
+        self.file_format = file_format
+        self.name = f"{file_format.name}_files"
+        self.root = f"{out_dir}/{self.name}"
+        self._superseded = f"{out_dir}/superseded/{self.name}"
+        state = f"{out_dir}/state/{self.name}"
+        self._members = KeyedTable(spark, f"{state}/members", MEMBER_SCHEMA, MEMBER)
+        self._placements = KeyedTable(spark, f"{state}/placements", PLACEMENT_SCHEMA, ["file_path"])
+
+    def unpack(self, files: DataFrame, archives: DataFrame) -> DataFrame:
+        """Make the tree hold the latest archive of each needed file; returns what was refused.
+
+        Only archives that are new are opened. Where members meet on one path, that of the greatest
+        archive id and then the greatest name stays. Files that no current archive holds are moved
+        to ``<out_dir>/superseded``, so the tree is always what a first run would make.
+        """
+        name = archive_name(F.col("file_name"), self.file_format).alias("archive_name")
+        current = locate(files.select("survey_key", "module", name), archives)
+        current = current.dropna(subset="archive_id")
+        self._list_new(current, archives)
+
+        survey, member = F.col("survey_key"), F.col("member_path")
+        original = join_path(survey, F.lit(ORIGINALS_FOLDER), F.col("archive_name"))
+        path = F.coalesce(tree_path(survey, F.col("module"), base_name(member)), original)
+        cause = F.coalesce("cause", F.when(~is_safe_path(path), "no file can have this name"))
+        claims = self._members.read().join(current, "archive_id")
+        derived = {"whole_path": path, "file_path": storable_path(path), "cause": cause}
+        claims = materialize(claims.withColumns(derived), "claims")
+        granted = claims.where(F.col("cause").isNull()).select(*PLACEMENT, "whole_path")
+        self._arrange(greatest_by(granted, ["file_path"], MEMBER), archives)
+        return claims.dropna(subset="cause").select("archive_id", "archive_name", member, "cause")
+
+    def shortened_names(self) -> DataFrame:
+        """The files whose ``whole_path`` no file system takes, with the ``file_path`` they have."""
+        return self._placed().where(F.col("whole_path") != F.col("file_path")).drop("state")
+
+    def listing(self) -> DataFrame:
+        """The extracted files found in the tree, with what their paths say about them."""
+        parts = enumerate(["survey_key", "module", "file_role", "member_name"], start=1)
+        path = F.coalesce("whole_path", "file_path")
+        return (
+            list_files(self.spark, self.root)
+            .join(self.shortened_names(), "file_path", "left")
+            .where(path.rlike(TREE_PATH))
+            .select(
+                "file_path",
+                *(F.regexp_extract(path, TREE_PATH, group).alias(name) for group, name in parts),
+                "n_bytes",
+            )
+        )
+
+    def _placed(self) -> DataFrame:
+        return self._placements.read().where(F.col("state") == "placed")
+
+    def _list_new(self, current: DataFrame, archives: DataFrame) -> None:
+        new = current.select("archive_id").join(self._members.read(), "archive_id", "left_anti")
+        new = materialize(new, "wishes")
+        found = union_all([for_wishes(list_members(fetch(new, archives)), new), new])
+        self._members.merge(found.groupBy(MEMBER).agg(F.max("cause").alias("cause")))
+
+    def _arrange(self, wanted: DataFrame, archives: DataFrame) -> None:
+        """Write what is missing and move away what is outdated.
+
+        Each path is noted before it is touched, so a run that stops leaves no unknown file.
+        """
+        present = self._placements.read().where(F.col("state") != "gone")
+        outdated = present.join(wanted, "file_path", "left_anti").withColumn("state", F.lit("gone"))
+        missing = anti_join(wanted, self._placed(), PLACEMENT).withColumn("state", F.lit("placed"))
+        changes = materialize(union_all([missing, outdated]), "placements")
+        self._placements.merge(changes.withColumn("state", F.lit("changing")))
+
+        tree, attic = FileTree(self.spark, self.root), FileTree(self.spark, self._superseded)
+
+        def retire(file_path: str, archive_id: int) -> None:
+            tree.hand_over(file_path, attic, f"{archive_id}/{file_path}")
+
+        for_each(changes.where(F.col("state") == "gone"), ["file_path", "archive_id"], retire)
+        _extract(changes.where(F.col("state") == "placed"), archives, tree)
+        self._placements.merge(changes)
 
 
 def _extract(placements: DataFrame, archives: DataFrame, tree: FileTree) -> None:
-    def write(zip_bytes: bytes, targets: list[dict]) -> None:
+    def write(zip_bytes: bytes, wishes: list[dict]) -> None:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
-        for target in targets:
-            member = target["member_path"]
+        for wish in wishes:
+            member = wish["member_path"]
             with io.BytesIO(zip_bytes) if member is None else archive.open(member) as content:
-                tree.put(target["file_path"], content)
-
-    per_archive = (
-        placements.groupBy("archive_id")
-        .agg(F.collect_list(F.struct("member_path", "file_path")).alias("targets"))
-        .hint(join_strategy(placements, MAX_BROADCAST_WISHES))
-    )
-    to_extract = fetch(placements, archives).join(per_archive, "archive_id")
-    for_each(to_extract, ["zip_bytes", "targets"], write)
-
-
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The extracted files found under a root, with what their paths say about them."""
-    parts = enumerate(["survey_key", "module", "file_role", "member_name"], start=1)
-    return (
-        list_files(spark, root)
-        .where(F.col("file_path").rlike(TREE_PATH))
-        .select(
-            "file_path",
-            *(F.regexp_extract("file_path", TREE_PATH, group).alias(name) for group, name in parts),
-            "n_bytes",
-        )
-    )
+                tree.put(wish["file_path"], content)
+
+    for fetched in fetch_in_turns(placements.select(PLACEMENT), archives):
+        for_each(fetched, ["zip_bytes", "wishes"], write)

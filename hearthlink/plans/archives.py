@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlink.operators import archives
-from hearthlink.operators.unpack import list_tree, unpack
+from hearthlink.operators.unpack import SurveyTree
 from hearthlink.plans.inputs import Inputs
-from hearthlink.settings import DEFAULTS, Settings
+from hearthlink.settings import DEFAULTS, STATA, Settings
 from hearthlink.storage.csv_files import publish_csv, write_csv
 from hearthlink.storage.scratch import scratch_dir
 
@@ -36,20 +36,11 @@ def lookup_file_metadata(
 
 
 def pending_archives(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    quota: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The archives still to download, written to ``download_list``. Nothing is fetched.
-
-    Where downloads are rationed, ``quota`` asks for only that many, in order of name.
-    """
+    """The archives still to download, written to ``download_list``. Nothing is fetched."""
     inputs = Inputs(spark, data_dir, settings)
     missing = archives.missing_downloads(inputs.manifest, inputs.archives)
-    if quota is not None:
-        missing = missing.orderBy("file_name").limit(quota)
     return publish_csv(missing, f"{out_dir or scratch_dir(spark, 'downloads')}/download_list")
 
 
@@ -64,11 +55,13 @@ def unpack_archives(
     """Unpack the manifest's archives into ``stata_files`` and list the extracted files.
 
     Each survey's folder keeps its original archives, and per module its documentation apart from
-    its microdata. Bad archives go to ``reports/not_unpacked``. A rerun skips what is unpacked.
+    its microdata. Bad archives and members named ``.`` or ``..`` go to ``reports/not_unpacked``.
+    A name too long for a file system is shortened and listed in ``reports/shortened_names``. A
+    rerun skips what is unpacked, and moves the files of outdated copies to ``superseded``.
     """
     inputs = Inputs(spark, data_dir, settings)
     out_dir = out_dir or scratch_dir(spark, "unpack")
-    root = f"{out_dir}/stata_files"
-    refused = unpack(inputs.needed_files, inputs.archives, root, f"{out_dir}/state/unpacked")
-    write_csv(refused, f"{out_dir}/reports/not_unpacked")
-    return list_tree(spark, root)
+    tree = SurveyTree(spark, out_dir, STATA)
+    write_csv(tree.unpack(inputs.needed_files, inputs.archives), f"{out_dir}/reports/not_unpacked")
+    write_csv(tree.shortened_names(), f"{out_dir}/reports/shortened_names")
+    return tree.listing()

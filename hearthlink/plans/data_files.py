@@ -1,31 +1,35 @@
 """Jobs that decode the Stata and SAS files in the landed archives."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlink.concurrency import together
 from hearthlink.operators import reading
+from hearthlink.operators.conversion import DATA_FILE, ConvertedFiles
 from hearthlink.operators.formats import compare_formats
+from hearthlink.operators.unpack import SurveyTree
 from hearthlink.plans.inputs import Inputs
+from hearthlink.relational import union_all
 from hearthlink.settings import DEFAULTS, KEY_PARTS, SAS, STATA, Settings, Variable
-from hearthlink.sources.archives import Records, file_rows, record_rows
-from hearthlink.sources.landing import land_archives, read_landing_folder
+from hearthlink.sources.decoding import Records, file_rows, lost_values, record_rows
+from hearthlink.sources.landing import land_archives, landed_files
 from hearthlink.storage.csv_files import publish_csv, write_csv
-from hearthlink.storage.scratch import scratch_dir
+from hearthlink.storage.scratch import materialize, scratch_dir
 
 # Ids, sex, ages, the reading test and one local question: a first look at any survey.
 PREVIEW_VARIABLES = (
     Variable("hhid", "string"),
     Variable("hv001", "bigint"),
-    Variable("hv104"),
-    Variable("hv105"),
+    Variable("hv104", "int"),
+    Variable("hv105", "int"),
     Variable("caseid", "string"),
-    Variable("v012"),
-    Variable("v155"),
-    Variable("mv012"),
-    Variable("mv155"),
-    Variable("s901"),
+    Variable("v012", "int"),
+    Variable("v155", "int"),
+    Variable("mv012", "int"),
+    Variable("mv155", "int"),
+    Variable("s901", "int"),
 )
 
 
@@ -38,11 +42,12 @@ def scan_stata(
     """The chosen variables of every Stata file that has landed, as codes.
 
     The archives are stored as files in ``landing`` and read from there. What can't be read goes
-    to ``reports/unreadable``.
+    to ``reports/unreadable``, and counts of values that their type can't hold to
+    ``reports/lost_values``.
     """
     out_dir = out_dir or scratch_dir(spark, "scan")
     land_archives(Inputs(spark, data_dir).archives, f"{out_dir}/landing")
-    landed = read_landing_folder(spark, f"{out_dir}/landing")
+    landed = landed_files(spark, f"{out_dir}/landing")
     return _report_and_list(reading.read_every_file(landed, STATA, variables), out_dir)
 
 
@@ -54,7 +59,7 @@ def scan_sas(
 ) -> DataFrame:
     """The chosen variables of every SAS file that has landed.
 
-    What can't be read goes to ``reports/unreadable``.
+    The reports are those of ``scan_stata``.
     """
     decoded = reading.read_every_file(Inputs(spark, data_dir).archives, SAS, variables)
     return _report_and_list(decoded, out_dir or scratch_dir(spark, "scan"))
@@ -77,19 +82,67 @@ def load_modules(
 ) -> DataFrame:
     """The records of all needed Stata files, with common keys, provenance and labelled answers.
 
-    The variables are those of ``settings.modules``. Also writes ``variable_dictionary`` and the
-    outcome of each file to ``reports/stata_files``.
+    The variables are those of ``settings.modules``. Also writes ``variable_dictionary``, the
+    outcome of each file to ``reports/stata_files``, and ``reports/lost_values``.
     """
     out_dir = out_dir or scratch_dir(spark, "modules")
     read = _read_stata(Inputs(spark, data_dir, settings), "labels")
     together(
         spark,
         lambda: write_csv(reading.status_report(read.status), f"{out_dir}/reports/stata_files"),
+        lambda: write_csv(reading.loss_report(read.status), f"{out_dir}/reports/lost_values"),
         lambda: write_csv(reading.variable_entries(read.status), f"{out_dir}/variable_dictionary"),
     )
-    payload = dict.fromkeys(v.name for module in settings.modules for v in module.payload)
-    keyed = reading.with_person_key(read.records, settings.modules)
-    return keyed.select("survey_key", "survey_id", "module", *KEY_PARTS, *payload)
+    return _module_records(read.records, settings)
+
+
+def load_survey_tree(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Unpack the needed files into ``stata_files`` and ``sas_files``, and read them from there.
+
+    A module that has landed in both formats appears twice. See ``read_survey_trees``.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    out_dir = out_dir or scratch_dir(spark, "tree")
+    files = materialize(inputs.needed_files, "needed-files")
+    trees = [SurveyTree(spark, out_dir, file_format) for file_format in (STATA, SAS)]
+    refused = together(spark, *(partial(tree.unpack, files, inputs.archives) for tree in trees))
+    write_csv(union_all(refused), f"{out_dir}/reports/not_unpacked")
+    return read_survey_trees(files, {tree.name: tree.root for tree in trees}, out_dir, settings)
+
+
+def read_survey_trees(
+    files: DataFrame, roots: Mapping[str, str], out_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The records of the loose data files under some named roots, as ``load_modules`` gives them.
+
+    It needs only the needed ``files`` and the trees, however those were made. Unlisted and
+    unreadable files go to ``reports/unread_files``. Also writes ``variable_dictionary`` and
+    ``reports/lost_values``.
+    """
+    read = reading.read_trees(files, roots, settings.variables)
+    unread = read.status.where(~reading.was_read()).select("file_path", "outcome", "cause")
+    together(
+        files.sparkSession,
+        lambda: write_csv(unread, f"{out_dir}/reports/unread_files"),
+        lambda: write_csv(lost_values(read.status, "file_path"), f"{out_dir}/reports/lost_values"),
+        lambda: write_csv(reading.variable_entries(read.status), f"{out_dir}/variable_dictionary"),
+    )
+    return _module_records(read.records, settings, "file_path", "record_no")
+
+
+def convert_data_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every variable of every current data file in ``converted``, and profile each.
+
+    ``ConvertedFiles`` then reads any choice of variables, and their labels, without the archives.
+    What can't be read goes to ``reports/unreadable``. A rerun converts only new copies.
+    """
+    out_dir = out_dir or scratch_dir(spark, "conversion")
+    converted = ConvertedFiles(spark, f"{out_dir}/converted")
+    converted.update(Inputs(spark, data_dir).archives)
+    _report_unreadable(converted.files(), out_dir)
+    return converted.profile()
 
 
 def variable_dictionary(
@@ -122,8 +175,23 @@ def _read_stata(inputs: Inputs, records: Records) -> reading.Reading:
     return reading.read_files(inputs.needed_files, inputs.archives, STATA, variables, records)
 
 
-def _report_and_list(decoded: DataFrame, out_dir: str) -> DataFrame:
-    failures = file_rows(decoded).where(~reading.was_read())
+def _module_records(records: DataFrame, settings: Settings, *leading: str) -> DataFrame:
+    payload = dict.fromkeys(v.name for module in settings.modules for v in module.payload)
+    keyed = reading.with_person_key(records, settings.modules)
+    return keyed.select(*leading, "survey_key", "survey_id", "module", *KEY_PARTS, *payload)
+
+
+def _report_unreadable(files: DataFrame, out_dir: str) -> None:
+    failures = files.where(~reading.was_read())
     report = failures.select("archive_id", "archive_name", "member_path", "outcome", "cause")
     write_csv(report, f"{out_dir}/reports/unreadable")
+
+
+def _report_and_list(decoded: DataFrame, out_dir: str) -> DataFrame:
+    files = file_rows(decoded)
+    together(
+        decoded.sparkSession,
+        lambda: _report_unreadable(files, out_dir),
+        lambda: write_csv(lost_values(files, *DATA_FILE), f"{out_dir}/reports/lost_values"),
+    )
     return record_rows(decoded).drop("archive_name")

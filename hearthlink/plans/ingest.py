@@ -1,29 +1,29 @@
 """Jobs that go from the manifest and the landed archives to linked persons."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.concurrency import together
 from hearthlink.operators import attempts, reading
 from hearthlink.operators.catalog import CATALOG_SCHEMA
-from hearthlink.operators.ingest import run_actions, unread_files
+from hearthlink.operators.ingest import copies_digest, run_actions, survey_states, unread_files
 from hearthlink.operators.manifest import (
     files_of_gaps,
     needed_files,
     of_surveys,
     with_storage_keys,
 )
-from hearthlink.operators.reconcile import SHEET_SCHEMA, sheet_gaps
+from hearthlink.operators.person_tables import PERSON_VARIABLES, codebook_table, person_table
+from hearthlink.operators.reconcile import SHEET_SCHEMA, review_sheet, sheet_gaps, sheet_sides
 from hearthlink.plans.catalog import SNAPSHOT_FOLDER
 from hearthlink.plans.inputs import Inputs
 from hearthlink.plans.passes import IngestFolder
-from hearthlink.plans.reconciliation import (
-    REVIEWED_SHEET,
-    apply_match_overrides,
-    reconciliation_report,
-)
-from hearthlink.settings import DEFAULTS, STATA, Settings
+from hearthlink.plans.reconciliation import REVIEWED_SHEET, reconciliation_report
+from hearthlink.settings import DEFAULTS, MODULES, STATA, Settings
 from hearthlink.sources.sheets import read_sheet
+from hearthlink.sources.tables import table_path
 from hearthlink.storage import paths
 from hearthlink.storage.csv_files import publish_csv, read_csv, write_csv
 from hearthlink.storage.scratch import materialize, scratch_dir
@@ -47,10 +47,9 @@ def run(
     files = with_storage_keys(files_of_gaps(snapshot, gaps).distinct(), settings.modules)
     manifest = publish_csv(files, f"{out_dir}/manifest")
 
-    archives = Inputs(spark, data_dir).archives
     folder = IngestFolder(spark, out_dir, settings)
-    folder.sas_pass(folder.stata_pass(manifest, archives), archives)
-    return folder.summary(needed_files(manifest))
+    needed = folder.run_passes(manifest, Inputs(spark, data_dir).archives, fall_back=True)
+    return folder.summary(needed)
 
 
 def close_coverage_gaps(
@@ -58,12 +57,13 @@ def close_coverage_gaps(
 ) -> DataFrame:
     """Both runs of the entry point, with the stored overrides standing in for the review."""
     out_dir = out_dir or scratch_dir(spark, "ingest")
-    reviewed, drafts = f"{out_dir}/{REVIEWED_SHEET}", f"{out_dir}/state/drafts"
+    reviewed, draft = f"{out_dir}/{REVIEWED_SHEET}", f"{out_dir}/state/draft_sheet"
     if not paths.exists(spark, reviewed):
-        run(spark, data_dir, out_dir, settings)
+        held, published = sheet_sides(run(spark, data_dir, out_dir, settings))
+        overrides = Inputs(spark, data_dir, settings).overrides
         # That the sheet exists is what starts the ingest, so it is put in place only when whole.
-        apply_match_overrides(spark, data_dir, drafts, settings)
-        paths.rename(spark, f"{drafts}/{REVIEWED_SHEET}", reviewed)
+        write_csv(review_sheet(held, published, overrides), draft)
+        paths.rename(spark, draft, reviewed)
     return run(spark, data_dir, out_dir, settings)
 
 
@@ -76,7 +76,7 @@ def ingest_primary(
     """
     inputs = Inputs(spark, data_dir, settings)
     folder = IngestFolder(spark, out_dir or scratch_dir(spark, "ingest"), settings)
-    folder.stata_pass(materialize(inputs.manifest, "manifest"), inputs.archives)
+    folder.run_passes(materialize(inputs.manifest, "manifest"), inputs.archives, fall_back=False)
     return folder.persons.read().drop("source_format")
 
 
@@ -89,8 +89,7 @@ def ingest_with_fallback(
     """
     inputs = Inputs(spark, data_dir, settings)
     folder = IngestFolder(spark, out_dir or scratch_dir(spark, "ingest"), settings)
-    status = folder.stata_pass(materialize(inputs.manifest, "manifest"), inputs.archives)
-    folder.sas_pass(status, inputs.archives)
+    folder.run_passes(materialize(inputs.manifest, "manifest"), inputs.archives, fall_back=True)
     return folder.persons.read()
 
 
@@ -104,14 +103,48 @@ def ingest_best_format(
     inputs = Inputs(spark, data_dir, settings)
     formats = [f"{module.code}_format" for module in settings.modules]
     folder = IngestFolder(spark, out_dir or scratch_dir(spark, "ingest"), settings, formats)
-    read = reading.read_best_format(inputs.needed_files, inputs.archives, settings.variables)
-    unread = unread_files(read.status).where("unread_in_both").drop("unread_in_both")
+    status = folder.modules.read_best_format(inputs.needed_files, inputs.archives)
+    folder.publish(status, status, {"reports/unread_files": _unread_in_both(status)})
+    return folder.persons.read()
+
+
+def ingest_person_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Turn the needed archives into the person tables and codebooks, and return all their persons.
+
+    Each file is taken from Stata or else from SAS. ``<out_dir>/tables`` can then be given to the
+    estimates and quality checks as their folder of input tables. ``reports`` lists the files that
+    read in neither format or have no survey id, and counts the values that their column can't hold.
+    A rerun decodes only newer copies, and leaves the tables alone if there are none.
+    """
+    inputs, out_dir = Inputs(spark, data_dir, settings), out_dir or scratch_dir(spark, "ingest")
+    store = reading.ModuleStore(spark, f"{out_dir}/state/module_rows", PERSON_VARIABLES)
+    status = store.read_best_format(inputs.needed_files, inputs.archives)
+    taken = status.where(reading.was_read()).dropna(subset="survey_id")
+    records, (version,) = store.records(taken), taken.agg(copies_digest()).first()
+    tables = {module.table: person_table(records, module) for module in MODULES}
+    tables["codebooks"] = codebook_table(taken)
+    unowned = status.where(F.col("survey_id").isNull()).select("survey_key", "file_name", "module")
+    reports = {
+        "unread_files": _unread_in_both(status),
+        "files_without_survey": unowned.distinct(),
+        "lost_values": reading.loss_report(taken),
+    }
+
+    def write_table(name: str) -> None:
+        path = table_path(f"{out_dir}/tables", name)
+        write = partial(tables[name].write.parquet, path, "overwrite")
+        paths.write_once(spark, path, write, f"_{version}")
+
     together(
         spark,
-        lambda: folder.store_persons(read),
-        lambda: write_csv(unread, f"{folder.path}/reports/unread_files"),
+        *(partial(write_table, name) for name in tables),
+        *(partial(write_csv, rows, f"{out_dir}/reports/{name}") for name, rows in reports.items()),
     )
-    return folder.persons.read()
+    persons = Inputs(spark, f"{out_dir}/tables").persons
+    leading = ["survey_id", "module", "case_id"]
+    return persons.select(*leading, *persons.drop(*leading).columns)
 
 
 def resume_ingest(
@@ -132,16 +165,19 @@ def resume_ingest(
     )
     files = needed_files(manifest)
     pending = of_surveys(files, attempts.unfinished_surveys(manifest, log, settings.min_modules))
-    read = reading.read_files(pending, inputs.archives, STATA, settings.variables)
-    states, _ = together(
-        spark, lambda: folder.store_persons(read), lambda: folder.merge_dictionaries(read.status)
-    )
-    attempts.new_attempts(read.status, log).write.parquet(paths.new_part(log_path))
+    status = folder.modules.read(pending, inputs.archives, STATA)
+    folder.publish(status, status, {})
+    attempts.new_attempts(status, log).write.parquet(paths.new_part(log_path))
 
+    states = survey_states(status, settings.min_modules)
     written = folder.persons.sizes(states.where(F.col("n_read") >= settings.min_modules))
     return run_actions(files, states, written)
 
 
+def _unread_in_both(status: DataFrame) -> DataFrame:
+    return unread_files(status).where("unread_in_both").drop("unread_in_both")
+
+
 def _own_copy(log: DataFrame, path: str) -> DataFrame:
     """The stored copy of the log, which the first run makes."""
     spark = log.sparkSession

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlink.operators.archives import with_holder
 from hearthlink.operators.catalog import distinct_files
 from hearthlink.operators.citations import (
     cited_periods,
@@ -12,6 +13,7 @@ from hearthlink.operators.citations import (
     strict_citations,
     with_country_code,
 )
+from hearthlink.operators.downloads import DownloadRegister
 from hearthlink.operators.manifest import needed_files, with_storage_keys
 from hearthlink.operators.modules import harmonize, stack_modules
 from hearthlink.operators.periods import with_proposals
@@ -98,8 +100,11 @@ class Inputs:
 
     @cached_property
     def archives(self) -> DataFrame:
-        """The downloads as they landed."""
-        return self.table("landed_archives")
+        """The downloads as they landed: those of the register, if there is one."""
+        register = DownloadRegister(self.spark, self.data_dir)
+        if register.exists():
+            return register.archives()
+        return with_holder(self.table("landed_archives"))
 
     @cached_property
     def module_tables(self) -> dict[str, DataFrame]:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlink.estimates import models, rates, uncertainty
-from hearthlink.estimates.archive_rates import rates_from_archives
+from hearthlink.estimates import archive_rates, models, rates, uncertainty
 from hearthlink.estimates.small_area import area_estimates
 from hearthlink.operators.catalog import survey_periods
+from hearthlink.operators.reading import ModuleStore, loss_report
 from hearthlink.plans.inputs import Inputs
 from hearthlink.settings import DEFAULTS, Settings
 from hearthlink.storage.csv_files import publish_csv, write_csv
@@ -20,10 +20,17 @@ def literacy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_literacy_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The rates that the submission lacks, straight from the archives, in ``literacy_rates``."""
-    inputs = Inputs(spark, data_dir, settings)
-    path = f"{out_dir or scratch_dir(spark, 'literacy')}/literacy_rates"
-    return publish_csv(rates_from_archives(inputs.needed_files, inputs.archives), path)
+    """The rates that the submission lacks, straight from the archives, in ``literacy_rates``.
+
+    Codes and weights that aren't whole numbers are counted in ``reports/lost_values``.
+    """
+    inputs, out_dir = Inputs(spark, data_dir, settings), out_dir or scratch_dir(spark, "literacy")
+    store = ModuleStore(spark, f"{out_dir}/state/module_rows", archive_rates.SCORING_VARIABLES)
+    files = archive_rates.interview_files(inputs.needed_files)
+    status = store.read_best_format(files, inputs.archives)
+    write_csv(loss_report(status), f"{out_dir}/reports/lost_values")
+    found = archive_rates.rates_from_archives(store, status)
+    return publish_csv(found, f"{out_dir}/literacy_rates")
 
 
 def literacy_cube(spark: SparkSession, data_dir: str) -> DataFrame:

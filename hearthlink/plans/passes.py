@@ -1,17 +1,18 @@
 """The output folder of an ingest, and the two passes that fill it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthlink.concurrency import together
 from hearthlink.operators import ingest, reading
 from hearthlink.operators.manifest import needed_files, of_surveys, sas_downloads
-from hearthlink.operators.reading import Reading
+from hearthlink.operators.reading import ModuleStore, was_read
 from hearthlink.relational import lookup_join
-from hearthlink.settings import SAS, STATA, DataFormat, Settings
+from hearthlink.settings import SAS, STATA, Settings
+from hearthlink.sources.decoding import ChosenVariables
 from hearthlink.storage.csv_files import write_csv
 from hearthlink.storage.dictionary import merge_entries
 from hearthlink.storage.keyed_table import KeyedTable
@@ -22,8 +23,9 @@ from hearthlink.storage.survey_folders import SurveyFolders
 class IngestFolder:
     """Linked persons by survey, the dictionaries, reports and the state of each survey.
 
-    A survey's state is recorded after everything else, so a run that stops early leaves the
-    survey unfinished and the next one replaces whatever was written for it.
+    An archive is decoded once, and a survey is linked again only if the copies that it is made of
+    have changed. Its state is recorded after its rows, so a run that stops early leaves it to the
+    next one, which replaces whatever was written for it.
     """
 
     def __init__(
@@ -36,66 +38,59 @@ class IngestFolder:
         self.spark = spark
         self.path = path
         self.settings = settings
+        layout = ChosenVariables(settings.variables, "labels")
+        self.modules = ModuleStore(spark, f"{path}/state/module_rows", layout)
         schema = ingest.linked_schema(settings, *format_columns)
         self.persons = SurveyFolders(spark, f"{path}/persons", schema, "survey_key")
-        state_schema = StructType.fromDDL(ingest.STATE_SCHEMA)
-        self.states = KeyedTable(spark, f"{path}/state/surveys", state_schema, ["survey_key"])
+        state = f"{path}/state/surveys"
+        self.states = KeyedTable(spark, state, ingest.STATE_SCHEMA, ["survey_key"])
 
-    def stata_pass(self, manifest: DataFrame, archives: DataFrame) -> DataFrame:
-        """Ingest the surveys of a stored manifest that aren't complete; returns the file status.
+    def run_passes(self, manifest: DataFrame, archives: DataFrame, fall_back: bool) -> DataFrame:
+        """Ingest the surveys of a stored manifest, and return its needed files.
 
-        A complete survey is taken up again only if the number of its files has changed.
+        With ``fall_back``, all files of a survey with an unread Stata file are sought in SAS, and
+        the survey is linked from those if it can be. Both formats are read before any rows are
+        replaced. The reports always cover the whole manifest.
         """
-        files = needed_files(manifest)
-        sizes = files.groupBy("survey_key").agg(F.count("*").alias("n_files"))
-        complete = self.states.read().where(F.col("status") == "complete")
-        finished = complete.join(sizes, sizes.columns, "left_semi")
-        unfinished = lookup_join(files, finished, ["survey_key"], "left_anti")
-        read = reading.read_files(unfinished, archives, STATA, self.settings.variables)
-        retry = sas_downloads(of_surveys(manifest, read.status.where(~reading.was_read())))
-        states, *_ = together(
-            self.spark,
-            lambda: self.store_persons(read),
-            lambda: self.store_descriptions(read.status, STATA),
-            lambda: write_csv(retry, f"{self.path}/retry_manifest"),
-        )
-        self.states.upsert(states)
-        return read.status
+        files = materialize(self._with_progress(needed_files(manifest)), "needed-files")
+        tried = chosen = stata = self.modules.read(files, archives, STATA, F.col("finished"))
+        failed = stata.where(~was_read())
+        reports = {
+            "retry_manifest": sas_downloads(of_surveys(manifest, failed)),
+            "reports/stata_files": reading.status_report(stata),
+        }
+        if fall_back:
+            sas = self.modules.read(of_surveys(files, failed), archives, SAS, F.col("finished"))
+            tried = stata.unionByName(sas)
+            chosen = ingest.with_fallback(stata, sas, self.settings.min_modules)
+            reports["reports/sas_files"] = reading.status_report(sas)
+            reports["reports/unread_surveys"] = ingest.unread_surveys(tried)
+        self.publish(chosen, tried, reports)
+        return files
 
-    def sas_pass(self, stata_status: DataFrame, archives: DataFrame) -> None:
-        """Read from SAS all files of the surveys with an unread one; replace those that link."""
-        retried = of_surveys(stata_status, stata_status.where(~reading.was_read()))
-        read = reading.read_files(retried, archives, SAS, self.settings.variables)
-        unread = ingest.unread_surveys(retried.unionByName(read.status))
-        states, *_ = together(
+    def publish(self, chosen: DataFrame, tried: DataFrame, reports: dict[str, DataFrame]) -> None:
+        """Link the chosen files, describe all that were tried, and write some reports by path."""
+        reports = reports | {"reports/lost_values": reading.loss_report(tried)}
+        together(
             self.spark,
-            lambda: self.store_persons(read, clear_unlinked=False),
-            lambda: self.store_descriptions(read.status, SAS),
-            lambda: write_csv(unread, f"{self.path}/reports/unread_surveys"),
+            lambda: self.store_persons(chosen),
+            lambda: self.merge_dictionaries(tried),
+            *(partial(write_csv, rows, f"{self.path}/{name}") for name, rows in reports.items()),
         )
-        self.states.upsert(states.dropna(subset="source_format"))
 
-    def store_persons(self, read: Reading, clear_unlinked: bool = True) -> DataFrame:
-        """Link and write the surveys with enough files read, and return all surveys' states.
+    def store_persons(self, status: DataFrame) -> None:
+        """Bring the folders of some surveys in line with the status of all their files.
 
-        With ``clear_unlinked``, the others lose any rows that an earlier run gave them.
+        A survey without enough files read loses any rows that an earlier run gave it.
         """
-        states = materialize(ingest.survey_states(read.status, self.settings.min_modules), "states")
-        linkable = F.col("source_format").isNotNull()
-        links_to_nothing = F.when(linkable, F.col("n_records") == 0).otherwise(clear_unlinked)
-        self.persons.clear(states.where(links_to_nothing))
-        records = read.records.join(states.where(linkable), "survey_key", "left_semi")
-        self.persons.replace(ingest.link_records(records, self.settings))
-        return states
-
-    def store_descriptions(self, status: DataFrame, file_format: DataFormat) -> None:
-        """Report the outcome of each file, and merge what the files say into the dictionaries."""
-        report = f"{self.path}/reports/{file_format.name}_files"
-        together(
-            self.spark,
-            lambda: write_csv(reading.status_report(status), report),
-            lambda: self.merge_dictionaries(status),
-        )
+        states = ingest.survey_states(status, self.settings.min_modules)
+        changed = states.join(self.states.read(), ["survey_key", "made_of"], "left_anti")
+        changed = materialize(changed, "states")
+        has_rows = F.col("source_format").isNotNull() & (F.col("n_records") > 0)
+        self.persons.clear(changed.where(~has_rows))
+        to_link = of_surveys(status.where(was_read()), changed.where(has_rows))
+        self.persons.replace(ingest.link_records(self.modules.records(to_link), self.settings))
+        self.states.merge(changed)
 
     def merge_dictionaries(self, status: DataFrame) -> None:
         """Add the variables and value labels of the files read to the stored dictionaries."""
@@ -108,7 +103,14 @@ class IngestFolder:
         linked = self.states.read().where(F.col("n_read") >= self.settings.min_modules)
         uncounted = linked.where(F.col("n_persons").isNull())
         counted = uncounted.join(self.persons.sizes(uncounted), "survey_key", "left")
-        counted = counted.withColumn("n_persons", F.coalesce("n_rows", F.lit(0))).drop("n_rows")
-        self.states.upsert(materialize(counted, "states"))
+        self.states.merge(counted.withColumn("n_persons", F.coalesce("n_rows", F.lit(0))))
         columns = ["survey_key", "n_files", "n_read", "source_format", "n_persons", "status"]
         return of_surveys(self.states.read(), surveys).select(columns)
+
+    def _with_progress(self, files: DataFrame) -> DataFrame:
+        """Mark as ``finished`` the files of complete surveys whose number hasn't changed since."""
+        sizes = files.groupBy("survey_key").agg(F.count("*").alias("n_files"))
+        complete = self.states.read().where(F.col("status") == "complete")
+        finished = complete.join(sizes, sizes.columns, "left_semi")
+        marked = finished.select("survey_key", F.lit(True).alias("finished"))
+        return lookup_join(files, marked, ["survey_key"], "left").fillna({"finished": False})

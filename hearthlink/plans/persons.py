@@ -14,12 +14,13 @@ from hearthlink.operators.modules import (
     RECORD_KEY,
     keyed_module,
     latest_records,
-    linkable,
     module_counts,
 )
+from hearthlink.operators.survey_lookups import survey_filter
 from hearthlink.plans.inputs import Inputs
 from hearthlink.relational import union_all
 from hearthlink.settings import DEFAULTS, PERSON_KEY, Settings
+from hearthlink.storage import paths
 from hearthlink.storage.csv_files import write_csv
 from hearthlink.storage.keyed_table import KeyedTable
 from hearthlink.storage.scratch import materialize, scratch_dir
@@ -46,16 +47,19 @@ def link_surveys(
     """
     out_dir = out_dir or scratch_dir(spark, "linkage")
     tables = Inputs(spark, data_dir, settings).module_tables
-    surveys = materialize(module_counts(tables), "surveys")
-    finished = KeyedTable(spark, f"{out_dir}/state/linked", surveys.schema, ["survey_id"])
+    counts = module_counts(tables)
+    finished = KeyedTable(spark, f"{out_dir}/state/linked", "survey_id string", ["survey_id"])
+    surveys = counts.join(finished.read().withColumn("finished", F.lit(True)), "survey_id", "left")
     enough_modules = F.col("n_modules") >= settings.min_modules
-    to_link = surveys.where(enough_modules).join(finished.read(), "survey_id", "left_anti")
+    wanted = enough_modules & F.col("finished").isNull()
+    surveys = materialize(surveys.withColumn("wanted", wanted), "surveys")
+    unlinked = surveys.where(~enough_modules).select(counts.columns)
     stored, _ = together(
         spark,
-        lambda: store_linked(tables, to_link, out_dir, settings),
-        lambda: write_csv(surveys.where(~enough_modules), f"{out_dir}/reports/unlinked_surveys"),
+        lambda: store_linked(tables, surveys, out_dir, settings),
+        lambda: write_csv(unlinked, f"{out_dir}/reports/unlinked_surveys"),
     )
-    finished.upsert(to_link)
+    finished.merge(surveys.where("wanted"))
     return stored
 
 
@@ -68,30 +72,57 @@ def relink_changed_surveys(
 ) -> DataFrame:
     """Link what was loaded before ``since``, then replace just the surveys that later rows touch.
 
-    Returns each stored survey's number of rows before and after the update.
+    Returns each stored survey's number of rows before and after the update. The first load is done
+    once for an output folder, and the update alone is ``relink_touched_surveys``.
     """
     out_dir = out_dir or scratch_dir(spark, "linkage")
     tables = Inputs(spark, data_dir, settings).module_tables
-    is_early, is_late = two_loads(since)
+    first_sizes, is_early = f"{out_dir}/state/first_load", two_loads(since)[0]
 
-    earlier = {code: table.where(is_early) for code, table in tables.items()}
-    first = materialize(linkable(earlier, settings.min_modules), "surveys")
-    stored = store_linked(earlier, first, out_dir, settings).join(first, "survey_id", "left_semi")
-    before = materialize(_survey_sizes(stored, "n_before"), "sizes")
+    def link_first_load() -> None:
+        earlier = {code: table.where(is_early) for code, table in tables.items()}
+        wanted = F.col("n_modules") >= settings.min_modules
+        surveys = materialize(module_counts(earlier).withColumn("wanted", wanted), "surveys")
+        stored = store_linked(earlier, surveys, out_dir, settings)
+        _survey_sizes(stored, "n_before").write.parquet(first_sizes, mode="overwrite")
 
-    arrivals = union_all(table.where(is_late).select("survey_id") for table in tables.values())
-    touched = linkable(tables, settings.min_modules).join(arrivals.distinct(), "survey_id")
-    touched = materialize(touched, "surveys")
-    stored = store_linked(tables, touched, out_dir, settings)
+    paths.write_once(spark, first_sizes, link_first_load)
+    stored, touched = relink_touched_surveys(tables, out_dir, since, settings)
     return (
         _survey_sizes(stored, "n_after")
-        .join(before, "survey_id", "left")
+        .join(spark.read.parquet(first_sizes), "survey_id", "left")
         .join(touched.withColumn("touched", F.lit(True)), "survey_id", "left")
         .fillna({"touched": False, "n_before": 0})
         .select("survey_id", "touched", "n_before", "n_after")
     )
 
 
+def relink_touched_surveys(
+    tables: Mapping[str, DataFrame], out_dir: str, since: datetime, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """Link again, from all its rows, each survey that has a row loaded at or after ``since``.
+
+    A survey is skipped if it has gained no such row since it was last relinked. Returns the whole
+    store and the touched surveys.
+    """
+    late = union_all(table.select("survey_id", "loaded_at") for table in tables.values())
+    arrived = F.struct(F.count("*").alias("n_rows"), F.max("loaded_at").alias("until"))
+    arrivals = late.where(two_loads(since)[1]).groupBy("survey_id").agg(arrived.alias("arrived"))
+    state = f"{out_dir}/state/relinked"
+    applied = KeyedTable(late.sparkSession, state, arrivals.schema, ["survey_id"])
+    touched = F.col("arrived").isNotNull() & (F.col("n_modules") >= settings.min_modules)
+    surveys = (
+        module_counts(tables)
+        .join(arrivals, "survey_id", "left")
+        .join(applied.read().toDF("survey_id", "applied"), "survey_id", "left")
+        .withColumn("wanted", touched & ~F.col("arrived").eqNullSafe(F.col("applied")))
+    )
+    surveys = materialize(surveys, "surveys")
+    stored = store_linked(tables, surveys, out_dir, settings)
+    applied.merge(surveys.where("wanted"))
+    return stored, surveys.where(touched).select("survey_id")
+
+
 def upsert_person_rows(
     spark: SparkSession,
     data_dir: str,
@@ -105,11 +136,11 @@ def upsert_person_rows(
     """
     out_dir = out_dir or scratch_dir(spark, "records")
     records = Inputs(spark, data_dir).persons.select(*LITERACY_RECORD, "loaded_at")
-    table = KeyedTable(spark, f"{out_dir}/person_records", records.schema, RECORD_KEY)
+    path = f"{out_dir}/person_records"
+    table = KeyedTable(spark, path, records.schema, RECORD_KEY, latest_records)
     write_csv(records.where(~has_complete_key()), f"{out_dir}/quarantine/person_rows")
     for arrived in two_loads(since):
-        batch = records.where(arrived & has_complete_key())
-        table.merge(batch, lambda stored, new: latest_records(stored.unionByName(new)))
+        table.merge(records.where(arrived & has_complete_key()))
     return table.read()
 
 
@@ -121,12 +152,9 @@ def two_loads(since: datetime) -> tuple[Column, Column]:
 def store_linked(
     tables: Mapping[str, DataFrame], surveys: DataFrame, out_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Link some surveys from all their rows, replace their folders and return the whole store."""
-    modules = {
-        module.code: keyed_module(tables[module.code], module).join(surveys, "survey_id", "semi")
-        for module in settings.modules
-    }
-    linked = link(modules, PERSON_KEY)
+    """Link the ``wanted`` among all surveys, replace their folders and return the whole store."""
+    modules = {m.code: keyed_module(tables[m.code], m) for m in settings.modules}
+    linked = link(modules, PERSON_KEY, keep=survey_filter(surveys))
     store = SurveyFolders(linked.sparkSession, f"{out_dir}/persons", linked.schema, "survey_id")
     store.replace(linked)
     return store.read()

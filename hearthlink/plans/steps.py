@@ -1,5 +1,7 @@
 """The steps of the larger jobs one at a time, for tracing where a row came from or was lost."""
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,18 +10,19 @@ from hearthlink.functions.citations import official_name
 from hearthlink.functions.urls import sas_url
 from hearthlink.operators import attempts, catalog, citations, manifest, modules, reconcile
 from hearthlink.operators.archives import classified_members
+from hearthlink.operators.ingest import survey_states
 from hearthlink.operators.linkage import link
+from hearthlink.operators.reading import read_files
 from hearthlink.plans.codebooks import ENTRY
 from hearthlink.plans.inputs import Inputs
 from hearthlink.plans.persons import SECOND_QUARTER, two_loads
 from hearthlink.relational import lookup_join, union_all
 from hearthlink.settings import DEFAULTS, KEY_PARTS, MODULES, PERSON_KEY, SAS, STATA, Settings
-from hearthlink.sources.landing import land_archives
+from hearthlink.sources.landing import land_archives, visible_files
 from hearthlink.sources.sheets import read_sheet
 from hearthlink.sources.url_list import parse_urls, read_url_list, write_url_list
 from hearthlink.storage.csv_files import publish_csv, write_csv
 from hearthlink.storage.dictionary import merge_entries
-from hearthlink.storage.file_tree import list_files
 from hearthlink.storage.scratch import scratch_dir
 from hearthlink.storage.survey_folders import SurveyFolders
 
@@ -193,8 +196,8 @@ def scan_file_inventory(
 ) -> DataFrame:
     """The path and size of every archive after they are stored as files in ``landing``."""
     folder = f"{out_dir or scratch_dir(spark, 'step')}/landing"
-    land_archives(Inputs(spark, data_dir).archives, folder)
-    return list_files(spark, folder).drop("modified_at")
+    land_archives(Inputs(spark, data_dir).table("landed_archives"), folder)
+    return visible_files(spark, folder).select("file_path", "n_bytes")
 
 
 def classify_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +234,11 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def linkable_surveys(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The surveys that have rows in enough modules to be linked."""
-    return modules.linkable(Inputs(spark, data_dir, settings).module_tables, settings.min_modules)
+    """The manifest's surveys of which enough Stata files can be read to link them."""
+    inputs = Inputs(spark, data_dir, settings)
+    read = read_files(inputs.needed_files, inputs.archives, STATA, settings.variables, "none")
+    linkable = survey_states(read.status, settings.min_modules).dropna(subset="source_format")
+    return linkable.select("survey_key", "n_files", "n_read")
 
 
 def link_modules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -258,13 +264,20 @@ def _keyed_modules(inputs: Inputs) -> dict[str, DataFrame]:
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a variable in the codebooks, the name it folds to and its surveys."""
-    return (
-        Inputs(spark, data_dir)
-        .table("codebooks")
-        .groupBy("var_name", F.lower("var_name").alias("column_name"))
-        .agg(F.count_distinct("survey_id").alias("n_surveys"))
-    )
+    """Per survey and file type, a column for each literacy variable with its number of loads.
+
+    Files spell their variables in either case. Each spelling gives a table with its own column
+    names, and folding those names is what lets the tables be stacked.
+    """
+    wanted = [variable.name for variable in DEFAULTS.variables]
+    loads = Inputs(spark, data_dir).table("codebooks").where(F.lower("var_name").isin(wanted))
+    by_variable = loads.groupBy(F.lower("var_name")).agg(F.collect_set("var_name"))
+    spellings = {name: [name] for name in wanted} | dict(by_variable.collect())
+    files = loads.groupBy("survey_id", "file_type")
+    headers = ([*filter(None, one)] for one in zip_longest(*map(sorted, spellings.values())))
+    tables = [modules.fold_column_names(files.pivot("var_name", one).count()) for one in headers]
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tables[0].columns[2:]]
+    return union_all(tables).groupBy("survey_id", "file_type").agg(*totals)
 
 
 def tag_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,6 +299,8 @@ def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_merge_dictionary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """One merge of all codebook entries into ``codebook_entries``, which is then read back."""
-    entries = Inputs(spark, data_dir).table("codebooks").select(ENTRY)
-    return merge_entries(entries, f"{out_dir or scratch_dir(spark, 'step')}/codebook_entries")
+    """All codebook entries merged into ``codebook_entries``, after the earlier ones were."""
+    codebooks = Inputs(spark, data_dir).table("codebooks")
+    path = f"{out_dir or scratch_dir(spark, 'step')}/codebook_entries"
+    merge_entries(codebooks.where(two_loads(SECOND_QUARTER)[0]).select(ENTRY), path)
+    return merge_entries(codebooks.select(ENTRY), path)

@@ -10,6 +10,7 @@ from hearthlink.plans.catalog_sql import (
 from hearthlink.plans.gaps_sql import GAP_MANIFEST
 from hearthlink.plans.literacy_sql import SURVEY_PERIODS
 from hearthlink.plans.submission_sql import STRICT_CITATIONS
+from hearthlink.settings import DEFAULTS
 
 SCAN_URL_LIST = f"SELECT url FROM ({PARSE_URL_LIST})"
 
@@ -88,15 +89,16 @@ SELECT survey_id, coalesce(hv001, v001, mv001) AS cluster_no,
        hhid, hv005, caseid, v005, v108, v155, v156, mcaseid, mv005, mv108, mv155, mv156
 FROM ({SELECT_VARIABLES})"""
 
-LINKABLE_SURVEYS = persons_sql.LINKABLE_SURVEYS
-
 LINK_MODULES = persons_sql.LINKED_PERSONS
 
 SINK_PER_SURVEY = f"SELECT * FROM ({persons_sql.HARMONIZE_MODULES}) WHERE module <> 'hhm'"
 
-NORMALIZE_COLUMN_NAMES = """
-SELECT var_name, lower(var_name) AS column_name, count(DISTINCT survey_id) AS n_surveys
-FROM codebooks GROUP BY ALL"""
+_VARIABLES = tuple(variable.name for variable in DEFAULTS.variables)
+_LOADS = ", ".join(f"count(*) FILTER (lower(var_name) = '{name}') AS {name}" for name in _VARIABLES)
+
+NORMALIZE_COLUMN_NAMES = f"""
+SELECT survey_id, file_type, {_LOADS}
+FROM codebooks WHERE lower(var_name) IN {_VARIABLES} GROUP BY ALL"""
 
 UNION_DISTINCT = "SELECT DISTINCT survey_id, file_type, var_name, var_label FROM codebooks"
 

@@ -22,12 +22,13 @@ AGE_TOLERANCE = 2
 class Variable:
     """A variable to read from data files.
 
-    ``name`` is matched in any case. ``dtype`` is ``string``, ``int``, ``bigint`` or ``double``.
+    ``name`` is matched in any case. ``dtype`` is ``string``, ``int``, ``bigint`` or ``double``,
+    which holds every stored number. Values that a narrower type can't hold are null and reported.
     A ``labelled`` variable holds answer codes that a file may give labels to.
     """
 
     name: str
-    dtype: str = "int"
+    dtype: str = "double"
     labelled: bool = False
 
 
@@ -119,9 +120,9 @@ WOMEN = Module(
         Variable("v002", "bigint"),
         Variable("v003", "bigint"),
         Variable("v005", "bigint"),
-        Variable("v108", labelled=True),
-        Variable("v155", labelled=True),
-        Variable("v156", labelled=True),
+        Variable("v108", "int", labelled=True),
+        Variable("v155", "int", labelled=True),
+        Variable("v156", "int", labelled=True),
     ),
     sex=FEMALE,
     ages=(15, 49),
@@ -150,9 +151,9 @@ MEN = Module(
         Variable("mv002", "bigint"),
         Variable("mv003", "bigint"),
         Variable("mv005", "bigint"),
-        Variable("mv108", labelled=True),
-        Variable("mv155", labelled=True),
-        Variable("mv156", labelled=True),
+        Variable("mv108", "int", labelled=True),
+        Variable("mv155", "int", labelled=True),
+        Variable("mv156", "int", labelled=True),
     ),
     sex=MALE,
     ages=(15, 59),

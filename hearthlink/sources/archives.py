@@ -6,38 +6,23 @@ A bad archive or file becomes a row that names the cause, so it never stops a jo
 import hashlib
 import io
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
-from typing import BinaryIO, Literal
+from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hearthlink.settings import DATA_FORMATS, Variable
-from hearthlink.sources.data_files import CHUNK_BYTES, READERS, Chunk, as_number, as_text
+from hearthlink.settings import DATA_FORMATS
+from hearthlink.sources.data_files import CHUNK_BYTES
+from hearthlink.sources.decoding import Layout, decode_file, decoded_fields, failure
+from hearthlink.storage.file_tree import open_file
 from hearthlink.tasks import Piece, flat_map, piece_size
 
 # A data file up to this size is inflated in memory. A larger one is streamed from its archive.
 IN_MEMORY_BYTES = 128 * 1024 * 1024
 
-# Records are held back until their file has read to its end. A file with more is read twice.
-HELD_BACK_ROWS = 1_000_000
-
-# Whether labelled variables come as codes or as label text, or no records are wanted at all.
-Records = Literal["codes", "labels", "none"]
-
-FILE_FIELDS = {
-    "outcome": "string",
-    "cause": "string",
-    "n_rows": "bigint",
-    "variables": """array<struct<
-        var_name string, var_label string,
-        value_labels array<struct<code bigint, label string>>>>""",
-}
-
 
 def list_members(archives: DataFrame, digests: bool = False) -> DataFrame:
     """One row per file in an archive: ``member_path``, ``n_bytes`` and, if asked, ``sha256``.
@@ -48,48 +33,29 @@ def list_members(archives: DataFrame, digests: bool = False) -> DataFrame:
     return flat_map(archives, ["zip_bytes"], fields, partial(_members, digests=digests))
 
 
-def decode_data_files(
-    archives: DataFrame, variables: Sequence[Variable], records: Records
-) -> DataFrame:
-    """Decode data files into one table that holds both their ``file_rows`` and ``record_rows``.
+def inspect_downloads(files: DataFrame) -> DataFrame:
+    """Add each listed file's ``sha256``, and whether it is a wholly ``intact`` zip."""
 
-    Beside ``zip_bytes``, each archive names a ``file_format`` and the upper-cased ``data_file``
-    to read; where that is null, every file of the format is read. Its other columns are repeated.
-    A file gives all of its records or none.
-    """
-    columns = {"record_no": "bigint"} | {v.name: _column_type(v, records) for v in variables}
-    fields = {"member_path": "string"} | FILE_FIELDS | columns
-    return flat_map(
-        archives,
-        ["zip_bytes", "file_format", "data_file"],
-        ", ".join(f"`{name}` {dtype}" for name, dtype in fields.items()),
-        partial(_data_files, variables=tuple(variables), records=records),
-    )
-
-
-def file_rows(decoded: DataFrame) -> DataFrame:
-    """One row per data file, or per archive that failed.
-
-    It has the ``member_path``, the ``outcome`` (``read``, ``unreadable``, ``no_data_file`` or
-    ``bad_archive``), the ``cause`` of a failure, ``n_rows`` and the wanted ``variables`` found.
-    """
-    return decoded.where(F.col("outcome").isNotNull())
+    def inspect(location: dict) -> list[Piece]:
+        with open_file(location) as file:
+            content = file.read()
+        intact = "cause" not in next(_members(content, digests=False))
+        return [{"sha256": [hashlib.sha256(content).hexdigest()], "intact": [intact]}]
 
+    opened = files.withColumn("opened", files["location"])
+    return flat_map(opened, ["opened"], "sha256 string, intact boolean", inspect)
 
-def record_rows(decoded: DataFrame) -> DataFrame:
-    """One row per record, numbered in its file by ``record_no``, with a column per variable."""
-    return decoded.where(F.col("record_no").isNotNull()).drop(*FILE_FIELDS)
 
+def decode_data_files(archives: DataFrame, layout: Layout) -> DataFrame:
+    """Decode data files into one table of ``file_rows`` and ``record_rows``, by ``member_path``.
 
-def _column_type(variable: Variable, records: Records) -> str:
-    return "string" if variable.labelled and records == "labels" else variable.dtype
-
-
-def _cause(error: Exception) -> str:
-    """Describe what is wrong with a file. Lack of memory is the task's fault, so it is raised."""
-    if isinstance(error, MemoryError):
-        raise error
-    return f"{type(error).__name__}: {error}"
+    Beside ``zip_bytes``, each archive names a ``file_format`` and the upper-cased ``data_file``
+    to read. Without the latter every file of the format is read, and without both every data file.
+    The archive's other columns are repeated.
+    """
+    inputs = ["zip_bytes", "file_format", "data_file"]
+    fields = f"member_path string, {decoded_fields(layout)}"
+    return flat_map(archives, inputs, fields, partial(_data_files, layout=layout))
 
 
 def _files_in(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
@@ -122,7 +88,7 @@ def _members(zip_bytes: bytes, digests: bool) -> Iterator[Piece]:
         members = _files_in(archive)
         sha256 = [read(archive, member) for member in members]
     except Exception as error:
-        yield {"cause": [_cause(error)]}
+        yield failure("bad_archive", error)
         return
     yield {
         "member_path": [member.filename for member in members],
@@ -132,17 +98,14 @@ def _members(zip_bytes: bytes, digests: bool) -> Iterator[Piece]:
 
 
 def _data_files(
-    zip_bytes: bytes,
-    file_format: str,
-    data_file: str | None,
-    variables: Sequence[Variable],
-    records: Records,
+    zip_bytes: bytes, file_format: str | None, data_file: str | None, layout: Layout
 ) -> Iterable[Piece]:
     def read(member: zipfile.ZipInfo) -> Iterator[Piece]:
+        opened, own_format = partial(_open, archive, member), file_format or _format_of(member)
         try:
-            pieces = _decode(archive, member, file_format, variables, records)
+            pieces = decode_file(opened, member.file_size, own_format, layout)
         except Exception as error:
-            pieces = [{"outcome": ["unreadable"], "cause": [_cause(error)]}]
+            pieces = [failure("unreadable", error)]
             _check(archive, member)
         return ({**p, "member_path": pa.repeat(member.filename, piece_size(p))} for p in pieces)
 
@@ -159,17 +122,21 @@ def _data_files(
             return [{"outcome": ["no_data_file"], "cause": [f"the archive holds no {data_file}"]}]
         first = read(chosen[0])
     except Exception as error:
-        return [{"outcome": ["bad_archive"], "cause": [_cause(error)]}]
+        return [failure("bad_archive", error)]
     return chain(first, chain.from_iterable(map(read, chosen[1:])))
 
 
+def _format_of(member: zipfile.ZipInfo) -> str | None:
+    name = member.filename.lower()
+    return next((f.name for f in DATA_FORMATS if name.endswith(f.extension)), None)
+
+
 def _choose(
-    members: list[zipfile.ZipInfo], file_format: str, data_file: str | None
+    members: list[zipfile.ZipInfo], file_format: str | None, data_file: str | None
 ) -> list[zipfile.ZipInfo]:
     """All files of a format, or the one with a given name; of several, the greatest path."""
     if data_file is None:
-        extension = next(f.extension for f in DATA_FORMATS if f.name == file_format)
-        return [member for member in members if member.filename.lower().endswith(extension)]
+        return [m for m in members if _format_of(m) and file_format in (None, _format_of(m))]
     named = [m for m in members if m.filename.rpartition("/")[2].upper() == data_file]
     return sorted(named, key=lambda member: member.filename)[-1:]
 
@@ -178,43 +145,3 @@ def _open(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> BinaryIO:
     if member.file_size <= IN_MEMORY_BYTES:
         return io.BytesIO(archive.read(member))
     return io.BufferedReader(archive.open(member), CHUNK_BYTES)
-
-
-def _decode(
-    archive: zipfile.ZipFile,
-    member: zipfile.ZipInfo,
-    file_format: str,
-    variables: Sequence[Variable],
-    records: Records,
-) -> Iterator[Piece]:
-    """A file's description, then its records. It has been read to its end when this returns."""
-    wanted = {variable.name.lower(): variable for variable in variables}
-    with _open(archive, member) as stream:
-        data = READERS[file_format](stream, member.file_size)
-        names = [name for name in data.labels if name.lower() in wanted]
-        fits = data.n_rows <= HELD_BACK_ROWS
-        chunks = [] if records == "none" else [chunk for chunk in data.chunks(names) if fits]
-        codes = data.codes(names)
-        while stream.read(CHUNK_BYTES):
-            pass
-
-    def second_reading() -> Iterator[Chunk]:
-        with _open(archive, member) as again:
-            yield from READERS[file_format](again, member.file_size).chunks(names)
-
-    def pieces() -> Iterator[Piece]:
-        described = [(name, data.labels[name] or None, list(codes[name].items())) for name in names]
-        yield {"outcome": ["read"], "n_rows": [data.n_rows], "variables": [described]}
-        done = 0
-        for size, chunk in chunks if fits or records == "none" else second_reading():
-            piece = {"record_no": np.arange(done + 1, done + size + 1)}
-            for name, values in chunk.items():
-                variable = wanted[name.lower()]
-                if _column_type(variable, records) == "string":
-                    piece[variable.name] = as_text(values, codes[name] if variable.labelled else {})
-                else:
-                    piece[variable.name] = as_number(values, variable.dtype)
-            yield piece
-            done += size
-
-    return pieces()

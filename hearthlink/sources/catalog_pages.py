@@ -13,6 +13,8 @@ ENTRY_SCHEMA = """
 COUNTRY_SCHEMA = """
     CountryCode string, CountryName string, ISO3_CountryCode string, RegionName string"""
 
+ENTRY_AGE = ["fetched_at", "page_id", "entry_no"]
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -52,16 +54,22 @@ def catalog_entries(pages: DataFrame) -> DataFrame:
     )
 
 
-def catalog_countries(pages: DataFrame) -> DataFrame:
-    """One row per country code in the publisher's country responses, as last fetched."""
-    elements = pages.select("fetched_at", F.explode(data_elements(F.col("body"))).alias("text"))
-    countries = (
-        elements.select("fetched_at", F.inline(F.array(F.from_json("text", COUNTRY_SCHEMA))))
-        .toDF("fetched_at", "country_code", "country_name", "iso3", "region_name")
+def country_entries(pages: DataFrame) -> DataFrame:
+    """One row per entry of the publisher's country responses, with null for an empty field."""
+    elements = F.posexplode(data_elements(F.col("body"))).alias("position", "text")
+    entry = F.inline(F.array(F.from_json("text", COUNTRY_SCHEMA, STRICT_JSON)))
+    return (
+        pages.select("fetched_at", "page_id", elements)
+        .select("fetched_at", "page_id", F.col("position") + 1, entry)
+        .toDF(*ENTRY_AGE, "country_code", "country_name", "iso3", "region_name")
         .replace("", None)
-        .dropna(subset=["country_code", "country_name"])
     )
-    return greatest_by(countries, ["country_code"], ["fetched_at"]).drop("fetched_at")
+
+
+def catalog_countries(pages: DataFrame) -> DataFrame:
+    """For each country code, the entry with a name that was fetched last."""
+    named = country_entries(pages).dropna(subset=["country_code", "country_name"])
+    return greatest_by(named, ["country_code"], ENTRY_AGE)
 
 
 def unusable_pages(pages: DataFrame) -> DataFrame:

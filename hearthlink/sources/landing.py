@@ -1,53 +1,74 @@
-"""A landing folder: downloads kept as files named ``<archive_id>_<archive_name>``."""
+"""Folders of received files: downloads, responses and spreadsheets.
+
+A file has an id, a name and a time. They come from the folder's index if the file was stored by
+``store_files``. Any other file is known by its own name and modification time, so one that is
+saved again counts as a new copy.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.functions.names import base_name
-from hearthlink.session import listing_in_bulk
 from hearthlink.storage import paths
-from hearthlink.storage.file_tree import list_files, write_files
+from hearthlink.storage.file_tree import MAX_NAME_BYTES, list_files, write_files
+from hearthlink.storage.keyed_table import KeyedTable
 from hearthlink.storage.scratch import materialize
 
-LANDED_NAME = r"^(-?[0-9]+)_(.*)\z"
+INDEX_SCHEMA = "file_path string, file_id bigint, file_name string, saved_at timestamp"
+ARCHIVE_NAMES = {"file_id": "archive_id", "file_name": "archive_name", "saved_at": "landed_at"}
 
 # Files are dealt into subfolders so that these can be listed in parallel.
 SUBFOLDERS = 100
 
-BYTES_PER_TASK = 128 * 1024 * 1024
 
+def store_files(files: DataFrame, folder: str) -> None:
+    """Store rows of id, name, time and bytes unchanged, each as a file ``<id>_<name>``.
 
-def land_archives(archives: DataFrame, folder: str) -> None:
-    """Store each archive as a file. Names are URL-encoded, so none can lead out of the folder."""
-    paths.make_folder(archives.sparkSession, folder)
-    name = F.concat_ws("_", "archive_id", F.url_encode("archive_name"))
-    path = F.concat_ws("/", F.pmod("archive_id", F.lit(SUBFOLDERS)), name)
-    write_files(archives.select(path, "zip_bytes").toDF("file_path", "content"), folder)
+    On disk the name is URL-encoded and cut to length, so that any name can be stored and none can
+    lead out of the folder. The index keeps it whole.
+    """
+    files = files.toDF("file_id", "file_name", "saved_at", "content")
+    name = F.concat_ws("_", "file_id", F.url_encode("file_name")).substr(1, MAX_NAME_BYTES)
+    path = F.concat_ws("/", F.pmod("file_id", F.lit(SUBFOLDERS)), name)
+    placed = files.withColumn("file_path", path)
+    paths.make_folder(files.sparkSession, folder)
+    _index(files.sparkSession, folder).merge(placed)
+    write_files(placed, folder)
 
 
-def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path``, ``modified_at`` and ``content`` of every file under a folder.
+def visible_files(spark: SparkSession, source: str) -> DataFrame:
+    """The listing of a file or folder, without names that start with a dot or an underscore."""
+    if not paths.exists(spark, source):
+        raise FileNotFoundError(source)
+    return list_files(spark, source).where(~F.col("file_path").rlike("(^|/)[._]"))
 
-    Spark's binary source passes over empty files. A download that failed is often just that, so
-    they are added from a listing. The listing's total size also keeps many small files from
-    becoming as many small tasks.
+
+def received_files(spark: SparkSession, source: str) -> DataFrame:
+    """The ``file_id``, ``file_name``, ``saved_at``, ``n_bytes`` and ``location`` of each file.
+
+    No file is opened.
     """
-    listing = materialize(list_files(spark, folder), "listing")
-    n_bytes = listing.agg(F.sum("n_bytes")).first()[0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
-    with listing_in_bulk(spark):
-        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).coalesce(n_tasks)
-    empty = listing.where(F.col("n_bytes") == 0)
-    return empty.select("file_path", "modified_at", F.lit(b"").alias("content")).union(
-        files.select("path", "modificationTime", "content")
+    whole_path = F.concat_ws("/", "location.root_uri", F.nullif("file_path", F.lit("")))
+    listed = visible_files(spark, source).join(_index(spark, source).read(), "file_path", "left")
+    described = listed.select(
+        F.coalesce("file_id", F.xxhash64(whole_path, "modified_at", "n_bytes")).alias("file_id"),
+        F.coalesce("file_name", base_name(whole_path)).alias("file_name"),
+        F.coalesce("saved_at", "modified_at").alias("saved_at"),
+        "n_bytes",
+        "location",
     )
+    return materialize(described, "listing")
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``archive_id``, ``archive_name`` and ``zip_bytes`` of every landed file."""
-    name = base_name(F.col("file_path"))
-    return read_binary_files(spark, folder).select(
-        F.regexp_extract(name, LANDED_NAME, 1).try_cast("bigint").alias("archive_id"),
-        F.try_url_decode(F.regexp_extract(name, LANDED_NAME, 2)).alias("archive_name"),
-        F.col("content").alias("zip_bytes"),
-    )
+def land_archives(archives: DataFrame, folder: str) -> None:
+    """Store each archive as a file of a download folder."""
+    store_files(archives.select(*ARCHIVE_NAMES.values(), "zip_bytes"), folder)
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives of a download folder, with their ``location`` in place of their bytes."""
+    return received_files(spark, folder).withColumnsRenamed(ARCHIVE_NAMES)
+
+
+def _index(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/_index", INDEX_SCHEMA, ["file_path"])

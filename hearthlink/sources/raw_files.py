@@ -1,71 +1,136 @@
-"""The input tables made from the files that an office has at hand: CSV, text, JSON and zips."""
+"""The input tables made from the files that an office has at hand: CSV, text, JSON and zips.
+
+Each reader takes a listing of ``received_files``. Its rows say by ``file_id`` where they came from.
+"""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from hearthlink.functions.names import base_name
-from hearthlink.relational import no_rows, union_all
-from hearthlink.sources.catalog_pages import catalog_countries
-from hearthlink.sources.landing import read_binary_files
-from hearthlink.sources.sheets import read_sheet
+from hearthlink.concurrency import together
+from hearthlink.sources.catalog_pages import catalog_countries, unusable_pages
+from hearthlink.sources.landing import ARCHIVE_NAMES, received_files
+from hearthlink.sources.sheets import read_sheets
 from hearthlink.sources.tables import SCHEMAS, table_path
-from hearthlink.sources.url_list import read_url_list
+from hearthlink.sources.text_files import LINE, split_files
+from hearthlink.storage.csv_files import write_csv
+from hearthlink.storage.file_tree import with_content
+from hearthlink.storage.scratch import materialize
 
 # The name that a file gives a CSV column or JSON field, by the name that is used here.
 Names = Mapping[str, str]
 
+# The columns of the country list as it is shipped.
+COUNTRY_HEADERS = {"iso3": "COUNTRY_ID", "country_name": "COUNTRY_NAME_EN"}
+
+# A date, perhaps with a time, and that perhaps with a zone.
+ISO_8601 = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+
+FILE = ["file_id", "file_name"]
+
 
-def _countries(spark: SparkSession, path: str, names: Names) -> DataFrame:
-    return read_sheet(spark, path, SCHEMAS["country_dim"], names)
+@dataclass(frozen=True)
+class Imported:
+    """The rows of a table, and by name the reports on what could not be taken over."""
 
+    rows: DataFrame
+    reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
-def _overrides(spark: SparkSession, path: str, names: Names) -> DataFrame:
-    return read_sheet(spark, path, SCHEMAS["match_overrides"], names)
 
+def country_list(files: DataFrame, names: Names) -> Imported:
+    """One row per country code, with its least name in the latest file that lists it.
 
-def _notes(spark: SparkSession, path: str, names: Names) -> DataFrame:
-    """Reconciling needs only a submission's notes, so no other column is asked for."""
-    return read_sheet(spark, path, "note string", names).withColumns(
-        {"row_no": F.monotonically_increasing_id() + 1, "submitted_at": F.current_timestamp()}
+    ``n_records`` counts its records in all files. Those without a code or a name are reported.
+    """
+    headers = {name: names.get(name, header) for name, header in COUNTRY_HEADERS.items()}
+    sheets = read_sheets(files, headers, required=headers)
+    records = materialize(sheets.records, "country-records")
+    complete = F.col("iso3").isNotNull() & F.col("country_name").isNotNull()
+    latest = F.max(F.struct("saved_at", "file_id", "country_name"))
+    countries = (
+        records.where(complete)
+        .groupBy("iso3", "saved_at", "file_id")
+        .agg(F.min("country_name").alias("country_name"), F.count("*").alias("n_records"))
+        .groupBy("iso3")
+        .agg(latest.alias("latest"), F.sum("n_records").alias("n_records"))
+        .select("iso3", "latest.country_name", "latest.file_id", "n_records")
     )
+    incomplete = records.where(~complete).select(*FILE, *headers)
+    return Imported(countries, _unusable(sheets.unusable) | {"incomplete_records": incomplete})
+
+
+def _typed_sheets(
+    table: str, required: Collection[str], files: DataFrame, names: Names
+) -> Imported:
+    """Every declared column that a file has. A value of the wrong type is null, and is counted."""
+    fields = StructType.fromDDL(SCHEMAS[table])
+    sheets = read_sheets(files, {name: names.get(name, name) for name in fields.names}, required)
+    failed = [
+        F.when(F.col(one.name).isNotNull() & _typed(one).isNull(), one.name)
+        for one in fields
+        if one.dataType != StringType()
+    ]
+    unconvertible = (
+        sheets.records.select(*FILE, F.explode(F.array_compact(F.array(*failed))).alias("column"))
+        .groupBy(*FILE, "column")
+        .agg(F.count("*").alias("n_values"))
+    )
+    rows = sheets.records.select(*(_typed(one).alias(one.name) for one in fields), "file_id")
+    return Imported(rows, _unusable(sheets.unusable) | {"unconvertible_values": unconvertible})
+
+
+def _typed(declared: StructField) -> Column:
+    text = F.col(declared.name)
+    if declared.dataType == TimestampType():
+        day, time, zone = (F.regexp_extract(F.trim(text), ISO_8601, group) for group in (1, 2, 3))
+        seconds = F.concat(time, F.lit("00:00:00").substr(F.length(time) + 1, F.lit(8)))
+        spelled = F.concat(day, F.lit("T"), seconds, F.when(zone == "", "Z").otherwise(zone))
+        text = F.when(day != "", spelled)
+    return text.try_cast(declared.dataType)
 
 
-def _urls(spark: SparkSession, path: str, _: Names) -> DataFrame:
-    return read_url_list(spark, path)
+def _urls(files: DataFrame, _: Names) -> Imported:
+    split = split_files(files, LINE)
+    lines = split.records().select(F.col("record").alias("url"), "file_id")
+    return Imported(lines.where(F.trim("url") != ""), _unusable(split.unusable()))
 
 
-def _responses(spark: SparkSession, path: str, names: Names) -> DataFrame:
-    body = F.col("value")
+def _responses(files: DataFrame, names: Names) -> Imported:
+    body = F.col("content").cast("string")
     for ours, theirs in names.items():
         body = F.regexp_replace(body, rf'(?<!\\)"{re.escape(theirs)}"(?=\s*:)', f'"{ours}"')
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("page_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        body.alias("body"),
-    )
+    page = {"page_id": F.col("file_id"), "fetched_at": F.col("saved_at"), "body": body}
+    pages = with_content(files).withColumns(page)
+    unusable = unusable_pages(pages).withColumn("cause", F.lit("has no readable Data array"))
+    return Imported(pages, _unusable(unusable))
 
 
-def _listed_countries(spark: SparkSession, path: str, names: Names) -> DataFrame:
-    return catalog_countries(_responses(spark, path, names))
+def _listed_countries(files: DataFrame, names: Names) -> Imported:
+    pages = _responses(files, names)
+    countries = catalog_countries(pages.rows).withColumnRenamed("page_id", "file_id")
+    return Imported(countries, pages.reports)
 
 
-def _downloads(spark: SparkSession, path: str, _: Names) -> DataFrame:
-    return read_binary_files(spark, path).select(
-        F.xxhash64("file_path", "modified_at").alias("archive_id"),
-        base_name(F.col("file_path")).alias("archive_name"),
-        F.col("modified_at").alias("landed_at"),
-        F.col("content").alias("zip_bytes"),
-    )
+def _downloads(files: DataFrame, _: Names) -> Imported:
+    named = {ours: F.col(listed) for listed, ours in ARCHIVE_NAMES.items()}
+    return Imported(with_content(files, "zip_bytes").withColumns(named))
+
+
+def _unusable(files: DataFrame) -> dict[str, DataFrame]:
+    return {"unusable_files": files.select(*FILE, "cause")}
 
 
 RAW_READERS = {
-    "country_dim": _countries,
-    "submissions": _notes,
-    "match_overrides": _overrides,
+    "country_dim": country_list,
+    "submissions": partial(_typed_sheets, "submissions", ["note"]),
+    "match_overrides": partial(
+        _typed_sheets, "match_overrides", ["iso3", "held_label", "catalog_label"]
+    ),
     "url_list": _urls,
     "catalog_pages": _responses,
     "catalog_countries": _listed_countries,
@@ -75,8 +140,24 @@ RAW_READERS = {
 
 def import_table(
     spark: SparkSession, table: str, source: str, data_dir: str, names: Names | None = None
-) -> None:
-    """Replace an input table by the content of a raw file, or of a folder of them."""
-    declared = no_rows(spark, StructType.fromDDL(SCHEMAS[table]))
-    rows = union_all([declared, RAW_READERS[table](spark, source, names or {})])
-    rows.write.parquet(table_path(data_dir, table), mode="overwrite")
+) -> DataFrame:
+    """Replace an input table by the content of a raw file, or of a folder of them.
+
+    Returns the stored rows, which have a ``file_id`` after the table's own columns. Unusable files
+    and unconvertible values are listed in ``<data_dir>/reports/<table>``.
+    """
+    imported = RAW_READERS[table](received_files(spark, source), names or {})
+    schema = StructType.fromDDL(f"{SCHEMAS[table]}, file_id bigint")
+    path = table_path(data_dir, table)
+    together(
+        spark,
+        lambda: imported.rows.select(schema.names).write.parquet(path, mode="overwrite"),
+        lambda: write_reports(imported, f"{data_dir}/reports/{table}"),
+    )
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_reports(imported: Imported, folder: str) -> None:
+    """Write each report as CSV under its name."""
+    for name, report in imported.reports.items():
+        write_csv(report, f"{folder}/{name}")

@@ -1,13 +1,59 @@
-"""CSV that people and other programs hand in: submissions, country lists and reviewed sheets."""
+"""CSV that people and other programs hand in: submissions, country lists and reviewed sheets.
+
+Every file is UTF-8 and has its own header, column order, line ends and perhaps a byte-order mark.
+Quoted fields may hold commas, line breaks and doubled quotes; backslashes are plain text.
+"""
 
-import csv
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
+
+from hearthlink.sources.landing import visible_files
+from hearthlink.sources.text_files import CSV_RECORD, split_files
+
+_QUOTED = r'"(?:[^"]++|"")*+"?'
+
+
+@dataclass(frozen=True)
+class Sheets:
+    """The ``records`` of some files, and the ``unusable`` files with their ``cause``."""
+
+    records: DataFrame
+    unusable: DataFrame
+
+
+def read_sheets(
+    files: DataFrame,
+    headers: Mapping[str, str],
+    required: Collection[str],
+    keep_empty: Collection[str] = (),
+) -> Sheets:
+    """Read listed files into text columns, beside the columns of their listing.
+
+    ``headers`` gives each column the name that it has in the files, in any case. Other columns,
+    such as an unnamed index, and surplus fields are ignored. Only empty and missing fields are
+    null, so ``NA`` stays text; in the ``keep_empty`` columns, so does a quoted empty field. A file
+    that isn't valid UTF-8 or lacks a ``required`` column is unusable.
+    """
+    split = split_files(files, CSV_RECORD)
+    found = F.transform(_fields(F.col("header")), lambda name: F.lower(F.trim(_unquoted(name))))
+    places = [F.array_position(found, own.lower()).alias(name) for name, own in headers.items()]
+    lacking = [F.when(F.col("places")[n] == 0, f"has no column {headers[n]!r}") for n in required]
+    runs = split.runs.withColumn("places", F.struct(*places))
+    split = replace(split, runs=runs.withColumn("cause", F.coalesce("cause", *lacking)))
+
+    def text(name: str) -> Column:
+        field = F.get("fields", F.col("places")[name].cast("int") - 1)
+        empty = ("",) if name in keep_empty else ("", '""')
+        return F.when(~field.isin(*empty), _unquoted(field)).alias(name)
 
-from hearthlink.storage.csv_files import read_csv
+    # Unlike a projection, a generator keeps later filters from splitting the record once more.
+    records = split.records().withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+    listed = files.drop("location").columns
+    return Sheets(records.select(*listed, *map(text, headers)), split.unusable().drop("places"))
 
 
 def read_sheet(
@@ -17,34 +63,24 @@ def read_sheet(
     headers: Mapping[str, str] | None = None,
     keep_empty: Collection[str] = (),
 ) -> DataFrame:
-    """Read the declared columns of a CSV file, or of a folder of files with the same header.
+    """The declared columns of a CSV file or a folder of them, by the rules of ``read_sheets``.
 
-    Columns are found by name in any case, or by the name that ``headers`` gives them. Others,
-    such as an unnamed index, are ignored. A byte-order mark and CRLF line ends are accepted.
-    Only empty fields are null, so ``NA`` stays text; in the ``keep_empty`` columns, so does a
-    quoted empty field. A value of the wrong type stops the job.
+    For sheets that decide what a job does: an unusable file or a value of the wrong type stops it.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    header_line = first_line.value if first_line else ""
-    found = [name.strip().lower() for name in next(csv.reader([header_line]))]
-    cells = [F.col(f"_c{number}") for number in range(len(found))]
-
-    # Lines are split at LF only, since Spark would otherwise rewrite a CRLF inside a quoted note.
-    # In a CRLF file that leaves a CR on each last field and on each blank line.
-    is_blank_line = F.lit(False)
-    if header_line.endswith("\r") and cells:
-        is_blank_line = cells[0].eqNullSafe("\r")
-        cells[-1] = F.regexp_replace(cells[-1], r"\r\z", "")
-
-    def declared(field: StructField) -> Column:
-        header = (headers or {}).get(field.name, field.name)
-        if header.lower() not in found:
-            raise ValueError(f"{path} has no column {header!r}")
-        text = cells[found.index(header.lower())]
-        if field.name not in keep_empty:
-            text = F.nullif(text, F.lit(""))
-        return text.cast(field.dataType).alias(field.name)
-
-    columns = [declared(field) for field in StructType.fromDDL(schema)]
-    rows = read_csv(spark, path, ", ".join(f"_c{number} string" for number in range(len(found))))
-    return rows.where(~is_blank_line).select(columns)
+    fields = StructType.fromDDL(schema)
+    names = {name: (headers or {}).get(name, name) for name in fields.names}
+    files = visible_files(spark, path).where(F.col("n_bytes") > 0).select("location", "n_bytes")
+    sheets = read_sheets(files, names, names, keep_empty)
+    if refused := sheets.unusable.first():
+        raise ValueError(f"{path}/{refused.location.file_path}: {refused.cause}")
+    texts = sheets.records.toDF("_file_size", *names)
+    return texts.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field, r'^"((?:[^"]++|"")*+)"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -7,6 +7,8 @@ SCHEMAS = {
     "catalog_countries": """
         country_code string, country_name string, iso3 string, region_name string""",
     "catalog_pages": "page_id bigint, fetched_at timestamp, body string",
+    "country_pages": "page_id bigint, fetched_at timestamp, body string",
+    "raw_files": "file_id bigint, file_kind string, saved_at timestamp, content binary",
     "url_list": "url string",
     "submissions": """
         row_no bigint, indicator_code string, ref_year int, obs_value double, note string,

@@ -1,12 +1,12 @@
-"""Plain files under a shared root, written and listed by the executors."""
+"""Plain files under a shared root, written, listed and opened by the executors."""
 
 import io
 import posixpath
 import shutil
 import uuid
-from functools import cached_property
 from typing import BinaryIO
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +19,42 @@ DRAFTS = "_drafts"
 
 UNSAFE_SEGMENTS = ("", ".", "..")
 MAX_NAME_BYTES = 255
+BYTES_PER_TASK = 128 * 1024 * 1024
+
+_file_systems: dict[str, tuple[pafs.FileSystem, str]] = {}
 
 
 def is_safe_path(path: Column) -> Column:
     """Whether a relative path names a file below the root that it is appended to."""
+    return F.forall(F.split(path, "/"), lambda name: ~name.isin(*UNSAFE_SEGMENTS))
+
+
+def storable_path(path: Column) -> Column:
+    """The path with each name that no file system takes cut to its two ends around a digest.
+
+    The ending stays, so the file keeps its role and format.
+    """
+
+    def storable(name: Column) -> Column:
+        plain = F.translate(name, "\0", "_")
+        cut = F.concat_ws("~", plain.substr(1, 32), F.md5(name), plain.substr(-20, 20))
+        fits = (F.octet_length(name) <= MAX_NAME_BYTES) & (plain == name)
+        return F.when(fits, name).otherwise(cut)
 
-    def is_plain_name(segment: Column) -> Column:
-        fits = F.octet_length(segment) <= MAX_NAME_BYTES
-        return fits & ~segment.isin(*UNSAFE_SEGMENTS) & ~segment.contains("\0")
+    return F.array_join(F.transform(F.split(path, "/"), storable), "/")
 
-    return F.forall(F.split(path, "/"), is_plain_name)
+
+def _resolved(root_uri: str, file_path: str) -> tuple[pafs.FileSystem, str]:
+    if root_uri not in _file_systems:
+        _file_systems[root_uri] = pafs.FileSystem.from_uri(root_uri)
+    fs, root = _file_systems[root_uri]
+    return fs, posixpath.join(root, file_path) if file_path else root
+
+
+def open_file(location: dict) -> BinaryIO:
+    """Open a file by the ``location`` that ``list_files`` gives it."""
+    fs, path = _resolved(**location)
+    return io.BufferedReader(fs.open_input_file(path))
 
 
 class FileTree:
@@ -37,33 +63,39 @@ class FileTree:
     def __init__(self, spark: SparkSession, root: str):
         self.uri = paths.qualified(spark, root).replace("s3a://", "s3://", 1)
 
-    @cached_property
-    def _location(self) -> tuple[pafs.FileSystem, str]:
-        return pafs.FileSystem.from_uri(self.uri)
-
     def put(self, file_path: str, content: BinaryIO) -> None:
         """Write one file. A task that dies or runs twice never leaves half of it at its path."""
-        if any(segment in UNSAFE_SEGMENTS for segment in file_path.split("/")):
-            raise ValueError(f"{file_path!r} doesn't name a file inside {self.uri}")
-        fs, root = self._location
-        draft, target = f"{root}/{DRAFTS}/{uuid.uuid4().hex}", f"{root}/{file_path}"
-        for path in (draft, target):
-            fs.create_dir(posixpath.dirname(path))
+        fs, target = self._prepared(file_path)
+        _, draft = self._prepared(f"{DRAFTS}/{uuid.uuid4().hex}")
         with fs.open_output_stream(draft, compression=None) as stream:
             shutil.copyfileobj(content, stream)
         fs.move(draft, target)
 
+    def hand_over(self, file_path: str, other: "FileTree", new_path: str) -> None:
+        """Move a file, if it is still there, to a tree on the same file system."""
+        fs, source = self._prepared(file_path)
+        if fs.get_file_info(source).is_file:
+            fs.move(source, other._prepared(new_path)[1])
+
     def entries(self, folder: str, recursive: bool) -> Piece:
         """What a folder holds, by path from the root. A subfolder has no size."""
-        fs, root = self._location
-        selector = pafs.FileSelector(posixpath.join(root, folder), True, recursive)
-        found = fs.get_file_info(selector)
+        (fs, path), (_, root) = _resolved(self.uri, folder), _resolved(self.uri, "")
+        found = [fs.get_file_info(path)]
+        if not found[0].is_file:
+            found = fs.get_file_info(pafs.FileSelector(path, True, recursive))
         return {
             "file_path": [entry.path[len(root) :].lstrip("/") for entry in found],
             "n_bytes": [entry.size if entry.is_file else None for entry in found],
             "modified_at": [entry.mtime for entry in found],
         }
 
+    def _prepared(self, file_path: str) -> tuple[pafs.FileSystem, str]:
+        if any(segment in UNSAFE_SEGMENTS for segment in file_path.split("/")):
+            raise ValueError(f"{file_path!r} doesn't name a file inside {self.uri}")
+        fs, path = _resolved(self.uri, file_path)
+        fs.create_dir(posixpath.dirname(path))
+        return fs, path
+
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's ``content`` to its ``file_path`` under the root."""
@@ -72,10 +104,11 @@ def write_files(files: DataFrame, root: str) -> None:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path``, ``n_bytes`` and ``modified_at`` of every file under the root.
+    """The ``file_path``, ``n_bytes``, ``modified_at`` and ``location`` of each file under the root.
 
     The root's subfolders are walked in parallel. Unlike Spark's file sources, this also finds
-    empty files and names that start with a dot or an underscore.
+    empty files and names that start with a dot or an underscore. If the root is itself a file, its
+    path is empty.
     """
     tree = FileTree(spark, root)
     fields = "file_path string, n_bytes bigint, modified_at timestamp"
@@ -92,4 +125,22 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         .repartition(spark.sparkContext.defaultParallelism, "file_path")
         .select(F.struct("*").alias("entry"))
     )
-    return flat_map(children, ["entry"], fields, walk).where(F.col("n_bytes").isNotNull())
+    files = flat_map(children, ["entry"], fields, walk).where(F.col("n_bytes").isNotNull())
+    return files.withColumn("location", F.struct(F.lit(tree.uri).alias("root_uri"), "file_path"))
+
+
+def spread_by_size(files: DataFrame, *keys: str) -> DataFrame:
+    """Deal a stored listing out to as many tasks as its ``n_bytes`` call for."""
+    n_tasks = (files.agg(F.sum("n_bytes")).first()[0] or 0) // BYTES_PER_TASK
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(n_tasks, cores), "location", *keys)
+
+
+def with_content(files: DataFrame, name: str = "content") -> DataFrame:
+    """The files of a stored listing with their bytes in place of their ``location``."""
+
+    def read(location: dict) -> list[Piece]:
+        with open_file(location) as file:
+            return [{name: pa.array([file.read()], pa.binary())}]
+
+    return flat_map(spread_by_size(files), ["location"], f"{name} binary", read)

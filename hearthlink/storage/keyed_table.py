@@ -3,114 +3,116 @@
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlink.relational import anti_join, no_rows
-from hearthlink.session import listing_in_bulk
+from hearthlink.relational import no_rows, union_all
 from hearthlink.storage import paths
 
-# Partitions per bucket when rows are shuffled for writing, so that few buckets share a task.
-SHUFFLE_SLACK = 4
+# With more parts than this, the newest are compacted into one.
+MAX_PARTS = 8
 
-ROWS_PER_FILE = 1_000_000
+# Reduces rows to one for each key, with the same result however they were split into batches.
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def totals_by(keys: Sequence[str], totals: Mapping[str, Callable[[str], Column]]) -> Combine:
+    """Combine the rows of a key with one aggregate function for each other column."""
+    measures = [total(name).alias(name) for name, total in totals.items()]
+    return lambda rows: rows.groupBy(*keys).agg(*measures)
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int
     last_batch_id: int
-    live_slots: list[int | None]
+    # The number of rows in each live part, oldest first.
+    parts: dict[str, int]
 
 
 class KeyedTable:
-    """Rows hashed into buckets by their first key column; a merge rewrites only touched buckets.
+    """Each batch is stored as a part of its own, so a merge costs what its batch does.
 
-    Each bucket has two folders. A merge writes to the idle one and then publishes a small commit
-    file that names the live ones, so a job that stops at any point leaves the table as it was.
-    The number of buckets is the session's ``spark.sql.shuffle.partitions`` at the first merge.
-    There may be one writer at a time.
+    A key that is in several parts is resolved on reading: by ``combine``, or else in favour of the
+    newest part. A small commit file names the live parts, so a job that stops at any point leaves
+    the table as it was. The folders of compacted parts are used again. There may be one writer at
+    a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        combine: Combine | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self._combine = combine
 
     def read(self) -> DataFrame:
         """The rows as of the last merge. Read again after further merges."""
-        commit = self._last_commit()
-        return self._read(commit, range(len(commit.live_slots)))
+        return self._read(list(self._last_commit().parts))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with new keys and replace those with stored keys."""
-        self.merge(rows, lambda stored, new: anti_join(stored, new, self.keys).unionByName(new))
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch, which without ``combine`` must have one row for each of its keys.
 
-    def accumulate(
-        self, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]], batch_id: int
-    ) -> None:
-        """Fold a stream's batch into the stored rows, with one aggregate function per column."""
-        measures = [total(name).alias(name) for name, total in totals.items()]
-
-        def fold(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new).groupBy(self.keys).agg(*measures)
-
-        self.merge(rows, fold, batch_id)
-
-    def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Store ``combine(stored, batch)`` in place of the buckets that the batch touches.
-
-        ``combine`` returns one row for every key of either side. A stream passes its ``batch_id``
-        so that a replayed batch is merged only once.
+        A stream passes its ``batch_id`` so that a replayed batch is merged only once.
         """
         commit = self._last_commit()
         if batch_id is not None and batch_id <= commit.last_batch_id:
             return
-        slots = list(commit.live_slots)
-        bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(len(slots))).cast("int")
-        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
-        if not touched:
+        name, n_rows = self._write(self._combine(batch) if self._combine else batch, commit.parts)
+        if not n_rows:
             return
-        for number in touched:
-            slots[number] = 1 if slots[number] == 0 else 0
-        in_second_slot = bucket.isin([number for number in touched if slots[number]])
-        (
-            combine(self._read(commit, touched), batch)
-            .select(*self.schema.names)
-            .withColumns({"bucket": bucket, "slot": in_second_slot.cast("int")})
-            .hint("rebalance", SHUFFLE_SLACK * len(touched), "bucket")
-            .write.partitionBy("bucket", "slot")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
-            .parquet(self.path, mode="overwrite")
-        )
+        parts = commit.parts | {name: n_rows}
+        if len(parts) > MAX_PARTS:
+            parts = self._compacted(parts)
         last_batch_id = commit.last_batch_id if batch_id is None else batch_id
-        self._publish(_Commit(commit.number + 1, last_batch_id, slots))
-
-    def _read(self, commit: _Commit, buckets: Sequence[int]) -> DataFrame:
-        folders = [
-            f"{self.path}/bucket={number}/slot={commit.live_slots[number]}"
-            for number in buckets
-            if commit.live_slots[number] is not None
-        ]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        with listing_in_bulk(self.spark):
-            return self.spark.read.schema(self.schema).parquet(*folders)
+        self._publish(_Commit(commit.number + 1, last_batch_id, parts))
+
+    def _compacted(self, parts: dict[str, int]) -> dict[str, int]:
+        """Merge the newest parts. An older one is rewritten only once they are half its size."""
+        older, sizes = list(parts), list(parts.values())
+        first = len(older) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        name, n_rows = self._write(self._read(older[first:]), parts)
+        return dict(zip(older[:first], sizes)) | {name: n_rows}
+
+    def _write(self, rows: DataFrame, taken: Mapping[str, int]) -> tuple[str, int]:
+        name = next(name for number in count() if (name := f"part-{number}") not in taken)
+        folder = f"{self.path}/{name}"
+        is_new = not paths.exists(self.spark, folder)
+        rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
+        n_rows = self._read([name]).count()
+        if is_new and not n_rows:
+            paths.remove(self.spark, folder)
+        return name, n_rows
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        parts = [reader.parquet(f"{self.path}/{name}") for name in names]
+        if len(parts) < 2:
+            return parts[0] if parts else no_rows(self.spark, self.schema)
+        if self._combine:
+            return self._combine(union_all(parts)).select(self.schema.names)
+        rows = union_all(part.withColumn("_age", F.lit(-no)) for no, part in enumerate(parts))
+        values = F.struct("_age", *(name for name in self.schema.names if name not in self.keys))
+        newest = rows.groupBy(self.keys).agg(F.min_by(values, "_age").alias("_newest"))
+        return newest.select(*self.keys, "_newest.*").select(self.schema.names)
 
     def _last_commit(self) -> _Commit:
         folder = f"{self.path}/_commits"
         names = [name for name in paths.child_names(self.spark, folder) if name.endswith(".json")]
         if not names:
-            n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            return _Commit(number=0, last_batch_id=-1, live_slots=[None] * n_buckets)
+            return _Commit(number=0, last_batch_id=-1, parts={})
         return _Commit(**json.loads(paths.read_text(self.spark, f"{folder}/{max(names)}")))
 
     def _publish(self, commit: _Commit) -> None:

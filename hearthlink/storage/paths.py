@@ -70,9 +70,11 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-def write_once(spark: SparkSession, folder: str, write: Callable[[], None]) -> None:
-    """Call ``write`` to fill a folder, unless an earlier call got to its end."""
-    marker = f"{folder}/_WRITTEN"
+def write_once(
+    spark: SparkSession, folder: str, write: Callable[[], None], version: str = ""
+) -> None:
+    """Call ``write`` to fill a folder, unless an earlier call for this version got to its end."""
+    marker = f"{folder}/_WRITTEN{version}"
     if not exists(spark, marker):
         write()
         publish_text(spark, marker, "")

@@ -34,7 +34,7 @@ class SurveyFolders:
 
     def clear(self, surveys: DataFrame) -> None:
         """Where these surveys have a folder, leave it with a file that holds only the header."""
-        if not paths.exists(self.spark, self.path):
+        if not paths.exists(self.spark, self.path) or surveys.isEmpty():
             return
         with listing_in_bulk(self.spark):
             listing = self.spark.read.load(self.path, "binaryFile", f"{LISTING}, {self.key} string")

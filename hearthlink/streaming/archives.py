@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from hearthlink.concurrency import together
+from hearthlink.operators import reading
 from hearthlink.operators.manifest import of_surveys
-from hearthlink.operators.reading import Reading, read_files, was_read
 from hearthlink.plans.passes import IngestFolder
-from hearthlink.relational import greatest_by
 from hearthlink.settings import DEFAULTS, STATA, Settings
-from hearthlink.sources.archives import record_rows
-from hearthlink.storage.scratch import materialize
+from hearthlink.storage.csv_files import write_csv
 from hearthlink.streaming.inbox import drain, read_inbox
 
 
@@ -20,38 +17,22 @@ def ingest_new_archives(
 ) -> DataFrame:
     """Take in the archives that have landed since the last call, and return all linked persons.
 
-    ``files`` are the needed files. A batch stores its records in ``module_rows`` and each file's
-    outcome in ``file_status``, both under its id, so a replay overwrites them. The latest copy of
-    each file counts, in whichever batch it came, and only surveys whose latest copies changed are
-    linked again.
+    ``files`` are the needed files. The latest copy of each counts, in whichever batch it came, and
+    one that is older than the stored copy isn't even opened. Only surveys whose copies changed are
+    linked again. ``reports`` tells the outcome of every file so far.
     """
     folder = IngestFolder(spark, out_dir, settings)
 
-    def all_batches(name: str, rows: DataFrame) -> DataFrame:
-        schema = StructType([*rows.schema, StructField("batch_id", LongType())])
-        return spark.read.schema(schema).parquet(f"{out_dir}/{name}")
-
-    def relink(read: Reading, batch_id: int) -> None:
-        copies = of_surveys(all_batches("file_status", read.status.drop("variables")), read.status)
-        latest = greatest_by(copies, ["file_name"], ["landed_at", "archive_id"])
-        touched = latest.where(F.col("batch_id") == batch_id)
-        status = materialize(of_surveys(latest, touched), "status")
-        current = status.where(was_read()).select("batch_id", "archive_id")
-        records = record_rows(all_batches("module_rows", read.records))
-        folder.store_persons(Reading(status, records.join(current, current.columns, "left_semi")))
-
-    def ingest(archives: DataFrame, batch_id: int) -> None:
-        def store(rows: DataFrame, name: str) -> DataFrame:
-            path = f"{out_dir}/{name}/batch_id={batch_id}"
-            rows.write.parquet(path, mode="overwrite")
-            return spark.read.schema(rows.schema).parquet(path)
-
+    def ingest(archives: DataFrame, _: int) -> None:
         names = archives.select(F.upper("archive_name").alias("file_name")).distinct()
-        landed = files.join(names, "file_name", "left_semi")
-        read = read_files(landed, archives, STATA, settings.variables, store=store)
+        touched = of_surveys(files, files.join(names, "file_name", "left_semi"))
+        status = folder.modules.read(touched, archives, STATA, reading.stored_copy_is_newer())
         together(
-            spark, lambda: relink(read, batch_id), lambda: folder.merge_dictionaries(read.status)
+            spark, lambda: folder.store_persons(status), lambda: folder.merge_dictionaries(status)
         )
 
     drain(read_inbox(spark, inbox, "landed_archives"), f"{out_dir}/state/archives", ingest)
+    status = folder.modules.status(files, STATA)
+    write_csv(reading.status_report(status), f"{out_dir}/reports/stata_files")
+    write_csv(reading.loss_report(status), f"{out_dir}/reports/lost_values")
     return folder.persons.read().drop("source_format")

@@ -20,12 +20,15 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A larger backlog is worked off in several batches, each of which is kept if the next one fails.
+BYTES_PER_BATCH = 64 * 1024**3
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The files under ``<inbox>/<table>`` as a stream with the table's declared schema."""
     paths.make_folder(spark, f"{inbox}/{table}")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(f"{inbox}/{table}")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+    return reader.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}")
 
 
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:

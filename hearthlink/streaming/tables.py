@@ -18,7 +18,7 @@ from hearthlink.operators.modules import stack_modules
 from hearthlink.settings import DEFAULTS, MODULES, PERSON_KEY, Settings
 from hearthlink.sources.catalog_pages import catalog_entries, unusable_pages
 from hearthlink.storage.csv_files import write_csv
-from hearthlink.storage.keyed_table import KeyedTable
+from hearthlink.storage.keyed_table import KeyedTable, totals_by
 from hearthlink.storage.scratch import materialize
 from hearthlink.streaming.inbox import drain, read_inbox
 
@@ -43,7 +43,7 @@ def update_held_periods(
     )
     periods = with_country_code(counts, countries).select(*CITATION, "iso3", *counts.columns[2:])
     table = KeyedTable(spark, f"{out_dir}/held_periods", periods.schema, CITATION)
-    _drain_changes(periods, f"{out_dir}/state/held_periods", table.upsert)
+    _drain_changes(periods, f"{out_dir}/state/held_periods", table.merge)
     return table.read()
 
 
@@ -65,7 +65,7 @@ def update_failure_rates(spark: SparkSession, inbox: str, out_dir: str) -> DataF
         )
     )
     table = KeyedTable(spark, f"{out_dir}/failure_rates", days.schema, ["day_start", "file_format"])
-    _drain_changes(days, f"{out_dir}/state/failure_rates", table.upsert)
+    _drain_changes(days, f"{out_dir}/state/failure_rates", table.merge)
     return table.read()
 
 
@@ -88,8 +88,8 @@ def update_survey_status(
     surveys = KeyedTable(spark, f"{out_dir}/survey_status", status_of(files.read()).schema, survey)
 
     def store(changed: DataFrame) -> None:
-        files.upsert(changed)
-        surveys.upsert(status_of(files.read().join(changed, survey, "left_semi")))
+        files.merge(changed)
+        surveys.merge(status_of(files.read().join(changed, survey, "left_semi")))
 
     _drain_changes(latest, f"{out_dir}/state/survey_status", store)
     return surveys.read()
@@ -115,12 +115,12 @@ def update_catalog_files(spark: SparkSession, inbox: str, out_dir: str) -> DataF
         )
 
     pages = read_inbox(spark, inbox, "catalog_pages")
-    table = KeyedTable(spark, f"{out_dir}/catalog_files", listings(pages).schema, FILE_KEY)
-    totals = {"latest": F.max, "n_listings": F.sum, "first_seen_at": F.min}
+    totals = totals_by(FILE_KEY, {"latest": F.max, "n_listings": F.sum, "first_seen_at": F.min})
+    table = KeyedTable(spark, f"{out_dir}/catalog_files", listings(pages).schema, FILE_KEY, totals)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_csv(unusable_pages(batch), f"{out_dir}/quarantine/streamed_pages/batch_id={batch_id}")
-        table.accumulate(listings(batch), totals, batch_id)
+        table.merge(listings(batch), batch_id)
 
     drain(pages, f"{out_dir}/state/catalog_files", store)
     return table.read().select(
@@ -144,13 +144,10 @@ def update_person_links(spark: SparkSession, inbox: str, out_dir: str) -> DataFr
         *(in_module(m).cast("bigint").alias(name) for m, name in zip(MODULES, ROW_COUNTS)),
         *(F.when(in_module(m), F.col("loaded_at")).alias(n) for m, n in zip(MODULES, first_seen)),
     )
-    table = KeyedTable(spark, f"{out_dir}/person_links", sightings.schema, PERSON_KEY)
-    totals = dict.fromkeys(ROW_COUNTS, F.sum) | dict.fromkeys(first_seen, F.min)
-    drain(
-        sightings,
-        f"{out_dir}/state/person_links",
-        lambda batch, batch_id: table.accumulate(batch, totals, batch_id),
-    )
+    measures = dict.fromkeys(ROW_COUNTS, F.sum) | dict.fromkeys(first_seen, F.min)
+    totals = totals_by(PERSON_KEY, measures)
+    table = KeyedTable(spark, f"{out_dir}/person_links", sightings.schema, PERSON_KEY, totals)
+    drain(sightings, f"{out_dir}/state/person_links", table.merge)
     in_order = F.sort_array(F.array_compact(F.array(*first_seen)))
     return table.read().select(
         *PERSON_KEY,

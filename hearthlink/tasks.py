@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 Piece = Mapping[str, Sequence | pa.Array]
 
 ROWS_PER_BATCH = 10_000
+BYTES_PER_BATCH = 32 * 1024 * 1024
 
 
 def piece_size(piece: Piece) -> int:
@@ -45,15 +46,16 @@ def flat_map(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source, pieces, n_rows = batch.select(carried), [], 0
+            source, pieces, n_rows, n_bytes = batch.select(carried), [], 0, 0
             for origin, values in enumerate(zip(*(batch[name] for name in inputs))):
                 for piece in expand(*(value.as_py() for value in values)):
                     size = piece_size(piece)
                     pieces.append((origin, size, piece))
                     n_rows += size
-                    if n_rows >= ROWS_PER_BATCH:
+                    n_bytes += sum(getattr(column, "nbytes", 0) for column in piece.values())
+                    if n_rows >= ROWS_PER_BATCH or n_bytes >= BYTES_PER_BATCH:
                         yield combine(source, pieces)
-                        pieces, n_rows = [], 0
+                        pieces, n_rows, n_bytes = [], 0, 0
             if pieces:
                 yield combine(source, pieces)
 

@@ -2,15 +2,26 @@ import os
 
 import pytest
 
+from hearthlink.operators import decoded_store
 from hearthlink.session import get_session
 from tests.support.messy import write_messy_tables
 
 
+def pytest_collection_modifyitems(items):
+    """Skip the tests on the sample tables unless ``TEST_DATA_DIR`` says where those are."""
+    for item in items:
+        parameters = item.callspec.params.values() if hasattr(item, "callspec") else ()
+        names = [*item.fixturenames, *(value for value in parameters if isinstance(value, str))]
+        if "sample_dir" in names and "TEST_DATA_DIR" not in os.environ:
+            item.add_marker(pytest.mark.skip(reason="TEST_DATA_DIR is not set"))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = get_session("local[*]", config)
@@ -28,3 +39,17 @@ def sample_dir() -> str:
 def messy_dir(spark, tmp_path_factory) -> str:
     """Small generated tables in which nulls, repeats, ties and damage are the rule."""
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
+
+
+@pytest.fixture
+def decoded_names(monkeypatch) -> list[str]:
+    """The names of the archives that any store of decoded files opens during the test."""
+    names, fetch = [], decoded_store.fetch
+
+    def noting(wishes, archives):
+        fetched = fetch(wishes, archives)
+        names.extend(row.archive_name for row in fetched.collect())
+        return fetched
+
+    monkeypatch.setattr(decoded_store, "fetch", noting)
+    return names

@@ -1,10 +1,13 @@
 """The jobs that open archives, done with loops and pandas' public readers on one machine."""
 
+import csv
 import hashlib
 import io
+import json
 import zipfile
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import cache, cached_property
 from itertools import product
 
@@ -28,6 +31,11 @@ ANSWERS = PAYLOAD["wo"][2:] + PAYLOAD["men"][2:]
 LITERACY = [name for m in KEYS for name in (PAYLOAD[m][0], *KEYS[m], *PAYLOAD[m][1:])]
 PREVIEW = "hhid hv001 hv104 hv105 caseid v012 v155 mv012 mv155 s901".split()
 ENDINGS = {"stata": ("DT.ZIP", "FL.DTA"), "sas": ("SD.ZIP", "FL.SAS7BDAT")}
+PERSON_COLUMNS = {
+    "hhm": "hhid hv001 hv002 hvidx hv005 hv024 hv025 hv104 hv105 hv106 hv112 - - -",
+    "wo": "caseid v001 v002 v003 v005 v024 v025 - v012 v106 - v108 v155 v156",
+    "men": "mcaseid mv001 mv002 mv003 mv005 mv024 mv025 - mv012 mv106 - mv108 mv155 mv156",
+}
 CLAIM_SCORES, TEST_SCORES = {1: 1, 2: 1, 3: 0}, {0: 0, 1: 1, 2: 1}
 
 
@@ -39,6 +47,7 @@ class DataFile:
     records: list[dict] = field(default_factory=list)
     labels: dict = field(default_factory=dict)
     codes: dict = field(default_factory=dict)
+    table: pd.DataFrame = field(default_factory=pd.DataFrame)
 
     @property
     def is_read(self) -> bool:
@@ -70,7 +79,9 @@ def decode(content: bytes, file_format: str, archive_id: int) -> DataFile:
         return DataFile("unreadable", file_format, archive_id)
     try:
         if file_format == "sas":
-            table = pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding="utf-8")
+            options = {"format": "sas7bdat", "encoding": "utf-8", "iterator": True}
+            with pd.read_sas(io.BytesIO(content), **options) as reader:
+                table, labels = reader.read(), {one.name: one.label for one in reader.columns}
         else:
             with pd.read_stata(io.BytesIO(content), iterator=True) as reader:
                 table = reader.read(convert_categoricals=False)
@@ -86,7 +97,7 @@ def decode(content: bytes, file_format: str, archive_id: int) -> DataFile:
         }
         for record in table.to_dict("records")
     ]
-    return DataFile("read", file_format, archive_id, records, labels, codes)
+    return DataFile("read", file_format, archive_id, records, labels, codes, table)
 
 
 def base(path: str) -> str:
@@ -101,6 +112,36 @@ def format_of(path: str) -> str | None:
     return {"dta": "stata", "sas7bdat": "sas"}.get(path.lower().rpartition(".")[2])
 
 
+def trimmed(value):
+    return value.rstrip(" ") or None if isinstance(value, str) else value
+
+
+def text_of(file: dict) -> str:
+    try:
+        return file["content"].decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return ""
+
+
+def csv_records(file: dict, *required: str) -> list[dict]:
+    header, *records = [*filter(None, csv.reader(io.StringIO(text_of(file), newline="")))] or [[]]
+    names = [name.lower() for name in header]
+    filled = [{name: text for name, text in zip(names, record) if text} for record in records]
+    return filled if {*required} <= {*names} else []
+
+
+def converted(convert, text: str | None):
+    try:
+        return text and convert(text)
+    except ValueError:
+        return None
+
+
+def iso_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
+
+
 class BruteForce:
     """Each public method gives the rows of the job of its name."""
 
@@ -219,14 +260,110 @@ class BruteForce:
                 n_copies = sum(row["archive_name"].upper() == name for row in self.archives)
                 yield name, self.files[name]["survey_key"], url, outcome, n_copies
 
-    def unpack_archives(self):
+    def _tree(self, file_format: str) -> dict[str, tuple]:
+        names = {name.replace("DT.ZIP", ENDINGS[file_format][0]): name for name in self.files}
         tree = {}
-        for name in sorted(self.files.keys() & self.latest, key=lambda n: self._read(n).archive_id):
-            key, _, module = self._owner(name)
+        for name in sorted(names.keys() & self.latest, key=lambda n: self.latest[n]["archive_id"]):
+            key, _, module = self._owner(names[name])
             for path, content in sorted((unzip(self.latest[name]["zip_bytes"]) or {}).items()):
-                described = key, module, role(path), base(path), len(content)
-                tree[f"{key}/{key}_{module}/{role(path)}/{base(path)}"] = described
-        return [(path, *described) for path, described in tree.items()]
+                described = key, module, role(path), base(path)
+                tree[f"{key}/{key}_{module}/{role(path)}/{base(path)}"] = described, content
+        return tree
+
+    def unpack_archives(self):
+        return [(path, *told, len(data)) for path, (told, data) in self._tree("stata").items()]
+
+    def load_survey_tree(self):
+        payload = [name for names in PAYLOAD.values() for name in names]
+        files = {f"{f}_files/{p}": data for f in ENDINGS for p, (_, data) in self._tree(f).items()}
+        for path in filter(format_of, files):
+            name = base(path).upper().replace(ENDINGS[format_of(path)][1], "DT.ZIP")
+            file = decode(files[path], format_of(path), 0)
+            for number, record in enumerate(file.records if name in self.files else (), start=1):
+                values = file.values(record, KEYS[self.files[name]["module"]] + payload)
+                yield path, number, *self._owner(name), *values
+
+    def convert_data_files(self):
+        current = {archive["archive_id"] for archive in self.latest.values()}
+        for archive_id, path, content in self._members():
+            if archive_id in current and format_of(path):
+                file = decode(content, format_of(path), archive_id)
+                for number, (name, column) in enumerate(file.table.items(), start=1):
+                    kind = "text" if column.dtype == object else "number"
+                    values = [v for v in map(trimmed, column.dropna()) if v is not None]
+                    counts, summary = (len(column), len(values), len({*values})), [None] * 3
+                    if values and kind == "number":
+                        summary = map(float, (min(values), max(values), sum(values) / len(values)))
+                    label = file.labels[name] or None
+                    yield archive_id, path, number, name, label, kind, *counts, *summary
+
+    def ingest_person_tables(self):
+        landed_at = {archive["archive_id"]: archive["landed_at"] for archive in self.archives}
+        for key in self.surveys:
+            for name, file in self._taken(key, "stata", "sas").items():
+                _, survey_id, module = self._owner(name)
+                for record in file.records if survey_id is not None else ():
+                    values = (trimmed(record.get(v)) for v in PERSON_COLUMNS[module].split())
+                    yield survey_id, module, *values, landed_at[file.archive_id]
+
+    def linkable_surveys(self):
+        counts = [(k, len(own), len(self._taken(k, "stata"))) for k, own in self.surveys.items()]
+        return [row for row in counts if row[2] >= 2]
+
+    def import_new_downloads(self):
+        for archive in self.archives:
+            name, content = archive["archive_name"].upper(), archive["zip_bytes"]
+            run_no = 1 if archive["landed_at"] < datetime(2025, 4, 1, tzinfo=UTC) else 2
+            checked = len(content), hashlib.sha256(content).hexdigest(), unzip(content) is not None
+            yield archive["archive_id"], name, run_no, *checked, self.latest[name] is archive
+
+    def _rows(self, sql: str) -> list[dict]:
+        return run_sql(sql, self.data_dir).to_pylist()
+
+    def scan_country_json(self):
+        rows, fields = [], ["CountryCode", "CountryName", "ISO3_CountryCode", "RegionName"]
+        for page in self._rows("FROM country_pages ORDER BY fetched_at, page_id"):
+            entries = (converted(json.loads, page["body"]) or {}).get("Data")
+            for number, entry in enumerate(entries if isinstance(entries, list) else (), start=1):
+                texts = (None if v in (None, "") else str(v) for v in map(entry.get, fields))
+                rows.append((page["page_id"], number, *texts))
+        current = {row[2]: row for row in rows if row[2] and row[3]}
+        return [(*row, current.get(row[2]) == row) for row in rows]
+
+    def scan_country_csv(self):
+        editions = defaultdict(list)
+        for file in self._rows("FROM raw_files WHERE file_kind = 'countries' ORDER BY 3, 1"):
+            for record in csv_records(file, "country_id", "country_name_en"):
+                if (iso3 := record.get("country_id")) and (name := record.get("country_name_en")):
+                    editions[iso3].append((name, file["file_id"]))
+        for iso3, found in editions.items():
+            yield iso3, *min(named for named in found if named[1] == found[-1][1]), len(found)
+
+    def import_raw_files(self):
+        columns = """row_no indicator_code ref_year obs_value note submitted_at url country_code
+            country_name iso3 region_name archive_name sha256""".split()
+        return [(table, no, *map(row.get, columns)) for table, no, row in self._imported(columns)]
+
+    def _imported(self, columns: list[str]):
+        types = dict(zip(columns, [int, str, int, float, str, iso_time]))
+        for file in self._rows("FROM raw_files WHERE file_kind = 'submission'"):
+            for record in csv_records(file, "note"):
+                typed = {name: converted(kind, record.get(name)) for name, kind in types.items()}
+                yield "submissions", file["file_id"], typed
+        for file in self._rows("FROM raw_files WHERE file_kind = 'urls'"):
+            for line in text_of(file).replace("\r\n", "\n").split("\n"):
+                if line.strip(" "):
+                    yield "url_list", file["file_id"], {"url": line}
+        for iso3, name, file_id, _ in self.scan_country_csv():
+            yield "country_dim", file_id, {"iso3": iso3, "country_name": name}
+        for page_id, _, *texts, is_current in self.scan_country_json():
+            if is_current:
+                yield "catalog_countries", page_id, dict(zip(columns[7:], texts))
+        pages = "SELECT page_id, sha256(body) AS sha256 FROM catalog_pages WHERE body NOTNULL"
+        for row in self._rows(pages):
+            yield "catalog_pages", row["page_id"], row
+        for archive_id, name, _, _, digest, *_ in self.import_new_downloads():
+            yield "landed_archives", archive_id, {"archive_name": name, "sha256": digest}
 
     def data_file_status(self):
         for name in self.files:
@@ -259,9 +396,6 @@ class BruteForce:
         }
 
     def format_agreement(self):
-        def trimmed(value):
-            return value.rstrip(" ") or None if isinstance(value, str) else value
-
         def bag(file: DataFile) -> Counter:
             return Counter(tuple(trimmed(r.get(name)) for name in LITERACY) for r in file.records)
 

@@ -3,6 +3,8 @@
 All content, the deliberately damaged pages and files included, is made up for the tests.
 """
 
+import csv
+import io
 import random
 from pathlib import Path
 
@@ -74,6 +76,8 @@ def write_messy_tables(folder: Path, seed: int) -> str:
         read_log=_read_log(dice, entries),
         codebooks=[_codebook_row(dice) for _ in range(400)],
         **{module.table: _person_rows(dice, module) for module in MODULES},
+        country_pages=_country_pages(dice),
+        raw_files=[(file_id, *_raw_file(dice)) for file_id in range(60)],
     )
 
 
@@ -103,6 +107,54 @@ def _pages(dice: Dice, entries: list[dict]) -> list[tuple]:
     return [(n, dice.time(), body) for n, body in enumerate([*bodies, *bodies[:4], *broken])]
 
 
+def _country_pages(dice: Dice) -> list[tuple]:
+    def country() -> dict:
+        fields = {
+            "CountryCode": dice.pick("NA", "AA", "aa", "", 7),
+            "CountryName": dice.pick(" Bélmark", "Arland", ""),
+            dice.choice(["ISO3_CountryCode", "iso3_countrycode"]): dice.pick("XAA", ""),
+            "RegionName": dice.pick("North", 3),
+        }
+        return dict(dice.sample(sorted(fields.items()), dice.choice([3, 4, 4])))
+
+    bodies = [page(*(country() for _ in range(dice.randrange(9)))) for _ in range(20)]
+    broken = [None, "", "<html>", '{"Data": 1}', bodies[0][:-2]]
+    return [(n, day(dice.randrange(3)), body) for n, body in enumerate([*broken, *bodies])]
+
+
+def _raw_file(dice: Dice) -> tuple:
+    texts = ["NA", "", " x ", 'a,"b"', "one\r\ntwo\n", "C:\\", '"', "é"]
+    times = ["2025-03-01T08:30:00", "2025-03-01T08:30:00Z", "2025-03-01T08:30+05:30", "2025-03-02"]
+    domains = {
+        "countries": {"COUNTRY_ID": ["XAA", "XBB", "NA", ""], "COUNTRY_NAME_EN": texts},
+        "submission": {
+            **dict.fromkeys(["row_no", "ref_year"], ["1", "2001", "", "..", "1.5"]),
+            **dict.fromkeys(["indicator_code", "note"], texts),
+            "obs_value": ["0.5", "1e3", "", "n/a"],
+            "submitted_at": [*times, "", "today", "2025-02-30T00:00:00"],
+        },
+    }
+    kind, line_end = dice.choice([*domains, "urls"]), dice.choice(["\n", "\r\n"])
+    lines = dice.choices(["?surv_id=1", '# "open', "", "  ", "\t", " é"], k=8)
+    if kind in domains:
+        columns = domains[kind] | {"": ["0"], "checked": texts}
+        names = dice.sample(sorted(columns), len(columns) - dice.choice([0, 0, 1]))
+        records = [[dice.choice(columns[name]) for name in names] + ["more"] for _ in range(12)]
+        records = [record[: len(names) + dice.choice([0] * 6 + [1, -1, -99])] for record in records]
+        header = list(map(dice.choice([str.upper, str.lower]), names))
+        quoting = dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        lines = [_csv_line(fields, quoting) for fields in [header, *records]]
+    text = line_end.join(lines[: dice.choice([0, 1] + [99] * 9)]) + dice.choice(["", line_end])
+    encoding = dice.choice(["utf-8", "utf-8-sig"] * 5 + ["latin-1", "utf-16"])
+    return kind, day(dice.randrange(4)), text.encode(encoding)
+
+
+def _csv_line(fields: list[str], quoting: int) -> str:
+    line = io.StringIO()
+    csv.writer(line, quoting=quoting).writerow(fields)
+    return line.getvalue().removesuffix("\r\n")
+
+
 def _url_lines(dice: Dice, entries: list[dict]) -> list[tuple]:
     lines = ["", "  ", "# next", "?surv_id=99999999999999999999&Filename=F1woDT.zip", "?surv_id=3"]
     for stem in sorted({entry["FileName"][:-4].upper() for entry in entries}):

@@ -39,7 +39,7 @@ def test_import_review_and_ingest(spark, tmp_path):
 
     for name, content in [download(1, "hhm"), download(1, "wo"), ("f1mendt.zip", b"")]:
         (tmp_path / "landed_archives" / name).write_bytes(content)
-    main(["import", "landed_archives", str(tmp_path / "landed_archives"), data])
+    main(["register", str(tmp_path / "landed_archives"), data])
     main(run)
     states = read_sheet(spark, f"{out}/results/run", "survey_key string, status string")
     assert_rows(states, [("XAA_2001", "partial")])

@@ -8,16 +8,21 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hearthlink.operators.conversion import ConvertedFiles
 from hearthlink.operators.reading import read_every_file
+from hearthlink.plans import data_files
+from hearthlink.plans.inputs import Inputs
 from hearthlink.settings import SAS, STATA, Variable
-from hearthlink.sources import archives
-from hearthlink.sources.archives import file_rows, record_rows
+from hearthlink.sources import archives, decoding
 from hearthlink.sources.data_files import SasFile, StataFile, as_number, as_text
-from hearthlink.sources.landing import land_archives, read_landing_folder
+from hearthlink.sources.decoding import ChosenVariables, file_rows, record_rows
+from hearthlink.sources.landing import land_archives, landed_files
+from hearthlink.sources.sheets import read_sheet
 from hearthlink.sources.tables import SCHEMAS
+from hearthlink.storage.file_tree import with_content
 from tests.support.builders import SAS_PAGE_BYTES, frame, sas_file, stata_file, zip_of
 from tests.support.compare import assert_rows
-from tests.support.office import landed
+from tests.support.office import broken, download, landed, write_office
 
 
 def opened(reader, content: bytes):
@@ -94,10 +99,10 @@ def test_a_number_that_its_type_cannot_hold_is_null():
 @pytest.mark.parametrize(("file_format", "build"), [(STATA, stata_file), (SAS, sas_file)])
 def test_large_file_is_streamed_whole_or_not_at_all(spark, monkeypatch, file_format, build):
     monkeypatch.setattr(archives, "IN_MEMORY_BYTES", 1000)
-    monkeypatch.setattr(archives, "HELD_BACK_ROWS", 1000)
+    monkeypatch.setattr(decoding, "HELD_BACK_VALUES", 1000)
     content, name = build({"A": np.arange(1.0, 120_001)}), f"big{file_format.extension}"
     stored = archives_of(spark, whole=zip_of({name: content}), cut=zip_of({name: content[:-9000]}))
-    scan = read_every_file(stored, file_format, [Variable("a"), Variable("absent")])
+    scan = read_every_file(stored, file_format, [Variable("a", "int"), Variable("absent")])
     outcomes = file_rows(scan).select("outcome", "n_rows")
     assert_rows(outcomes, [("read", 120_000), ("unreadable", None)])
     assert_rows(
@@ -128,15 +133,79 @@ def test_wrong_checksum_of_a_readable_file_spoils_its_archive(
     zip_bytes = zip_of({"a.dta": content}, compression).replace(checksum, bytes(4))
     schema = "zip_bytes binary, file_format string, data_file string"
     wanted = frame(spark, [(zip_bytes, "stata", "A.DTA")], schema)
-    scan = archives.decode_data_files(wanted, [Variable("a")], records)
+    scan = archives.decode_data_files(wanted, ChosenVariables([Variable("a")], records))
     assert_rows(file_rows(scan).select("outcome"), [("bad_archive",)])
     assert record_rows(scan).isEmpty()
 
 
 def test_landing_folder_keeps_empty_archives_and_odd_names(spark, tmp_path):
-    contents = {"a.zip": b"x", "../b é%.zip": b"y", "empty.zip": b"", "c.gz": b"z"}
+    contents = {"a.zip": b"x", "../b é%.zip": b"y", "empty.zip": b"", "c.gz": b"z", "é" * 300: b"!"}
     stored = archives_of(spark, **contents)
     folder = tmp_path / "landing é"
     land_archives(stored, str(folder))
-    assert_rows(read_landing_folder(spark, str(folder)), stored.drop("landed_at"))
+    assert_rows(with_content(landed_files(spark, str(folder))).drop("n_bytes"), stored)
     assert list(tmp_path.iterdir()) == [folder]
+
+
+def test_sas_reader_copies_only_the_wanted_variables():
+    columns = {f"s{number}": [float(number)] for number in range(30)} | {"a": ["x"], "b": ["y"]}
+    data = opened(SasFile, sas_file(columns))
+    ((_, chunk),) = data.chunks(["b", "s7"])
+    assert (chunk["b"].to_pylist(), list(chunk["s7"])) == (["y"], [7])
+    assert len(data._reader._byte_chunk) == len(data._reader._string_chunk) == 1
+    assert [size for size, _ in opened(SasFile, sas_file(columns)).chunks([])] == [1]
+
+
+def test_stored_numbers_survive_or_are_reported(spark, tmp_path):
+    archive = zip_of({"a.dta": stata_file({"s901": [1.5, 3e9, 2, np.nan]})})
+    data_dir = write_office(tmp_path / "tables", 0, [("é" * 45 + ".zip", archive)])
+    lossless = data_files.scan_stata(spark, data_dir, variables=[Variable("s901")])
+    assert_rows(lossless.select("s901"), zip([1.5, 3e9, 2.0, None]))
+    preview = data_files.scan_stata(spark, data_dir, str(tmp_path))
+    assert_rows(preview.select("s901"), zip([None, None, 2, None]))
+    report = read_sheet(spark, f"{tmp_path}/reports/lost_values", "var_name string, n_lost int")
+    assert_rows(report, [("s901", 2)])
+
+
+def test_loose_files_are_read_from_any_tree(spark, tmp_path):
+    women = {"V001": [1], "V002": [1.5], "V003": [2], "V155": [2]}
+    loose = {
+        "a/f1wofl.dta": stata_file(women, value_labels={"V155": {2: "reads"}}),
+        "a/b/F1WOFL.sas7bdat": sas_file(women),
+        "a/F1MENFL.DTA": b"garbled",
+        "a/stray.dta": stata_file(women),
+        "a/notes.txt": b"",
+    }
+    (tmp_path / "tree/a/b").mkdir(parents=True)
+    for path, content in loose.items():
+        (tmp_path / "tree" / path).write_bytes(content)
+    files = Inputs(spark, write_office(tmp_path / "tables", 1, [])).needed_files
+    records = data_files.read_survey_trees(files, {"t": f"{tmp_path}/tree"}, str(tmp_path))
+    expected = [("t/a/f1wofl.dta", "S1", "reads"), ("t/a/b/F1WOFL.sas7bdat", "S1", "2")]
+    assert_rows(records.select("file_path", "survey_id", "v155"), expected)
+    reports = f"{tmp_path}/reports"
+    unread = read_sheet(spark, f"{reports}/unread_files", "file_path string, outcome string")
+    assert_rows(unread, [("t/a/F1MENFL.DTA", "unreadable"), ("t/a/stray.dta", "unlisted")])
+    lost = read_sheet(spark, f"{reports}/lost_values", "var_name string")
+    assert_rows(lost, [("V002",)] * 2)
+
+
+def test_conversion_follows_newer_copies_and_serves_any_variables(spark, tmp_path, decoded_names):
+    odd = "odd.zip", zip_of({"x.dta": stata_file({"ID": [" a ", " "], "s1": [0.25, np.nan]})})
+    first = [odd, download(1, "wo"), download(1, "men"), download(2, "wo", sas=True, weight=3)]
+    later = [download(1, "wo", weight=9), broken(1, "men"), download(2, "wo", sas=True, weight=4)]
+    for number, downloads in enumerate([first, first + later, first + later]):
+        data_dir = write_office(tmp_path / str(number), 0, downloads)
+        profile = data_files.convert_data_files(spark, data_dir, str(tmp_path))
+    assert sorted(decoded_names) == sorted(name.upper() for name, _ in first + later)
+    assert_rows(profile.select("archive_id").distinct(), zip([1, 5, 7]))
+
+    converted = ConvertedFiles(spark, f"{tmp_path}/converted")
+    chosen = converted.select([Variable("id", "string"), Variable("S1"), Variable("v005")])
+    assert_rows(
+        chosen.drop("member_path"),
+        [(1, 1, " a", 0.25, None), (1, 2, None, None, None)]
+        + [(5, 1, None, None, 9.0), (7, 1, None, None, 4.0)],
+    )
+    labels = converted.files().selectExpr("inline(flatten(variables.value_labels))")
+    assert_rows(labels, [(2, "reads")])

@@ -1,18 +1,22 @@
 """The ingest jobs over several runs: review, fallback, reruns and stops."""
 
 import csv
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from hearthlink.operators import attempts
-from hearthlink.plans import ingest
+from hearthlink.operators.reading import ModuleStore
+from hearthlink.plans import ingest, literacy, quality
 from hearthlink.plans.archives import pending_archives, unpack_archives
 from hearthlink.plans.data_files import load_modules
-from hearthlink.settings import MEMBERS, MEN, WOMEN, Settings, Variable
+from hearthlink.plans.inputs import Inputs
+from hearthlink.settings import MEMBERS, MEN, SAS, WOMEN, Settings, Variable
 from hearthlink.sources.sheets import read_sheet
-from tests.support.builders import day, sas_file, zip_of
+from hearthlink.storage.survey_folders import SurveyFolders
+from tests.support.builders import day, sas_file, stata_file, zip_of
 from tests.support.compare import assert_rows, rows_of
 from tests.support.office import broken, download, files_under, write_office
 
@@ -30,6 +34,10 @@ DOWNLOADS = [
     download(3, "wo", sas=True),
 ]
 
+# Survey 5 is partial from Stata. Survey 6 is partial from SAS and can't be linked from Stata.
+PARTIAL = [download(5, "hhm"), download(5, "wo"), download(6, "hhm")]
+PARTIAL += [download(6, "hhm", sas=True), download(6, "wo", sas=True)]
+
 
 def text_columns(spark, path, *names):
     return read_sheet(spark, str(path), ", ".join(f"{name} string" for name in names))
@@ -85,6 +93,78 @@ def test_rerun_follows_newer_copies_of_unfinished_surveys_only(spark, tmp_path):
     )
 
 
+def csv_lines(out) -> Counter:
+    records = {file: file.read_text().splitlines()[1:] for file in out.rglob("*.csv")}
+    return Counter((file.parent, line) for file, lines in records.items() for line in lines)
+
+
+def test_third_run_decodes_nothing_and_changes_nothing(spark, tmp_path, decoded_names):
+    data_dir, out = write_office(tmp_path / "tables", 6, DOWNLOADS + PARTIAL), tmp_path / "out"
+    states = rows_of(ingest.close_coverage_gaps(spark, data_dir, str(out)))
+    assert [row[3:] for row in states[4:]] == [("stata", 2, "partial"), ("sas", 2, "partial")]
+    lines, stored = csv_lines(out), files_under(out / "persons") | files_under(out / "state")
+
+    decoded_names.clear()
+    assert_rows(ingest.close_coverage_gaps(spark, data_dir, str(out)), states)
+    assert not decoded_names and csv_lines(out) == lines
+    assert files_under(out / "persons") | files_under(out / "state") == stored
+
+
+def test_stops_between_the_passes_and_after_writing_lose_nothing(
+    spark, tmp_path, monkeypatch, decoded_names
+):
+    def stop_before_sas(store, files, archives, file_format, keep, read=ModuleStore.read):
+        if file_format is SAS:
+            raise InterruptedError
+        return read(store, files, archives, file_format, keep)
+
+    def stop_after_writing(folders, rows, write=SurveyFolders.replace):
+        write(folders, rows.limit(1))
+        raise InterruptedError
+
+    out = tmp_path / "out"
+    ingest.ingest_with_fallback(spark, write_office(tmp_path / "first", 6, PARTIAL), str(out))
+    from_sas = files_under(out / "persons" / "survey_key=XAA_2006")
+    decoded_names.clear()
+    data_dir = write_office(tmp_path / "later", 6, [*PARTIAL, download(5, "men")])
+    stops = (ModuleStore, "read", stop_before_sas), (SurveyFolders, "replace", stop_after_writing)
+    for stop in stops:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(*stop)
+            ingest.ingest_with_fallback(spark, data_dir, str(out))
+
+    linked = ingest.ingest_with_fallback(spark, data_dir, str(out))
+    expected = [("S5", None, "reads"), ("S5", "reads", None), ("S6", None, None), ("S6", "2", None)]
+    assert_rows(linked.select("survey_id", "v155", "mv155"), expected)
+    assert from_sas and files_under(out / "persons" / "survey_key=XAA_2006") == from_sas
+    assert decoded_names == ["F5MENDT.ZIP"]
+
+
+def test_from_archives_to_rates_and_coverage(spark, tmp_path):
+    first = [download(1, "hhm"), download(1, "wo"), broken(1, "men"), download(1, "men", sas=True)]
+    failing = stata_file({"V001": [1], "V002": 1, "V003": 2, "V005": 7, "V155": 0, "V012": 20.5})
+    newer = "F1WODT.zip", zip_of({"F1WOFL.DTA": failing})
+    out, tables = tmp_path / "out", f"{tmp_path}/out/tables"
+    ingest.ingest_person_tables(spark, write_office(tmp_path / "first", 1, first), str(out))
+    data_dir = write_office(tmp_path / "later", 1, [*first, newer])
+    ingest.ingest_person_tables(spark, data_dir, str(out))
+
+    rates = literacy.literacy_rates(spark, tables).select("module", "n_scored", "literacy_rate")
+    assert_rows(rates, [("wo", 1, 0.0), ("men", 1, 1.0)])
+    coverage = quality.linkage_coverage(spark, tables).collect()
+    assert [row.n_persons for row in coverage] == [1, 1]
+    for name in ("member_rows", "women_rows", "men_rows", "codebooks"):
+        declared = Inputs(spark, data_dir).table(name)
+        assert spark.read.parquet(f"{tables}/{name}.parquet").dtypes == declared.dtypes
+    tests = Inputs(spark, tables).table("codebooks").where("var_name ILIKE '%v155'")
+    assert_rows(tests.select("var_name", "value_labels"), [("V155", []), ("mv155", None)])
+    assert_rows(text_columns(spark, out / "reports/lost_values", "var_name"), [("V012",)])
+
+    written = files_under(out / "tables")
+    ingest.ingest_person_tables(spark, data_dir, str(out))
+    assert files_under(out / "tables") == written
+
+
 def test_sas_files_without_records_still_replace_the_stata_rows(spark, tmp_path):
     no_records = sas_file({"s101": np.zeros(0)})
     stems = ["F1HHM", "F1WO"]
@@ -121,9 +201,10 @@ def test_resume_after_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypa
     assert stored_log.select("attempt_id").distinct().count() == stored_log.count() == 4 + 6 + 3
 
 
-def test_download_list_can_be_rationed(spark, tmp_path):
-    listed = pending_archives(spark, write_office(tmp_path, 3, DOWNLOADS), quota=2)
-    expected = [("F2MENDT.ZIP", "bad_archive", 1), ("F3MENDT.ZIP", "not_landed", 0)]
+def test_download_list_has_every_broken_or_absent_archive(spark, tmp_path):
+    listed = pending_archives(spark, write_office(tmp_path, 3, DOWNLOADS))
+    expected = [("F2MENDT.ZIP", "bad_archive", 1)]
+    expected += [("F3MENDT.ZIP", "not_landed", 0), ("F3WODT.ZIP", "not_landed", 0)]
     assert_rows(listed.select("file_name", "reason", "n_copies"), expected)
 
 
@@ -154,16 +235,33 @@ def test_unpacking_stays_inside_its_root_and_is_not_repeated(spark, tmp_path):
     tree = unpack_archives(spark, write_office(tmp_path / "first", 1, downloads), str(out))
     assert_rows(
         tree.select("file_role", "member_name", "n_bytes"),
-        [("microdata", "up.txt", 2), ("documentation", "abs.DOC", 0), ("microdata", "n", 2)],
+        [("microdata", "up.txt", 2), ("documentation", "abs.DOC", 0), ("microdata", "n", 2)]
+        + [("microdata", "é" * 200, 1)],
     )
+    shortened = text_columns(spark, out / "reports/shortened_names", "member_path", "file_path")
+    assert (out / "stata_files" / dict(shortened.collect())["é" * 200]).read_bytes() == b"x"
     assert list(tmp_path.rglob("up.txt")) == [survey / "XAA_2001_hhm" / "microdata" / "up.txt"]
     assert (survey / "original_downloaded_zipfiles" / "F1HHMDT.ZIP").read_bytes() == downloads[0][1]
     refused = text_columns(spark, out / "reports/not_unpacked", "archive_name", "member_path")
-    odd_names = [("F1HHMDT.ZIP", "a/.."), ("F1HHMDT.ZIP", "é" * 200)]
-    assert_rows(refused, [*odd_names, ("F1MENDT.ZIP", None)])
+    assert_rows(refused, [("F1HHMDT.ZIP", "a/.."), ("F1MENDT.ZIP", None)])
 
     unpacked = files_under(survey)
     data_dir = write_office(tmp_path / "later", 1, [*downloads, download(1, "men")])
-    assert unpack_archives(spark, data_dir, str(out)).count() == 5
+    assert unpack_archives(spark, data_dir, str(out)).count() == 4 + 2
     assert unpacked.items() <= files_under(survey).items()
     assert (survey / "XAA_2001_men" / "documentation" / "guide.pdf").read_bytes() == b"F1MEN"
+
+
+def test_unpacking_after_newer_and_broken_copies_equals_a_fresh_run(spark, tmp_path):
+    def contents(root) -> dict:
+        return {path.relative_to(root): path.read_bytes() for path in files_under(root)}
+
+    first = [download(1, module) for module in ALL_MODULES]
+    later = [("F1HHMDT.zip", zip_of({"renamed.dta": b"new"})), broken(1, "wo")]
+    out, fresh = tmp_path / "out", tmp_path / "fresh"
+    unpack_archives(spark, write_office(tmp_path / "first", 1, first), str(out))
+    data_dir = write_office(tmp_path / "later", 1, first + later)
+    assert_rows(*(unpack_archives(spark, data_dir, str(folder)) for folder in (out, fresh)))
+    assert contents(out / "stata_files") == contents(fresh / "stata_files")
+    moved = sorted(path.name for path in files_under(out / "superseded"))
+    assert moved == ["F1HHMFL.DTA", "F1WODT.ZIP", "F1WOFL.DTA", "guide.pdf", "guide.pdf"]

@@ -22,6 +22,9 @@ ALSO_ON_SAMPLE_TABLES = [
     "value_dictionary",
     "link_surveys",
     "literacy_rates",
+    "import_raw_files",
+    "convert_data_files",
+    "ingest_person_tables",
 ]
 
 
@@ -47,7 +50,8 @@ def results(request, spark):
     def run(name: str, data_dir: str) -> pa.Table:
         return JOBS[name](spark, data_dir).toArrow()
 
-    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own if not item.get_closest_marker("skip")]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

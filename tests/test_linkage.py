@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthlink.operators.linkage import link
 from hearthlink.operators.modules import fold_column_names, harmonize, keyed_module
 from hearthlink.plans import persons, persons_sql
+from hearthlink.plans.inputs import Inputs
 from hearthlink.settings import WOMEN
 from hearthlink.sources.sheets import read_sheet
 from hearthlink.storage.keyed_table import KeyedTable
@@ -92,7 +93,7 @@ def test_rerun_redoes_unfinished_surveys_and_skips_finished_ones(spark, tmp_path
 
     data_dir, out = write_persons(tmp_path / "first"), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(KeyedTable, "merge", stop)
         persons.link_surveys(spark, data_dir, str(out))
     # A file as a write that was cut off might leave it, made up for the test.
     (out / "persons" / "survey_id=A" / "part-torn.csv").write_text("cluster_no\n9,9")
@@ -115,7 +116,16 @@ def test_relinking_replaces_only_touched_surveys(spark, tmp_path):
     assert_rows(persons.relink_changed_surveys(spark, data_dir, str(out)), changes)
     written = {s: max(files_under(out / "persons" / f"survey_id={s}").values()) for s in "ABC"}
     assert written["A"] < min(written["B"], written["C"])
+    stored = files_under(out)
     assert_rows(persons.relink_changed_surveys(spark, data_dir, str(out)), changes)
+    assert files_under(out) == stored
+
+    data_dir = write_persons(tmp_path / "more", late_women="BCC")
+    tables = Inputs(spark, data_dir).module_tables
+    linked, _ = persons.relink_touched_surveys(tables, str(out), day(50))
+    assert_rows(linked, run_sql(persons_sql.LINK_SURVEYS, data_dir))
+    rewritten = {path.parent.name for path in files_under(out / "persons").keys() - stored}
+    assert rewritten == {"survey_id=C"}
 
 
 def test_upsert_does_not_depend_on_how_the_rows_are_batched(spark, messy_dir, tmp_path):

@@ -6,15 +6,27 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlink.operators import archives
+from hearthlink.operators import archives, survey_lookups
 from hearthlink.operators.manifest import of_surveys
-from hearthlink.plans import codebooks, data_files, literacy, quality, reconciliation, submission
-from hearthlink.plans.archives import pending_archives
+from hearthlink.plans import (
+    codebooks,
+    data_files,
+    literacy,
+    persons,
+    quality,
+    reconciliation,
+    submission,
+)
+from hearthlink.plans.archives import pending_archives, unpack_archives
+from hearthlink.plans.codebooks_sql import DECODE_VALUE_LABELS
 from hearthlink.plans.inputs import Inputs
+from hearthlink.plans.persons_sql import LINK_SURVEYS
 from hearthlink.storage.scratch import materialize
 from hearthlink.storage.survey_folders import SurveyFolders
 from tests.support.brute_force import BruteForce
-from tests.support.compare import assert_rows
+from tests.support.builders import deliver
+from tests.support.compare import assert_rows, run_sql
+from tests.support.office import landed
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -22,6 +34,14 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> str:
+    """The inputs of all shuffles in the plan."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\d+\) Exchange\n(Input .*)", plan)
+    assert inputs
+    return " ".join(inputs)
+
+
 @pytest.fixture
 def cluster_like(spark):
     """A session that treats the small test tables as large ones."""
@@ -58,8 +78,8 @@ def test_choosing_the_latest_copies_reads_no_archive_bytes(spark, messy_dir):
 
 
 def test_archive_bytes_are_not_shuffled(cluster_like, messy_dir):
-    landed = Inputs(cluster_like, messy_dir).archives
-    fetched = archives.fetch(cluster_like.range(5).toDF("archive_id"), landed)
+    stored = Inputs(cluster_like, messy_dir).archives
+    fetched = archives.fetch(cluster_like.range(5).toDF("archive_id"), stored)
     assert_rows(fetched.select("archive_id"), [(number,) for number in range(5)])
     assert "hashpartitioning(archive_id" not in final_plan(fetched)
 
@@ -71,9 +91,47 @@ def test_full_filter_and_long_wish_list_change_no_result(cluster_like, messy_dir
         assert_rows(job(cluster_like, messy_dir), getattr(BruteForce(messy_dir), job.__name__)())
 
 
-def test_labelling_does_not_shuffle_the_interviews(cluster_like, messy_dir):
+def test_only_the_file_that_holds_a_wished_archive_is_scanned(spark, tmp_path):
+    for number in range(3):
+        deliver(tmp_path, "landed_archives", landed([("a.zip", bytes([number]))], number))
+    folder = (tmp_path / "landed_archives").rename(tmp_path / "landed_archives.parquet")
+    wishes = spark.range(1, 2).toDF("archive_id")
+    fetched = archives.fetch(wishes, Inputs(spark, str(tmp_path)).archives)
+    # Damage that would stop any scan of the other files, made up for the test.
+    for number in (0, 2):
+        (folder / f"{number}.parquet").write_bytes(b"not Parquet")
+    assert_rows(fetched, [(1, "A.ZIP", b"\x01")])
+
+
+def test_long_list_of_members_is_unpacked_without_shuffling_bytes(
+    cluster_like, messy_dir, monkeypatch
+):
+    monkeypatch.setattr(archives, "MAX_BROADCAST_WISHES", 100)
+    wishes = cluster_like.range(150).toDF("archive_id")
+    turns = list(archives.fetch_in_turns(wishes, Inputs(cluster_like, messy_dir).archives))
+    assert len(turns) == 2 and not any("zip_bytes" in shuffled_columns(turn) for turn in turns)
+    assert_rows(unpack_archives(cluster_like, messy_dir), BruteForce(messy_dir).unpack_archives())
+
+
+def test_labelling_joins_once_and_does_not_shuffle_the_interviews(cluster_like, messy_dir):
     plan = final_plan(codebooks.decode_value_labels(cluster_like, messy_dir))
-    assert "Exchange hashpartitioning" not in plan
+    assert "Exchange hashpartitioning" not in plan and plan.count("Join ") == 1
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_persons_are_never_shuffled_on_the_survey_alone(
+    cluster_like, messy_dir, monkeypatch, max_broadcast
+):
+    linked = []
+    monkeypatch.setattr(survey_lookups, "MAX_BROADCAST_SURVEYS", max_broadcast)
+    monkeypatch.setattr(SurveyFolders, "replace", lambda _, rows: linked.append(rows))
+    persons.link_surveys(cluster_like, messy_dir)
+    labelled = codebooks.decode_value_labels(cluster_like, messy_dir)
+    for rows, sql in (linked[0], LINK_SURVEYS), (labelled, DECODE_VALUE_LABELS):
+        assert not re.search(r"hashpartitioning\(survey_id#\d+, \d+\)", final_plan(rows))
+        assert_rows(rows, run_sql(sql, messy_dir))
+    if max_broadcast:
+        assert final_plan(linked[0]).count("Exchange hashpartitioning") == 4
 
 
 def test_counting_some_surveys_opens_no_other_folder(spark, tmp_path):

@@ -2,16 +2,18 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hearthlink.concurrency import together
+from hearthlink.sources import text_files
 from hearthlink.sources.sheets import read_sheet
 from hearthlink.storage import paths
 from hearthlink.storage.csv_files import publish_csv
 from hearthlink.storage.dictionary import merge_entries
-from hearthlink.storage.keyed_table import KeyedTable
+from hearthlink.storage.keyed_table import MAX_PARTS, KeyedTable, totals_by
 from hearthlink.storage.scratch import materialize, scratch_dir, scratch_scope
 from hearthlink.storage.survey_folders import SurveyFolders
 from tests.support.builders import frame
@@ -54,6 +56,28 @@ def test_sheet_that_does_not_fit_its_schema_is_refused(spark, tmp_path):
         read_sheet(spark, str(tmp_path), "n int").collect()
 
 
+def test_each_file_of_a_folder_has_its_own_header_and_line_ends(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"code,name\nAAA,Arland\n")
+    (tmp_path / "b.csv").write_bytes(b'\r\nNAME,"x\ny",Code\r\n5" disk,,BBB\r\nshort')
+    sheet = read_sheet(spark, str(tmp_path), "code string, name string")
+    assert_rows(sheet, [("AAA", "Arland"), ("BBB", '5" disk'), (None, "short")])
+    (tmp_path / "c.csv").write_bytes("code,name\nCCC,é".encode("latin-1"))
+    with pytest.raises(ValueError, match="c.csv: the file isn't valid UTF-8"):
+        read_sheet(spark, str(tmp_path), "code string")
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 200])
+def test_large_file_with_quoted_line_breaks_is_split(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", block_bytes)
+    texts = [*filter(None, AWKWARD_TEXTS), '\n"x",y\n\n' * 9]
+    rows = [(a, b) for a in texts for b in texts]
+    publish_csv(frame(spark, rows, "a string, b string").coalesce(1), str(tmp_path))
+    sheet = read_sheet(spark, str(tmp_path), "a string, b string")
+    found = sheet.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_rows(found.drop_columns("task"), rows)
+    assert len(found["task"].unique()) > 1
+
+
 def test_survey_folders_are_replaced_one_by_one(spark, tmp_path):
     rows = pairs(spark, ("007", 1), ("a/b", 2), ("", 3), ("kept", 4))
     folders = SurveyFolders(spark, str(tmp_path / "t"), rows.schema, "key")
@@ -68,31 +92,35 @@ def test_survey_folders_are_replaced_one_by_one(spark, tmp_path):
     assert len(list((tmp_path / "t").glob("key=*"))) == 4
 
 
-def test_upsert_rewrites_only_the_touched_bucket(spark, tmp_path):
-    first = [(str(number), 0) for number in range(40)] + [(None, 0)]
-    table = KeyedTable(spark, str(tmp_path), pairs(spark).schema, ["key"])
-    table.upsert(pairs(spark, *first))
-    before = files_under(tmp_path)
-    table.upsert(pairs(spark, (None, 1)))
-    assert_rows(table.read(), [*first[:-1], (None, 1)])
-    written = files_under(tmp_path).keys() - before.keys()
-    assert len([path for path in written if path.suffix == ".parquet"]) == 1
+def test_small_batch_writes_only_its_own_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, value bigint", ["key"])
+    expected = {str(number): 0 for number in range(5000)}
+    table.merge(pairs(spark, *expected.items()))
+    for number in range(1, 12):
+        before, batch = files_under(tmp_path), {None: number, str(number): None, f"+{number}": 1}
+        table.merge(pairs(spark, *batch.items()))
+        expected |= batch
+        written = [path for path, _ in files_under(tmp_path).items() - before.items()]
+        n_written = sum(pq.read_metadata(f).num_rows for f in written if f.suffix == ".parquet")
+        assert n_written == 3 or (number == MAX_PARTS and n_written < 30)
+    assert_rows(table.read(), expected.items())
+    assert len(list(tmp_path.glob("part-*"))) <= MAX_PARTS + 2
 
 
 def test_interrupted_or_replayed_batch_counts_once(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    table = KeyedTable(spark, str(tmp_path), pairs(spark).schema, ["key"])
-    batch, totals = pairs(spark, ("a", 1), ("a", 1), ("b", 1)), {"value": F.sum}
+    batch, totals = pairs(spark, ("a", 1), ("a", 1), ("b", 1)), totals_by(["key"], {"value": F.sum})
+    table = KeyedTable(spark, str(tmp_path), batch.schema, ["key"], totals)
     for batch_id in (0, 1):
-        table.accumulate(batch, totals, batch_id)
+        table.merge(batch, batch_id)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(paths, "rename", stop)
-        table.accumulate(batch, totals, 2)
+        table.merge(batch, 2)
     assert_rows(table.read(), [("a", 4), ("b", 2)])
     for _ in range(2):
-        table.accumulate(batch, totals, 2)
+        table.merge(batch, 2)
     assert_rows(table.read(), [("a", 6), ("b", 3)])
 
 

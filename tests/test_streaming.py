@@ -5,10 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from hearthlink.plans.inputs import Inputs
 from hearthlink.plans.passes import IngestFolder
+from hearthlink.sources.sheets import read_sheet
 from hearthlink.storage.keyed_table import KeyedTable
-from hearthlink.streaming import backfills, tables
+from hearthlink.streaming import backfills, inbox, tables
 from hearthlink.streaming.archives import ingest_new_archives
-from tests.support.builders import day, deliver, page, write_tables
+from tests.support.builders import day, deliver, page, stata_file, write_tables, zip_of
 from tests.support.compare import assert_rows
 from tests.support.office import broken, download, entry, files_under, landed, write_office
 
@@ -55,8 +56,11 @@ def test_archives_in_any_order(spark, tmp_path, feed, monkeypatch):
     stop_after(monkeypatch, IngestFolder, "store_persons")
     with pytest.raises(StreamingQueryException, match="stopped"):
         land([download(1, "wo", weight=5)], 20)
-    older_copies = [download(1, "wo", weight=4), broken(2, "wo")]
+    stale = stata_file({"v005": [4], "v155": 2}, value_labels={"v155": {2: "stale"}})
+    older_copies = [("F1WODT.zip", zip_of({"F1WOFL.DTA": stale})), broken(2, "wo")]
     assert_rows(land(older_copies, 1), [("S1", 5), ("S2", 1)])
+    labels = read_sheet(spark, f"{tmp_path}/out/dictionary/values", "value_label string")
+    assert_rows(labels, [("reads",)] * 2)
     assert files_under(tmp_path / "out" / "persons" / "survey_key=XAA_2002") == untouched
 
     assert_rows(land([download(1, "wo", weight=6), broken(2, "hhm")], 30), [("S1", 6)])
@@ -114,3 +118,11 @@ def test_attempt_counts_once_and_on_its_own_day(feed):
     feed(tables.update_failure_rates, read_log=[failure, attempt(2, "wo", None, 170)])
     days = feed(tables.update_failure_rates, read_log=[failure, attempt(3, "wo", None, 0)])
     assert_rows(days, [(day(0), "stata", 2, 1, 0.5, 10), (day(170), "stata", 1, 0, 0.0, 10)])
+
+
+def test_backlog_is_worked_off_in_several_batches(tmp_path, feed, monkeypatch):
+    monkeypatch.setattr(inbox, "BYTES_PER_BATCH", 1)
+    for number in range(3):
+        deliver(tmp_path / "inbox", "women_rows", [{"survey_id": "S", "loaded_at": day(number)}])
+    assert_rows(feed(tables.update_person_links), [("S", None, None, None, 0, 3, 0, day(0), None)])
+    assert len(list(tmp_path.glob("out/state/person_links/commits/[0-9]*"))) == 3
