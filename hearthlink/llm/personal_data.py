@@ -183,47 +183,64 @@ def redact_personal_data(
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
     searches: dict[str, list[Column]] = {}
     for rank, recognizer in enumerate(recognizers):
-        searches.setdefault(recognizer.needs, []).append(_scored_matches(text, recognizer, rank))
-    groups = [F.when(text.rlike(needs), F.concat(*found)) for needs, found in searches.items()]
-    found = F.flatten(F.array_compact(F.array(*groups)))
-    ordered = F.sort_array(F.filter(found, lambda span: span.score >= min_score))
-    fields = ["kind", "start", "end", "score"]
-    return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+        searches.setdefault(recognizer.needs, []).append(_search(text, recognizer.pattern, rank))
+    groups = [F.when(text.rlike(needs), F.array(*own)) for needs, own in searches.items()]
+    found = F.filter(F.flatten(F.array_compact(F.array(*groups))), lambda one: one.isNotNull())
+    proposals = F.sort_array(F.flatten(F.transform(found, _proposals)))
+    kinds = F.lit([recognizer.kind for recognizer in recognizers])
 
+    def span(proposal: Column) -> Column:
+        return F.struct(
+            kinds[proposal.rank].alias("kind"),
+            proposal.start.alias("start"),
+            proposal.end.alias("end"),
+            _score(proposal, recognizers).alias("score"),
+        )
 
-def _scored_matches(text: Column, recognizer: Recognizer, rank: int) -> Column:
-    """The matches with their offsets. The score is null unless the match is confirmed."""
+    return F.filter(F.transform(proposals, span), lambda one: one.score >= min_score)
 
-    def located(found: Column, gaps: Column) -> Column:
-        steps = F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match))
 
-        def span(end: Column, i: Column) -> Column:
-            before = F.right(gaps[i], F.lit(CHARS_BEFORE))
-            context = F.concat_ws(" ", before, F.left(gaps[i + 1], F.lit(CHARS_AFTER)))
-            score = F.when(recognizer.confirms(found[i]), _score(recognizer, context))
-            return F.struct(
-                (end - F.length(found[i])).alias("start"),
-                F.lit(rank).alias("rank"),
-                end.alias("end"),
-                F.lit(recognizer.kind).alias("kind"),
-                score.alias("score"),
-            )
+def _search(text: Column, pattern: str, rank: int) -> Column:
+    """The matches of a pattern and the gaps around them; null if there are none."""
 
-        return F.transform(running_sums(steps), span)
+    def with_gaps(found: Column) -> Column:
+        parts = found.alias("found"), F.split(text, pattern).alias("gaps")
+        return F.when(F.size(found) > 0, F.struct(F.lit(rank).alias("rank"), *parts))
 
-    def between_gaps(found: Column) -> Column:
-        gaps = F.when(F.size(found) > 0, F.split(text, recognizer.pattern))
-        return let(gaps, lambda bound: located(found, bound))
+    return let(matches(text, pattern), with_gaps)
 
-    return let(matches(text, recognizer.pattern), between_gaps)
 
+def _proposals(search: Column) -> Column:
+    """Each match of a search with its offsets and the text around it."""
+    found, gaps = search.found, search.gaps
+
+    def proposal(end: Column, i: Column) -> Column:
+        around = F.right(gaps[i], F.lit(CHARS_BEFORE)), F.left(gaps[i + 1], F.lit(CHARS_AFTER))
+        return F.struct(
+            (end - F.length(found[i])).alias("start"),
+            search.rank.alias("rank"),
+            end.alias("end"),
+            found[i].alias("text"),
+            F.concat_ws(" ", *around).alias("context"),
+        )
+
+    steps = F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match))
+    return F.transform(running_sums(steps), proposal)
+
+
+def _score(proposal: Column, recognizers: Sequence[Recognizer]) -> Column:
+    """Null unless the proposal's recognizer confirms it."""
 
-def _score(recognizer: Recognizer, context: Column) -> Column:
     def mentions(words: str) -> Column:
-        return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
+        return proposal.context.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
+
+    def judged_by(recognizer: Recognizer) -> Column:
+        cued = recognizer.score + CUE_BONUS * mentions(recognizer.cues)
+        return F.when(recognizer.confirms(proposal.text), cued)
 
-    change = CUE_BONUS * mentions(recognizer.cues) - DOUBT_PENALTY * mentions(DOUBTS)
-    return F.round(F.least(recognizer.score + change, F.lit(1.0)), 2)
+    own = [F.when(proposal.rank == rank, judged_by(one)) for rank, one in enumerate(recognizers)]
+    score = F.round(F.coalesce(*own) - DOUBT_PENALTY * mentions(DOUBTS), 2)
+    return let(score, lambda bound: F.when(bound > 1, 1.0).otherwise(bound))
 
 
 def _redacted(text: Column, spans: Column) -> Column:
