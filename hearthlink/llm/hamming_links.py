@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlink.llm.golay import nearby_codewords
-from hearthlink.relational import lookup_join
-from hearthlink.storage.scratch import materialize
+from hearthlink.storage.scratch import join_strategy, materialize
 
 MAX_DISTANCE = 2
+MAX_BROADCAST_KEYS = 5_000_000
 # The lowest bit and the width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
@@ -27,12 +27,13 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_residents: int
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"three segments can find distances from 0 to {MAX_DISTANCE}")
     visits = fingerprints.select("fingerprint", F.inline(_keys(F.col("fingerprint"))))
-    residents = visits.where("at_home").select("key", F.col("fingerprint").alias("other"))
-    crowded = residents.groupBy("key").count().where(F.col("count") > max_residents)
+    crowded = visits.where("at_home").groupBy("key").count().where(F.col("count") > max_residents)
     crowded = materialize(crowded.select("key"), "crowded-keys")
+    crowded = crowded.hint(join_strategy(crowded, MAX_BROADCAST_KEYS))
 
-    met = visits.join(residents.join(crowded, "key", "left_anti"), "key")
-    crowd = lookup_join(visits, crowded, ["key"], "left_semi").select("fingerprint").distinct()
+    calm = visits.join(crowded, "key", "left_anti")
+    met = calm.join(calm.where("at_home").select("key", F.col("fingerprint").alias("other")), "key")
+    crowd = visits.join(crowded, "key", "left_semi").select("fingerprint").distinct()
     pairs = met.select("fingerprint", "other").union(_through_midpoints(crowd))
     one, other = F.col("fingerprint"), F.col("other")
     verified = pairs.where(F.bit_count(one.bitwiseXOR(other)).between(1, max_distance))
