@@ -49,6 +49,7 @@ def materialize_bucketed(rows: DataFrame, label: str, key: str, n_buckets: int)
     """
     spark = rows.sparkSession
     path, name = scratch_dir(spark, label), f"scratch_{uuid.uuid4().hex}"
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     rows.write.bucketBy(n_buckets, key).saveAsTable(name, format="parquet", path=path)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
