@@ -15,7 +15,7 @@ LINK_KEY = ["survey_key", *PERSON_KEY]
 
 STATE_SCHEMA = """
     survey_key string, n_files bigint, n_read bigint, n_records bigint, source_format string,
-    status string, n_persons bigint, made_of bigint"""
+    status string, n_persons bigint, files bigint, copies bigint, rule bigint"""
 
 
 def linked_schema(settings: Settings, *format_columns: str) -> StructType:
@@ -36,7 +36,7 @@ def survey_states(status: DataFrame, min_modules: int) -> DataFrame:
 
     A survey that can't be linked has no ``source_format``. One with nothing landed is ``pending``.
     The ``n_persons`` of a linkable survey are null until its written rows have been counted.
-    ``made_of`` is a digest that changes with the survey's files, their copies or the rule.
+    ``files`` and ``copies`` are digests of the survey's files and of the copies that were tried.
     """
     n_files, n_read = F.count("*"), F.count_if(was_read())
     nothing_landed = F.count("archive_id") == 0
@@ -48,13 +48,19 @@ def survey_states(status: DataFrame, min_modules: int) -> DataFrame:
         F.when(n_read >= min_modules, F.max("file_format")).alias("source_format"),
         state.alias("status"),
         F.when(n_read < min_modules, 0).cast("bigint").alias("n_persons"),
-        F.xxhash64(copies_digest(), F.lit(min_modules)).alias("made_of"),
+        files_digest().alias("files"),
+        copies_digest().alias("copies"),
     )
 
 
+def files_digest(*others: str) -> Column:
+    """An aggregate over needed files that changes with their names and owners."""
+    return F.bit_xor(fingerprint("file_name", "survey_id", "module", *others))
+
+
 def copies_digest() -> Column:
-    """An aggregate over status rows that tells whether their files, owners or copies changed."""
-    return F.bit_xor(fingerprint("file_name", "survey_id", "module", "file_format", "archive_id"))
+    """An aggregate over status rows that also changes with the copy that each file came from."""
+    return files_digest("file_format", "archive_id")
 
 
 def with_fallback(stata: DataFrame, sas: DataFrame, min_modules: int) -> DataFrame:

@@ -67,15 +67,15 @@ class ModuleStore:
     ) -> DataFrame:
         """Decode the files whose latest copy isn't the stored one, and return all files' status.
 
-        A file for which ``keep_stored`` holds stays as it is stored, if it is.
+        A file for which ``keep_stored`` holds stays as it is, whatever has landed.
         """
         copy = F.struct("landed_at", "archive_id")
         stored = self._store.index.read().select("archive_name", copy.alias("stored"))
         named = _in_format(files, file_format)
         wishes = locate(named.join(stored, "archive_name", "left"), archives)
-        stays = F.col("stored") == copy
-        stays = stays if keep_stored is None else stays | keep_stored
-        new = wishes.dropna(subset="archive_id").where(F.col("stored").isNull() | ~stays)
+        new = wishes.dropna(subset="archive_id").where(~F.col("stored").eqNullSafe(copy))
+        if keep_stored is not None:
+            new = new.where(~keep_stored.eqNullSafe(True))
         self._store.add(new, archives, partial(_own_data_file, file_format))
         return materialize(self.status(wishes, file_format), "file_status")
 

@@ -1,5 +1,6 @@
 """The output folder of an ingest, and the two passes that fill it."""
 
+import zlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -44,6 +45,9 @@ class IngestFolder:
         self.persons = SurveyFolders(spark, f"{path}/persons", schema, "survey_key")
         state = f"{path}/state/surveys"
         self.states = KeyedTable(spark, state, ingest.STATE_SCHEMA, ["survey_key"])
+        # Surveys that were written under other settings count as neither finished nor unchanged.
+        rule = repr((settings.modules, settings.min_modules, schema))
+        self._rule = F.lit(zlib.crc32(rule.encode())).cast("bigint").alias("rule")
 
     def run_passes(self, manifest: DataFrame, archives: DataFrame, fall_back: bool) -> DataFrame:
         """Ingest the surveys of a stored manifest, and return its needed files.
@@ -83,9 +87,9 @@ class IngestFolder:
 
         A survey without enough files read loses any rows that an earlier run gave it.
         """
-        states = ingest.survey_states(status, self.settings.min_modules)
-        changed = states.join(self.states.read(), ["survey_key", "made_of"], "left_anti")
-        changed = materialize(changed, "states")
+        states = ingest.survey_states(status, self.settings.min_modules).select("*", self._rule)
+        made_of = ["survey_key", "copies", "rule"]
+        changed = materialize(states.join(self.states.read(), made_of, "left_anti"), "states")
         has_rows = F.col("source_format").isNotNull() & (F.col("n_records") > 0)
         self.persons.clear(changed.where(~has_rows))
         to_link = of_surveys(status.where(was_read()), changed.where(has_rows))
@@ -108,9 +112,9 @@ class IngestFolder:
         return of_surveys(self.states.read(), surveys).select(columns)
 
     def _with_progress(self, files: DataFrame) -> DataFrame:
-        """Mark as ``finished`` the files of complete surveys whose number hasn't changed since."""
-        sizes = files.groupBy("survey_key").agg(F.count("*").alias("n_files"))
+        """Mark as ``finished`` the files of complete surveys that still have the same files."""
+        listed = files.groupBy("survey_key").agg(ingest.files_digest().alias("files"), self._rule)
         complete = self.states.read().where(F.col("status") == "complete")
-        finished = complete.join(sizes, sizes.columns, "left_semi")
+        finished = complete.join(listed, listed.columns, "left_semi")
         marked = finished.select("survey_key", F.lit(True).alias("finished"))
         return lookup_join(files, marked, ["survey_key"], "left").fillna({"finished": False})

@@ -217,6 +217,20 @@ def test_variables_to_load_are_a_setting(spark, tmp_path):
     assert "v005" not in loaded.columns
 
 
+def test_complete_surveys_are_redone_only_under_other_settings(spark, tmp_path, decoded_names):
+    from_sas, out = [download(1, module, sas=True) for module in ALL_MODULES], str(tmp_path / "out")
+    ingest.ingest_with_fallback(spark, write_office(tmp_path / "first", 1, from_sas), out)
+    data_dir = write_office(tmp_path / "later", 1, from_sas + DOWNLOADS[:3])
+    linked = ingest.ingest_with_fallback(spark, data_dir, out)
+    assert_rows(linked.select("source_format"), [("sas",)] * 2)
+    assert len(decoded_names) == 3
+
+    women = replace(WOMEN, variables=(*WOMEN.variables, Variable("v999")))
+    settings = Settings(modules=(MEMBERS, women, MEN))
+    linked = ingest.ingest_with_fallback(spark, data_dir, out, settings)
+    assert_rows(linked.select("v999", "source_format"), [(None, "stata")] * 2)
+
+
 def test_variable_of_two_modules_gets_a_column_for_each(spark, tmp_path):
     members = replace(MEMBERS, variables=(*MEMBERS.variables, Variable("v005", "bigint")))
     data_dir = write_office(tmp_path, 1, [download(1, "hhm"), download(1, "wo", weight=7)])
