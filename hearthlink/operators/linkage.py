@@ -14,6 +14,7 @@ ROWS_PER_SLICE = 2_000
 
 # A key is hot if a probe finds it this often; the probe is sized so that one slice gives as much.
 PROBE_HITS = 20
+MAX_BROADCAST_KEYS = 100_000
 
 
 def link(
@@ -36,9 +37,9 @@ def link(
     names = linked_names({code: table.drop(*keys).columns for code, table in modules.items()})
     tables = [table.withColumnsRenamed(names[code]) for code, table in modules.items()]
     columns = [*keys, *(name for table in tables for name in table.columns if name not in keys)]
-    hot = materialize(_hot_keys(tables, keys, rows_per_slice), "hot-keys")
+    hot = _hot_keys(tables, keys, rows_per_slice)
     tables = list(map(keep, tables))
-    if hot.isEmpty():
+    if hot is None:
         return _outer_join(tables, keys).select(columns)
     usual = _outer_join([anti_join(table, hot, keys) for table in tables], keys)
     hot_rows = [null_safe_join(table, hot, keys, "left_semi") for table in tables]
@@ -59,10 +60,17 @@ def _outer_join(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: null_safe_join(left, right, keys, "full"), reversed(tables))
 
 
-def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+def _hot_keys(
+    tables: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int
+) -> DataFrame | None:
+    """The hot keys, if there are any: as a broadcast while they are few, or else as a table."""
     hits = min(PROBE_HITS, rows_per_slice)
     probe = union_all(table.select(*keys).sample(hits / rows_per_slice, seed=0) for table in tables)
-    return probe.groupBy(*keys).count().where(F.col("count") >= hits).select(*keys)
+    hot = probe.groupBy(*keys).count().where(F.col("count") >= hits).select(*keys)
+    found = hot.take(MAX_BROADCAST_KEYS + 1)
+    if len(found) > MAX_BROADCAST_KEYS:
+        return materialize(hot, "hot-keys")
+    return F.broadcast(hot.sparkSession.createDataFrame(found, hot.schema)) if found else None
 
 
 def _join_in_slices(

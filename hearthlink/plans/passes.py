@@ -56,7 +56,8 @@ class IngestFolder:
         the survey is linked from those if it can be. Both formats are read before any rows are
         replaced. The reports always cover the whole manifest.
         """
-        files = materialize(self._with_progress(needed_files(manifest)), "needed-files")
+        files = self._with_progress(needed_files(manifest))
+        files = materialize(files, "needed-files") if fall_back else files
         tried = chosen = stata = self.modules.read(files, archives, STATA, F.col("finished"))
         failed = stata.where(~was_read())
         reports = {
@@ -89,11 +90,16 @@ class IngestFolder:
         """
         states = ingest.survey_states(status, self.settings.min_modules).select("*", self._rule)
         made_of = ["survey_key", "copies", "rule"]
-        changed = materialize(states.join(self.states.read(), made_of, "left_anti"), "states")
+        unrecorded = states.join(self.states.read(), made_of, "left_anti")
         has_rows = F.col("source_format").isNotNull() & (F.col("n_records") > 0)
+        to_link = of_surveys(status, unrecorded.where(has_rows))
+        changed, linked = together(
+            self.spark,
+            lambda: materialize(unrecorded, "states"),
+            lambda: ingest.link_records(self.modules.records(to_link), self.settings),
+        )
         self.persons.clear(changed.where(~has_rows))
-        to_link = of_surveys(status.where(was_read()), changed.where(has_rows))
-        self.persons.replace(ingest.link_records(self.modules.records(to_link), self.settings))
+        self.persons.replace(linked)
         self.states.merge(changed)
 
     def merge_dictionaries(self, status: DataFrame) -> None:
