@@ -20,6 +20,8 @@ FUNCTION_WORDS = frozenset(
 )
 
 VARIANTS_PER_NOTICE = 24
+# A clipped notice still counts as one if it has this many features that no other class has.
+MIN_OWN_FEATURES = 4
 L1_PENALTY = 1e-4
 
 
@@ -109,6 +111,11 @@ def _examples(
 
     for label, terms in labelled:
         yield label, terms
+        foreign = set().union(*(features_of(own) for other, own in labelled if other != label))
+        for size in range(len(terms) // 2, len(terms)):
+            for part in terms[:size], terms[-size:]:
+                if len(features_of(part) - foreign) >= MIN_OWN_FEATURES:
+                    yield label, part
         for _ in range(VARIANTS_PER_NOTICE):
             # Dropping a family's own words would change the licence, so only shared ones go.
             variant = [term for term in terms if term not in shared or chance.random() > 0.12]
