@@ -26,7 +26,9 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 
 # A recipe has one weight for each source, and a node of the tree one count.
 MAX_SOURCES = 50_000
-# How many documents around the end of a source's stream are tried on its last words, how often.
+# A source's last words are filled from the documents this many words around the end of its stream.
+ENDING_WORDS = 2**15
+# How many of those are tried, and from how many starting points.
 N_FILLERS, N_ATTEMPTS = 256, 32
 
 _PLAN_NUMBERS = ["kind", "source_size", "passes", "rest", "quota", "stride"]
@@ -146,7 +148,7 @@ def _endings(lined_up: DataFrame) -> DataFrame:
     distance = F.greatest(before - rest, rest - before - size)
     turn = F.row_number().over(Window.partitionBy("kind").orderBy(distance, before))
     queues = (
-        lined_up.where(size > 0)
+        lined_up.where((size > 0) & (distance <= ENDING_WORDS))
         .withColumn("turn", turn)
         .where(F.col("turn") <= N_FILLERS)
         .groupBy("kind", "rest")
