@@ -59,10 +59,11 @@ def scan_licenses(
     paragraphs = rows.select("key", paragraphs.alias("paragraph_no", "paragraph"))
     notices = _classified(_with_features(paragraphs, model), model)
     notices = notices.groupBy("key").agg(F.sort_array(F.collect_list("notice")).alias("notices"))
-    scanned = rows.join(notices, "key", "left")
-    scanned = scanned.withColumn("notices", F.coalesce("notices", F.array()))
-    families = F.sort_array(F.array_distinct(F.col("notices.family")))
-    return unboxed(scanned.withColumn("licenses", families), "licenses", "notices")
+    # Unboxing right after the join lets Spark keep columns that go unused out of its shuffle.
+    scanned = unboxed(rows.join(notices, "key", "left"), "notices")
+    found = F.coalesce("notices", F.array())
+    families = F.sort_array(F.array_distinct(found.family))
+    return scanned.withColumns({"notices": found, "licenses": families})
 
 
 def _with_features(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
