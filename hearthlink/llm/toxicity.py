@@ -14,7 +14,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.llm.batches import Words, by_portions, offsets_of, portions, split_words
@@ -64,7 +64,8 @@ def train_toxicity_model(
     discard(examples)
     index = partial(Electorate, labels=toxic, idf=_inverse_frequencies(docs, terms), k=k)
 
-    fits = [fit_sigmoid(_held_out_shares(counts, folds, one, index), toxic) for one in choices]
+    shares = _held_out_shares(docs.sparkSession, counts, folds, choices, index)
+    fits = [fit_sigmoid(of_choice, toxic) for of_choice in shares]
     calibration, chosen = min(zip(fits, choices), key=lambda tried: tried[0].loss)
     used = chosen[:, N_FOLDS]
     electorate = index(counts.only(used[counts.terms]))
@@ -185,14 +186,32 @@ def _leaning(in_toxic: Column, in_clean: Column, n_toxic: int, n_clean: int) ->
 
 
 def _held_out_shares(
-    counts: TermCounts, folds: np.ndarray, chosen: np.ndarray, index: Callable[..., Electorate]
+    spark: SparkSession,
+    counts: TermCounts,
+    folds: np.ndarray,
+    choices: list[np.ndarray],
+    index: Callable[[TermCounts], Electorate],
 ) -> np.ndarray:
-    """The vote on each example by the examples of the other folds."""
-    shares = np.zeros(counts.n_texts)
-    for fold in range(N_FOLDS):
-        usable, held_out = chosen[counts.terms, fold], folds[counts.texts] == fold
-        shares += index(counts.only(usable & ~held_out)).vote(counts.only(usable & held_out)).shares
-    return shares
+    """For each choice of terms, the vote on each example by the examples of the other folds.
+
+    Every fold of every choice is a task of its own. Only the bounded examples are sent to them.
+    """
+
+    def vote(trial: int) -> pa.RecordBatch:
+        choice, fold = divmod(trial, N_FOLDS)
+        usable, held_out = choices[choice][counts.terms, fold], folds[counts.texts] == fold
+        votes = index(counts.only(usable & ~held_out)).vote(counts.only(usable & held_out))
+        own = np.flatnonzero(folds == fold)
+        return pa.record_batch([choice * len(folds) + own, votes.shares[own]], ["place", "share"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(vote, batch["id"].to_pylist())
+
+    n_trials = len(choices) * N_FOLDS
+    trials = spark.range(n_trials, numPartitions=n_trials)
+    voted = trials.mapInArrow(run, "place long, share double").toArrow().sort_by("place")
+    return voted["share"].to_numpy().reshape(len(choices), len(folds))
 
 
 def _example_counts(examples: DataFrame, ids: np.ndarray, terms: pa.Array) -> TermCounts:

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,7 +10,8 @@ import pytest
 from hearthlink.llm import queries
 from hearthlink.llm.block_max import BlockMaxIndex
 from hearthlink.llm.logistic import fit_sigmoid, sigmoid
-from hearthlink.llm.toxicity import score_toxicity, train_toxicity_model
+from hearthlink.llm.neighbour_votes import STANDING_VOTE, VOTE_POWER, Electorate, TermCounts
+from hearthlink.llm.toxicity import N_FOLDS, _held_out_shares, score_toxicity, train_toxicity_model
 from tests.llm.corpus import (
     SCHEMAS,
     assert_carried,
@@ -57,6 +59,26 @@ def test_calibration_recovers_a_known_curve():
     assert (fitted.slope, fitted.intercept) == pytest.approx((6, -4), abs=0.15)
 
 
+def test_cross_validation_gives_the_votes_of_a_full_scan_of_the_other_folds(spark):
+    dice, n_texts, n_terms = np.random.default_rng(0), 80, 12
+    matrix = dice.integers(1, 4, (n_texts, n_terms)) * (dice.random((n_texts, n_terms)) < 0.2)
+    counts = TermCounts(*matrix.nonzero(), matrix[matrix > 0], n_texts)
+    labels, idf = dice.integers(0, 2, n_texts), 1 + dice.random(n_terms)
+    # The last fold has no examples.
+    folds = dice.integers(0, N_FOLDS - 1, n_texts)
+    choices = list(dice.random((2, n_terms, N_FOLDS + 1)) < 0.7)
+    index = partial(Electorate, labels=labels, idf=idf, k=n_texts)
+
+    def plain_share(chosen: np.ndarray, no: int) -> float:
+        vectors = (matrix > 0) * (1 + np.log(matrix.clip(1))) * idf * chosen[:, folds[no]]
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1)
+        votes = (vectors @ vectors[no]) ** VOTE_POWER * (folds != folds[no])
+        return votes @ labels / (votes.sum() + STANDING_VOTE)
+
+    expected = np.array([[plain_share(one, no) for no in range(n_texts)] for one in choices])
+    assert _held_out_shares(spark, counts, folds, choices, index) == pytest.approx(expected)
+
+
 def test_job_is_right_on_held_out_rows_and_never_reads_their_labels(
     spark, corpus, corpus_dir, tmp_path
 ):
