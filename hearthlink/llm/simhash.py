@@ -75,12 +75,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_distance: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
-    It is the row with the smallest id, and stays once even if it is repeated.
+    It is the row with the smallest id, and stays once even if it is repeated. Which rows stay is
+    decided without their texts, so the corpus passes through one join that Spark may split where
+    it is skewed. Only rows that stay and are repeated go on through an aggregate.
     """
-    _, leaders = _groups(docs, shingle_words, max_distance)
+    marked, leaders = _groups(docs, shingle_words, max_distance)
     leading = leaders.where(F.col("first") == F.col("leader")).select(F.col("leader").alias("key"))
-    rows = boxed(docs, key=_document_key()).dropDuplicates(["key"])
-    return unboxed(rows.join(leading, "key", "left_semi"))
+    staying = marked.groupBy("key").count().join(leading, "key", "left_semi")
+    staying = materialize(staying, "staying")
+    rows, is_repeated = boxed(docs, key=_document_key()), F.col("count") > 1
+    kept = rows.join(staying.where(~is_repeated), "key", "left_semi")
+    if not (repeated := staying.where(is_repeated)).isEmpty():
+        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return unboxed(kept)
 
 
 def _document_key() -> Column:

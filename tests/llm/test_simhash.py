@@ -1,6 +1,7 @@
 """SimHash, Golay keys and connected components."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -14,7 +15,7 @@ from hearthlink.llm.components import connected_components
 from hearthlink.llm.golay import nearby_codewords
 from hearthlink.llm.hamming_links import hamming_links
 from hearthlink.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import assert_carried, awkward_documents, lower_ascii, words_in
+from tests.llm.corpus import assert_carried, awkward_documents, documents, lower_ascii, words_in
 from tests.support.builders import frame
 from tests.support.compare import assert_rows
 
@@ -94,3 +95,13 @@ def test_repeats_null_ids_and_clashing_columns(spark):
     kept = drop_near_duplicates(docs, 3, 2).collect()
     assert sorted(row.doc_id for row in kept) == [1, 2]
     assert_carried(kept)
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = documents(session, ["some words to hash", "Some  WORDS to hash", None, "", "others"] * 9)
+    kept = drop_near_duplicates(docs, 3, 2)
+    kept.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|text)#", capsys.readouterr().out)) == 1
+    assert_rows(kept, docs.where("doc_id IN (0, 2, 4)"))
