@@ -20,6 +20,7 @@ from hearthlink.functions.persons import (
 )
 from hearthlink.operators.modules import COMMON_COLUMNS, RECORD_KEY
 from hearthlink.relational import any_of, lookup_join
+from hearthlink.session import small_tasks
 from hearthlink.settings import (
     AGE_TOLERANCE,
     CLUSTER_KEY,
@@ -30,6 +31,7 @@ from hearthlink.settings import (
     MODULES,
     PERSON_KEY,
 )
+from hearthlink.storage.scratch import materialize
 
 ROW_COUNTS = [f"n_{module.code}" for module in MODULES]
 
@@ -56,13 +58,15 @@ def module_patterns(persons: DataFrame) -> DataFrame:
     """Per survey, how many persons are found in which combination of modules."""
     held_by = [F.when(F.col(name) > 0, module.code) for module, name in zip(MODULES, ROW_COUNTS)]
     survey_total = F.sum("n_persons").over(Window.partitionBy("survey_id"))
-    return (
+    patterns = (
         persons.groupBy(PERSON_KEY)
         .agg(*row_counts())
         .groupBy("survey_id", F.concat_ws("+", *held_by).alias("pattern"))
         .agg(F.count("*").alias("n_persons"), F.sum(_n_linked_rows()).alias("n_linked_rows"))
         .withColumn("person_share", F.col("n_persons") / survey_total)
     )
+    with small_tasks(persons.sparkSession, persons):
+        return materialize(patterns, "patterns")
 
 
 def repeated_keys(persons: DataFrame) -> DataFrame:

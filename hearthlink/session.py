@@ -1,9 +1,10 @@
 """Spark sessions and their settings."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -20,6 +21,13 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by stored bytes. A person takes about 4 in a file, and over 100 in a hash table.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 4 * 1024 * 1024,
+    "spark.sql.files.openCostInBytes": 256 * 1024,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024 * 1024,
+}
+
 
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session as the jobs expect it; without ``master``, spark-submit decides where it runs."""
@@ -63,6 +71,37 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return preferring(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, *scans: DataFrame) -> Iterator[None]:
+    """Let more input make more tasks, not larger ones, in the actions inside the block.
+
+    For tasks that hold all their rows, as in a grouping on a nearly unique key. Shuffles get a
+    partition for each split of the ``scans``. Settings that already give smaller tasks stay.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    chosen = {key: spark.conf.get(key, None) for key in [*SMALL_TASK_BYTES, partitions]}
+    changed = [key for key, most in SMALL_TASK_BYTES.items() if _bytes(spark.conf.get(key)) > most]
+    try:
+        for key in changed:
+            spark.conf.set(key, SMALL_TASK_BYTES[key])
+        n_splits = sum(scan.select().rdd.getNumPartitions() for scan in scans)
+        if n_splits > int(spark.conf.get(partitions)):
+            changed.append(partitions)
+            spark.conf.set(partitions, n_splits)
+        yield
+    finally:
+        for key in changed:
+            if chosen[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, chosen[key])
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)i?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
