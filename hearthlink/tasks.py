@@ -14,6 +14,9 @@ Piece = Mapping[str, Sequence | pa.Array]
 ROWS_PER_BATCH = 10_000
 BYTES_PER_BATCH = 32 * 1024 * 1024
 
+# A waiting piece takes kilobytes however little it holds, and may be a single row.
+PIECES_PER_BATCH = 256
+
 
 def piece_size(piece: Piece) -> int:
     """The number of rows in a piece."""
@@ -33,13 +36,16 @@ def flat_map(
     added = StructType.fromDDL(fields)
     added_types = {field.name: field.type for field in to_arrow_schema(added)}
 
+    def as_arrow(piece: Piece) -> dict[str, pa.Array]:
+        given = (name for name in added_types if name in piece)
+        return {name: pa.array(piece[name], added_types[name]) for name in given}
+
     def combine(source: pa.RecordBatch, pieces: list[tuple[int, int, Piece]]) -> pa.RecordBatch:
         origins, sizes, _ = zip(*pieces)
         columns = source.take(np.repeat(origins, sizes)).columns
         for name, dtype in added_types.items():
             parts = [
-                pa.array(piece[name], dtype) if name in piece else pa.nulls(size, dtype)
-                for _, size, piece in pieces
+                piece[name] if name in piece else pa.nulls(size, dtype) for _, size, piece in pieces
             ]
             columns.append(pa.concat_arrays(parts))
         return pa.RecordBatch.from_arrays(columns, [*carried, *added_types])
@@ -50,10 +56,12 @@ def flat_map(
             for origin, values in enumerate(zip(*(batch[name] for name in inputs))):
                 for piece in expand(*(value.as_py() for value in values)):
                     size = piece_size(piece)
-                    pieces.append((origin, size, piece))
+                    arrays = as_arrow(piece)
+                    pieces.append((origin, size, arrays))
                     n_rows += size
-                    n_bytes += sum(getattr(column, "nbytes", 0) for column in piece.values())
-                    if n_rows >= ROWS_PER_BATCH or n_bytes >= BYTES_PER_BATCH:
+                    n_bytes += sum(array.get_total_buffer_size() for array in arrays.values())
+                    full = n_rows >= ROWS_PER_BATCH or n_bytes >= BYTES_PER_BATCH
+                    if full or len(pieces) >= PIECES_PER_BATCH:
                         yield combine(source, pieces)
                         pieces, n_rows, n_bytes = [], 0, 0
             if pieces:
