@@ -27,7 +27,8 @@ from hearthlink.functions.persons import (
 )
 from hearthlink.operators.key_checks import key_in_case_id
 from hearthlink.operators.modules import RECORD_KEY
-from hearthlink.relational import anti_join, greatest_by, lookup_join
+from hearthlink.relational import anti_join, greatest_by, lookup_join, share_out
+from hearthlink.session import small_tasks
 from hearthlink.settings import AGE_TOLERANCE, CLUSTER_KEY, PERSON_KEY
 from hearthlink.storage.scratch import materialize
 
@@ -42,6 +43,9 @@ BLOCK = ["block_household", *(f"block_{name}" for name in TOLERANCES)]
 # Above one half, no other candidate can be as likely.
 MIN_PROBABILITY = 0.5
 
+# An interview becomes a row for each block that it looks up, and its task buffers them all.
+INTERVIEWS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class TraitWeights:
@@ -59,6 +63,22 @@ def match_broken_keys(interviews: DataFrame, members: DataFrame) -> DataFrame:
     want one member, the likelier gets it and the other chooses again among those left. A missing
     cluster is taken from the case id. Members of any age are candidates.
     """
+    with small_tasks(members.sparkSession, interviews, members):
+        return _match(interviews, members)
+
+
+def unlinked_interviews(interviews: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """The interviews that have neither a member under their key nor a link, with the ``reason``."""
+    asked, listed = _distinct_interviews(interviews), members.where(has_complete_key())
+    unmatched = asked.where(has_complete_key()).join(listed, PERSON_KEY, "left_anti")
+    seeking = unmatched.unionByName(_with_recovered_cluster(asked.where(~has_complete_key())))
+    left = anti_join(seeking.distinct(), links.withColumn("sex", interviewed_sex()), INTERVIEW)
+    reason = F.when(F.col("cluster_no").isNull(), "no_cluster").otherwise("no_probable_member")
+    with small_tasks(members.sparkSession, interviews, members):
+        return materialize(left.select(*INTERVIEW, reason.alias("reason")), "unlinked")
+
+
+def _match(interviews: DataFrame, members: DataFrame) -> DataFrame:
     traits = _traits()
     listed = (
         members.where(has_complete_key())
@@ -83,23 +103,13 @@ def match_broken_keys(interviews: DataFrame, members: DataFrame) -> DataFrame:
         wishes = _best_candidates(evidence, *shares)
         won = greatest_by(wishes, MEMBER, ["match_probability"])
         links = materialize(won if links is None else links.unionByName(won), "links")
-        outbid = anti_join(wishes, links, INTERVIEW).select(INTERVIEW)
+        outbid = materialize(anti_join(wishes, links, INTERVIEW).select(INTERVIEW), "outbid")
         if outbid.isEmpty():
             return links.drop("sex")
         left = free.join(links, MEMBER, "left_anti")
         evidence = materialize(_weigh_candidates(outbid, left, weights), "evidence")
 
 
-def unlinked_interviews(interviews: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
-    """The interviews that have neither a member under their key nor a link, with the ``reason``."""
-    asked, listed = _distinct_interviews(interviews), members.where(has_complete_key())
-    unmatched = asked.where(has_complete_key()).join(listed, PERSON_KEY, "left_anti")
-    seeking = unmatched.unionByName(_with_recovered_cluster(asked.where(~has_complete_key())))
-    left = anti_join(seeking.distinct(), links.withColumn("sex", interviewed_sex()), INTERVIEW)
-    reason = F.when(F.col("cluster_no").isNull(), "no_cluster").otherwise("no_probable_member")
-    return left.select(*INTERVIEW, reason.alias("reason"))
-
-
 def _traits() -> dict[str, Column]:
     return {"sex": known_sex(), "age": known_age(), "schooling": known_schooling()}
 
@@ -152,6 +162,7 @@ def _weigh_candidates(
     seeking: DataFrame, free: DataFrame, weights: dict[str, TraitWeights]
 ) -> DataFrame:
     """Per interview, a summary of its candidates ``at_home`` and of those ``in_cluster``."""
+    seeking = share_out(seeking, INTERVIEW, seeking.count(), INTERVIEWS_PER_TASK)
     probes = seeking.withColumn("at_home", F.explode(F.lit([True, False])))
     probes = probes.withColumn("block_household", F.when(F.col("at_home"), F.col("household_no")))
     blocks = _member_blocks(free, probes)

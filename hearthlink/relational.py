@@ -96,3 +96,9 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def share_out(rows: DataFrame, keys: Sequence[str], n_rows: int, rows_per_task: int) -> DataFrame:
+    """Deal ``n_rows`` rows by nearly unique keys to tasks of about ``rows_per_task`` at most."""
+    n_tasks, cores = -(-n_rows // rows_per_task), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_tasks, cores), *keys) if n_tasks > 1 else rows

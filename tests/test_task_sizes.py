@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from hearthlink.estimates import record_matching
+from hearthlink.estimates.record_matching import match_broken_keys, unlinked_interviews
 from hearthlink.plans import quality, quality_sql
+from hearthlink.plans.inputs import Inputs
 from hearthlink.sources.tables import SCHEMAS, table_path
-from tests.support.builders import arrow_table, day, write_tables
+from tests.support.builders import PERSON_SCHEMA, arrow_table, day, frame, person, write_tables
 from tests.support.compare import assert_rows, run_sql
 
 N_MEMBERS = 2000
@@ -76,3 +79,25 @@ def test_smaller_splits_stay_and_the_session_is_left_as_it_was(one_core, bulky_d
         quality.linkage_coverage(one_core, bulky_dir).collect()
     assert min(n_tasks[:2]) >= 19
     assert one_core.conf.getAll == before
+
+
+def test_broken_keys_are_matched_and_reported_in_small_tasks(one_core, bulky_dir):
+    inputs = Inputs(one_core, bulky_dir)
+    with tasks_by_stage(one_core) as matching:
+        links = match_broken_keys(inputs.interviews, inputs.members)
+    assert_rows(links.select("cluster_no", "line_no", "member_line_no"), [(0, 9, 1)])
+    with tasks_by_stage(one_core) as reporting:
+        assert_rows(unlinked_interviews(inputs.interviews, inputs.members, links), [])
+    assert sorted(matching)[-2] >= 5 and sorted(reporting)[-2] >= 5
+
+
+def test_interviews_are_shared_out_before_they_multiply(one_core, monkeypatch):
+    monkeypatch.setattr(record_matching, "INTERVIEWS_PER_TASK", 1)
+    interviews, members = (
+        frame(one_core, [person(module, n, 1, line) for n in range(30)], PERSON_SCHEMA).coalesce(1)
+        for module, line in (("wo", 9), ("hhm", 1))
+    )
+    with tasks_by_stage(one_core) as n_tasks:
+        links = match_broken_keys(interviews, members)
+    assert_rows(links.select("cluster_no", "member_line_no"), [(n, 1) for n in range(30)])
+    assert max(n_tasks) >= 30
