@@ -22,6 +22,7 @@ from hearthlink.functions.persons import (
 )
 from hearthlink.functions.text import lookup
 from hearthlink.operators.survey_lookups import survey_lookup
+from hearthlink.session import small_tasks
 from hearthlink.settings import (
     CLUSTER_KEY,
     INTERVIEW_MODULES,
@@ -171,9 +172,9 @@ def imputed_literacy(persons: DataFrame) -> DataFrame:
     predictors = {name: F.col(name) for name in traits}
     # Nobody older than the men's limit is interviewed, so they borrow the last age band.
     predictors["age"] = F.floor(F.least("age", F.lit(MEN.ages[1])) / 5)
-    return with_held_out_chance(adults, F.col("observed_score"), predictors, ["survey_id"]).select(
-        *PERSON_KEY, "observed_score", F.col("chance").alias("p_literate")
-    )
+    with small_tasks(persons.sparkSession, persons):
+        predicted = with_held_out_chance(adults, F.col("observed_score"), predictors, ["survey_id"])
+    return predicted.select(*PERSON_KEY, "observed_score", F.col("chance").alias("p_literate"))
 
 
 def prediction_error(imputed: DataFrame) -> DataFrame:
@@ -215,7 +216,9 @@ def response_weights(persons: DataFrame) -> DataFrame:
         "schooling": 10 * man + known_schooling(),
     }
     chance = F.greatest("chance", F.lit(MIN_RESPONSE_CHANCE))
-    return with_held_out_chance(eligible, F.col("interviewed"), predictors, SAMPLE).select(
+    with small_tasks(persons.sparkSession, persons):
+        predicted = with_held_out_chance(eligible, F.col("interviewed"), predictors, SAMPLE)
+    return predicted.select(
         *SAMPLE,
         *KEY_PARTS,
         "interviewed",

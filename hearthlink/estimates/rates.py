@@ -16,7 +16,9 @@ from hearthlink.functions.persons import (
 )
 from hearthlink.functions.text import lookup
 from hearthlink.relational import cube_within
+from hearthlink.session import small_tasks
 from hearthlink.settings import COUNTRYSIDE, HOUSEHOLD_KEY, MEMBERS, MEN, PERSON_KEY, TOWN, WOMEN
+from hearthlink.storage.scratch import materialize
 
 SAMPLE = ["survey_id", "module"]
 AGE_GROUPS = ((15, 24), (25, 34), (35, 49), (50, 59))
@@ -193,9 +195,11 @@ def rates_by_mother(persons: DataFrame) -> DataFrame:
         .groupBy(PERSON_KEY)
         .agg(F.max("score").alias("mother_score"))
     )
-    return (
+    rates = (
         siblings.join(mothers.hint("merge"), PERSON_KEY)
         .groupBy("survey_id", "mother_score")
         .agg(F.sum("n").alias("n_children"), F.sum("n_literate").alias("n_literate"))
         .withColumn("literate_share", F.col("n_literate") / F.col("n_children"))
     )
+    with small_tasks(persons.sparkSession, persons):
+        return materialize(rates, "rates")

@@ -77,13 +77,15 @@ def repeated_keys(persons: DataFrame) -> DataFrame:
     content = fingerprint(*(name for name in COMMON_COLUMNS if name not in KEY_PARTS))
     by_module = [F.when(in_module(module), F.col("content")) for module in MODULES]
     conflicting = any_of(~F.min(hashed).eqNullSafe(F.max(hashed)) for hashed in by_module)
-    return (
+    repeated = (
         persons.withColumn("content", content)
         .groupBy(PERSON_KEY)
         .agg(*row_counts(), conflicting.alias("conflicting"))
         .where(F.greatest(*ROW_COUNTS) > 1)
         .select(*PERSON_KEY, *ROW_COUNTS, _n_linked_rows().alias("n_linked_rows"), "conflicting")
     )
+    with small_tasks(persons.sparkSession, persons):
+        return materialize(repeated, "repeated-keys")
 
 
 def outside(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ def attribute_conflicts(interviews: DataFrame, members: DataFrame) -> DataFrame:
         for name, tolerance in tolerances.items()
     ]
     gap = F.abs(F.col("member_value").cast("bigint") - F.col("interview_value"))
-    return (
+    conflicts = (
         profiles(interviews, "interview", interviewed_sex(), "module")
         .join(profiles(members, "member", known_sex()).hint("merge"), PERSON_KEY)
         .select(*RECORD_KEY, F.inline(F.array(*comparisons)))
@@ -163,6 +165,8 @@ def attribute_conflicts(interviews: DataFrame, members: DataFrame) -> DataFrame:
         .drop("tolerance")
         .distinct()
     )
+    with small_tasks(members.sparkSession, interviews, members):
+        return materialize(conflicts, "conflicts")
 
 
 def response_rates(persons: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from hearthlink.estimates import record_matching
 from hearthlink.estimates.record_matching import match_broken_keys, unlinked_interviews
-from hearthlink.plans import quality, quality_sql
+from hearthlink.plans import literacy, quality, quality_sql, weights
 from hearthlink.plans.inputs import Inputs
 from hearthlink.sources.tables import SCHEMAS, table_path
 from tests.support.builders import PERSON_SCHEMA, arrow_table, day, frame, person, write_tables
@@ -30,7 +30,7 @@ def bulky_dir(tmp_path_factory) -> str:
         for n in [*range(N_MEMBERS), 1]
     ]
     women = [
-        common | {"v001": n, "v002": 1, "v003": 1 if n else 9, "v012": 15 + n % 35}
+        common | {"v001": n, "v002": 1, "v003": 1 if n else 9, "v012": 15 + n % 35, "v155": n % 3}
         for n in range(N_MEMBERS // 2)
     ]
     folder = write_tables(tmp_path_factory.mktemp("bulky"), women_rows=women)
@@ -101,3 +101,25 @@ def test_interviews_are_shared_out_before_they_multiply(one_core, monkeypatch):
         links = match_broken_keys(interviews, members)
     assert_rows(links.select("cluster_no", "member_line_no"), [(n, 1) for n in range(30)])
     assert max(n_tasks) >= 30
+
+
+def test_repeated_keys_are_scanned_and_grouped_in_small_tasks(one_core, bulky_dir):
+    with tasks_by_stage(one_core) as n_tasks:
+        repeated = quality.duplicate_person_keys(one_core, bulky_dir)
+        assert_rows(repeated, [("S", 1, 1, 1, 2, 1, 0, 2, True)])
+    assert min(n_tasks[:2]) >= 5
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.cross_module_conflicts,
+        literacy.literacy_by_mother,
+        literacy.impute_literacy,
+        weights.nonresponse_weights,
+    ],
+)
+def test_other_groupings_by_person_run_in_small_tasks(one_core, bulky_dir, job):
+    with tasks_by_stage(one_core) as n_tasks:
+        job(one_core, bulky_dir).collect()
+    assert max(n_tasks) >= 5
