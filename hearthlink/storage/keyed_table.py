@@ -9,12 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlink.relational import no_rows, union_all
+from hearthlink.relational import no_rows, share_out, union_all
+from hearthlink.session import small_tasks
 from hearthlink.storage import paths
 
 # With more parts than this, the newest are compacted into one.
 MAX_PARTS = 8
 
+# Spark by default packs at most 32 files into a split, so this bounds a scan's rows per task.
+ROWS_PER_FILE = 200_000
+
+# A task that resolves keys holds all of its rows.
+ROWS_PER_TASK = 500_000
+
 # Reduces rows to one for each key, with the same result however they were split into batches.
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -58,7 +65,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last merge. Read again after further merges."""
-        return self._read(list(self._last_commit().parts))
+        return self._read(self._last_commit().parts)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Add a batch, which without ``combine`` must have one row for each of its keys.
@@ -68,7 +75,11 @@ class KeyedTable:
         commit = self._last_commit()
         if batch_id is not None and batch_id <= commit.last_batch_id:
             return
-        name, n_rows = self._write(self._combine(batch) if self._combine else batch, commit.parts)
+        if self._combine:
+            with small_tasks(batch.sparkSession, batch):
+                name, n_rows = self._write(self._combine(batch), commit.parts)
+        else:
+            name, n_rows = self._write(batch, commit.parts)
         if not n_rows:
             return
         parts = commit.parts | {name: n_rows}
@@ -83,27 +94,32 @@ class KeyedTable:
         first = len(older) - 2
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
-        name, n_rows = self._write(self._read(older[first:]), parts)
+        name, n_rows = self._write(self._read(dict(zip(older[first:], sizes[first:]))), parts)
         return dict(zip(older[:first], sizes)) | {name: n_rows}
 
     def _write(self, rows: DataFrame, taken: Mapping[str, int]) -> tuple[str, int]:
         name = next(name for number in count() if (name := f"part-{number}") not in taken)
         folder = f"{self.path}/{name}"
         is_new = not paths.exists(self.spark, folder)
-        rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
-        n_rows = self._read([name]).count()
+        writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(folder, mode="overwrite")
+        n_rows = self._part(name).count()
         if is_new and not n_rows:
             paths.remove(self.spark, folder)
         return name, n_rows
 
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(f"{self.path}/{name}") for name in names]
+    def _part(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
+
+    def _read(self, sizes: Mapping[str, int]) -> DataFrame:
+        parts = [self._part(name) for name in sizes]
         if len(parts) < 2:
             return parts[0] if parts else no_rows(self.spark, self.schema)
-        if self._combine:
-            return self._combine(union_all(parts)).select(self.schema.names)
         rows = union_all(part.withColumn("_age", F.lit(-no)) for no, part in enumerate(parts))
+        # No part repeats a key, so grouping before the shuffle would only fill memory.
+        rows = share_out(rows, self.keys, sum(sizes.values()), ROWS_PER_TASK)
+        if self._combine:
+            return self._combine(rows.drop("_age")).select(self.schema.names)
         values = F.struct("_age", *(name for name in self.schema.names if name not in self.keys))
         newest = rows.groupBy(self.keys).agg(F.min_by(values, "_age").alias("_newest"))
         return newest.select(*self.keys, "_newest.*").select(self.schema.names)

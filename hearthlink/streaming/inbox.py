@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.concurrency import together
-from hearthlink.session import local_defaults, preferring
+from hearthlink.session import local_defaults, preferring, small_tasks
 from hearthlink.sources.tables import SCHEMAS, read_table
 from hearthlink.storage import paths
 from hearthlink.storage.scratch import scratch_dir, scratch_scope
@@ -71,7 +71,9 @@ def backfill(
         paths.write_once(spark, folder, lambda: writer.parquet(folder))
         paths.make_folder(spark, f"{inbox}/{table}")
 
-    together(spark, *(partial(stage, table) for table in arrival_times))
+    # A task sorts all of its rows by delivery before it writes them.
+    with small_tasks(spark):
+        together(spark, *(partial(stage, table) for table in arrival_times))
     for delivery in range(n_deliveries):
         for table in arrival_times:
             staged = f"{staging}/{table}/delivery={delivery}"

@@ -15,6 +15,7 @@ from hearthlink.operators.catalog import FILE_KEY
 from hearthlink.operators.citations import CITATION, strict_citations, with_country_code
 from hearthlink.operators.key_checks import ROW_COUNTS
 from hearthlink.operators.modules import stack_modules
+from hearthlink.session import listing_in_bulk, small_tasks
 from hearthlink.settings import DEFAULTS, MODULES, PERSON_KEY, Settings
 from hearthlink.sources.catalog_pages import catalog_entries, unusable_pages
 from hearthlink.storage.csv_files import write_csv
@@ -147,7 +148,8 @@ def update_person_links(spark: SparkSession, inbox: str, out_dir: str) -> DataFr
     measures = dict.fromkeys(ROW_COUNTS, F.sum) | dict.fromkeys(first_seen, F.min)
     totals = totals_by(PERSON_KEY, measures)
     table = KeyedTable(spark, f"{out_dir}/person_links", sightings.schema, PERSON_KEY, totals)
-    drain(sightings, f"{out_dir}/state/person_links", table.merge)
+    with small_tasks(spark), listing_in_bulk(spark):
+        drain(sightings, f"{out_dir}/state/person_links", table.merge)
     in_order = F.sort_array(F.array_compact(F.array(*first_seen)))
     return table.read().select(
         *PERSON_KEY,

@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from hearthlink.estimates import record_matching
 from hearthlink.estimates.record_matching import match_broken_keys, unlinked_interviews
 from hearthlink.plans import literacy, quality, quality_sql, weights
 from hearthlink.plans.inputs import Inputs
 from hearthlink.sources.tables import SCHEMAS, table_path
+from hearthlink.storage.keyed_table import KeyedTable, totals_by
+from hearthlink.streaming import backfills, backfills_sql
 from tests.support.builders import PERSON_SCHEMA, arrow_table, day, frame, person, write_tables
 from tests.support.compare import assert_rows, run_sql
 
@@ -123,3 +126,21 @@ def test_other_groupings_by_person_run_in_small_tasks(one_core, bulky_dir, job):
     with tasks_by_stage(one_core) as n_tasks:
         job(one_core, bulky_dir).collect()
     assert max(n_tasks) >= 5
+
+
+def test_streamed_persons_are_staged_and_merged_in_small_tasks(one_core, bulky_dir, tmp_path):
+    links = backfills.stream_link_modules(one_core, bulky_dir, str(tmp_path))
+    assert_rows(links, run_sql(backfills_sql.STREAM_LINK_MODULES, bulky_dir))
+    for folder in ("inbox/member_rows", "person_links/part-0"):
+        assert len(list((tmp_path / folder).rglob("*.parquet"))) >= 5
+
+
+@pytest.mark.parametrize("combine, value", [(None, 2), (F.sum, 3)])
+def test_large_keyed_table_is_resolved_in_small_tasks(one_core, tmp_path, combine, value):
+    totals = combine and totals_by(["id"], {"value": combine})
+    table = KeyedTable(one_core, str(tmp_path), "id bigint, value bigint", ["id"], totals)
+    for number in (1, 2):
+        table.merge(one_core.range(600_000).selectExpr("nullif(id, 0) id", f"{number}L value"))
+    assert table.read().rdd.getNumPartitions() >= 3
+    assert_rows(table.read().groupBy("value").count(), [(value, 600_000)])
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 200_000
